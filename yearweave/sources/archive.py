@@ -1,0 +1,213 @@
+"""Read archived exports, whose files are held whole in the rows of a table.
+
+The functions carry all other columns of the archive along, such as `release_id`.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from yearweave.functions.columns import evaluated_once
+from yearweave.functions.csv_text import (
+    csv_fields,
+    csv_header,
+    csv_lines,
+    csv_records,
+    without_first,
+)
+from yearweave.functions.json_text import json_number, json_type, parse_whole
+from yearweave.functions.text import non_empty
+from yearweave.operators.balance import spread
+from yearweave.schema import IDENTIFIERS
+from yearweave.sources.csv_files import CODEBOOK_FIELDS
+
+_MISSING = ("", "NaN")
+_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+_INTEGER = r"\A-?[0-9]++\z"
+_YEAR = r"\A-?[0-9]{1,5}\z"
+
+_JSON_EXPORT = "map<string,struct<iso_code:variant,data:array<map<string,variant>>>>"
+
+_LINES_PER_BLOCK = 500
+
+
+def data_records(archive: DataFrame) -> DataFrame:
+    """Each record of `data_csv`: `line_no`, `line`, `fields` and the file's `indicators`.
+
+    `fields` is null if the quoting is broken or their number is not the header's. `indicators`
+    names the fields after the identifiers, with null for a name that came before.
+    """
+    carried = archive.drop("data_csv").columns
+    text, lines = F.col("data_csv"), F.col("lines")
+    files = archive.select("*", evaluated_once(csv_header(text)).alias("header")).select(
+        *carried,
+        F.size("header").alias("width"),
+        _first_occurrences(_values(F.col("header"))).alias("indicators"),
+        evaluated_once(without_first(csv_lines(text))).alias("lines"),
+    )
+    # Long files are cut into blocks, so that several tasks can share one.
+    starts = F.sequence(F.lit(0), F.size(lines), F.lit(_LINES_PER_BLOCK))
+    cut = F.transform(starts, lambda start: F.slice(lines, start + 1, _LINES_PER_BLOCK))
+    blocks = files.select("*", F.posexplode(cut).alias("block", "block_lines")).drop("lines")
+    return (
+        spread(blocks, source=archive)
+        .select("*", F.posexplode("block_lines").alias("in_block", "line"))
+        .select("*", evaluated_once(csv_fields(F.col("line"))).alias("fields"))
+        .select(
+            *carried,
+            (F.col("block") * _LINES_PER_BLOCK + F.col("in_block") + 1).alias("line_no"),
+            "line",
+            F.when(F.size("fields") == F.col("width"), F.col("fields")).alias("fields"),
+            "indicators",
+        )
+    )
+
+
+def sound_records(archive: DataFrame) -> DataFrame:
+    """The well-formed records of `data_csv`, with their `country` and whether they are `empty`."""
+    fields = F.col("fields")
+    empty = F.forall(_values(fields), lambda field: field.isin(*_MISSING))
+    records = data_records(archive).where(fields.isNotNull())
+    return records.withColumns({"country": F.get(fields, 0), "empty": empty})
+
+
+def typed_records(archive: DataFrame) -> DataFrame:
+    """Each record of `data_csv` with its `status`, and its typed fields if that is `ok`."""
+    fields = F.col("fields")
+    country, year, iso_code = (F.get(fields, index) for index in range(len(IDENTIFIERS)))
+    numeric = F.forall(_values(fields), lambda field: field.isin(*_MISSING) | field.rlike(_DECIMAL))
+    status = (
+        F.when(fields.isNull(), "bad_shape")
+        .when(year.isNull() | ~year.rlike(_YEAR), "bad_year")
+        .when(~numeric, "bad_number")
+        .otherwise("ok")
+    )
+    typed = {
+        "country": non_empty(country),
+        "year": year.try_cast("int"),
+        "iso_code": non_empty(iso_code),
+        "cells": F.transform(
+            _values(fields), lambda field: F.when(~field.isin(*_MISSING), field.try_cast("double"))
+        ),
+    }
+    is_ok = F.col("status") == "ok"
+    return (
+        data_records(archive)
+        .withColumn("status", status)
+        .withColumns({name: F.when(is_ok, value) for name, value in typed.items()})
+        .drop("fields", "indicators")
+    )
+
+
+def csv_cell_records(archive: DataFrame) -> DataFrame:
+    """`country`, `year`, `record_no` and `cells`, a map of the decimals in a `data_csv` record."""
+    fields = F.col("fields")
+    year = F.get(fields, 1)
+
+    def cell(name: Column, field: Column) -> Column:
+        value = F.when(name.isNotNull() & field.rlike(_DECIMAL), field.try_cast("double"))
+        return F.struct(name.alias("name"), value.alias("value"))
+
+    cells = F.filter(
+        F.zip_with("indicators", _values(fields), cell), lambda entry: entry["value"].isNotNull()
+    )
+    return (
+        sound_records(archive)
+        .where(year.rlike(_INTEGER))
+        .select(
+            *archive.drop("data_csv").columns,
+            "country",
+            year.try_cast("bigint").alias("year"),
+            F.col("line_no").alias("record_no"),
+            F.map_from_entries(cells).alias("cells"),
+        )
+    )
+
+
+def codebook_entries(archive: DataFrame) -> DataFrame:
+    """Each entry of `codebook_csv`: its `position` and four texts, which are never null."""
+    records = without_first(csv_records(F.col("codebook_csv")))
+    texts = [
+        F.coalesce(F.get("fields", index), F.lit("")).alias(name)
+        for index, name in enumerate(CODEBOOK_FIELDS)
+    ]
+    return (
+        spread(archive)
+        .select("*", F.posexplode(records).alias("index", "record"))
+        .select("*", evaluated_once(csv_fields(F.col("record"))).alias("fields"))
+        .select(
+            *archive.drop("codebook_csv").columns, (F.col("index") + 1).alias("position"), *texts
+        )
+    )
+
+
+def column_lists(archive: DataFrame) -> DataFrame:
+    """Per release, the names in `data_columns` and in `codebook_columns`, in file order."""
+    entries = without_first(csv_records(F.col("codebook_csv")))
+    documented = F.transform(entries, lambda record: F.get(csv_fields(record), 0))
+    lists = F.struct(
+        csv_header(F.col("data_csv")).alias("data_columns"), documented.alias("codebook_columns")
+    )
+    parsed = archive.select("release_id", evaluated_once(lists).alias("lists"))
+    return parsed.select("release_id", "lists.*")
+
+
+def json_documents(archive: DataFrame) -> DataFrame:
+    """`data_json` as a map of `countries`, and its `fault`, if it has one.
+
+    The faults are `no_json`, `bad_json` for anything but one complete object with distinct keys,
+    and `bad_shape` for an object that is not an export.
+    """
+    text, countries = F.col("data_json"), F.col("countries")
+    fault = (
+        F.when(text.isNull(), "no_json")
+        .when(countries.isNull(), "bad_json")
+        .when(~F.forall(F.map_values(countries), _is_sound_entry), "bad_shape")
+    )
+    return (
+        spread(archive)
+        .select("*", evaluated_once(parse_whole(text, _JSON_EXPORT)).alias("countries"))
+        .withColumn("fault", fault)
+        .drop("data_json")
+    )
+
+
+def json_cell_records(documents: DataFrame) -> DataFrame:
+    """`country`, `iso_code`, `year`, `record_no` and `cells`, a map of a JSON record's numbers."""
+    numbers = F.transform_values("record", lambda _, value: json_number(value))
+    cells = F.map_filter(numbers, lambda name, value: (name != "year") & value.isNotNull())
+    year = F.col("record")["year"]
+    return (
+        documents.select("*", F.explode("countries").alias("country", "entry"))
+        .select("*", F.posexplode("entry.data").alias("index", "record"))
+        .select(
+            *documents.drop("countries", "fault").columns,
+            "country",
+            F.col("entry.iso_code").cast("string").alias("iso_code"),
+            F.when(json_number(year) % 1 == 0, year.try_cast("bigint")).alias("year"),
+            (F.col("index") + 1).alias("record_no"),
+            cells.alias("cells"),
+        )
+    )
+
+
+def _values(fields: Column) -> Column:
+    return without_first(fields, len(IDENTIFIERS))
+
+
+def _first_occurrences(names: Column) -> Column:
+    repeats = F.size(F.array_distinct(names)) < F.size(names)
+    firsts = F.transform(names, lambda name, i: F.when(F.array_position(names, name) == i + 1, name))
+    return F.when(repeats, firsts).otherwise(names)
+
+
+def _is_sound_entry(entry: Column) -> Column:
+    has_code_or_none = json_type(entry["iso_code"]).isin("STRING", "VOID")
+    return has_code_or_none & F.forall(entry["data"], _is_sound_record).eqNullSafe(True)
+
+
+def _is_sound_record(record: Column) -> Column:
+    year = record["year"]
+    numbers_or_nulls = F.forall(
+        F.map_values(record), lambda value: json_number(value).isNotNull() | (json_type(value) == "VOID")
+    )
+    return (json_type(year) == "BIGINT") & year.try_cast("int").isNotNull() & numbers_or_nulls
