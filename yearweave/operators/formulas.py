@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from yearweave.schema import ENERGY
+
 
 class Formula(NamedTuple):
     """A derived column: `factor` times the result of `operation` on the `operands`.
@@ -27,8 +29,6 @@ KWH_PER_TWH = 1e9
 # Each formula becomes a column of one table.
 _MAX_FORMULAS = 2_000
 
-_ENERGY = "primary_energy_consumption"
-
 
 def _family(
     pattern: str, operation: str, series: Mapping[str, str], factor: float, *divisor: str
@@ -64,14 +64,14 @@ NET_TRADE = Formula("trade_co2", "difference", ("consumption_co2", "co2"))
 TRADE_SHARE = Formula("trade_co2_share", "ratio", ("trade_co2", "co2"), PERCENT)
 PER_CAPITA = (
     *_family("{}_per_capita", "ratio", _PER_PERSON, TONNES_PER_MEGATONNE, "population"),
-    Formula("energy_per_capita", "ratio", (_ENERGY, "population"), KWH_PER_TWH),
+    Formula("energy_per_capita", "ratio", (ENERGY, "population"), KWH_PER_TWH),
 )
 PER_GDP = (
     *_family("{}_per_gdp", "ratio", _PER_GDP, KILOGRAMS_PER_MEGATONNE, "gdp"),
-    Formula("energy_per_gdp", "ratio", (_ENERGY, "gdp"), KWH_PER_TWH),
+    Formula("energy_per_gdp", "ratio", (ENERGY, "gdp"), KWH_PER_TWH),
 )
 # Million tonnes per terawatt-hour already are kilograms per kilowatt-hour.
-PER_UNIT_ENERGY = _family("{}_per_unit_energy", "ratio", _TOTALS, 1.0, _ENERGY)
+PER_UNIT_ENERGY = _family("{}_per_unit_energy", "ratio", _TOTALS, 1.0, ENERGY)
 GROWTH = (
     *_family("{}_growth_abs", "change", _TOTALS, 1.0),
     *_family("{}_growth_prct", "growth", _TOTALS, PERCENT),

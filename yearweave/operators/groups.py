@@ -31,11 +31,10 @@ def reported_world(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("country") == WORLD)
 
 
-def world_rows(panel: DataFrame, entities: DataFrame, reported: Sequence[str]) -> DataFrame:
-    """Rows whose yearly sum is the world: the leaves, or its own rows for `reported` measures."""
-    summed = leaf_rows(panel, entities).drop(*reported)
+def world_rows(counted: DataFrame, panel: DataFrame, reported: Sequence[str]) -> DataFrame:
+    """Rows whose yearly sum is the world: those `counted`, or its own for `reported` measures."""
     stated = reported_world(panel).select(*KEYS, *reported)
-    return summed.unionByName(stated, allowMissingColumns=True)
+    return counted.drop(*reported).unionByName(stated, allowMissingColumns=True)
 
 
 def direct_members(groups: DataFrame, memberships: DataFrame, entities: DataFrame) -> DataFrame:

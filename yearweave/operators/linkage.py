@@ -11,11 +11,14 @@ from yearweave.operators.observations import carbon_to_co2, standing_values, usa
 from yearweave.operators.spelling import MAX_EDITS
 from yearweave.sources.scratch import materialize
 
-# How far a provider's value may be from the published one and still be the same figure.
-_TOLERANCE = 0.03
+# How far a provider's value may be from the published one and still be the same figure, and how
+# far a whole series may be if it keeps that distance from year to year.
+_TOLERANCE, _MAX_BIAS = 0.025, 0.25
 
-# Without help from the spelling, values must agree this often to rule out chance.
-_CELLS_ALONE, _SHARE_ALONE = 8, 0.8
+# A place agrees with itself in about nine cells of ten, and with one of similar size in about a
+# third. So an agreeing cell adds about 1 to the log odds of a match and any other takes away 2.
+# Without help from the spelling, the odds must be high enough to rule out chance.
+_MIN_LOG_ODDS = 12
 
 # Fewer shared cells than this cannot contradict a spelling.
 _CELLS_TO_CONTRADICT = 3
@@ -26,9 +29,9 @@ def match_entities(
 ) -> DataFrame:
     """Each unknown `entity` that has usable values, with the `country` it stands for, if any.
 
-    `basis` says why: `both` if it is spelled nearly alike and its values match the published ones,
-    `values` if these alone leave no doubt, `spelling` if there are too few values to compare. A
-    similar name with different values is another place, and is not linked.
+    `basis` says why: `both` if it resembles or contains the country's name and its values match the
+    published ones, `values` if these alone leave no doubt, `spelling` if there are too few values to
+    compare. A similar name with different values is another place, and is not linked.
     """
     measures = measure_columns(panel)
     rows = unknown_rows(usable(observations), aliases, entities)
@@ -41,13 +44,13 @@ def match_entities(
 
     names = probes.select(F.col("name").alias("entity")).distinct()
     by_spelling = spelled_like(names, entities).select("entity", "country")
-    pairs = materialize(series_matching.candidates(probes, published).union(by_spelling).distinct())
+    by_values = series_matching.candidates(probes, published).select("name", "target")
+    pairs = materialize(by_values.union(by_spelling).distinct())
+    cell_counts = series_matching.agreement(
+        pairs, probes, published, tolerance=_TOLERANCE, max_bias=_MAX_BIAS
+    )
     evidence = (
-        pairs.join(
-            series_matching.agreement(pairs, probes, published, _TOLERANCE),
-            ["name", "target"],
-            "left",
-        )
+        pairs.join(cell_counts, ["name", "target"], "left")
         .fillna(0)
         .withColumnsRenamed({"name": "entity", "target": "country"})
         .withColumn("edits", F.levenshtein(fold_name(F.col("entity")), fold_name(F.col("country"))))
@@ -56,11 +59,13 @@ def match_entities(
 
 
 def _best_links(evidence: DataFrame) -> DataFrame:
-    is_alike = F.col("edits") <= MAX_EDITS
+    shared, agreeing = F.col("shared_cells"), F.col("agreeing_cells")
+    is_misspelled = F.col("edits") <= MAX_EDITS
+    is_extended = fold_name(F.col("entity")).contains(fold_name(F.col("country")))
     bases = {
-        "both": is_alike & series_matching.is_convincing(min_cells=1),
-        "values": series_matching.is_convincing(_CELLS_ALONE, _SHARE_ALONE),
-        "spelling": is_alike & (F.col("shared_cells") < _CELLS_TO_CONTRADICT),
+        "both": (is_misspelled | is_extended) & series_matching.is_convincing(min_cells=1),
+        "values": agreeing - 2 * (shared - agreeing) >= _MIN_LOG_ODDS,
+        "spelling": is_misspelled & (shared < _CELLS_TO_CONTRADICT),
     }
     basis = F.coalesce(*(F.when(applies, name) for name, applies in bases.items()))
     strength = F.array_position(F.lit(list(bases)), F.col("basis"))

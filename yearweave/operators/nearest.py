@@ -69,8 +69,12 @@ def _nearest_sites(sites: DataFrame, wanted: int) -> DataFrame:
     def routed(rows: DataFrame) -> DataFrame:
         return rows.mapInPandas(tree.route, f"{schema}, box long")
 
+    def bound(block: pd.DataFrame) -> pd.DataFrame:
+        reach = _kth_smallest(_distances(block["vector"], block["vector"]), wanted)
+        return block[["site", "vector"]].assign(radius=reach + (reach + 1) * _ROUNDING_SLACK)
+
     residents = routed(sites.withColumn("radius", F.lit(-1.0))).withColumn("shard", own_shard)
-    bounded = residents.groupBy("box", "shard").applyInPandas(partial(_bound, wanted), schema)
+    bounded = residents.groupBy("box", "shard").applyInPandas(bound, schema)
     visitors = routed(bounded).withColumn("lane", own_shard).withColumn("shard", each_shard)
     hosts = residents.withColumn("lane", each_shard).toDF(
         "near_site", "near_vector", "unused", "host_box", "host_shard", "host_lane"
@@ -123,11 +127,6 @@ class _BoxTree:
             yield batch.iloc[rows].assign(box=boxes)
 
 
-def _bound(wanted: int, block: pd.DataFrame) -> pd.DataFrame:
-    radius = _kth_smallest(_distances(block["vector"], block["vector"]), wanted)
-    return block[["site", "vector"]].assign(radius=radius * (1 + _ROUNDING_SLACK) + _ROUNDING_SLACK)
-
-
 def _search(wanted: int, visitors: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
     found = [pd.DataFrame()]
     for start in range(0, len(visitors) if len(hosts) else 0, BLOCK_ROWS):

@@ -5,6 +5,7 @@ by a window, so a cell that is sent over and over shrinks before it is shuffled.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +44,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return counted.select(*rows.columns, "copies")
 
 
-def _requirements() -> dict[str, Column]:
+def _requirements(measures: Sequence[str]) -> dict[str, Column]:
     """What a row must satisfy, under the name of the fault, in the order of checking."""
     return {
         "no_entity": is_filled(F.col("entity")),
         "bad_year": F.col("year").between(FIRST_YEAR, LAST_YEAR),
-        "unknown_measure": F.col("measure").isin(*MEASURES),
+        "unknown_measure": F.col("measure").isin(*measures) if measures else F.lit(True),
         "no_unit": F.col("unit").isNotNull(),
         "no_value": is_finite("value"),
     }
@@ -56,16 +57,17 @@ def _requirements() -> dict[str, Column]:
 
 def outcome() -> Column:
     """A row's first fault, or `accepted`."""
-    faults = [F.when(~met.eqNullSafe(True), fault) for fault, met in _requirements().items()]
+    requirements = _requirements(MEASURES)
+    faults = [F.when(~met.eqNullSafe(True), fault) for fault, met in requirements.items()]
     return F.coalesce(*faults, F.lit("accepted"))
 
 
-def usable(observations: DataFrame) -> DataFrame:
-    """The rows with a place, a plausible year, a unit and a finite value, of any measure."""
-    for fault, met in _requirements().items():
-        if fault != "unknown_measure":
-            observations = observations.where(met)
-    return observations
+def usable(observations: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """The rows with a place, a plausible year, a unit and a finite value.
+
+    If `measures` are given, a row must also be of one of them.
+    """
+    return reduce(DataFrame.where, _requirements(measures).values(), observations)
 
 
 def harmonize_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -99,13 +101,10 @@ def carbon_to_co2(rows: DataFrame) -> DataFrame:
 
 
 def standardize(
-    observations: DataFrame, aliases: DataFrame, measures: Sequence[str] | None = None
+    observations: DataFrame, aliases: DataFrame, measures: Sequence[str] = ()
 ) -> DataFrame:
     """The usable rows, of the given measures or of all, in standard names and units."""
-    rows = usable(observations)
-    if measures is not None:
-        rows = rows.where(F.col("measure").isin(*measures))
-    return carbon_to_co2(harmonize_names(rows, aliases))
+    return carbon_to_co2(harmonize_names(usable(observations, measures), aliases))
 
 
 def standing_values(rows: DataFrame, fallback: str = FALLBACK_PROVIDER) -> DataFrame:

@@ -1,8 +1,10 @@
 """Recognise a place by its numbers when its name has changed.
 
-Series are rows of `name`, `indicator`, `year` and `value`. Runs of values, coarsely binned, serve
-as fingerprints. One that fits several targets, such as a run of zeros, identifies none of them, so
+Series are rows of `name`, `indicator`, `year` and `value`. A fingerprint is a value's size and the
+steps that follow it, all coarsely binned. One that fits several targets identifies none of them, so
 a fingerprint has at most one partner and the work grows linearly with the number of cells.
+
+All functions compare only series that agree in the `scope` columns.
 """
 
 from collections.abc import Sequence
@@ -13,16 +15,15 @@ from pyspark.sql import functions as F
 from yearweave.functions.numbers import is_finite
 from yearweave.operators.balance import greatest_per_key
 
-# Run lengths, each with the relative width of its bins. A fine bin recognises a value that was
-# copied. Coarse bins survive revisions, and long runs stay unique among very many places.
-_FINGERPRINTS = ((1, 1e-4), (3, 0.05), (6, 0.05), (12, 0.1))
+# The relative width of the bin for a value's size, and the number of steps after it. A fine bin
+# recognises a copied value, a wide one survives a provider's steady bias, and many steps stay
+# unique among very many places.
+_FINGERPRINTS = ((1e-4, 0), (0.02, 1), (0.05, 3), (0.5, 4), (0.5, 7), (0.05, 10))
+_STEP_BIN = 0.04
 
 
 def candidates(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each probe's `name` with every `target` that one of its fingerprints singles out.
-
-    Only series that agree in the `scope` columns are compared.
-    """
+    """Each probe's `name` with every `target` that its fingerprints single out, and their `votes`."""
     asked = _fingerprints(probes, scope)
     owners = (
         _fingerprints(targets, scope)
@@ -31,26 +32,44 @@ def candidates(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ())
         .agg(F.min("name").alias("target"), F.count("*").alias("owners"))
         .where(F.col("owners") == 1)
     )
-    return asked.join(owners, "fingerprint").select(*scope, "name", "target").distinct()
+    votes = F.count("*").alias("votes")
+    return asked.join(owners, "fingerprint").groupBy(*scope, "name", "target").agg(votes)
+
+
+def favourites(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each probe with the candidate that has most votes."""
+    return greatest_per_key(candidates(probes, targets, scope), [*scope, "name"], ["votes"])
 
 
 def agreement(
     pairs: DataFrame,
     probes: DataFrame,
     targets: DataFrame,
-    tolerance: float,
     scope: Sequence[str] = (),
+    tolerance: float = 0.02,
+    max_bias: float = 0.0,
 ) -> DataFrame:
-    """Per pair, its `shared_cells` and the `agreeing_cells` within the relative `tolerance`."""
+    """Per pair of `name` and `target`, its `shared_cells` and its `agreeing_cells`.
+
+    Values agree within the relative `tolerance`. They also agree if they are up to `max_bias` apart
+    and were just as far apart in the year before, as when a provider counts by other rules.
+    """
+    pair = [*scope, "name", "target"]
     theirs = _telling(targets).select(
         *scope, F.col("name").alias("target"), "indicator", "year", F.col("value").alias("theirs")
     )
-    agrees = F.abs(F.col("value") - F.col("theirs")) <= tolerance * F.abs("theirs")
+    gap = F.log(F.col("value") / F.col("theirs"))
+    agrees = F.abs(gap) <= tolerance
+    if max_bias:
+        drift = gap - F.lag(gap).over(Window.partitionBy(*pair, "indicator").orderBy("year"))
+        agrees |= (F.abs(gap) <= max_bias) & (F.abs(drift) <= tolerance)
     return (
-        pairs.join(_telling(probes), [*scope, "name"])
+        pairs.select(*pair)
+        .join(_telling(probes), [*scope, "name"])
         .join(theirs, [*scope, "target", "indicator", "year"])
-        .groupBy(*scope, "name", "target")
-        .agg(F.count("*").alias("shared_cells"), F.count_if(agrees).alias("agreeing_cells"))
+        .withColumn("agrees", agrees)
+        .groupBy(*pair)
+        .agg(F.count("*").alias("shared_cells"), F.count_if("agrees").alias("agreeing_cells"))
     )
 
 
@@ -60,14 +79,6 @@ def is_convincing(min_cells: int = 3, min_share: float = 0.6) -> Column:
     return (agreeing >= min_cells) & (agreeing >= min_share * F.col("shared_cells"))
 
 
-def best_matches(
-    probes: DataFrame, targets: DataFrame, tolerance: float, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Each probe with the target that agrees with it in most cells, if that is convincing."""
-    compared = agreement(candidates(probes, targets, scope), probes, targets, tolerance, scope)
-    return greatest_per_key(compared.where(is_convincing()), [*scope, "name"], ["agreeing_cells"])
-
-
 def _telling(series: DataFrame) -> DataFrame:
     """The cells that say something about a place. Zeros are too common to."""
     return series.where(is_finite("value") & (F.col("value") != 0))
@@ -75,19 +86,20 @@ def _telling(series: DataFrame) -> DataFrame:
 
 def _fingerprints(series: DataFrame, scope: Sequence[str]) -> DataFrame:
     onwards = Window.partitionBy(*scope, "name", "indicator").orderBy("year")
-    longest = max(length for length, _ in _FINGERPRINTS)
-    levels = [F.lead("level", step).over(onwards).alias(f"level_{step}") for step in range(longest)]
+    size = F.col("size")
+    longest = max(steps for _, steps in _FINGERPRINTS)
+    following = F.collect_list("step").over(onwards.rowsBetween(0, longest - 1))
 
-    def fingerprint(length: int, width: float) -> Column:
-        bins = [F.floor(F.col(f"level_{step}") / width) for step in range(length)]
-        run = F.xxhash64(*scope, "indicator", "year", F.lit(length), *bins)
-        return F.when(bins[-1].isNotNull(), run)
+    def fingerprint(width: float, steps: int) -> Column:
+        run = (F.lit(steps), F.floor(size / width), F.slice("steps", 1, steps))
+        return F.when(F.size("steps") >= steps, F.xxhash64(*scope, "indicator", "year", *run))
 
-    fingerprints = F.array(*(fingerprint(length, width) for length, width in _FINGERPRINTS))
+    fingerprints = F.array(*(fingerprint(width, steps) for width, steps in _FINGERPRINTS))
     return (
         _telling(series)
-        .withColumn("level", F.log(F.abs("value")))
-        .select(*scope, "name", "indicator", "year", *levels)
+        .withColumn("size", F.log(F.abs("value")))
+        .withColumn("step", F.floor((F.lead(size).over(onwards) - size) / _STEP_BIN))
+        .withColumn("steps", following)
         .select(*scope, "name", F.explode(fingerprints).alias("fingerprint"))
         .where(F.col("fingerprint").isNotNull())
     )

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.operators.release_diff import changelog, release_pairs, successive_cells
-from yearweave.operators.series_matching import best_matches
+from yearweave.operators.series_matching import agreement, candidates, favourites, is_convincing
 from yearweave.sources.scratch import materialize
 
-# How far a value, or its change from one year to the next, may be revised and still be recognised.
-_VALUE_TOLERANCE = 0.02
-_SHAPE_TOLERANCE = 0.002
+# A part that has less than this share of the best part's votes resembles the whole only by chance.
+_MIN_SHARE_OF_VOTES = 0.3
 
 _PLACE = ["release_id", "name"]
 
@@ -80,7 +79,7 @@ def _one_to_one(cells: DataFrame) -> DataFrame:
     gained = cells.where(status != "vanished").withColumn(
         "fate", F.when(status == "appeared", "renamed").otherwise("merged")
     )
-    matches = best_matches(lost, gained, _VALUE_TOLERANCE, _SCOPE)
+    matches = _equal_series(lost, gained)
     return _strongest(matches.withColumnRenamed("target", "successor"), _PLACE, ["fate"])
 
 
@@ -98,7 +97,7 @@ def _one_to_many(cells: DataFrame) -> DataFrame:
         .join(sizes.where(F.col("size") > 1), [*_SCOPE, "bundle", "size"], "left_semi")
         .withColumnRenamed("bundle", "name")
     )
-    matches = best_matches(materialize(sums), wholes, _VALUE_TOLERANCE, _SCOPE)
+    matches = _equal_series(materialize(sums), wholes)
     proven = _strongest(matches.withColumnRenamed("name", "bundle"), [*_SCOPE, "target"], ["bundle"])
     is_split = F.col("fate") == "split"
     whole, part = F.col("target"), F.col("name")
@@ -113,15 +112,24 @@ def _one_to_many(cells: DataFrame) -> DataFrame:
 
 def _bundles(parts: DataFrame, wholes: DataFrame) -> DataFrame:
     """Sets of parts worth adding up: those that move in step with one whole, and all the rest."""
-    in_step = best_matches(_shapes(parts), _shapes(wholes), _SHAPE_TOLERANCE, _SCOPE)
+    voted = favourites(_shapes(parts), _shapes(wholes), _SCOPE)
+    best = voted.groupBy(*_SCOPE, "target").agg(F.max("votes").alias("best"))
+    in_step = voted.join(best, [*_SCOPE, "target"]).where(
+        F.col("votes") >= _MIN_SHARE_OF_VOTES * F.col("best")
+    )
     everyone = parts.select(*_SCOPE, "name").distinct().withColumn("bundle", F.lit("all"))
     return everyone.union(in_step.select(*_SCOPE, "name", F.concat(F.lit("like "), "target")))
 
 
 def _shapes(cells: DataFrame) -> DataFrame:
     """Each value relative to the one before, which is the same for a whole and a fixed share of it."""
-    series = Window.partitionBy(*_SCOPE, "name", "indicator").orderBy("year")
-    return cells.withColumn("value", F.try_divide("value", F.lag("value").over(series)))
+    in_order = Window.partitionBy(*_SCOPE, "name").orderBy("indicator", "year")
+    return cells.withColumn("value", F.try_divide("value", F.lag("value").over(in_order)))
+
+
+def _equal_series(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    pairs = candidates(probes, targets, _SCOPE)
+    return agreement(pairs, probes, targets, _SCOPE).where(is_convincing())
 
 
 def _strongest(matches: DataFrame, key: list[str], tie_break: list[str | Column]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearweave.functions.numbers import present
 from yearweave.operators import layout, observations, profiling, revisions
 from yearweave.plans.feed import ingestion, running_totals
-from yearweave.schema import MEASURES
+from yearweave.schema import ENERGY, MEASURES
 from yearweave.sources.store import Store, save_tables
 from yearweave.sources.tables import read_checked, read_table, read_tables
 
@@ -52,10 +52,9 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_energy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make one primary energy series, filling the preferred provider's holes from the other."""
-    measure = "primary_energy_consumption"
     return observations.combine_sources(
-        _standardized(spark, data_dir, measure),
-        measure,
+        _as_sent(spark, data_dir, ENERGY),
+        ENERGY,
         preferred=observations.PREFERRED_ENERGY_PROVIDER,
         fallback=observations.FALLBACK_PROVIDER,
     )
@@ -89,9 +88,8 @@ def refresh_running_totals(
 
 def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every provider value, as sent, with the span of editions during which it stood."""
-    sent, aliases = read_tables(spark, data_dir, "observations", "aliases")
-    rows = observations.harmonize_names(observations.usable(sent), aliases)
-    return save_tables(spark, output_dir, history=revisions.revision_history(rows)).read("history")
+    history = revisions.revision_history(_as_sent(spark, data_dir))
+    return save_tables(spark, output_dir, history=history).read("history")
 
 
 def values_as_of(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -114,6 +112,11 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.feed_coverage(read_table(spark, data_dir, "observations"))
 
 
-def _standardized(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+def _as_sent(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """The usable rows, of the given measures or of all, in standard names but their own units."""
     sent, aliases = read_tables(spark, data_dir, "observations", "aliases")
-    return observations.standardize(sent, aliases, measures or None)
+    return observations.harmonize_names(observations.usable(sent, measures), aliases)
+
+
+def _standardized(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    return observations.carbon_to_co2(_as_sent(spark, data_dir, *measures))

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from yearweave.functions.numbers import present, ratio
 from yearweave.operators import formulas, groups, indicators, layout
 from yearweave.operators.formulas import PUBLISHED, Formula
-from yearweave.schema import KEYS
+from yearweave.schema import KEYS, WARMING
 from yearweave.sources.tables import read_table, read_tables
 
-_WARMING = "temperature_change_from_ghg"
-
 
 def headline_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every country's yearly CO2: in total, per person, its growth, to date and as a share."""
@@ -70,10 +68,10 @@ def share_of_global_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warming_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express each country's contribution to warming as a percent of the reported world figure."""
-    rows = read_table(spark, data_dir, "panel").select(*KEYS, present(_WARMING).alias(_WARMING))
+    rows = read_table(spark, data_dir, "panel").select(*KEYS, present(WARMING).alias(WARMING))
     # One row per calendar year.
-    world = groups.reported_world(rows).select("year", F.col(_WARMING).alias("world_change"))
-    share = ratio(F.col(_WARMING), F.col("world_change"), formulas.PERCENT)
+    world = groups.reported_world(rows).select("year", F.col(WARMING).alias("world_change"))
+    share = ratio(F.col(WARMING), F.col("world_change"), formulas.PERCENT)
     return rows.join(F.broadcast(world), "year", "left").select(
         *rows.columns, "world_change", share.alias(formulas.WARMING_SHARE.name)
     )
@@ -101,7 +99,7 @@ def derive_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     derived = indicators.derive_indicators(
         layout.normalize_missing(panel),
         formulas.from_table(definitions),
-        groups.world_rows(panel, entities, reported=[_WARMING]),
+        groups.world_rows(groups.leaf_rows(panel, entities), panel, reported=[WARMING]),
     )
     return layout.order_columns(derived)
 

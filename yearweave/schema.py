@@ -8,6 +8,8 @@ LEADING_COLUMNS = ("country", "year", "iso_code", "population", "gdp")
 
 WORLD = "World"
 
+ENERGY = "primary_energy_consumption"
+WARMING = "temperature_change_from_ghg"
 FUELS = ("coal_co2", "oil_co2", "gas_co2", "cement_co2", "flaring_co2", "other_industry_co2")
 
 # Everything that providers report, by name. All other published measures derive from these.
