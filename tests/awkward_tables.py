@@ -1,4 +1,4 @@
-"""Small input tables that are as dirty as their keys allow. All content is made up for the tests."""
+"""Small input tables, as dirty as their keys allow. All content is made up for the tests."""
 
 import json
 from datetime import UTC, datetime, timedelta
@@ -92,7 +92,8 @@ def _panel(random: Random) -> list[dict]:
 
 
 def _observations(random: Random) -> list[dict]:
-    spellings = ["World"] * 6 + COUNTRIES[1:6] + ["ARDEN", "Old Arden", "Ardn", "", "  ", "\t", None]
+    spellings = ["World"] * 6 + COUNTRIES[1:6] + ["ARDEN", "Old Arden", "Ardn"]
+    spellings += ["", "  ", "\t", None]
     new_year = datetime(2024, 1, 1, tzinfo=UTC)
     rows = [
         observation(
@@ -278,7 +279,8 @@ def _data_csv(random: Random) -> str:
         + random.choices(numbers, k=random.choice([3] * 12 + [2]))
         for _ in range(random.choice([0, 1, 3, 8, 8, 8, 8, 20]))
     ]
-    return _lines(random, [",".join(r) for r in [["country", "year", "iso_code", *names], *records]])
+    header = ["country", "year", "iso_code", *names]
+    return _lines(random, [",".join(fields) for fields in (header, *records)])
 
 
 def _codebook_csv(random: Random) -> str | None:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables
-from tests.support import sample_dir, write_tables
+from tests.support import large_data_paths, sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,27 +25,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Take the paths meant for large data: no small broadcasts, many files, sliced groups."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.files.maxPartitionBytes", 6_000)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    monkeypatch.setattr("yearweave.operators.ordering.MAX_GROUP_ROWS", 3)
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

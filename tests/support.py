@@ -2,15 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +36,32 @@ def sample_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Treat small data like large: no small broadcasts, many files and batches, sliced groups."""
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.files.maxPartitionBytes": 6_000,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with settings(spark, changes), patch("yearweave.operators.ordering.MAX_GROUP_ROWS", 3):
+        yield
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table. Columns that a row does not mention are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
@@ -77,22 +105,23 @@ def sql_result(data_dir: str, query: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples, in the order they come."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(values.to_pylist() for values in arrow.columns), strict=True))
+    return list(zip(*(values.to_pylist() for values in _as_arrow(table).columns), strict=True))
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The rows are the same in any order, with doubles equal to nine digits."""
     found, wanted = (sorted(rows, key=_sort_key) for rows in (rows_of(actual), expected))
     for row, wanted_row in zip(found, wanted):
         assert _is_close(row, wanted_row), f"found {row}, expected {wanted_row}"
-    assert len(found) == len(wanted), f"extra {found[len(wanted):][:3]}, lost {wanted[len(found):][:3]}"
+    extra, lost = found[len(wanted) :], wanted[len(found) :]
+    assert not extra and not lost, f"extra rows {extra[:3]}, lost rows {lost[:3]}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Column names, types and rows are the same."""
-    assert actual.columns == expected.column_names
-    for field, wanted in zip(to_arrow_schema(actual.schema), expected.schema, strict=True):
+    actual = _as_arrow(actual)
+    assert actual.column_names == expected.column_names
+    for field, wanted in zip(actual.schema, expected.schema, strict=True):
         assert field.type.id == wanted.type.id, f"{field} is not {wanted.type}"
     assert_rows(actual, rows_of(expected))
 
@@ -102,6 +131,10 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(cell) for cell in row if cell is not None and not isinstance(cell, (float, list))]
     return exact, [f"{cell + 0.0:.6e}" if isinstance(cell, float) else repr(cell) for cell in row]

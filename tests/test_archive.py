@@ -216,5 +216,6 @@ def test_value_changes_are_counted_per_column(spark, data_dir, successions):
         added, removed = (side.count(None) for side in zip(*pairs))
         changes = [abs(pair[1] - pair[0]) for pair in pairs if None not in pair]
         revised = list(filter(None, changes))
-        expected.append((*key, added, removed, len(revised), changes.count(0), max(revised, default=None)))
+        largest = max(revised, default=None)
+        expected.append((*key, added, removed, len(revised), changes.count(0), largest))
     assert_rows(jobs.release_value_changes(spark, data_dir), expected)

@@ -29,7 +29,7 @@ def test_three_decimals_are_those_of_printf(spark):
     values += [struct.unpack("d", random.randbytes(8))[0] for _ in range(300)]
     values += [-0.0, -0.0001, 5e-324, 9e18, 2.0**63, 1e23, sys.float_info.max, INF, -INF, NAN]
     expected = [None if math.isnan(value) else f"{value:.3f}" for value in values]
-    assert evaluate(spark, format_fixed("x"), [*values, None], "double") == [*expected, None]
+    assert evaluate(spark, format_fixed(F.col("x")), [*values, None], "double") == [*expected, None]
 
 
 def test_detail_links_go_greedily_or_one_by_one(spark):

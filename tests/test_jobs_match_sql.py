@@ -1,18 +1,74 @@
 """Every job with a SQL statement beside it returns what that statement does."""
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import yearweave
-from tests.support import assert_same_table, sql_result
+from tests.support import assert_same_table, large_data_paths, sample_dir, sql_result
 from yearweave.cli import JOBS
 
-STATEMENTS = {file.stem: file for file in sorted(Path(yearweave.__file__).parent.rglob("*.sql"))}
+STATEMENTS = {
+    file.stem: file.read_text(encoding="utf-8")
+    for file in sorted(Path(yearweave.__file__).parent.rglob("*.sql"))
+}
+
+# These refuse to work without a release, or without described columns.
+NEED_INPUT = {"export_panel_codebook", "publish_rebuilt_dataset", "validate_published"}
+
+
+def run_all(spark, jobs: Iterable[str], data_dir: str) -> dict[str, Future]:
+    """Small jobs spend their time planning, on one core each, so several run side by side."""
+
+    def run(job: str):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+def selected_jobs(request) -> list[str]:
+    """The jobs of the tests that will use the requesting fixture."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return [item.callspec.params["job"] for item in users]
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, request):
+    return run_all(spark, selected_jobs(request), sample_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, request, awkward_dir):
+    with large_data_paths(spark):
+        return run_all(spark, selected_jobs(request), awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, request, empty_dir):
+    return run_all(spark, selected_jobs(request), empty_dir)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, job):
-    expected = sql_result(data_dir, STATEMENTS[job].read_text(encoding="utf-8"))
+def test_on_the_sample_tables(on_sample, job):
+    expected = sql_result(sample_dir("sf0.01"), STATEMENTS[job])
     assert expected.num_rows, "two empty results prove nothing"
-    assert_same_table(JOBS[job](spark, data_dir), expected)
+    assert_same_table(on_sample[job].result(), expected)
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_on_awkward_tables_treated_as_large(on_awkward, awkward_dir, job):
+    expected = sql_result(awkward_dir, STATEMENTS[job])
+    assert expected.num_rows, "two empty results prove nothing"
+    assert_same_table(on_awkward[job].result(), expected)
+
+
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - NEED_INPUT))
+def test_on_empty_tables(on_empty, empty_dir, job):
+    result = on_empty[job].result()
+    if job in STATEMENTS:
+        assert_same_table(result, sql_result(empty_dir, STATEMENTS[job]))
+    else:
+        assert result.num_rows == {"approx_feed_coverage": 1, "income_elasticity": 4}.get(job, 0)

@@ -42,7 +42,8 @@ def test_quantiles_stand_within_a_thousandth_of_their_rank(spark, data_dir):
         values = sorted(groups[tuple(group)].values())
         assert (count, least, greatest) == (len(values), values[0], values[-1])
         for share, value in ((0.01, p01), (0.5, p50), (0.99, p99)):
-            first, last, slack = bisect_left(values, value) + 1, bisect_right(values, value), 0.001 * count + 1
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+            slack = 0.001 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
 
@@ -80,7 +81,7 @@ def test_elasticity_is_that_of_a_regression_with_all_dummies(spark, data_dir):
 )
 def test_elasticity_is_null_when_income_has_no_variation_of_its_own(spark, tables, income):
     panel = [
-        {"country": f"C{c}", "year": y, "population": 7 * y, "gdp": 7 * y * income(c, y), "co2": c + y}
+        dict(country=f"C{c}", year=y, population=7 * y, gdp=7 * y * income(c, y), co2=c + y)
         for c in range(1, 6)
         for y in range(c, c + 7)
     ]
@@ -128,7 +129,8 @@ def test_consumption_estimates_beat_production_on_held_out_years(spark, tables):
     found = jobs.estimate_consumption_co2(spark, data_dir)
     usable = leaf_panel(data_dir, "co2", "gdp", "population")
     rows = usable.merge(found.toPandas(), "outer", ["country", "year"], validate="1:1")
-    assert len(rows) == len(usable) and (np.isfinite(rows["estimate"]) & (rows["estimate"] > 0)).all()
+    assert len(rows) == len(usable)
+    assert (np.isfinite(rows["estimate"]) & (rows["estimate"] > 0)).all()
 
     test = rows[rows["split"] == "test"]
     assert test.index.equals(rows.query("year >= 2018 and consumption_co2 > 0").index)
@@ -140,7 +142,8 @@ def test_consumption_estimates_beat_production_on_held_out_years(spark, tables):
         for row in table_rows(data_dir, "panel")
     ]
     changed = tables(panel=relabelled, entities=table_rows(data_dir, "entities"))
-    assert_rows(jobs.estimate_consumption_co2(spark, changed).drop("split"), rows_of(found.drop("split")))
+    unaffected = jobs.estimate_consumption_co2(spark, changed)
+    assert_rows(unaffected.drop("split"), rows_of(found.drop("split")))
 
 
 @pytest.mark.parametrize(("year", "estimate"), [(2018, 2.0), (2017, 3.0)])

@@ -44,7 +44,8 @@ def test_hidden_aliases_are_recovered(spark, tables):
 
 def test_values_outweigh_a_similar_spelling(spark, tables):
     random = Random(0)
-    series = {name: [random.uniform(1, 9) for _ in range(12)] for name in ("Arden", "Borin", "other")}
+    names = ("Arden", "Borin", "other")
+    series = {name: [random.uniform(1, 9) for _ in range(12)] for name in names}
     series |= dict.fromkeys(("Twin A", "Twin B"), [5.0] * 12)
     sent = {
         "Ardn": series["Arden"],
@@ -81,7 +82,7 @@ def test_values_outweigh_a_similar_spelling(spark, tables):
 
 @pytest.fixture(scope="module")
 def histories() -> dict[str, tuple[dict, dict, list[tuple]]]:
-    """Per dataset: the series of an old and a new release, and the fates that explain the change."""
+    """Per dataset: the series of an old and a new release, and the fates between them."""
     random = Random(0)
     a, b, c, d, e = ([random.uniform(10, 90) for _ in range(6)] for _ in range(5))
     many = [[random.uniform(10, 90) for _ in range(6)] for _ in range(300)]
@@ -109,7 +110,7 @@ def histories() -> dict[str, tuple[dict, dict, list[tuple]]]:
             | dict.fromkeys(("B1", "B2"), scaled(b, 0.5)),
             [(whole, "split", whole + part) for whole in "AB" for part in "12"],
         ),
-        "merger": ({"A": a, "B": b}, {"AB": total(a, b)}, [(part, "merged", "AB") for part in "AB"]),
+        "merger": ({"A": a, "B": b}, {"AB": total(a, b)}, [(old, "merged", "AB") for old in "AB"]),
         "annexation": ({"Big": a, "Small": b}, {"Big": total(a, b)}, [("Small", "merged", "Big")]),
         "mass renaming": (
             {f"old {number}": series for number, series in enumerate(many)},

@@ -2,11 +2,11 @@
 
 import csv
 import json
-import math
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +15,7 @@ from yearweave import cli
 from yearweave.operators.layout import normalize_missing
 from yearweave.plans.release import artifacts, jobs
 from yearweave.schema import LEADING_COLUMNS, MEASURES
-from yearweave.sources import described, json_files
+from yearweave.sources import csv_files, described, json_files
 from yearweave.sources.releases import Release
 from yearweave.sources.tables import literal_table, read_panel_metadata, read_table
 
@@ -49,10 +49,8 @@ def test_json_documents_hold_every_value_exactly(spark, data_dir):
     countries = enumerate(groupby(panel, itemgetter("country")), start=1)
     for (*facts, document), (position, (country, rows)) in zip(found, countries, strict=True):
         rows = list(rows)
-        records = [
-            [(n, row[n]) for n in ("year", *COLUMNS[3:]) if row[n] is not None and not math.isnan(row[n])]
-            for row in rows
-        ]
+        fields = ("year", *COLUMNS[3:])
+        records = [[(name, row[name]) for name in fields if pd.notna(row[name])] for row in rows]
         code = rows[0]["iso_code"]
         entry = [("iso_code", code)] * (code is not None) + [("data", records)]
         assert json.loads(document, object_pairs_hook=list) == [(country, entry)]
@@ -73,7 +71,8 @@ def test_csv_parts_and_sheet_hold_the_same_rows_in_order(spark, awkward_dir, as_
     keys = sorted(map(itemgetter("country", "year"), table_rows(awkward_dir, "panel")))
     assert len(part_files(release.folder("data_csv"))) > 1
     assert [(record[0], int(record[1])) for record in records] == keys
-    sheet = [row for p in part_files(release.folder("sheet_data")) for row in rows_of(pq.ParquetFile(p).read())]
+    sheet_parts = map(pq.ParquetFile, part_files(release.folder("sheet_data")))
+    sheet = [row for part in sheet_parts for row in rows_of(part.read())]
     numbers = [tuple(float(field) if field else None for field in record[3:]) for record in records]
     assert [row[3:] for row in sheet] == numbers
 
@@ -119,9 +118,10 @@ def test_a_restart_keeps_finished_artifacts_unless_the_input_has_changed(
     assert len(list(tmp_path.glob("releases/*/data_csv/*"))) == 2 + input_changes
 
 
-def test_exports_fail_without_a_leading_column(spark, release_input):
+def test_exports_fail_without_a_leading_column(spark, release_input, tmp_path):
+    panel = read_table(spark, release_input(), "panel")
     with pytest.raises(ValueError, match="absent: gdp"):
-        artifacts.prepare_data(read_table(spark, release_input(), "panel").drop("gdp"))
+        csv_files.write_csv(panel.drop("gdp"), f"{tmp_path}/data")
     with pytest.raises(ValueError, match="absent: country"):
         jobs.export_panel_codebook(spark, release_input(column_meta=metadata(COLUMNS[1:])))
 
@@ -129,7 +129,8 @@ def test_exports_fail_without_a_leading_column(spark, release_input):
 def test_untidy_column_names_survive_publishing_and_are_found(spark, release_input, tmp_path):
     schema = "country string, year int, iso_code string, population long, gdp double"
     odd = '`a.b` double, `Tick``ed` float, `x, "y"\n` long'
-    panel = literal_table(spark, [("Arden", 2000, None, None, None, 0.5, 1.5, 2)], f"{schema}, {odd}")
+    row = ("Arden", 2000, None, None, None, 0.5, 1.5, 2)
+    panel = literal_table(spark, [row], f"{schema}, {odd}")
     described_as = read_panel_metadata(spark, release_input(column_meta=metadata(panel.columns)))
     release = artifacts.publish(panel, described_as, str(tmp_path))
 
@@ -140,7 +141,8 @@ def test_untidy_column_names_survive_publishing_and_are_found(spark, release_inp
 
 def test_files_from_elsewhere_can_be_validated(spark, tmp_path):
     # Files with one of every fault, made up for the test.
-    data = "country,year,iso_code,co2,CO2,a\xa0b\r\nBURMA,1,,,,\r\nburma,1,,0,,\r\nSwaziland,1,,,NaN,\r\n"
+    data = "country,year,iso_code,co2,CO2,a\xa0b\r\n"
+    data += "BURMA,1,,,,\r\nburma,1,,0,,\r\nSwaziland,1,,,NaN,\r\n"
     codebook = 'column,description,unit,source\ncountry,"x\nCO2,",,\nyear\niso_code\nco2\nspare\n'
     (tmp_path / "data.csv").write_bytes(data.encode())
     (tmp_path / "codebook.csv").write_bytes(codebook.encode())

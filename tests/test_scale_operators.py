@@ -38,9 +38,9 @@ def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, hot_key
 
 def test_running_sums_carry_over_from_slice_to_slice(spark, as_if_large):
     random = Random(0)
-    weights = {group: [random.randint(-5, 5) for _ in range(size)] for group, size in enumerate([2, 900, 1, 90])}
-    rows = [(group, step, weight) for group in weights for step, weight in enumerate(weights[group])]
-    totals = [total for group in weights for total in accumulate(weights[group])]
+    groups = [random.choices(range(-5, 6), k=size) for size in (2, 900, 1, 90)]
+    rows = [(key, *step) for key, weights in enumerate(groups) for step in enumerate(weights)]
+    totals = [total for weights in groups for total in accumulate(weights)]
     table = literal_table(spark, random.sample(rows, len(rows)), "key int, step int, weight int")
 
     summed = with_running_sum(table, "total", F.col("weight"), ["step"], ["key"])
@@ -58,7 +58,7 @@ def _random_edges(seed: int) -> list[tuple[int, int]]:
 GRAPHS = {
     "long chain": [(node, node + 1) for node in range(300)],
     "loops and shortcuts": _random_edges(0),
-    "hub in the middle": [(n, 50) for n in range(30)] + [(50, n) for n in range(60, 90)] + [(60, 99)],
+    "hub": [(n, 50) for n in range(30)] + [(50, n) for n in range(60, 90)] + [(60, 99)],
     "only a loop": [(0, 1), (1, 2), (2, 0)],
 }
 

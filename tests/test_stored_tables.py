@@ -88,9 +88,9 @@ def test_running_totals_go_on_after_the_last_finished_edition(spark, tables, tmp
     root = str(tmp_path)
     untouched = [("Arden", 2000, 1.0, None, 1.0), ("Borin", 2000, 7.0, None, 7.0)]
 
-    after_first = jobs.refresh_running_totals(spark, tables(panel=panel, observations=[first]), root)
+    only_first = tables(panel=panel, observations=[first])
     gap = [("Arden", 2001, None, None, None), ("Arden", 2002, 5.0, None, 6.0)]
-    assert_rows(after_first, untouched + gap)
+    assert_rows(jobs.refresh_running_totals(spark, only_first, root), untouched + gap)
 
     both = tables(panel=panel, observations=[second, first])
     filled = untouched + [("Arden", 2001, 2.0, 1.0, 3.0), ("Arden", 2002, 5.0, 3.0, 8.0)]

@@ -1,11 +1,16 @@
 """Missing values, safe division and exact decimal text."""
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yearweave.functions.columns import column, quoted
+from yearweave.functions.columns import column
+
+# Whole numbers up to this size fit a bigint, and so do twice the groups of this many digits.
+_BIGINT_RANGE = 9e18
+_GROUP_DIGITS = 18
 
 
 def present(value: str | Column) -> Column:
@@ -31,49 +36,47 @@ def ratio(numerator: Column, denominator: Column, factor: float = 1.0) -> Column
     return F.try_divide(numerator * factor, denominator)
 
 
-def format_fixed(name: str) -> Column:
-    """A float column as text with three decimals, digit for digit what C's `%.3f` prints.
+def format_fixed(value: Column) -> Column:
+    """A double as text with three decimals, digit for digit what C's `%.3f` prints.
 
     Spark's own formatters start from the shortest decimal spelling of a double and not from its
     binary value, so they print 1.0005 as 1.001 where C prints 1.000. Null and NaN give null.
     """
-    value = f"double({quoted(name)})"
-    size = f"abs({value})"
-    negative = f"{value} < 0 OR ({value} = 0 AND pow({value}, -1) < 0)"
-    return F.expr(
-        f"""if({negative}, '-', '') || CASE
-                WHEN {size} < 9e18 THEN {_three_decimals(size)}
-                WHEN {size} < double('inf') THEN {_all_digits(size)} || '.000'
-                WHEN {size} = double('inf') THEN 'inf'
-            END"""
+    size = F.abs(value)
+    is_negative = (value < 0) | ((value == 0) & (F.pow(value, -1) < 0))
+    digits = (
+        F.when(size < _BIGINT_RANGE, _three_decimals(size))
+        .when(size < math.inf, F.concat(_all_digits(size), F.lit(".000")))
+        .otherwise("inf")
     )
+    return F.when(size <= math.inf, F.concat(F.when(is_negative, "-").otherwise(""), digits))
 
 
-def _three_decimals(size: str) -> str:
-    """SQL for the text of a non-negative double whose whole part fits a bigint."""
-    fraction = f"({size} - floor({size}))"
-    scaled = f"({fraction} * 1000)"
+def _three_decimals(size: Column) -> Column:
+    fraction = size - F.floor(size)
+    scaled = fraction * 1000
     # The product can land on a half that the true value misses. As 1000 = 1024 - 16 - 8, these
     # subtractions are all exact and leave the product's error, whose sign settles the tie.
-    error = f"{fraction} * 1024 - {scaled} - {fraction} * 16 - {fraction} * 8"
-    nudge = f"if({scaled} - floor({scaled}) = 0.5D, signum({error}) * 0.25D, 0D)"
-    thousandths = f"int(rint({scaled} + {nudge}))"
-    whole = f"floor({size}) + if({fraction} >= 0.9995D, 1L, 0L)"
-    return f"concat(string({whole}), '.', substring(string(1000 + {thousandths}), 2))"
+    error = fraction * 1024 - scaled - fraction * 16 - fraction * 8
+    settled = F.when(scaled % 1 == 0.5, scaled + F.signum(error) / 4).otherwise(scaled)
+    whole = F.floor(size) + (fraction >= 0.9995).cast("bigint")
+    decimals = F.substring((F.rint(settled).cast("int") + 1000).cast("string"), 2, 3)
+    return F.concat(whole.cast("string"), F.lit("."), decimals)
 
 
-def _all_digits(size: str) -> str:
-    """SQL for every digit of a double too large for a bigint.
+def _all_digits(size: Column) -> Column:
+    """Halve a huge double until it fits a bigint, then double it back in groups of digits."""
+    base = 10**_GROUP_DIGITS
+    halvings = (F.log2(size) - 55).cast("int")
+    zeros = F.array_repeat(F.lit(0).cast("bigint"), sys.float_info.max_10_exp // _GROUP_DIGITS)
+    halved = F.array_append(zeros, (size / F.pow(F.lit(2), halvings)).cast("bigint"))
 
-    The value is halved until it fits, then doubled back in an array of 18-digit groups.
-    """
-    base = 10**18
-    halvings = f"int(log2({size}) - 55)"
-    start = f"array_append(array_repeat(0L, 17), bigint({size} / pow(2, {halvings})))"
-    doubled = f"digits * 2 % {base} + if(get(number, i + 1) >= {base // 2}, 1L, 0L)"
-    groups = (
-        f"aggregate(sequence(1, {halvings}), {start}, "
-        f"(number, step) -> transform(number, (digits, i) -> {doubled}))"
-    )
-    padded = f"transform({groups}, digits -> lpad(string(digits), 18, '0'))"
-    return f"trim(LEADING '0' FROM array_join({padded}, ''))"
+    def doubled(groups: Column, _: Column) -> Column:
+        def with_carry(group: Column, index: Column) -> Column:
+            return group * 2 % base + F.when(F.get(groups, index + 1) * 2 >= base, 1).otherwise(0)
+
+        return F.transform(groups, with_carry)
+
+    groups = F.aggregate(F.sequence(F.lit(1), halvings), halved, doubled)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))

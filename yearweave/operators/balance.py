@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A key is hot if it holds this share of the rows, so there are at most 200 hot keys.
 _HOT_SHARE = 0.005
 
+# The share of rows looked at to spot hot keys. It affects only how tasks are loaded.
+_PROBED_SHARE = 0.02
+
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 
 
@@ -27,7 +30,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         return rows.join(F.broadcast(table), list(keys), how)
 
     key = F.xxhash64(*keys)
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    probed = rows.sample(_PROBED_SHARE, seed=0).select(key.alias("key"))
+    hot_keys = probed.freqItems(["key"], _HOT_SHARE).first()[0]
     salts = F.when(key.isin(hot_keys), settings.numShufflePartitions()).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -35,7 +39,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores ahead of costly parsing, if their `source` is too small to.
+    """Deal rows out to all cores ahead of costly work, if their `source` is too small to.
 
     A source that already gives every core a scan task is left alone, so no large table is shuffled.
     """

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from yearweave.functions.columns import row_per_name
 from yearweave.functions.numbers import is_positive, present
+from yearweave.operators.balance import lookup
 from yearweave.operators.groups import leaves
 from yearweave.operators.layout import by_year, latest_year, to_long, value_columns
 from yearweave.schema import FUELS, IDENTIFIERS, KEYS
+from yearweave.sources.scratch import materialize
 
 
 def is_empty_row(panel: DataFrame) -> Column:
@@ -29,9 +31,13 @@ def check_non_negative(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def check_unique_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that several observations state, and whether their values conflict."""
+    # Most keys occur once. Counting their hashes rules those out with a narrow shuffle.
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = lookup(hashed, materialize(repeated), ["key_hash"], "left_semi")
     # An id has only one value, so ids can be counted per value and then added up. Each step
     # shrinks a heavily restated key before the next one brings it together.
-    per_value = rows.groupBy(*key, present("value").alias("value")).agg(
+    per_value = suspects.groupBy(*key, present("value").alias("value")).agg(
         F.count("*").alias("rows"), F.count_distinct("obs_id").alias("ids")
     )
     return (

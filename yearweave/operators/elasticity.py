@@ -36,7 +36,8 @@ def income_elasticity(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
         .unpivot([*KEYS, "gdp", "population"], list(measures), "measure", "value")
         .where(is_positive("value"))
     )
-    point = F.struct("year", per_person("gdp").alias("income"), per_person("value").alias("outcome"))
+    income, outcome = per_person("gdp").alias("income"), per_person("value").alias("outcome")
+    point = F.struct("year", income, outcome)
     series = points.groupBy("measure", "country").agg(F.collect_list(point).alias("points"))
     equations = (
         series.select("measure", "points.year", "points.income", "points.outcome")

@@ -57,11 +57,11 @@ def order_columns(panel: DataFrame) -> DataFrame:
 
 
 def sort_panel(panel: DataFrame) -> DataFrame:
-    """Sort by country, then year, keeping each country's rows in one partition.
+    """The panel with its columns in published order and its rows by country, then year.
 
-    Grouping the result by country therefore needs no further shuffle.
+    A country's rows stay in one partition, so grouping the result by country keeps the order.
     """
-    return panel.repartitionByRange("country").sortWithinPartitions(*KEYS)
+    return order_columns(panel).repartitionByRange("country").sortWithinPartitions(*KEYS)
 
 
 def by_year() -> WindowSpec:

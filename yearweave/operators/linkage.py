@@ -7,7 +7,7 @@ from yearweave.functions.text import fold_name
 from yearweave.operators import series_matching
 from yearweave.operators.layout import measure_columns, to_long
 from yearweave.operators.names import spelled_like, unknown_rows
-from yearweave.operators.observations import carbon_to_co2, standing_values, usable
+from yearweave.operators.observations import carbon_to_co2, merge_sources, usable
 from yearweave.operators.spelling import MAX_EDITS
 from yearweave.sources.scratch import materialize
 
@@ -30,17 +30,18 @@ def match_entities(
     """Each unknown `entity` that has usable values, with the `country` it stands for, if any.
 
     `basis` says why: `both` if it resembles or contains the country's name and its values match the
-    published ones, `values` if these alone leave no doubt, `spelling` if there are too few values to
-    compare. A similar name with different values is another place, and is not linked.
+    published ones, `values` if these alone leave no doubt, `spelling` if there are too few values
+    to compare. A similar name with different values is another place, and is not linked.
     """
     measures = measure_columns(panel)
-    rows = unknown_rows(usable(observations), aliases, entities)
-    rows = carbon_to_co2(rows).withColumn("country", F.col("entity"))
-    probes = materialize(
-        standing_values(rows).withColumnsRenamed({"country": "name", "measure": "indicator"})
-    )
-    published = to_long(panel.join(entities, "country", "left_semi"), measures)
-    published = published.withColumnRenamed("country", "name")
+
+    def as_series(places: DataFrame) -> DataFrame:
+        return to_long(places, measures).withColumnRenamed("country", "name")
+
+    rows = carbon_to_co2(unknown_rows(usable(observations, measures), aliases, entities))
+    unknown = merge_sources(rows.withColumnRenamed("entity", "country"), measures)
+    probes = materialize(as_series(unknown))
+    published = as_series(panel.join(entities, "country", "left_semi"))
 
     names = probes.select(F.col("name").alias("entity")).distinct()
     by_spelling = spelled_like(names, entities).select("entity", "country")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from yearweave.functions.columns import column
 from yearweave.functions.numbers import is_finite
 from yearweave.functions.text import is_filled
-from yearweave.operators.balance import greatest_per_key, lookup
+from yearweave.operators.balance import lookup
 from yearweave.schema import KEYS, MEASURES
 
 # Tonnes of CO2 per tonne of carbon, as the published dataset states it.
@@ -71,7 +71,7 @@ def usable(observations: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
 
 
 def harmonize_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add `country`: the standard name for the provider's `entity`, or else that spelling itself."""
+    """Add `country`: the standard name for the provider's `entity`, or else that spelling."""
     spellings = aliases.select(F.col("raw_name").alias("entity"), "standard_name")
     named = lookup(rows, spellings, ["entity"])
     return named.select(*rows.columns, F.coalesce("standard_name", "entity").alias("country"))
@@ -107,18 +107,27 @@ def standardize(
     return carbon_to_co2(harmonize_names(usable(observations, measures), aliases))
 
 
-def standing_values(rows: DataFrame, fallback: str = FALLBACK_PROVIDER) -> DataFrame:
-    """The `value` that wins each country, year and measure. Any provider beats the fallback."""
-    cell = (*KEYS, "measure")
-    preferred = (F.col("provider") != fallback).alias("preferred")
-    ranked = rows.select(*cell, preferred, *RECENCY, "value")
-    return greatest_per_key(ranked, cell, ("preferred", *RECENCY)).select(*cell, "value")
+def merge_sources(
+    rows: DataFrame, measures: Sequence[str], fallback: str = FALLBACK_PROVIDER
+) -> DataFrame:
+    """Rows of the given measures as a panel, with every key that any provider has.
+
+    Each cell takes its most recent value, but any other provider beats the `fallback`.
+    """
+
+    def last_correction(name: str) -> Column:
+        own_id = F.when(F.col("measure") == name, F.col("obs_id"))
+        return F.max_by("value", own_id).alias(name)
 
+    def best_edition(name: str) -> Column:
+        rank = F.when(column(name).isNotNull(), F.struct("preferred", "version"))
+        return F.max_by(column(name), rank).alias(name)
 
-def merge_sources(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Standardized rows as a panel: one column per measure, and every key that any provider has."""
-    cells = [F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in measures]
-    return standing_values(rows).groupBy(*KEYS).agg(*cells)
+    # Comparing versions, which are text, takes a sort. So editions are first widened by a hash
+    # aggregate, which leaves a fraction of the rows to be sorted.
+    preferred = (F.col("provider") != fallback).alias("preferred")
+    editions = rows.groupBy(*KEYS, preferred, "version").agg(*map(last_correction, measures))
+    return editions.groupBy(*KEYS).agg(*map(best_edition, measures))
 
 
 def combine_sources(rows: DataFrame, measure: str, preferred: str, fallback: str) -> DataFrame:

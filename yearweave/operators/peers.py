@@ -35,7 +35,7 @@ def similar_countries(
 
 
 def fuel_shares(panel: DataFrame) -> DataFrame:
-    """Each row's `shares` of the six fuels. A missing fuel is zero; a negative one spoils the row."""
+    """The `shares` of the six fuels, in rows where none is negative. A missing fuel is zero."""
     fuels = [F.zeroifnull(present(name)) for name in FUELS]
     total = sum(fuels)
     return panel.where((F.least(*fuels) >= 0) & is_positive(total)).select(

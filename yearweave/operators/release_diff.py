@@ -34,9 +34,8 @@ def release_pairs(archive: DataFrame) -> DataFrame:
 def changelog(archive: DataFrame, pairs: DataFrame) -> DataFrame:
     """The columns and countries that each release of `pairs` adds or removes."""
     files = _compared_files(archive, pairs)
-    columns = files.select(
-        "roles", F.lit("column").alias("kind"), F.explode(csv_header(F.col("data_csv"))).alias("name")
-    )
+    header = csv_header(F.col("data_csv"))
+    columns = files.select("roles", F.lit("column").alias("kind"), F.explode(header).alias("name"))
     countries = archived.sound_records(files).where(F.col("country") != "")
     names = columns.union(countries.select("roles", F.lit("country"), "country"))
     change = F.concat("kind", F.when(F.col("in_first"), "_removed").otherwise("_added"))
@@ -102,7 +101,8 @@ def _compared_files(archive: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each compared `data_csv` once, with its one or two `roles`: a pair and its side in it."""
     sides = pairs.select("*", F.explode(F.lit([True, False])).alias("is_first"))
     file_id = F.when(F.col("is_first"), F.col("previous_id")).otherwise(F.col("release_id"))
-    roles = sides.groupBy(file_id.alias("file_id")).agg(F.collect_list(F.struct("*")).alias("roles"))
+    role = F.struct(*sides.columns)
+    roles = sides.groupBy(file_id.alias("file_id")).agg(F.collect_list(role).alias("roles"))
     files = archive.select(F.col("release_id").alias("file_id"), "data_csv")
     return files.join(roles, "file_id").drop("file_id")
 

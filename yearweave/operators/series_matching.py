@@ -8,6 +8,7 @@ All functions compare only series that agree in the `scope` columns.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +22,12 @@ from yearweave.operators.balance import greatest_per_key
 _FINGERPRINTS = ((1e-4, 0), (0.02, 1), (0.05, 3), (0.5, 4), (0.5, 7), (0.05, 10))
 _STEP_BIN = 0.04
 
+# A target that gets less than this share of a probe's votes has fingerprints of it only by chance.
+_MIN_SHARE_OF_VOTES = 0.05
+
 
 def candidates(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each probe's `name` with every `target` that its fingerprints single out, and their `votes`."""
+    """Each probe's `name` with every `target` that its fingerprints give their `votes` to."""
     asked = _fingerprints(probes, scope)
     owners = (
         _fingerprints(targets, scope)
@@ -32,8 +36,15 @@ def candidates(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ())
         .agg(F.min("name").alias("target"), F.count("*").alias("owners"))
         .where(F.col("owners") == 1)
     )
-    votes = F.count("*").alias("votes")
-    return asked.join(owners, "fingerprint").groupBy(*scope, "name", "target").agg(votes)
+    all_votes = F.sum("votes").over(Window.partitionBy(*scope, "name"))
+    return (
+        asked.join(owners, "fingerprint")
+        .groupBy(*scope, "name", "target")
+        .agg(F.count("*").alias("votes"))
+        .withColumn("share", F.col("votes") / all_votes)
+        .where(F.col("share") >= _MIN_SHARE_OF_VOTES)
+        .drop("share")
+    )
 
 
 def favourites(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -86,20 +97,20 @@ def _telling(series: DataFrame) -> DataFrame:
 
 def _fingerprints(series: DataFrame, scope: Sequence[str]) -> DataFrame:
     onwards = Window.partitionBy(*scope, "name", "indicator").orderBy("year")
-    size = F.col("size")
-    longest = max(steps for _, steps in _FINGERPRINTS)
-    following = F.collect_list("step").over(onwards.rowsBetween(0, longest - 1))
+    longest = max(length for _, length in _FINGERPRINTS)
+    ahead = {f"size_{n}": F.lead("size", n).over(onwards) for n in range(1, longest + 1)}
+    sizes = map(F.col, ["size", *ahead])
+    steps = [F.floor((later - earlier) / _STEP_BIN) for earlier, later in pairwise(sizes)]
 
-    def fingerprint(width: float, steps: int) -> Column:
-        run = (F.lit(steps), F.floor(size / width), F.slice("steps", 1, steps))
-        return F.when(F.size("steps") >= steps, F.xxhash64(*scope, "indicator", "year", *run))
+    def fingerprint(width: float, length: int) -> Column:
+        bins = [F.floor(F.col("size") / width), *steps[:length]]
+        return F.when(bins[-1].isNotNull(), F.xxhash64(*scope, "indicator", "year", *bins))
 
-    fingerprints = F.array(*(fingerprint(width, steps) for width, steps in _FINGERPRINTS))
+    fingerprints = F.array(*(fingerprint(width, length) for width, length in _FINGERPRINTS))
     return (
         _telling(series)
         .withColumn("size", F.log(F.abs("value")))
-        .withColumn("step", F.floor((F.lead(size).over(onwards) - size) / _STEP_BIN))
-        .withColumn("steps", following)
+        .withColumns(ahead)
         .select(*scope, "name", F.explode(fingerprints).alias("fingerprint"))
         .where(F.col("fingerprint").isNotNull())
     )

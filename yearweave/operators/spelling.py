@@ -9,6 +9,7 @@ use only its rarest: wording that many names share never causes a large join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearweave.operators.balance import spread
 from yearweave.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -19,7 +20,7 @@ _STRETCH = 16
 def close_spellings(texts: DataFrame, matches: DataFrame) -> DataFrame:
     """`text`, `match` and their Levenshtein `distance`, from two columns of distinct texts."""
     asked = materialize(_shortened_forms(texts.toDF("text"), overhang=0))
-    # A match may be shorter than the text, and then has an empty stretch where the text has its last.
+    # A shorter match may end before the text's last stretch, and then needs an empty one there.
     offered = _shortened_forms(matches.toDF("text"), overhang=MAX_EDITS)
     offered = materialize(
         offered.join(asked, "form", "left_semi").select("form", F.col("text").alias("match"))
@@ -42,14 +43,15 @@ def close_spellings(texts: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _shortened_forms(texts: DataFrame, overhang: int) -> DataFrame:
-    """Each `text` with a hashed `form` for every way to delete up to two characters of a stretch."""
+    """Each `text` with a hashed `form` for every way to shorten a `stretch` by up to two."""
     last_start = F.greatest(F.length("text") + overhang, F.lit(1))
     starts = F.sequence(F.lit(1), last_start, F.lit(_STRETCH))
-    # Position 0 deletes nothing. The second deletion lies before the first, so each pair comes once.
+    # Position 0 deletes nothing. The second deletion lies before the first, so no pair repeats.
     first = F.sequence(F.lit(0), F.length("piece"))
     second = F.sequence(F.lit(0), F.greatest(F.col("first") - 1, F.lit(0)))
     return (
-        texts.withColumn("stretch", F.explode(starts))
+        spread(texts)
+        .withColumn("stretch", F.explode(starts))
         .withColumn("piece", F.substring("text", F.col("stretch"), _STRETCH))
         .withColumn("first", F.explode(first))
         .withColumn("piece", _without("piece", "first"))

@@ -4,15 +4,15 @@ Releases restate the past, so a vanished place's numbers turn up again wherever
 new name, as the sum of several new places, or inside a larger one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearweave.operators import series_matching
 from yearweave.operators.release_diff import changelog, release_pairs, successive_cells
-from yearweave.operators.series_matching import agreement, candidates, favourites, is_convincing
 from yearweave.sources.scratch import materialize
 
 # A part that has less than this share of the best part's votes resembles the whole only by chance.
-_MIN_SHARE_OF_VOTES = 0.3
+_MIN_SHARE_OF_BEST = 0.3
 
 _PLACE = ["release_id", "name"]
 
@@ -97,8 +97,8 @@ def _one_to_many(cells: DataFrame) -> DataFrame:
         .join(sizes.where(F.col("size") > 1), [*_SCOPE, "bundle", "size"], "left_semi")
         .withColumnRenamed("bundle", "name")
     )
-    matches = _equal_series(materialize(sums), wholes)
-    proven = _strongest(matches.withColumnRenamed("name", "bundle"), [*_SCOPE, "target"], ["bundle"])
+    matches = _equal_series(materialize(sums), wholes).withColumnRenamed("name", "bundle")
+    proven = _strongest(matches, [*_SCOPE, "target"], ["bundle"])
     is_split = F.col("fate") == "split"
     whole, part = F.col("target"), F.col("name")
     return members.join(proven, [*_SCOPE, "bundle"]).select(
@@ -112,27 +112,28 @@ def _one_to_many(cells: DataFrame) -> DataFrame:
 
 def _bundles(parts: DataFrame, wholes: DataFrame) -> DataFrame:
     """Sets of parts worth adding up: those that move in step with one whole, and all the rest."""
-    voted = favourites(_shapes(parts), _shapes(wholes), _SCOPE)
+    voted = materialize(series_matching.favourites(_shapes(parts), _shapes(wholes), _SCOPE))
     best = voted.groupBy(*_SCOPE, "target").agg(F.max("votes").alias("best"))
     in_step = voted.join(best, [*_SCOPE, "target"]).where(
-        F.col("votes") >= _MIN_SHARE_OF_VOTES * F.col("best")
+        F.col("votes") >= _MIN_SHARE_OF_BEST * F.col("best")
     )
     everyone = parts.select(*_SCOPE, "name").distinct().withColumn("bundle", F.lit("all"))
     return everyone.union(in_step.select(*_SCOPE, "name", F.concat(F.lit("like "), "target")))
 
 
 def _shapes(cells: DataFrame) -> DataFrame:
-    """Each value relative to the one before, which is the same for a whole and a fixed share of it."""
+    """Each value relative to the one before: the same for a whole and for a fixed share of it."""
     in_order = Window.partitionBy(*_SCOPE, "name").orderBy("indicator", "year")
     return cells.withColumn("value", F.try_divide("value", F.lag("value").over(in_order)))
 
 
 def _equal_series(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    pairs = candidates(probes, targets, _SCOPE)
-    return agreement(pairs, probes, targets, _SCOPE).where(is_convincing())
+    pairs = series_matching.candidates(probes, targets, _SCOPE)
+    compared = series_matching.agreement(pairs, probes, targets, _SCOPE)
+    return compared.where(series_matching.is_convincing())
 
 
-def _strongest(matches: DataFrame, key: list[str], tie_break: list[str | Column]) -> DataFrame:
+def _strongest(matches: DataFrame, key: list[str], tie_break: list[str]) -> DataFrame:
     ranking = Window.partitionBy(*key).orderBy(F.desc("agreeing_cells"), *tie_break)
     ranked = matches.withColumn("choice", F.row_number().over(ranking))
     return ranked.where(F.col("choice") == 1).drop("choice")

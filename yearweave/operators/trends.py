@@ -54,7 +54,7 @@ def peak_emissions(panel: DataFrame) -> DataFrame:
 
 
 def decoupling(panel: DataFrame, years: int = 10) -> DataFrame:
-    """How GDP and emissions changed over `years`, and whether growth came without more emissions."""
+    """How GDP and emissions changed over `years`, and whether the two have parted ways."""
     back_then = by_year().rangeBetween(-years, -years)
 
     def factor(name: str) -> Column:

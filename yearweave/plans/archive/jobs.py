@@ -14,11 +14,8 @@ def read_archived_csv(
 ) -> DataFrame:
     """Read every archived data CSV into typed rows, and quarantine the malformed lines."""
     records = archive.typed_records(_releases(spark, data_dir).select("release_id", "data_csv"))
-    save_tables(
-        spark,
-        output_dir,
-        quarantine=records.where("status != 'ok'").select("release_id", "line_no", "status", "line"),
-    )
+    malformed = records.where("status != 'ok'").select("release_id", "line_no", "status", "line")
+    save_tables(spark, output_dir, quarantine=malformed)
     return records.select("release_id", "line_no", "status", "country", "year", "iso_code", "cells")
 
 

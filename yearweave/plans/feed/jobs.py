@@ -86,13 +86,17 @@ def refresh_running_totals(
     return running_totals.read(store)
 
 
-def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every provider value, as sent, with the span of editions during which it stood."""
     history = revisions.revision_history(_as_sent(spark, data_dir))
     return save_tables(spark, output_dir, history=history).read("history")
 
 
-def values_as_of(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def values_as_of(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Reproduce the providers' values as they were known at a past moment, beside today's."""
     return revisions.values_as_of(_standardized(spark, data_dir), cutoff)
 

@@ -37,7 +37,7 @@ def catch_up(store: Store, rows: DataFrame) -> None:
 
 
 def apply_edition(store: Store, version: str, values: DataFrame) -> None:
-    """Set one `co2` per country and year, and rewrite those countries from their first change on."""
+    """Set one `co2` per country and year, and rewrite each country from its first change on."""
     stored = _TOTALS.read(store, values.select("country"))
     merged = (
         stored.select(*KEYS, "co2", F.lit(False).alias("is_new"))

@@ -1,4 +1,4 @@
-"""Jobs that derive indicators. A missing input or a zero divisor gives null, and nothing is rounded."""
+"""Jobs that derive unrounded indicators. A missing input or a zero divisor gives null."""
 
 from collections.abc import Iterable
 

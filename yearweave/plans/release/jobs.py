@@ -52,10 +52,12 @@ def publish_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def export_panel_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_panel_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the panel as CSV in published order with three decimals, and number its records."""
-    data = artifacts.prepare_data(read_table(spark, data_dir, "panel"))
-    folder = save_files(spark, output_dir, "data_csv", partial(csv_files.write_csv, data))
+    write = partial(csv_files.write_csv, read_table(spark, data_dir, "panel"))
+    folder = save_files(spark, output_dir, "data_csv", write)
     return read_csv_records(spark, folder).withColumnRenamed("position", "line_no")
 
 
@@ -63,8 +65,8 @@ def export_panel_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the panel as one JSON line per country, and describe each line."""
-    data = artifacts.prepare_data(read_table(spark, data_dir, "panel"))
-    folder = save_files(spark, output_dir, "data_json", partial(json_files.write_json, data))
+    write = partial(json_files.write_json, read_table(spark, data_dir, "panel"))
+    folder = save_files(spark, output_dir, "data_json", write)
     return json_files.read_numbered_json(spark, folder).select(
         "country", "position", "iso_code", "years", "filled_cells", "document"
     )
@@ -82,14 +84,15 @@ def export_panel_codebook(
     return csv_files.read_numbered_codebook(spark, folder)
 
 
-def validate_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the panel and its codebook as they are, and run the release checks on the files."""
     panel = read_table(spark, data_dir, "panel")
     codebook = artifacts.prepare_codebook(panel, read_panel_metadata(spark, data_dir))
-    write_data = partial(csv_files.write_csv, artifacts.prepare_data(panel))
     return artifacts.validate_files(
         spark,
-        save_files(spark, output_dir, "data_csv", write_data),
+        save_files(spark, output_dir, "data_csv", partial(csv_files.write_csv, panel)),
         save_files(spark, output_dir, "codebook_csv", partial(csv_files.write_codebook, codebook)),
     )
 
@@ -97,7 +100,8 @@ def validate_release(spark: SparkSession, data_dir: str, output_dir: str | None
 def validate_published(spark: SparkSession, release_dir: str) -> DataFrame:
     """Run the release checks on the current release of a folder, from its files alone."""
     release = Release(spark, release_dir)
-    return artifacts.validate_files(spark, release.folder("data_csv"), release.folder("codebook_csv"))
+    data, codebook = release.folder("data_csv"), release.folder("codebook_csv")
+    return artifacts.validate_files(spark, data, codebook)
 
 
 def store_described_panel(
@@ -140,21 +144,18 @@ def resume_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     root = output_dir or new_folder(spark, "rehearsal")
     panel = read_table(spark, data_dir, "panel")
-    writers = {"data_csv": csv_files.write_csv, "data_json": json_files.write_json}
 
-    def run(rows: DataFrame, stop_before: str | None = None) -> Release:
+    def run(rows: DataFrame, stop_halfway: bool = False) -> Release:
         draft = Draft(spark, root, rows)
-        for artifact, write in writers.items():
-            if artifact == stop_before:
-                break
-            draft.add(artifact, partial(write, artifacts.prepare_data(rows)))
-        else:
+        draft.add(data_csv=partial(csv_files.write_csv, rows))
+        if not stop_halfway:
+            draft.add(data_json=partial(json_files.write_json, rows))
             draft.publish()
         return Release(spark, root)
 
     seen = {
         "old": run(panel.where(F.col("year") < layout.latest_year(panel))),
-        "stopped": run(panel, stop_before="data_json"),
+        "stopped": run(panel, stop_halfway=True),
         "resumed": run(panel),
     }
     views = (_extent(spark, release, moment) for moment, release in seen.items())

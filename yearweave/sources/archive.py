@@ -14,7 +14,7 @@ from yearweave.functions.csv_text import (
     csv_records,
     without_first,
 )
-from yearweave.functions.json_text import json_number, json_type, parse_whole
+from yearweave.functions.json_text import NUMBER_TYPES, json_number, json_type, parse_whole
 from yearweave.functions.text import non_empty
 from yearweave.operators.balance import spread
 from yearweave.schema import IDENTIFIERS
@@ -195,9 +195,11 @@ def _values(fields: Column) -> Column:
 
 
 def _first_occurrences(names: Column) -> Column:
-    repeats = F.size(F.array_distinct(names)) < F.size(names)
-    firsts = F.transform(names, lambda name, i: F.when(F.array_position(names, name) == i + 1, name))
-    return F.when(repeats, firsts).otherwise(names)
+    def if_first(name: Column, index: Column) -> Column:
+        return F.when(F.array_position(names, name) == index + 1, name)
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.transform(names, if_first)).otherwise(names)
 
 
 def _is_sound_entry(entry: Column) -> Column:
@@ -206,8 +208,9 @@ def _is_sound_entry(entry: Column) -> Column:
 
 
 def _is_sound_record(record: Column) -> Column:
+    def is_number_or_null(value: Column) -> Column:
+        return json_type(value).isin(*NUMBER_TYPES, "VOID")
+
     year = record["year"]
-    numbers_or_nulls = F.forall(
-        F.map_values(record), lambda value: json_number(value).isNotNull() | (json_type(value) == "VOID")
-    )
-    return (json_type(year) == "BIGINT") & year.try_cast("int").isNotNull() & numbers_or_nulls
+    has_year = (json_type(year) == "BIGINT") & year.try_cast("int").isNotNull()
+    return has_year & F.forall(F.map_values(record), is_number_or_null)

@@ -61,13 +61,13 @@ class Store:
         """Let `write` fill a new folder, in any format, to replace the parts from `first_part`."""
         part = f"{name}/part_id=p{uuid4().hex}"
         write(f"{self.root}/{part}")
-        table = self._tables.setdefault(name, {"parts": []})
-        table["parts"][first_part:] = [part]
+        kept = self._tables.get(name, {}).get("parts", [])[:first_part]
+        self._tables[name] = {"parts": [*kept, part]}
 
     def commit(self, label: str | int | None = None) -> None:
         """Show all changes to readers at once."""
         number = self.number + 1
-        commit = json.dumps({"number": number, "label": label, "tables": self._tables})
+        commit = json.dumps({"number": number, "label": label, "tables": dict(self._tables)})
         files.create_text(self.spark, self._log, f"{number:012d}.json", commit)
         self.number, self.label = number, label
 
@@ -95,7 +95,7 @@ class UpsertTable:
         store.replace(self.name, self.merge(rows), untouched)
 
     def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that match `keys`, a table of key columns, if it is given."""
+        """The current rows, or only those that match `keys`, a table of some key columns."""
         rows = store.read(self.name)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
@@ -111,7 +111,9 @@ def save_tables(spark: SparkSession, root: str | None, **tables: DataFrame) -> S
     return store
 
 
-def save_files(spark: SparkSession, root: str | None, name: str, write: Callable[[str], None]) -> str:
+def save_files(
+    spark: SparkSession, root: str | None, name: str, write: Callable[[str], None]
+) -> str:
     """Replace one set of files in a store, and return the folder that `write` has filled."""
     store = Store(spark, root)
     store.write_files(name, write)

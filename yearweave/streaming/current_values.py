@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yearweave.operators.balance import greatest_per_key
 from yearweave.operators.groups import group_totals
-from yearweave.operators.observations import PROVIDER_CELL, RECENCY, standardize
+from yearweave.operators.observations import PROVIDER_CELL, RECENCY, standardize, usable
 from yearweave.schema import KEYS
 from yearweave.sources.store import Store, UpsertTable
 
@@ -30,7 +30,7 @@ def update_group_totals(
     rows = standardize(batch, aliases, ["co2"])
     COUNTRY_CO2.upsert(store, rows.select(*KEYS, *RECENCY, F.col("value").alias("co2")))
     # One row per calendar year.
-    years = F.broadcast(rows.select("year").distinct())
+    years = F.broadcast(usable(batch, ["co2"]).select("year").distinct())
     totals = group_totals(COUNTRY_CO2.read(store, years), members, ["co2"])
     totals = totals.withColumnRenamed("members", "reporters")
     if store.parts(GROUP_TOTALS):

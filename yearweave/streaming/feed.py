@@ -11,18 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yearweave.schema import TABLE_SCHEMAS
+from yearweave.sources.scratch import new_folder
 from yearweave.sources.store import Store
 from yearweave.sources.tables import read_table, table_path
 
 BatchUpdate = Callable[[Store, DataFrame], None]
 
+# Bounds the work that a restart repeats.
+MAX_FILES_PER_BATCH = 10_000
+
+_REPLAY_BATCHES = 3
+_ROWS_PER_FILE = 50_000
+
 
 def follow(
     spark: SparkSession,
     inbox: str,
     root: str,
     update: BatchUpdate,
-    files_per_batch: int = 1_000,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start applying the Parquet files in `inbox` to the store at `root`, from where it left off.
@@ -49,23 +56,26 @@ def follow(
     )
 
 
-def replay(
-    spark: SparkSession, data_dir: str, root: str | None, update: BatchUpdate, batches: int = 3
-) -> Store:
-    """Stream the whole observations table in about so many batches, and return the store.
+def replay(spark: SparkSession, data_dir: str, root: str | None, update: BatchUpdate) -> Store:
+    """Stream the whole observations table in several batches, and return the store."""
+    root = root or new_folder(spark, "stream")
+    inbox = _inbox(spark, data_dir, Store(spark, f"{root}/inbox"))
+    files = len(spark.read.schema(TABLE_SCHEMAS["observations"]).parquet(inbox).inputFiles())
+    # Batches are of even size, unless that would leave no file for the last one.
+    per_batch = min(math.ceil(files / _REPLAY_BATCHES), (files - 1) // (_REPLAY_BATCHES - 1))
+    per_batch = min(max(per_batch, 1), MAX_FILES_PER_BATCH)
+    follow(spark, inbox, root, update, per_batch).awaitTermination()
+    return Store(spark, root)
+
 
-    A stream takes whole files, so a table with too few of them is first copied into smaller ones.
-    """
-    root = Store(spark, root).root
-    observations = read_table(spark, data_dir, "observations")
-    inbox = table_path(data_dir, "observations")
-    copy = Store(spark, f"{root}/inbox")
-    if not copy.number and len(observations.inputFiles()) < batches:
-        writer = observations.write.option("maxRecordsPerFile", observations.count() // batches + 1)
+def _inbox(spark: SparkSession, data_dir: str, copy: Store) -> str:
+    """The table's own folder, or a copy in smaller files if it has too few to make batches of."""
+    if not copy.number:
+        observations = read_table(spark, data_dir, "observations")
+        if len(observations.inputFiles()) >= _REPLAY_BATCHES:
+            return table_path(data_dir, "observations")
+        rows_per_file = min(observations.count() // _REPLAY_BATCHES + 1, _ROWS_PER_FILE)
+        writer = observations.write.option("maxRecordsPerFile", rows_per_file)
         copy.write_files("observations", writer.parquet)
         copy.commit()
-    if copy.number:
-        inbox = copy.parts("observations")[0]
-    file_count = len(spark.read.schema(observations.schema).parquet(inbox).inputFiles())
-    follow(spark, inbox, root, update, math.ceil(file_count / batches)).awaitTermination()
-    return Store(spark, root)
+    return copy.parts("observations")[0]

@@ -28,7 +28,7 @@ def update_daily_intake(store: Store, batch: DataFrame) -> None:
     if earlier_batches:
         counts = counts.unionByName(store.read(DAILY_INTAKE))
     sums = [F.sum(name).alias(name) for name in ("row_count", "id_count", "missing_count")]
-    # Summing per version first is a hash aggregate; the greatest text would need a sort of all rows.
+    # The greatest of texts takes a sort, so a hash aggregate first sums per version.
     per_version = counts.groupBy(*_DAY, "newest_version").agg(*sums)
     newest = F.max("newest_version").alias("newest_version")
     store.replace(DAILY_INTAKE, per_version.groupBy(*_DAY).agg(*sums, newest))
@@ -37,15 +37,14 @@ def update_daily_intake(store: Store, batch: DataFrame) -> None:
 def _arrivals(store: Store, batch: DataFrame) -> DataFrame:
     """One row per id of the batch, with its `copies` and whether it was `seen_before`."""
     # Counted from the epoch, the day is the UTC day whatever the session's time zone.
-    day = F.floor(F.unix_micros("sent_at") / _MICROSECONDS_PER_DAY).cast("int")
-    ids = batch.groupBy(
-        "obs_id",
-        "provider",
-        "version",
-        F.date_from_unix_date(day).alias("sent_day"),
-        present("value").isNull().alias("is_missing"),
-    ).agg(F.count("*").alias("copies"))
+    day_number = F.floor(F.unix_micros("sent_at") / _MICROSECONDS_PER_DAY).cast("int")
+    day = F.date_from_unix_date(day_number).alias("sent_day")
+    is_missing = present("value").isNull().alias("is_missing")
+    copies = F.count("*").alias("copies")
+    ids = batch.groupBy("obs_id", "provider", "version", day, is_missing).agg(copies)
     if not store.parts(_ARRIVALS):
         return ids.withColumn("seen_before", F.lit(None).cast("boolean"))
-    firsts = store.read(_ARRIVALS).where(F.col("seen_before").isNull())
+    # A copy has its original's time of sending, so only the batch's calendar days are searched.
+    days = F.broadcast(batch.select(day).distinct())
+    firsts = store.read(_ARRIVALS).where("seen_before IS NULL").join(days, "sent_day", "left_semi")
     return ids.join(firsts.select("obs_id", F.lit(True).alias("seen_before")), "obs_id", "left")
