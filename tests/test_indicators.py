@@ -72,8 +72,9 @@ def test_sums_may_build_on_each_other_in_any_order(panel):
         Formula("x", "change", ("absent",)),
         Formula("x", "sum", ("x", "co2")),
         Formula("x", "share", ("co2",)),
+        Formula("gdp", "change", ("co2",)),
     ],
-    ids=["operation", "operand count", "operand", "loop", "no world"],
+    ids=["operation", "operand count", "operand", "loop", "no world", "name taken"],
 )
 def test_a_faulty_formula_is_refused(panel, formula):
     with pytest.raises(ValueError):

@@ -16,7 +16,12 @@ STATEMENTS = {
 }
 
 # These refuse to work without a release, or without described columns.
-NEED_INPUT = {"export_panel_codebook", "publish_rebuilt_dataset", "validate_published"}
+NEED_INPUT = {
+    "export_panel_codebook",
+    "publish_described_table",
+    "publish_rebuilt_dataset",
+    "validate_published",
+}
 
 
 def run_all(spark, jobs: Iterable[str], data_dir: str) -> dict[str, Future]:

@@ -35,7 +35,7 @@ def part_files(folder: str) -> list[Path]:
 def release_input(tables):
     """An input folder with a one-row panel that is fit to publish, but for the given changes."""
 
-    def build(co2: float = 1.0, **changes) -> str:
+    def build(co2: float | None = 1.0, **changes) -> str:
         panel = [{"country": "Arden", "year": 2000, "co2": co2}]
         sound = {"panel": panel, "column_meta": metadata(COLUMNS), "catalog_index": [ENTRY]}
         return tables(**sound | changes)
@@ -132,9 +132,10 @@ def test_untidy_column_names_survive_publishing_and_are_found(spark, release_inp
     row = ("Arden", 2000, None, None, None, 0.5, 1.5, 2)
     panel = literal_table(spark, [row], f"{schema}, {odd}")
     described_as = read_panel_metadata(spark, release_input(column_meta=metadata(panel.columns)))
-    release = artifacts.publish(panel, described_as, str(tmp_path))
+    described.write_table(panel, described_as, f"{tmp_path}/table")
+    manifest = jobs.publish_described_table(spark, f"{tmp_path}/table", str(tmp_path))
 
-    assert [row[2] for row in rows_of(artifacts.manifest(spark, release))] == [3, 3, None, 3, None]
+    assert [row[2] for row in rows_of(manifest)] == [3, 3, None, 3, None]
     failed = jobs.validate_published(spark, str(tmp_path)).where("NOT passed")
     assert_rows(failed, [("no_whitespace", 1, False), ("lower_case", 1, False)])
 
@@ -181,8 +182,14 @@ def test_uploads_replace_objects_and_stay_inside_the_destination(spark, tables,
 
 
 def test_the_command_line_publishes_and_validates(spark, release_input, tmp_path):
-    cli.main(["publish_release", release_input(), "--output", f"{tmp_path}/release"])
-    cli.main(["validate_published", f"{tmp_path}/release", "--save", f"{tmp_path}/checks"])
+    release = f"{tmp_path}/release"
+    assert cli.main(["publish_release", release_input(), "--output", release]) == 0
+    assert cli.main(["validate_published", release, "--save", f"{tmp_path}/checks"]) == 0
     assert pq.read_table(tmp_path / "checks")["passed"].to_pylist() == [True] * 5
+
+
+def test_the_command_line_signals_failure(spark, release_input, tmp_path):
+    assert cli.main(["publish_release", release_input(catalog_index=[])]) == 1
+    assert cli.main(["validate_release", release_input(co2=None)]) == 1
     with pytest.raises(SystemExit):
         cli.main(["top_emitters", release_input(), "--output", f"{tmp_path}/unused"])

@@ -63,14 +63,19 @@ GRAPHS = {
 }
 
 
-@pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
+@pytest.fixture(params=GRAPHS)
+def edges(request, monkeypatch):
+    """Without the allowance for small joins, strides stop doubling as they would at scale."""
+    monkeypatch.setattr(graph, "CHEAP_JOIN_ROWS", 0)
+    return GRAPHS[request.param]
+
+
 def test_reach_finds_the_least_distances(spark, edges):
     seeds = literal_table(spark, [(node, node) for node in range(3)], "label int, node int")
     expected = [(n, *reached) for n in range(3) for reached in distances_from(n, edges).items()]
     assert_rows(graph.reach(seeds, literal_table(spark, edges, "source int, target int")), expected)
 
 
-@pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
 def test_depths_are_longest_paths_or_null_after_a_loop(spark, edges):
     inputs = {target: {s for s, t in edges if t == target} for _, target in edges}
     depth = {source: 0 for source, _ in edges if source not in inputs}

@@ -42,8 +42,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and save or show its result."""
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and save or show its result.
+
+    The exit status is 1 if a release was refused or a check in the result has not `passed`.
+    """
     parser = _parser()
     args = parser.parse_args(argv)
     job = JOBS[args.job]
@@ -58,6 +61,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         result.show(truncate=60)
 
+    if job is release.publish_release:
+        return int(result.isEmpty())
+    return int("passed" in result.columns and not result.where("NOT passed").isEmpty())
+
 
 def _parser() -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())

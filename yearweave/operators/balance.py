@@ -14,11 +14,6 @@ _PROBED_SHARE = 0.02
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the rows' size. It runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, of which one key may hold any share, to a table with few rows per key.
 
@@ -26,7 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key columns finds the hot keys, and only those are salted over all shuffle partitions.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
+    size = _estimated_bytes(table._jdf.queryExecution().optimizedPlan())
+    if size <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), list(keys), how)
 
     key = F.xxhash64(*keys)
@@ -38,13 +34,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores ahead of costly work, if their `source` is too small to.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of costly work, if the tables they come from are small.
 
-    A source that already gives every core a scan task is left alone, so no large table is shuffled.
+    Tables that already give every core a scan task are left alone, so nothing large is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scanned = estimated_bytes(rows if source is None else source)
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scanned = sum(_estimated_bytes(scans.apply(index)) for index in range(scans.size()))
     return rows.repartition(cores) if scanned < cores * _BYTES_PER_SCAN_TASK else rows
 
 
@@ -53,3 +50,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     others = [name for name in rows.columns if name not in (*keys, *order)]
     best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_best"))
     return best.select(*(name if name in keys else f"_best.{name}" for name in rows.columns))
+
+
+def _estimated_bytes(plan) -> int:
+    """The size that Spark expects of a logical plan. Asking for it runs no job."""
+    return int(plan.stats().sizeInBytes())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.functions.columns import column, row_per_name
-from yearweave.functions.numbers import present
+from yearweave.functions.numbers import present, ratio
 from yearweave.operators.graph import reach
 from yearweave.operators.layout import normalize_missing
 from yearweave.schema import KEYS, WORLD
@@ -76,6 +76,29 @@ def group_totals(panel: DataFrame, members: DataFrame, measures: Sequence[str])
     )
 
 
+def group_coverage(panel: DataFrame, members: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """How much of a group each of its totals stands for: in `reporters`, and in percent of people.
+
+    A total sums the values that exist, so one that rests on few members understates its group.
+    """
+    people = F.when(F.col("population") > 0, F.col("population")).otherwise(0)
+
+    def coverage(name: str) -> dict[str, Column]:
+        covered = F.when(present(name).isNotNull(), people)
+        return {
+            "members": F.count("*"),
+            "reporters": F.count(covered),
+            "people_covered_prct": ratio(F.sum(covered), F.sum(people), 100.0),
+        }
+
+    return (
+        panel.join(members, "country")
+        .groupBy("group_name", "year")
+        .agg(row_per_name("measure", measures, coverage))
+        .where(F.col("reporters") > 0)
+    )
+
+
 def world_totals(panel: DataFrame, entities: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per year and measure, the sum over all leaves beside the world figure as reported."""
 

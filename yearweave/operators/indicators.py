@@ -40,8 +40,11 @@ def derive_indicators(
 ) -> DataFrame:
     """Add one column per formula. A missing operand or a zero divisor gives null.
 
-    Shares need `world_rows`: rows with the panel's measures whose yearly sum is the world.
+    Shares need `world_rows`: rows with the panel's measures whose yearly sum is the world. The
+    published sum and difference can serve as operands without being listed.
     """
+    if taken := {formula.name for formula in formulas}.intersection(panel.columns):
+        raise ValueError(f"The panel already has columns {sorted(taken)}")
     series = _series(panel.columns, formulas)
     shared = {f.operands[0]: series[f.operands[0]] for f in formulas if f.operation in _SHARES}
     rows = panel

@@ -19,12 +19,15 @@ from yearweave.sources.scratch import materialize
 
 BLOCK_ROWS = 512
 
-# Bounds the tree that travels with every task. Fuller boxes are split into several blocks.
+# Bounds the sample and the tree, which travels with every task. Fuller boxes are split into shards.
 MAX_DEPTH = 15
 
 _SAMPLE_PER_BOX = 16
 _ROUNDING_SLACK = 1e-9
 
+# A radius that reaches no other box.
+_STAY = -1.0
+
 
 def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     """For each `name` and `vector`, its `count` nearest others: `place`, `peer` and `distance`.
@@ -60,7 +63,7 @@ def _nearest_sites(sites: DataFrame, wanted: int) -> DataFrame:
     depth = min(math.ceil(math.log2(block_count)), MAX_DEPTH)
     shards = math.ceil(block_count / 2**depth)
     sample = sites.sample(min(1.0, _SAMPLE_PER_BOX * 2**depth / total), seed=0).select("vector")
-    tree = _BoxTree(np.array([row.vector for row in sample.collect()] if depth else []), depth)
+    tree = _BoxTree(np.array(list(sample.toArrow()["vector"].to_numpy()) if depth else []), depth)
 
     schema = "site string, vector array<double>, radius double"
     own_shard = F.pmod(F.hash("site"), F.lit(shards))
@@ -73,11 +76,12 @@ def _nearest_sites(sites: DataFrame, wanted: int) -> DataFrame:
         reach = _kth_smallest(_distances(block["vector"], block["vector"]), wanted)
         return block[["site", "vector"]].assign(radius=reach + (reach + 1) * _ROUNDING_SLACK)
 
-    residents = routed(sites.withColumn("radius", F.lit(-1.0))).withColumn("shard", own_shard)
+    residents = routed(sites.withColumn("radius", F.lit(_STAY))).withColumn("shard", own_shard)
     bounded = residents.groupBy("box", "shard").applyInPandas(bound, schema)
+    # A crowded box is searched in several lanes, each with some of its visitors and all its shards.
     visitors = routed(bounded).withColumn("lane", own_shard).withColumn("shard", each_shard)
-    hosts = residents.withColumn("lane", each_shard).toDF(
-        "near_site", "near_vector", "unused", "host_box", "host_shard", "host_lane"
+    hosts = residents.select("site", "vector", "box", "shard", each_shard).toDF(
+        "near_site", "near_vector", "host_box", "host_shard", "host_lane"
     )
     return (
         visitors.groupBy("box", "shard", "lane")

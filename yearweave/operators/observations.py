@@ -77,13 +77,6 @@ def harmonize_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return named.select(*rows.columns, F.coalesce("standard_name", "entity").alias("country"))
 
 
-def mark_known(rows: DataFrame, entities: DataFrame, name: str = "country") -> DataFrame:
-    """Add `known`: whether the register holds the place in column `name`."""
-    register = entities.select(F.col("country").alias(name), F.lit(True).alias("known"))
-    marked = lookup(rows, register, [name])
-    return marked.select(*rows.columns, F.col("known").isNotNull().alias("known"))
-
-
 def is_carbon() -> Column:
     """Whether a row states a mass of carbon."""
     return F.col("unit").eqNullSafe("MtC")

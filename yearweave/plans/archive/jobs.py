@@ -24,9 +24,9 @@ def read_archived_json(
 ) -> DataFrame:
     """Flatten every archived JSON export to one row per value, and quarantine unreadable ones."""
     documents = archive.json_documents(_releases(spark, data_dir).select("release_id", "data_json"))
-    is_sound = F.col("fault").isNull()
-    save_tables(spark, output_dir, quarantine=documents.where(~is_sound).drop("countries"))
-    return archive.json_cell_records(documents.where(is_sound)).select(
+    store = save_tables(spark, output_dir, quarantine=archive.json_faults(documents))
+    sound = documents.join(store.read("quarantine"), "release_id", "left_anti")
+    return archive.json_cell_records(sound).select(
         "release_id",
         "country",
         "iso_code",

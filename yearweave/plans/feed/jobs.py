@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import present
 from yearweave.operators import layout, observations, profiling, revisions
+from yearweave.operators.names import identify_places
 from yearweave.plans.feed import ingestion, running_totals
 from yearweave.schema import ENERGY, MEASURES
 from yearweave.sources.store import Store, save_tables
@@ -26,14 +27,11 @@ def ingest_observations(
 
 def harmonize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row its standard place name, and say whether the register knows that name."""
-    sent, aliases, entities = read_tables(spark, data_dir, "observations", "aliases", "entities")
-    named = observations.harmonize_names(observations.drop_copies(sent.drop("sent_at")), aliases)
-    return observations.mark_known(named, entities).select(
-        *("obs_id", "provider", "version", "country", "year", "measure", "unit"),
-        present("value").alias("value"),
-        (~F.col("country").eqNullSafe(F.col("entity"))).alias("renamed"),
-        "known",
-    )
+    named = identify_places(*read_tables(spark, data_dir, "observations", "aliases", "entities"))
+    cell = ("provider", "version", "country", "year", "measure")
+    value = present("value").alias("value")
+    rows = named.select("obs_id", *cell, "unit", value, "renamed", "known")
+    return observations.drop_copies(rows)
 
 
 def carbon_to_co2(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from yearweave.operators.trends import co2_per_person
 from yearweave.schema import KEYS, WORLD
 from yearweave.sources.tables import read_table, read_tables
 
+_REGISTER = ("country_groups", "memberships", "entities")
+
 
 def entity_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the panel's places in published order, with their code and the years they cover."""
@@ -70,14 +72,19 @@ def nested_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals(spark, data_dir, groups.nested_members, ["co2"])
 
 
+def group_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of a group's members, and of its people, each of its totals includes."""
+    panel, *register = read_tables(spark, data_dir, "panel", *_REGISTER)
+    members = groups.direct_members(*register)
+    return groups.group_coverage(panel, members, layout.measure_columns(panel))
+
+
 def _totals(
     spark: SparkSession,
     data_dir: str,
     find_members: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
     measures: Sequence[str] | None = None,
 ) -> DataFrame:
-    panel, *register = read_tables(
-        spark, data_dir, "panel", "country_groups", "memberships", "entities"
-    )
+    panel, *register = read_tables(spark, data_dir, "panel", *_REGISTER)
     summed = ["population", "gdp", *(measures or layout.measure_columns(panel))]
     return groups.group_totals(panel, find_members(*register), summed)

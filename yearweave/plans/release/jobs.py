@@ -52,6 +52,15 @@ def publish_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def publish_described_table(
+    spark: SparkSession, table_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish any country-by-year Parquet table that carries its own column metadata."""
+    rows, metadata = described.load_table(spark, table_dir)
+    release = artifacts.publish(rows, metadata.withColumn("dataset", F.lit(table_dir)), output_dir)
+    return artifacts.manifest(spark, release)
+
+
 def export_panel_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

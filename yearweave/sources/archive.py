@@ -25,7 +25,7 @@ _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _INTEGER = r"\A-?[0-9]++\z"
 _YEAR = r"\A-?[0-9]{1,5}\z"
 
-_JSON_EXPORT = "map<string,struct<iso_code:variant,data:array<map<string,variant>>>>"
+_JSON_ENTRY = "struct<iso_code:variant,data:array<map<string,variant>>>"
 
 _LINES_PER_BLOCK = 500
 
@@ -49,7 +49,7 @@ def data_records(archive: DataFrame) -> DataFrame:
     cut = F.transform(starts, lambda start: F.slice(lines, start + 1, _LINES_PER_BLOCK))
     blocks = files.select("*", F.posexplode(cut).alias("block", "block_lines")).drop("lines")
     return (
-        spread(blocks, source=archive)
+        spread(blocks)
         .select("*", F.posexplode("block_lines").alias("in_block", "line"))
         .select("*", evaluated_once(csv_fields(F.col("line"))).alias("fields"))
         .select(
@@ -152,22 +152,22 @@ def column_lists(archive: DataFrame) -> DataFrame:
 
 
 def json_documents(archive: DataFrame) -> DataFrame:
-    """`data_json` as a map of `countries`, and its `fault`, if it has one.
+    """`data_json` as a map of `countries`, or else its `fault`.
 
-    The faults are `no_json`, `bad_json` for anything but one complete object with distinct keys,
-    and `bad_shape` for an object that is not an export.
+    That is `no_json`, or `bad_json` for anything but one complete object with distinct keys.
     """
-    text, countries = F.col("data_json"), F.col("countries")
-    fault = (
-        F.when(text.isNull(), "no_json")
-        .when(countries.isNull(), "bad_json")
-        .when(~F.forall(F.map_values(countries), _is_sound_entry), "bad_shape")
-    )
-    return (
-        spread(archive)
-        .select("*", evaluated_once(parse_whole(text, _JSON_EXPORT)).alias("countries"))
-        .withColumn("fault", fault)
-        .drop("data_json")
+    text = F.col("data_json")
+    countries = evaluated_once(parse_whole(text, "map<string,variant>"))
+    fault = F.when(text.isNull(), "no_json").when(F.col("countries").isNull(), "bad_json")
+    return archive.withColumn("countries", countries).withColumn("fault", fault).drop("data_json")
+
+
+def json_faults(documents: DataFrame) -> DataFrame:
+    """The documents that have a `fault`, with `bad_shape` for an object that is not an export."""
+    misshapen = _json_entries(documents).where(~_is_sound_entry(F.col("entry")))
+    unreadable = documents.where(F.col("fault").isNotNull()).drop("countries")
+    return unreadable.unionByName(
+        misshapen.drop("country", "entry").distinct().withColumn("fault", F.lit("bad_shape"))
     )
 
 
@@ -177,7 +177,7 @@ def json_cell_records(documents: DataFrame) -> DataFrame:
     cells = F.map_filter(numbers, lambda name, value: (name != "year") & value.isNotNull())
     year = F.col("record")["year"]
     return (
-        documents.select("*", F.explode("countries").alias("country", "entry"))
+        _json_entries(documents)
         .select("*", F.posexplode("entry.data").alias("index", "record"))
         .select(
             *documents.drop("countries", "fault").columns,
@@ -190,6 +190,13 @@ def json_cell_records(documents: DataFrame) -> DataFrame:
     )
 
 
+def _json_entries(documents: DataFrame) -> DataFrame:
+    """Each `country` and its `entry`. From here on, several tasks can share a long document."""
+    entries = documents.select("*", F.explode("countries").alias("country", "entry"))
+    typed = evaluated_once(F.col("entry").try_cast(_JSON_ENTRY))
+    return spread(entries.drop("countries", "fault")).withColumn("entry", typed)
+
+
 def _values(fields: Column) -> Column:
     return without_first(fields, len(IDENTIFIERS))
 

@@ -39,16 +39,17 @@ def _deliver_batches(destination: str, batches: Iterator[pd.DataFrame]) -> Itera
     file_system, root = fs.FileSystem.from_uri(destination)
     for batch in batches:
         receipts = [
-            _put(file_system, f"{root}/{object_path(key)}", content.encode())
+            _put(file_system, root, key, content.encode())
             for key, content in zip(batch["object_key"], batch.pop("content"), strict=True)
         ]
         yield batch.join(pd.DataFrame(receipts, batch.index, ["size_bytes", "sha256"]))
 
 
-def _put(file_system: fs.FileSystem, path: str, content: bytes) -> tuple[int, str]:
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid4().hex}"
-    file_system.create_dir(folder)
+def _put(file_system: fs.FileSystem, root: str, key: str, content: bytes) -> tuple[int, str]:
+    # Drafts lie apart, so that a stopped task leaves nothing among the public keys.
+    path, draft = f"{root}/{object_path(key)}", f"{root}/_drafts/{uuid4().hex}"
+    for file in (path, draft):
+        file_system.create_dir(posixpath.dirname(file))
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     file_system.move(draft, path)
