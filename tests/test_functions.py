@@ -13,7 +13,7 @@ from tests.support import INF, NAN, rows_of
 from yearweave.functions import csv_text, descriptions, json_text, text
 from yearweave.functions.numbers import format_fixed
 from yearweave.schema import ORIGIN
-from yearweave.sources.tables import literal_table
+from yearweave.workspace import literal_table
 
 
 def evaluate(spark, expression, values, type_name="string"):

@@ -8,8 +8,8 @@ from yearweave.operators.formulas import Formula
 from yearweave.operators.indicators import derive_indicators
 from yearweave.plans.indicators import jobs
 from yearweave.schema import LEADING_COLUMNS
-from yearweave.sources.scratch import materialize
-from yearweave.sources.tables import literal_table, read_table
+from yearweave.sources.tables import read_table
+from yearweave.workspace import literal_table, materialize
 
 _ = None
 

@@ -10,8 +10,8 @@ from yearweave.plans.release.jobs import validate_published
 from yearweave.schema import KEYS, LEADING_COLUMNS, MEASURES
 from yearweave.sources.csv_files import read_numbered_codebook
 from yearweave.sources.releases import Release
-from yearweave.sources.scratch import materialize
 from yearweave.sources.tables import read_table
+from yearweave.workspace import materialize
 
 
 @pytest.fixture

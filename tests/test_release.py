@@ -17,7 +17,8 @@ from yearweave.plans.release import artifacts, jobs
 from yearweave.schema import LEADING_COLUMNS, MEASURES
 from yearweave.sources import csv_files, described, json_files
 from yearweave.sources.releases import Release
-from yearweave.sources.tables import literal_table, read_panel_metadata, read_table
+from yearweave.sources.tables import read_panel_metadata, read_table
+from yearweave.workspace import literal_table
 
 COLUMNS = [*LEADING_COLUMNS, *MEASURES]
 ENTRY = dict(zip(("channel", "namespace", "dataset"), jobs.PANEL_ENTRY), tier="remote", path="p")

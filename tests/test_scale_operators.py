@@ -14,7 +14,7 @@ from yearweave.operators import graph, nearest
 from yearweave.operators.balance import lookup
 from yearweave.operators.ordering import with_position, with_running_sum
 from yearweave.operators.spelling import close_spellings
-from yearweave.sources.tables import literal_table
+from yearweave.workspace import literal_table
 
 
 def test_a_small_lookup_table_is_broadcast(spark):

@@ -9,7 +9,7 @@ from yearweave.operators.balance import greatest_per_key
 from yearweave.plans.feed import ingestion, jobs, running_totals
 from yearweave.plans.metadata.jobs import build_codebooks
 from yearweave.sources.store import Store, UpsertTable, save_tables
-from yearweave.sources.tables import literal_table
+from yearweave.workspace import literal_table
 
 
 def test_readers_see_all_of_a_commit_or_none_of_it(spark, tmp_path):

@@ -17,8 +17,7 @@ from yearweave.functions.csv_text import (
 from yearweave.functions.json_text import NUMBER_TYPES, json_number, json_type, parse_whole
 from yearweave.functions.text import non_empty
 from yearweave.operators.balance import spread
-from yearweave.schema import IDENTIFIERS
-from yearweave.sources.csv_files import CODEBOOK_FIELDS
+from yearweave.schema import CODEBOOK_FIELDS, IDENTIFIERS
 
 _MISSING = ("", "NaN")
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is hot if it holds this share of the rows, so there are at most 200 hot keys.
@@ -52,6 +52,17 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return best.select(*(name if name in keys else f"_best.{name}" for name in rows.columns))
 
 
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int = 1
+) -> DataFrame:
+    """Each key's first `count` rows in `order`, with their `place`.
+
+    Spark applies the limit in every task before the shuffle, so a key may have any number of rows.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
 def _estimated_bytes(plan) -> int:
     """The size that Spark expects of a logical plan. Asking for it runs no job."""
     return int(plan.stats().sizeInBytes())

@@ -1,26 +1,23 @@
 """Choose which stored version of a dataset to load."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearweave.operators.balance import top_per_key
+
 _DATASET = ("channel", "namespace", "dataset")
 
 
 def resolve_latest(catalog: DataFrame) -> DataFrame:
     """Each dataset's local entry of version `latest`, or else its highest remote version.
 
-    Versions compare as text, and the smallest path breaks a tie. Spark keeps only each task's
-    best entry per dataset before the shuffle, so a dataset may have any number of versions.
+    Versions compare as text, and the smallest path breaks a tie.
     """
     is_local = (F.col("tier") == "local") & (F.col("version") == "latest")
     is_remote = F.col("tier") == "remote"
-    preference = Window.partitionBy(*_DATASET).orderBy(is_remote, F.desc("version"), "path")
-    return (
-        catalog.where(is_local | is_remote)
-        .withColumn("choice", F.row_number().over(preference))
-        .where(F.col("choice") == 1)
-        .select(*_DATASET, "tier", "version", "path")
-    )
+    preference = (is_remote, F.desc("version"), "path")
+    chosen = top_per_key(catalog.where(is_local | is_remote), _DATASET, preference)
+    return chosen.select(*_DATASET, "tier", "version", "path")
 
 
 def latest_path(catalog: DataFrame, channel: str, namespace: str, dataset: str) -> str | None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import is_positive, present
 from yearweave.schema import KEYS
-from yearweave.sources.scratch import materialize
+from yearweave.workspace import materialize
 
 _FITS = 3
 _RIDGE = 1e-4

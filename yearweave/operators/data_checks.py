@@ -11,7 +11,7 @@ from yearweave.operators.balance import lookup
 from yearweave.operators.groups import leaves
 from yearweave.operators.layout import by_year, latest_year, to_long, value_columns
 from yearweave.schema import FUELS, IDENTIFIERS, KEYS
-from yearweave.sources.scratch import materialize
+from yearweave.workspace import materialize
 
 
 def is_empty_row(panel: DataFrame) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import is_positive
 from yearweave.schema import KEYS
-from yearweave.sources.tables import literal_table
+from yearweave.workspace import literal_table
 
 # Terms of the normal equations are years, or these two, which no year can equal.
 _INCOME, _OUTCOME = 2**40, 2**40 + 1

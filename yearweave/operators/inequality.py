@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from yearweave.functions.numbers import is_finite
 from yearweave.operators.ordering import with_running_sum
 from yearweave.operators.trends import co2_per_person
+from yearweave.workspace import materialize
 
 
 def emissions_inequality(panel: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def emissions_inequality(panel: DataFrame) -> DataFrame:
     With places in order of emissions per person, the Gini sum over all pairs reduces to a running
     sum of population: each level counts once for all below it and against once for all above.
     """
-    levels = (
+    levels = materialize(
         panel.where((F.col("population") > 0) & (F.col("co2") >= 0) & is_finite("co2"))
         .groupBy("year", co2_per_person().alias("level"))
         .agg(F.count("*").alias("places"), F.sum("population").alias("weight"))

@@ -1,15 +1,16 @@
 """Link names that the register does not know to registered countries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.functions.text import fold_name
 from yearweave.operators import series_matching
+from yearweave.operators.balance import top_per_key
 from yearweave.operators.layout import measure_columns, to_long
 from yearweave.operators.names import spelled_like, unknown_rows
 from yearweave.operators.observations import carbon_to_co2, merge_sources, usable
 from yearweave.operators.spelling import MAX_EDITS
-from yearweave.sources.scratch import materialize
+from yearweave.workspace import materialize
 
 # How far a provider's value may be from the published one and still be the same figure, and how
 # far a whole series may be if it keeps that distance from year to year.
@@ -70,13 +71,6 @@ def _best_links(evidence: DataFrame) -> DataFrame:
     }
     basis = F.coalesce(*(F.when(applies, name) for name, applies in bases.items()))
     strength = F.array_position(F.lit(list(bases)), F.col("basis"))
-    preference = Window.partitionBy("entity").orderBy(
-        strength, F.desc("agreeing_cells"), "edits", "country"
-    )
-    return (
-        evidence.withColumn("basis", basis)
-        .where(F.col("basis").isNotNull())
-        .withColumn("choice", F.row_number().over(preference))
-        .where(F.col("choice") == 1)
-        .select("entity", "country", "basis", "edits", "shared_cells", "agreeing_cells")
-    )
+    links = evidence.withColumn("basis", basis).where(F.col("basis").isNotNull())
+    best = top_per_key(links, ["entity"], (strength, agreeing.desc(), "edits", "country"))
+    return best.select("entity", "country", "basis", "edits", shared, agreeing)

@@ -11,11 +11,11 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearweave.operators.balance import lookup
-from yearweave.sources.scratch import materialize
+from yearweave.operators.balance import lookup, top_per_key
+from yearweave.workspace import materialize
 
 BLOCK_ROWS = 512
 
@@ -38,24 +38,19 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     # The search includes a vector's own names, one of which is dropped at the end.
     wanted = count + 1
     sites = materialize(
-        _first(points, ["vector"], ["name"], wanted)
+        top_per_key(points, ["vector"], ["name"], wanted)
         .groupBy("vector")
         .agg(F.min("name").alias("site"), F.collect_list("name").alias("names"))
     )
     found = _nearest_sites(sites.select("site", "vector"), wanted)
     peers = sites.select(F.col("site").alias("near_site"), F.explode("names").alias("peer"))
-    closest = _first(found.join(peers, "near_site"), ["site"], ["distance", "peer"], wanted)
+    closest = top_per_key(found.join(peers, "near_site"), ["site"], ["distance", "peer"], wanted)
     by_vector = closest.join(sites, "site").select("vector", "peer", "distance")
     others = lookup(points, by_vector, ["vector"], "inner").where(F.col("name") != F.col("peer"))
-    ranked = _first(others, ["name"], ["distance", "peer"], count)
+    ranked = top_per_key(others, ["name"], ["distance", "peer"], count)
     return ranked.select("name", "place", "peer", "distance")
 
 
-def _first(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
 def _nearest_sites(sites: DataFrame, wanted: int) -> DataFrame:
     """`site`, `near_site` and `distance`, holding at least each site's `wanted` nearest."""
     total = max(sites.count(), 1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearweave.sources.scratch import materialize
+from yearweave.workspace import materialize
 
 MAX_GROUP_ROWS = 100_000
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.functions.csv_text import csv_header
+from yearweave.operators import archive as archived
 from yearweave.operators.ordering import with_position
-from yearweave.sources import archive as archived
 
 # Half a unit of the third decimal, which CSV loses, and a margin for floating point.
 ROUNDING_TOLERANCE = 0.00055
@@ -87,12 +87,10 @@ def format_agreement(archive: DataFrame) -> DataFrame:
     counted = cells.groupBy("release_id").agg(
         *(F.count_if(mismatch).alias(name) for name, mismatch in mismatches.items())
     )
-    is_readable = F.col("countries").isNotNull()
-    unreadable = documents.select("release_id", F.when(~is_readable, F.col("fault")).alias("fault"))
     fault = F.col("fault")
     status = F.coalesce(fault, F.when(F.greatest(*mismatches) > 0, "differ").otherwise("agree"))
     counts = [F.when(fault.isNull(), F.zeroifnull(name)).alias(name) for name in mismatches]
-    return unreadable.join(counted, "release_id", "left").select(
+    return documents.join(counted, "release_id", "left").select(
         "release_id", status.alias("status"), *counts
     )
 

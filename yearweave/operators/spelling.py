@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.operators.balance import spread
-from yearweave.sources.scratch import materialize
+from yearweave.workspace import materialize
 
 MAX_EDITS = 2
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.operators import series_matching
+from yearweave.operators.balance import top_per_key
 from yearweave.operators.release_diff import changelog, release_pairs, successive_cells
-from yearweave.sources.scratch import materialize
+from yearweave.workspace import materialize
 
 # A part that has less than this share of the best part's votes resembles the whole only by chance.
 _MIN_SHARE_OF_BEST = 0.3
@@ -79,8 +80,8 @@ def _one_to_one(cells: DataFrame) -> DataFrame:
     gained = cells.where(status != "vanished").withColumn(
         "fate", F.when(status == "appeared", "renamed").otherwise("merged")
     )
-    matches = _equal_series(lost, gained)
-    return _strongest(matches.withColumnRenamed("target", "successor"), _PLACE, ["fate"])
+    matches = _equal_series(lost, gained).withColumnRenamed("target", "successor")
+    return _strongest(matches, _PLACE, "fate", "successor")
 
 
 def _one_to_many(cells: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def _one_to_many(cells: DataFrame) -> DataFrame:
         .withColumnRenamed("bundle", "name")
     )
     matches = _equal_series(materialize(sums), wholes).withColumnRenamed("name", "bundle")
-    proven = _strongest(matches, [*_SCOPE, "target"], ["bundle"])
+    proven = _strongest(matches, [*_SCOPE, "target"], "bundle")
     is_split = F.col("fate") == "split"
     whole, part = F.col("target"), F.col("name")
     return members.join(proven, [*_SCOPE, "bundle"]).select(
@@ -133,7 +134,5 @@ def _equal_series(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return compared.where(series_matching.is_convincing())
 
 
-def _strongest(matches: DataFrame, key: list[str], tie_break: list[str]) -> DataFrame:
-    ranking = Window.partitionBy(*key).orderBy(F.desc("agreeing_cells"), *tie_break)
-    ranked = matches.withColumn("choice", F.row_number().over(ranking))
-    return ranked.where(F.col("choice") == 1).drop("choice")
+def _strongest(matches: DataFrame, key: list[str], *tie_break: str) -> DataFrame:
+    return top_per_key(matches, key, (F.desc("agreeing_cells"), *tie_break)).drop("place")

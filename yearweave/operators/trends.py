@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import is_positive, present, ratio
+from yearweave.operators.balance import top_per_key
 from yearweave.operators.formulas import PERCENT, TONNES_PER_MEGATONNE
 from yearweave.operators.indicators import cumulative
 from yearweave.operators.layout import by_year, year_before
-from yearweave.schema import KEYS
+from yearweave.schema import ENERGY, KEYS
 
 
 def co2_per_person() -> Column:
@@ -17,23 +18,16 @@ def co2_per_person() -> Column:
 
 
 def top_emitters(panel: DataFrame, places: int = 10) -> DataFrame:
-    """Each year's largest emitters in total, per person and to date.
-
-    Spark cuts each task's rows to the top places before the shuffle, so no task gets a whole year.
-    """
+    """Each year's largest emitters in total, per person and to date."""
     metrics = panel.where(present("co2").isNotNull()).select(
         *KEYS,
         "co2",
         co2_per_person().alias("co2_per_capita"),
         cumulative(F.col("co2")).alias("cumulative_co2"),
     )
-    ranking = Window.partitionBy("year", "metric").orderBy(F.desc("value"), "country")
-    return (
-        metrics.unpivot(list(KEYS), None, "metric", "value")
-        .where(F.col("value").isNotNull())
-        .select("metric", "year", F.row_number().over(ranking).alias("place"), "country", "value")
-        .where(F.col("place") <= places)
-    )
+    values = metrics.unpivot(list(KEYS), None, "metric", "value").where(F.col("value").isNotNull())
+    top = top_per_key(values, ("year", "metric"), (F.desc("value"), "country"), places)
+    return top.select("metric", "year", "place", "country", "value")
 
 
 def peak_emissions(panel: DataFrame) -> DataFrame:
@@ -87,8 +81,7 @@ def decoupling(panel: DataFrame, years: int = 10) -> DataFrame:
 
 def kaya_factors(panel: DataFrame) -> DataFrame:
     """Each year's change in emissions as the product of four factors, by the Kaya identity."""
-    co2, population, gdp = F.col("co2"), F.col("population"), F.col("gdp")
-    energy = F.col("primary_energy_consumption")
+    co2, population, gdp, energy = map(F.col, ("co2", "population", "gdp", ENERGY))
     quantities = {
         "co2_factor": co2,
         "population_factor": population,

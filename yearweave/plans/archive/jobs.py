@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearweave.operators import release_checks, release_diff, succession
-from yearweave.sources import archive
+from yearweave.operators import archive, release_checks, release_diff, succession
 from yearweave.sources.store import save_tables
 from yearweave.sources.tables import read_table
 

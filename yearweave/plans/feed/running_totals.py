@@ -8,8 +8,8 @@ from yearweave.operators.balance import greatest_per_key
 from yearweave.operators.indicators import cumulative, growth_abs
 from yearweave.operators.layout import by_year
 from yearweave.schema import KEYS
-from yearweave.sources.scratch import materialize
 from yearweave.sources.store import Store, UpsertTable
+from yearweave.workspace import materialize
 
 _TOTALS = UpsertTable("running_totals", lambda rows: greatest_per_key(rows, KEYS, ["commit"]))
 

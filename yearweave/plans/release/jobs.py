@@ -15,9 +15,9 @@ from yearweave.plans.release import artifacts
 from yearweave.sources import csv_files, described, json_files, objects
 from yearweave.sources.ordered_text import read_csv_records
 from yearweave.sources.releases import Draft, Release
-from yearweave.sources.scratch import materialize, new_folder
 from yearweave.sources.store import save_files
-from yearweave.sources.tables import literal_table, read_panel_metadata, read_table
+from yearweave.sources.tables import read_panel_metadata, read_table
+from yearweave.workspace import literal_table, materialize, new_folder
 
 log = logging.getLogger(__name__)
 

@@ -1 +1 @@
-"""Reading and writing: input tables, stored results, release files and archived exports."""
+"""Reading and writing: input tables, stored results and release files."""

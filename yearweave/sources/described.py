@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from yearweave.functions.columns import column
 from yearweave.schema import COLUMN_DESCRIPTION
-from yearweave.sources.tables import literal_table
+from yearweave.workspace import literal_table
 
 _METADATA_KEY = "description"
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from yearweave.functions.columns import quoted
 from yearweave.sources import files
-from yearweave.sources.scratch import new_folder
+from yearweave.workspace import new_folder
 
 
 class Store:

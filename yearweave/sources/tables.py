@@ -1,10 +1,6 @@
 """The input tables: one Parquet file or folder each, named `<table>.parquet`."""
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from yearweave.schema import TABLE_SCHEMAS
@@ -44,10 +40,3 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if problems:
         raise ValueError(f"Table {name} has the wrong layout: {'; '.join(problems)}")
     return table.select(declared.names)
-
-
-def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few fixed rows. Passed as Arrow they become part of the plan, with a known size."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yearweave.schema import TABLE_SCHEMAS
-from yearweave.sources.scratch import new_folder
 from yearweave.sources.store import Store
 from yearweave.sources.tables import read_table, table_path
+from yearweave.workspace import new_folder
 
 BatchUpdate = Callable[[Store, DataFrame], None]
 
@@ -36,9 +36,9 @@ def follow(
 
     The stream ends once it has caught up, unless it is given an `interval` at which to look again.
     """
+    store = Store(spark, root)
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        store = Store(spark, root)
         # After a crash Spark offers its last batch again, which the store may already hold.
         if store.label is None or number > store.label:
             update(store, batch)

@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from yearweave.operators.groups import direct_members
-from yearweave.sources.scratch import materialize
 from yearweave.sources.tables import read_table, read_tables
 from yearweave.streaming import alerts, current_values, deliveries, intake
 from yearweave.streaming.feed import replay
+from yearweave.workspace import materialize
 
 
 def stream_latest_values(

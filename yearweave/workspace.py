@@ -1,9 +1,13 @@
-"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+"""Working tables. Stored ones lie in the shared folder named by `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterable
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few fixed rows. Passed as Arrow they become part of the plan, with a known size."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
