@@ -117,7 +117,7 @@ def test_data_files_are_typed_and_bad_lines_quarantined(spark, data_dir, exports
                 rows.append((export.id, number, status, None, None, None, None))
                 rejected.append((export.id, number, status, line))
     assert_rows(jobs.read_archived_csv(spark, data_dir, str(tmp_path)), rows)
-    assert_rows(Store(spark, str(tmp_path)).read("quarantine"), rejected)
+    assert_rows(Store(spark, str(tmp_path)).read("csv_quarantine"), rejected)
 
 
 def test_a_long_file_keeps_its_line_numbers(spark, tables):
@@ -138,7 +138,7 @@ def test_json_is_flattened_and_unreadable_documents_quarantined(spark, data_dir,
     ]
     assert_rows(jobs.read_archived_json(spark, data_dir, str(tmp_path)), expected)
     assert_rows(
-        Store(spark, str(tmp_path)).read("quarantine").select("release_id"),
+        Store(spark, str(tmp_path)).read("json_quarantine").select("release_id"),
         [(export.id,) for export in exports if not export.has_sound_json()],
     )
 

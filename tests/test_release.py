@@ -185,6 +185,8 @@ def test_uploads_replace_objects_and_stay_inside_the_destination(spark, tables,
 def test_the_command_line_publishes_and_validates(spark, release_input, tmp_path):
     release = f"{tmp_path}/release"
     assert cli.main(["publish_release", release_input(), "--output", release]) == 0
+    # Another job in the same folder must not hide the release.
+    assert cli.main(["export_panel_json", release_input(), "--output", release]) == 0
     assert cli.main(["validate_published", release, "--save", f"{tmp_path}/checks"]) == 0
     assert pq.read_table(tmp_path / "checks")["passed"].to_pylist() == [True] * 5
 

@@ -95,7 +95,7 @@ def test_running_totals_go_on_after_the_last_finished_edition(spark, tables, tmp
     both = tables(panel=panel, observations=[second, first])
     filled = untouched + [("Arden", 2001, 2.0, 1.0, 3.0), ("Arden", 2002, 5.0, 3.0, 8.0)]
     assert_rows(jobs.refresh_running_totals(spark, both, root), filled)
-    store = Store(spark, root)
+    store = Store(spark, f"{root}/running_totals")
     assert (store.number, store.label) == (3, "2")
 
     again = literal_table(spark, [("Arden", 2001, 2.0)], "country string, year int, co2 double")

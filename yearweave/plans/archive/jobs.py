@@ -14,7 +14,7 @@ def read_archived_csv(
     """Read every archived data CSV into typed rows, and quarantine the malformed lines."""
     records = archive.typed_records(_releases(spark, data_dir).select("release_id", "data_csv"))
     malformed = records.where("status != 'ok'").select("release_id", "line_no", "status", "line")
-    save_tables(spark, output_dir, quarantine=malformed)
+    save_tables(spark, output_dir, csv_quarantine=malformed)
     return records.select("release_id", "line_no", "status", "country", "year", "iso_code", "cells")
 
 
@@ -23,8 +23,8 @@ def read_archived_json(
 ) -> DataFrame:
     """Flatten every archived JSON export to one row per value, and quarantine unreadable ones."""
     documents = archive.json_documents(_releases(spark, data_dir).select("release_id", "data_json"))
-    store = save_tables(spark, output_dir, quarantine=archive.json_faults(documents))
-    sound = documents.join(store.read("quarantine"), "release_id", "left_anti")
+    store = save_tables(spark, output_dir, json_quarantine=archive.json_faults(documents))
+    sound = documents.join(store.read("json_quarantine"), "release_id", "left_anti")
     return archive.json_cell_records(sound).select(
         "release_id",
         "country",

@@ -12,6 +12,7 @@ from yearweave.plans.feed import ingestion, running_totals
 from yearweave.schema import ENERGY, MEASURES
 from yearweave.sources.store import Store, save_tables
 from yearweave.sources.tables import read_checked, read_table, read_tables
+from yearweave.workspace import own_folder
 
 DEFAULT_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -77,7 +78,7 @@ def refresh_running_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep stored CO2 growth and running totals right, one edition after another."""
-    store = Store(spark, output_dir)
+    store = Store(spark, own_folder(spark, output_dir, "running_totals"))
     if not store.number:
         running_totals.start(store, read_table(spark, data_dir, "panel"))
     running_totals.catch_up(store, _standardized(spark, data_dir, "co2"))

@@ -119,7 +119,8 @@ def store_described_panel(
     """Store the panel with its metadata inside, and describe its columns from that table alone."""
     panel = layout.normalize_missing(layout.order_columns(read_table(spark, data_dir, "panel")))
     write = partial(described.write_table, panel, read_panel_metadata(spark, data_dir))
-    rows, metadata = described.load_table(spark, save_files(spark, output_dir, "panel", write))
+    folder = save_files(spark, output_dir, "described_panel", write)
+    rows, metadata = described.load_table(spark, folder)
     counts = rows.agg(F.array(*(F.count(column(name)) for name in rows.columns))).scalar()
     return metadata.select(
         "position",

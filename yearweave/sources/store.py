@@ -22,7 +22,8 @@ class Store:
     """The tables under `root` as of the newest commit, plus this object's uncommitted changes.
 
     `number` counts the commits. `label` is what the last one recorded of its progress, such as a
-    batch number or an edition, so that a restart knows where to go on.
+    batch number or an edition, so that a restart knows where to go on. Whoever relies on the label
+    needs a store of their own.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):

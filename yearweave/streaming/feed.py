@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from yearweave.schema import TABLE_SCHEMAS
 from yearweave.sources.store import Store
 from yearweave.sources.tables import read_table, table_path
-from yearweave.workspace import new_folder
 
 BatchUpdate = Callable[[Store, DataFrame], None]
 
@@ -56,9 +55,8 @@ def follow(
     )
 
 
-def replay(spark: SparkSession, data_dir: str, root: str | None, update: BatchUpdate) -> Store:
+def replay(spark: SparkSession, data_dir: str, root: str, update: BatchUpdate) -> Store:
     """Stream the whole observations table in several batches, and return the store."""
-    root = root or new_folder(spark, "stream")
     inbox = _inbox(spark, data_dir, Store(spark, f"{root}/inbox"))
     files = len(spark.read.schema(TABLE_SCHEMAS["observations"]).parquet(inbox).inputFiles())
     # Batches are of even size, unless that would leave no file for the last one.
@@ -70,12 +68,18 @@ def replay(spark: SparkSession, data_dir: str, root: str | None, update: BatchUp
 
 def _inbox(spark: SparkSession, data_dir: str, copy: Store) -> str:
     """The table's own folder, or a copy in smaller files if it has too few to make batches of."""
+    observations = read_table(spark, data_dir, "observations")
+    if not copy.number and len(observations.inputFiles()) >= _REPLAY_BATCHES:
+        return table_path(data_dir, "observations")
+    rows = observations.count()
     if not copy.number:
-        observations = read_table(spark, data_dir, "observations")
-        if len(observations.inputFiles()) >= _REPLAY_BATCHES:
-            return table_path(data_dir, "observations")
-        rows_per_file = min(observations.count() // _REPLAY_BATCHES + 1, _ROWS_PER_FILE)
+        rows_per_file = min(rows // _REPLAY_BATCHES + 1, _ROWS_PER_FILE)
         writer = observations.write.option("maxRecordsPerFile", rows_per_file)
         copy.write_files("observations", writer.parquet)
-        copy.commit()
+        copy.commit(rows)
+    if copy.label != rows:
+        raise ValueError(
+            f"The stream reads a copy of {copy.label} rows, but the table now has {rows}. "
+            "Replay it into a new folder, or use follow() for a table that grows."
+        )
     return copy.parts("observations")[0]

@@ -12,7 +12,7 @@ from yearweave.operators.groups import direct_members
 from yearweave.sources.tables import read_table, read_tables
 from yearweave.streaming import alerts, current_values, deliveries, intake
 from yearweave.streaming.feed import replay
-from yearweave.workspace import materialize
+from yearweave.workspace import materialize, own_folder
 
 
 def stream_latest_values(
@@ -20,7 +20,8 @@ def stream_latest_values(
 ) -> DataFrame:
     """Keep every provider's current value of each cell as corrections and editions arrive."""
     update = partial(current_values.update_latest_values, read_table(spark, data_dir, "aliases"))
-    return current_values.LATEST_VALUES.read(replay(spark, data_dir, output_dir, update))
+    root = own_folder(spark, output_dir, "latest_values")
+    return current_values.LATEST_VALUES.read(replay(spark, data_dir, root, update))
 
 
 def stream_group_totals(
@@ -32,22 +33,24 @@ def stream_group_totals(
     )
     members = materialize(direct_members(*register))
     update = partial(current_values.update_group_totals, aliases, members)
-    return replay(spark, data_dir, output_dir, update).read(current_values.GROUP_TOTALS)
+    root = own_folder(spark, output_dir, "group_totals")
+    return replay(spark, data_dir, root, update).read(current_values.GROUP_TOTALS)
 
 
 def stream_daily_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count each provider's rows, distinct ids and empty values per UTC day."""
-    return replay(spark, data_dir, output_dir, intake.update_daily_intake).read(intake.DAILY_INTAKE)
+    root = own_folder(spark, output_dir, "daily_intake")
+    return replay(spark, data_dir, root, intake.update_daily_intake).read(intake.DAILY_INTAKE)
 
 
 def stream_delivery_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group each provider's rows about a place into deliveries, ended by half an hour's silence."""
-    store = replay(spark, data_dir, output_dir, deliveries.update_deliveries)
-    return deliveries.DELIVERIES.read(store)
+    root = own_folder(spark, output_dir, "delivery_sessions")
+    return deliveries.DELIVERIES.read(replay(spark, data_dir, root, deliveries.update_deliveries))
 
 
 def stream_revision_alerts(
@@ -55,4 +58,5 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Record, once each, the arriving values that are over a quarter off the published ones."""
     update = partial(alerts.update_alerts, *read_tables(spark, data_dir, "aliases", "panel"))
-    return replay(spark, data_dir, output_dir, update).read(alerts.ALERTS)
+    root = own_folder(spark, output_dir, "revision_alerts")
+    return replay(spark, data_dir, root, update).read(alerts.ALERTS)

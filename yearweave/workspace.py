@@ -27,6 +27,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/yearweave/{purpose}-{uuid4().hex}"
 
 
+def own_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """A folder for one purpose alone: inside `output_dir`, or else a new shared one."""
+    return f"{output_dir}/{purpose}" if output_dir else new_folder(spark, purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a shared table, which outlives any executor.
 
