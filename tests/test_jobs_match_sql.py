@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
-import yearweave
 from tests.support import assert_same_table, large_data_paths, sample_dir, sql_result
+from yearweave import plans, streaming
 from yearweave.cli import JOBS
 
 STATEMENTS = {
     file.stem: file.read_text(encoding="utf-8")
-    for file in sorted(Path(yearweave.__file__).parent.rglob("*.sql"))
+    for package in (plans, streaming)
+    for file in sorted(Path(package.__file__).parent.rglob("*.sql"))
 }
 
 # These refuse to work without a release, or without described columns.

@@ -34,15 +34,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, task_bytes: int = _BYTES_PER_SCAN_TASK) -> DataFrame:
     """Deal rows out to all cores ahead of costly work, if the tables they come from are small.
 
-    Tables that already give every core a scan task are left alone, so nothing large is shuffled.
+    Tables that already give every core `task_bytes` are left alone, so nothing large is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     scanned = sum(_estimated_bytes(scans.apply(index)) for index in range(scans.size()))
-    return rows.repartition(cores) if scanned < cores * _BYTES_PER_SCAN_TASK else rows
+    return rows.repartition(cores) if scanned < cores * task_bytes else rows
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +38,31 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name} was created by another writer")
 
 
+def task_uri(spark: SparkSession, location: str) -> str:
+    """The full URI under which tasks reach the place that Spark means by `location`.
+
+    On a cluster a local path would be each executor's own disk. It is refused, unless it lies in
+    the folder that `spark.checkpoint.dir` declares to be shared.
+    """
+    uri = _qualified(spark, location)
+    if uri.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not (shared and f"{uri}/".startswith(f"{_qualified(spark, shared)}/")):
+            raise ValueError(f"{location} is local to each machine; name a shared file system")
+    return uri
+
+
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a `task_uri`, for Python code that runs inside a task."""
+    scheme, _, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else uri)
+
+
+def _qualified(spark: SparkSession, location: str) -> str:
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
