@@ -15,7 +15,6 @@ files in order.
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from struct import pack
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -29,6 +28,7 @@ from tokenizers import Tokenizer
 
 from yearweave.llm import blocks
 from yearweave.llm.corpus import document_order, stored, text_or_empty
+from yearweave.llm.text_encoder import TextEncoder, drops_whitespace
 from yearweave.operators.ordering import with_running_sum
 from yearweave.sources.files import list_names, task_file_system, task_uri
 
@@ -71,7 +71,7 @@ def write_token_files(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word and not _drops_whitespace(tokenizer):
+    if by_word and not drops_whitespace(tokenizer):
         raise ValueError("by_word needs a tokenizer that splits at white space and drops it")
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -133,44 +133,10 @@ class TokenFile:
         return pa.table(columns, ["doc_id", "start", "n_tokens", "ids"])
 
 
-class _Encoder:
-    """Turns blocks of texts into one array of ids."""
-
-    def __init__(self, tokenizer: Tokenizer, by_word: bool, end_id: int):
-        self._tokenizer, self._end_id = tokenizer, end_id
-        self._type = np.dtype("u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "u4")
-        self._cache = blocks.WordCache(self._encode_each) if by_word else None
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and how many belong to each text, end id included."""
-        if self._cache:
-            words = blocks.split_words(texts)
-            known = pa.array(self._cache.results(words.vocabulary), pa.large_binary())
-            data, offsets = blocks.flat_bytes(known.take(words.codes))
-            offsets = offsets[words.bounds]
-        else:
-            encoded = self._encode_each(blocks.as_list(texts.cast(pa.large_binary())))
-            data, offsets = blocks.flat_bytes(pa.array(encoded, pa.large_binary()))
-        bounds = offsets // self._type.itemsize
-        return np.insert(data.view(self._type), bounds[1:], self._end_id), np.diff(bounds) + 1
-
-    def _encode_each(self, strings: list[bytes]) -> Iterator[bytes]:
-        encode = self._tokenizer.encode
-        for string in strings:
-            ids = encode(string.decode(), add_special_tokens=False).ids
-            yield pack(f"{len(ids)}{self._type.char}", *ids)
-
-
-def _drops_whitespace(tokenizer: Tokenizer) -> bool:
-    probe = " It's two\twords,\r\n or  3.5 of them "
-    whole, *words = (tokenizer.encode(s, add_special_tokens=False) for s in (probe, *probe.split()))
-    return whole.ids == [token for word in words for token in word.ids]
-
-
 def _write_files(
     tokenizer: Broadcast, by_word: bool, layout: _Layout, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(tokenizer.value, by_word, layout.end_id)
+    encoder = TextEncoder(tokenizer.value, layout.end_id, by_word)
     encoded = (
         (block["doc_id"].to_pylist(), *encoder.encode(block["text"]))
         for block in blocks.text_blocks(batches, min(_BLOCK_BYTES, layout.file_tokens))
