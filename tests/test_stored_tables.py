@@ -9,6 +9,7 @@ from yearweave.operators.balance import greatest_per_key
 from yearweave.plans.feed import ingestion, jobs, running_totals
 from yearweave.plans.metadata.jobs import build_codebooks
 from yearweave.sources.store import Store, UpsertTable, save_tables
+from yearweave.streaming.intake import ARRIVALS
 from yearweave.workspace import literal_table
 
 
@@ -46,6 +47,15 @@ def test_upserts_keep_the_number_of_parts_logarithmic(spark):
     assert_rows(table.read(store), [(key, min(key, 6)) for key in range(8)])
 
 
+def test_twenty_batches_of_arrivals_leave_few_parts(spark):
+    store, day = Store(spark), F.date_from_unix_date(F.col("id").cast("int") * 9)
+    for step in range(20):
+        ARRIVALS.upsert(store, spark.range(step, step + 1, 1, 1).withColumn("sent_day", day))
+        store.commit()
+        assert len(store.parts(ARRIVALS.name)) <= 4
+    assert_rows(ARRIVALS.read(store).select("id"), [(step,) for step in range(20)])
+
+
 def test_ingestion_stores_each_id_once_and_unchanged(spark, tables, tmp_path):
     good, bad, later = observation(value=-0.0), observation(unit=None), observation(version="2024")
     first_load, root = tables(observations=[good, bad, good, bad]), str(tmp_path)
@@ -55,7 +65,8 @@ def test_ingestion_stores_each_id_once_and_unchanged(spark, tables, tmp_path):
     assert_rows(jobs.ingest_observations(spark, first_load, root), counts)
     assert sorted(tmp_path.rglob("*")) == files
 
-    jobs.ingest_observations(spark, tables(observations=[good, later]), root)
+    second = jobs.ingest_observations(spark, tables(observations=[good, later]), root)
+    assert_rows(second.drop("provider"), [("2023-01-01", "accepted", 1), ("2024", "accepted", 1)])
     accepted = ingestion.accepted(Store(spark, root))
     edition = accepted.where(F.col("version") == good["version"])
     assert_rows(accepted, [tuple(good.values()), tuple(later.values())])
@@ -99,10 +110,24 @@ def test_running_totals_go_on_after_the_last_finished_edition(spark, tables, tmp
     assert (store.number, store.label) == (3, "2")
 
     again = literal_table(spark, [("Arden", 2001, 2.0)], "country string, year int, co2 double")
-    running_totals.apply_edition(store, "2", again)
+    running_totals.apply_edition(store, "2", again.withColumn("obs_id", F.lit(second["obs_id"])))
     assert_rows(running_totals.read(store), filled)
 
 
+def test_running_totals_take_in_late_corrections_and_late_editions(spark, tables, tmp_path):
+    def cumulative(*rows: dict):
+        data_dir = tables(panel=[{"country": "Arden", "year": 2000, "co2": 1}], observations=rows)
+        totals = jobs.refresh_running_totals(spark, data_dir, str(tmp_path))
+        return totals.select("year", "cumulative_co2")
+
+    sent = observation(version="2", year=2001, value=5.0)
+    assert_rows(cumulative(sent), [(2000, 1.0), (2001, 6.0)])
+    correction = observation(version="2", year=2001, value=7.0)
+    assert_rows(cumulative(sent, correction), [(2000, 1.0), (2001, 8.0)])
+    old = [observation(version="1", year=year, value=9.0) for year in (2000, 2001)]
+    assert_rows(cumulative(sent, correction, *old), [(2000, 9.0), (2001, 16.0)])
+
+
 def test_datasets_without_a_codebook_are_reported(spark, awkward_dir, tmp_path):
     build_codebooks(spark, awkward_dir, str(tmp_path))
     expected = [("partial", name) for name in ("country", "iso_code", "population", "gdp")]

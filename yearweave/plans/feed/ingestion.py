@@ -5,22 +5,30 @@ from pyspark.sql import functions as F
 
 from yearweave.operators.observations import count_copies, outcome
 from yearweave.sources.store import Store
+from yearweave.workspace import materialize
 
 _TABLE = "observations"
 _EDITION = ("provider", "version")
 
 
-def load(store: Store, observations: DataFrame) -> None:
-    """Store the rows whose ids are new, with their `outcome` and the `copies` they came in."""
-    rows = count_copies(observations)
-    if store.parts(_TABLE):
-        rows = rows.join(store.read(_TABLE), "obs_id", "left_anti")
-        if rows.isEmpty():
-            return
+def load(store: Store, observations: DataFrame) -> DataFrame:
+    """Store the rows whose ids are new, and count the outcomes of all rows of this load.
+
+    The counts depend on the load alone: a row that an earlier load has stored counts as it did then.
+    """
     area = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantine")
-    judged = rows.withColumn("outcome", outcome()).withColumn("area", area)
-    store.append(_TABLE, judged, partition_by=("area", *_EDITION))
-    store.commit()
+    judged = count_copies(observations).withColumn("outcome", outcome()).withColumn("area", area)
+    if not store.parts(_TABLE):
+        _append(store, judged)
+        return _outcome_counts(_stored(store))
+
+    judged = materialize(judged)
+    # A copy belongs to its original's edition, so the other editions' files are not read.
+    versions = judged.agg(F.collect_set("version")).first()[0]
+    known = _stored(store).where(F.col("version").isin(versions))
+    if not (new := materialize(judged.join(known, "obs_id", "left_anti"))).isEmpty():
+        _append(store, new)
+    return _outcome_counts(judged)
 
 
 def accepted(store: Store) -> DataFrame:
@@ -33,12 +41,15 @@ def quarantine(store: Store) -> DataFrame:
     return _stored(store).where("area = 'quarantine'").drop("area", "copies")
 
 
-def outcome_counts(store: Store) -> DataFrame:
+def _append(store: Store, judged: DataFrame) -> None:
+    store.append(_TABLE, judged, partition_by=("area", *_EDITION))
+    store.commit()
+
+
+def _outcome_counts(judged: DataFrame) -> DataFrame:
     """Per edition, the rows of each `outcome`. Copies that were dropped count as `repeat`."""
-    stored = (
-        _stored(store)
-        .groupBy(*_EDITION, "outcome")
-        .agg(F.count("*").alias("firsts"), F.sum(F.col("copies") - 1).alias("repeats"))
+    stored = judged.groupBy(*_EDITION, "outcome").agg(
+        F.count("*").alias("firsts"), F.sum(F.col("copies") - 1).alias("repeats")
     )
     both = F.stack(F.lit(2), "outcome", "firsts", F.lit("repeat"), "repeats")
     return (

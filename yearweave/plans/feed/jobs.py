@@ -22,8 +22,7 @@ def ingest_observations(
 ) -> DataFrame:
     """Store each new row once, as accepted or in quarantine, and count the outcomes."""
     store = Store(spark, output_dir)
-    ingestion.load(store, read_checked(spark, data_dir, "observations"))
-    return ingestion.outcome_counts(store)
+    return ingestion.load(store, read_checked(spark, data_dir, "observations"))
 
 
 def harmonize_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""A stored table of CO2 with its growth and running total, updated one edition at a time."""
+"""A stored table of CO2 with its growth and running total, updated one edition at a time.
+
+Every cell remembers the edition and id of its value, and the store a checksum of every edition it
+has applied. So late corrections and late old editions end in the same table as a fresh run.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,48 +11,60 @@ from yearweave.functions.numbers import present
 from yearweave.operators.balance import greatest_per_key
 from yearweave.operators.indicators import cumulative, growth_abs
 from yearweave.operators.layout import by_year
+from yearweave.operators.observations import RECENCY
 from yearweave.schema import KEYS
 from yearweave.sources.store import Store, UpsertTable
 from yearweave.workspace import materialize
 
-_TOTALS = UpsertTable("running_totals", lambda rows: greatest_per_key(rows, KEYS, ["commit"]))
+_COUNTRY_BUCKETS = 16
+
+TOTALS = UpsertTable(
+    "running_totals",
+    lambda rows: greatest_per_key(rows, KEYS, ["commit"]),
+    bucket=lambda: F.pmod(F.xxhash64("country"), F.lit(_COUNTRY_BUCKETS)),
+)
+
+_CELL = (*KEYS, *RECENCY, "co2")
 
 
 def read(store: Store) -> DataFrame:
     """The table as of the last finished edition."""
-    return _TOTALS.read(store).drop("commit")
+    return TOTALS.read(store).drop(*RECENCY, "commit")
 
 
 def start(store: Store, panel: DataFrame) -> None:
-    """Fill an empty store from the panel."""
-    _TOTALS.upsert(store, _with_totals(store, panel.select(*KEYS, present("co2").alias("co2"))))
+    """Fill an empty store from the panel. Its values have no edition, so any other replaces them."""
+    no_source = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    cells = panel.select(*KEYS, *no_source, present("co2")).toDF(*_CELL)
+    TOTALS.upsert(store, _with_totals(store, cells))
     store.commit()
 
 
 def catch_up(store: Store, rows: DataFrame) -> None:
-    """Apply, in order, the editions among the standardized rows that the store has not finished."""
-    if store.label is not None:
-        rows = rows.where(F.col("version") > store.label)
-    editions = materialize(
-        rows.groupBy("version", *KEYS).agg(F.max_by("value", "obs_id").alias("co2"))
-    )
-    for version in editions.agg(F.sort_array(F.collect_set("version"))).first()[0]:
-        apply_edition(store, version, editions.where(F.col("version") == version))
+    """Apply, in order, the editions among the standardized rows that are new or have changed."""
+    last = F.max("obs_id").alias("obs_id"), F.max_by("value", "obs_id").alias("co2")
+    editions = materialize(rows.groupBy("version", *KEYS).agg(*last))
+    # One row per edition.
+    checksums = editions.groupBy("version").agg(F.count("*"), F.bit_xor(F.xxhash64(*_CELL)))
+    for version, *checksum in sorted(checksums.collect()):
+        if store.notes.get(version) != checksum:
+            store.notes[version] = checksum
+            apply_edition(store, version, editions.where(F.col("version") == version))
 
 
 def apply_edition(store: Store, version: str, values: DataFrame) -> None:
-    """Set one `co2` per country and year, and rewrite each country from its first change on."""
-    stored = _TOTALS.read(store, values.select("country"))
+    """Offer an `obs_id` and `co2` per cell, and rewrite each country from its first change on."""
+    offered = values.withColumn("version", F.lit(version)).select(*_CELL, F.lit(True))
+    stored = TOTALS.read(store, values.select("country"))
     merged = (
-        stored.select(*KEYS, "co2", F.lit(False).alias("is_new"))
-        .union(values.select(*KEYS, "co2", F.lit(True)))
+        stored.select(*_CELL, F.lit(False).alias("is_new"))
+        .union(offered)
         .repartition("country")
-        .groupBy(*KEYS)
-        .agg(F.max_by("co2", "is_new").alias("co2"), F.max("is_new").alias("is_new"))
+        .transform(greatest_per_key, KEYS, [*RECENCY, "is_new"])
     )
     to_date = by_year().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = _with_totals(store, merged).withColumn("is_affected", F.max("is_new").over(to_date))
-    _TOTALS.upsert(store, totals.where("is_affected").drop("is_new", "is_affected"))
+    TOTALS.upsert(store, totals.where("is_affected").drop("is_new", "is_affected"))
     store.commit(version)
 
 

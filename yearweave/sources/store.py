@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yearweave.functions.columns import quoted
@@ -22,8 +23,8 @@ class Store:
     """The tables under `root` as of the newest commit, plus this object's uncommitted changes.
 
     `number` counts the commits. `label` is what the last one recorded of its progress, such as a
-    batch number or an edition, so that a restart knows where to go on. Whoever relies on the label
-    needs a store of their own.
+    batch number or an edition, so that a restart knows where to go on. `notes` is a dictionary that
+    every commit saves. Whoever relies on label or notes needs a store of their own.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -34,6 +35,7 @@ class Store:
         if names := files.list_names(spark, self._log):
             commit = json.loads(files.read_text(spark, f"{self._log}/{names[-1]}"))
         self.number, self.label, self._tables = commit["number"], commit["label"], commit["tables"]
+        self.notes = commit.get("notes", {})
 
     def parts(self, name: str) -> list[str]:
         """The folders that make up a table, oldest first; none if there is no such table."""
@@ -47,16 +49,18 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*self.parts(name)[first_part:]).select(*map(quoted, schema.names))
 
-    def replace(self, name: str, rows: DataFrame, first_part: int = 0) -> None:
+    def replace(
+        self, name: str, rows: DataFrame, first_part: int = 0, partition_by: Sequence[str] = ()
+    ) -> None:
         """Put the rows in the place of a table's parts, from `first_part` on."""
-        self.write_files(name, rows.write.parquet, first_part)
+        # Gathering each partition's rows keeps every task from writing a file for all of them.
+        gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+        self.write_files(name, gathered.write.partitionBy(*partition_by).parquet, first_part)
         self._tables[name]["schema"] = rows.schema.jsonValue()
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add the rows to a table."""
-        writer = rows.write.partitionBy(*partition_by)
-        self.write_files(name, writer.parquet, first_part=len(self.parts(name)))
-        self._tables[name]["schema"] = rows.schema.jsonValue()
+        self.replace(name, rows, len(self.parts(name)), partition_by)
 
     def write_files(self, name: str, write: Callable[[str], None], first_part: int = 0) -> None:
         """Let `write` fill a new folder, in any format, to replace the parts from `first_part`."""
@@ -68,7 +72,8 @@ class Store:
     def commit(self, label: str | int | None = None) -> None:
         """Show all changes to readers at once."""
         number = self.number + 1
-        commit = json.dumps({"number": number, "label": label, "tables": dict(self._tables)})
+        content = {"tables": dict(self._tables), "notes": self.notes}
+        commit = json.dumps({"number": number, "label": label} | content)
         files.create_text(self.spark, self._log, f"{number:012d}.json", commit)
         self.number, self.label = number, label
 
@@ -78,11 +83,13 @@ class UpsertTable:
     """A table of a store that takes one upsert per commit without being rewritten each time.
 
     `merge` reduces rows to one per key. It must give the same result whether rows are merged all
-    at once or in instalments.
+    at once or in instalments. `bucket` computes from the keys a number with few distinct values, by
+    which the files are partitioned.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame]
+    bucket: Callable[[], Column] | None = None
 
     def upsert(self, store: Store, rows: DataFrame) -> None:
         """Merge the rows with the table's newest parts.
@@ -92,14 +99,19 @@ class UpsertTable:
         """
         untouched = (store.number + 1).bit_count() - 1
         if store.parts(self.name)[untouched:]:
-            rows = rows.unionByName(store.read(self.name, untouched))
-        store.replace(self.name, self.merge(rows), untouched)
+            rows = rows.unionByName(store.read(self.name, untouched).drop("bucket"))
+        bucket = {"bucket": self.bucket()} if self.bucket else {}
+        store.replace(self.name, self.merge(rows).withColumns(bucket), untouched, list(bucket))
 
     def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match `keys`, a table of some key columns."""
+        """The current rows, or from just their buckets those that match a table of some `keys`."""
         rows = store.read(self.name)
         if keys is not None:
+            if self.bucket:
+                buckets = keys.agg(F.collect_set(self.bucket())).first()[0]
+                rows = rows.where(F.col("bucket").isin(buckets))
             rows = rows.join(keys, keys.columns, "left_semi")
+        rows = rows.drop("bucket")
         return self.merge(rows) if len(store.parts(self.name)) > 1 else rows
 
 

@@ -3,32 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearweave.functions.numbers import present
+from yearweave.functions.columns import column
 from yearweave.operators.balance import lookup
-from yearweave.operators.layout import measure_columns
-from yearweave.operators.observations import drop_copies, standardize
+from yearweave.operators.layout import measure_columns, normalize_missing
+from yearweave.operators.observations import drop_copies, standardize, usable
 from yearweave.schema import KEYS
-from yearweave.sources.store import Store
+from yearweave.sources.store import Store, UpsertTable
+from yearweave.streaming.days import days_of, sent_day, sent_month
 
-ALERTS = "alerts"
+# No alert is added twice, so merging only has to put the parts together.
+ALERTS = UpsertTable("alerts", lambda rows: rows, bucket=sent_month)
 
 
 def large_revisions(rows: DataFrame, panel: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """The standardized rows that miss their `published` value by more than that share of it."""
     measures = measure_columns(panel)
-    cells = panel.select(*KEYS, F.array(*map(present, measures)).alias("cells"))
-    index = F.array_position(F.lit(measures), F.col("measure")).cast("int") - 1
-    stated = rows.select("obs_id", "provider", *KEYS, "measure", "value")
-    compared = lookup(stated, cells, KEYS, "inner").select(
-        *stated.columns, F.get("cells", index).alias("published")
-    )
+    cells = normalize_missing(panel.select(*KEYS, *map(column, measures)))
+    stated = rows.select("obs_id", "provider", *KEYS, "measure", "value", sent_day())
+    own_cell = [F.when(F.col("measure") == name, column(name)) for name in measures]
+    published = F.coalesce(*own_cell, F.lit(None).cast("double")).alias("published")
+    compared = lookup(stated, cells, KEYS, "inner").select(*stated.columns, published)
     miss = F.abs(F.col("value") - F.col("published"))
     return drop_copies(compared.where(miss > tolerance * F.abs("published")))
 
 
 def update_alerts(aliases: DataFrame, panel: DataFrame, store: Store, batch: DataFrame) -> None:
-    """Append the batch's alerts, leaving out resent rows that have raised one before."""
-    alerts = large_revisions(standardize(batch, aliases), panel)
-    if store.parts(ALERTS):
-        alerts = alerts.join(store.read(ALERTS), "obs_id", "left_anti")
-    store.append(ALERTS, alerts)
+    """Add the batch's alerts, leaving out resent rows that have raised one before.
+
+    Only the batch's years and measures are read of the panel, and only its months of past alerts.
+    """
+    measures = measure_columns(panel)
+    years, stated = usable(batch, measures).agg(*map(F.collect_set, ("year", "measure"))).first()
+    needed = panel.where(F.col("year").isin(years)).drop(*set(measures).difference(stated))
+    alerts = large_revisions(standardize(batch, aliases), needed)
+    if store.parts(ALERTS.name):
+        alerts = alerts.join(ALERTS.read(store, days_of(batch)), "obs_id", "left_anti")
+    ALERTS.upsert(store, alerts)

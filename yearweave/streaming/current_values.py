@@ -10,7 +10,11 @@ from yearweave.schema import KEYS
 from yearweave.sources.store import Store, UpsertTable
 
 LATEST_VALUES = UpsertTable("values", lambda rows: greatest_per_key(rows, PROVIDER_CELL, RECENCY))
-COUNTRY_CO2 = UpsertTable("country_co2", lambda rows: greatest_per_key(rows, KEYS, RECENCY))
+COUNTRY_CO2 = UpsertTable(
+    "country_co2",
+    lambda rows: greatest_per_key(rows, KEYS, RECENCY),
+    bucket=lambda: F.floor(F.col("year") / 10),
+)
 GROUP_TOTALS = "group_totals"
 
 

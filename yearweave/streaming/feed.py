@@ -7,12 +7,13 @@ State that never expires is kept in Parquet tables, not in the executors' state
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yearweave.schema import TABLE_SCHEMAS
 from yearweave.sources.store import Store
-from yearweave.sources.tables import read_table, table_path
+from yearweave.sources.tables import table_path
 
 BatchUpdate = Callable[[Store, DataFrame], None]
 
@@ -20,7 +21,7 @@ BatchUpdate = Callable[[Store, DataFrame], None]
 MAX_FILES_PER_BATCH = 10_000
 
 _REPLAY_BATCHES = 3
-_ROWS_PER_FILE = 50_000
+_SCHEMA = TABLE_SCHEMAS["observations"]
 
 
 def follow(
@@ -30,10 +31,12 @@ def follow(
     update: BatchUpdate,
     files_per_batch: int = MAX_FILES_PER_BATCH,
     interval: str | None = None,
+    only: Column | None = None,
 ) -> StreamingQuery:
     """Start applying the Parquet files in `inbox` to the store at `root`, from where it left off.
 
     The stream ends once it has caught up, unless it is given an `interval` at which to look again.
+    `only` is a condition on the rows to apply.
     """
     store = Store(spark, root)
 
@@ -45,9 +48,10 @@ def follow(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        spark.readStream.schema(TABLE_SCHEMAS["observations"])
+        spark.readStream.schema(_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(inbox)
+        .where(F.lit(True) if only is None else only)
         .writeStream.foreachBatch(apply_once)
         .option("checkpointLocation", f"{root}/progress")
         .trigger(**trigger)
@@ -56,30 +60,46 @@ def follow(
 
 
 def replay(spark: SparkSession, data_dir: str, root: str, update: BatchUpdate) -> Store:
-    """Stream the whole observations table in several batches, and return the store."""
-    inbox = _inbox(spark, data_dir, Store(spark, f"{root}/inbox"))
-    files = len(spark.read.schema(TABLE_SCHEMAS["observations"]).parquet(inbox).inputFiles())
+    """Stream the observations table in several batches, and return the store.
+
+    Files that the table has gained since the last run are added to the stream. If a file has
+    changed or gone, its rows cannot be taken back, so a new pass starts from an empty store.
+    """
+    inbox = Store(spark, f"{root}/inbox")
+    current = _stage(inbox, table_path(data_dir, "observations"))
+    parts = inbox.parts(current)
+    files = len(spark.read.schema(_SCHEMA).parquet(*parts).inputFiles())
     # Batches are of even size, unless that would leave no file for the last one.
     per_batch = min(math.ceil(files / _REPLAY_BATCHES), (files - 1) // (_REPLAY_BATCHES - 1))
     per_batch = min(max(per_batch, 1), MAX_FILES_PER_BATCH)
-    follow(spark, inbox, root, update, per_batch).awaitTermination()
-    return Store(spark, root)
-
-
-def _inbox(spark: SparkSession, data_dir: str, copy: Store) -> str:
-    """The table's own folder, or a copy in smaller files if it has too few to make batches of."""
-    observations = read_table(spark, data_dir, "observations")
-    if not copy.number and len(observations.inputFiles()) >= _REPLAY_BATCHES:
-        return table_path(data_dir, "observations")
-    rows = observations.count()
-    if not copy.number:
-        rows_per_file = min(rows // _REPLAY_BATCHES + 1, _ROWS_PER_FILE)
-        writer = observations.write.option("maxRecordsPerFile", rows_per_file)
-        copy.write_files("observations", writer.parquet)
-        copy.commit(rows)
-    if copy.label != rows:
-        raise ValueError(
-            f"The stream reads a copy of {copy.label} rows, but the table now has {rows}. "
-            "Replay it into a new folder, or use follow() for a table that grows."
-        )
-    return copy.parts("observations")[0]
+
+    # A run that stopped while staging may have left a part that no commit names.
+    part = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    is_committed = part.isin([folder.rpartition("/")[2] for folder in parts])
+    folders = f"{inbox.root}/{current}/*", f"{root}/{current}"
+    follow(spark, *folders, update, per_batch, only=is_committed).awaitTermination()
+    return Store(spark, f"{root}/{current}")
+
+
+def _stage(inbox: Store, table: str) -> str:
+    """Copy the table's new files to the inbox, cut so that every batch can use all cores.
+
+    Returns the name of the current pass. The inbox notes each staged file's size and time.
+    """
+    spark = inbox.spark
+    stamp = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
+    found = dict(spark.read.load(table, "binaryFile").select("path", stamp).collect())
+    staged, number = inbox.notes.get("files", {}), inbox.notes.get("pass", 1)
+    if not staged.items() <= found.items():
+        staged, number = {}, number + 1
+    name = f"pass-{number}"
+    if found != staged or not inbox.parts(name):
+        reader = spark.read.schema(_SCHEMA)
+        added = found.keys() - staged.keys()
+        rows = reader.option("basePath", table).parquet(*added) if staged else reader.parquet(table)
+        n_files = _REPLAY_BATCHES * spark.sparkContext.defaultParallelism
+        writer = rows.write.option("maxRecordsPerFile", rows.count() // n_files + 1)
+        inbox.write_files(name, writer.parquet, first_part=len(inbox.parts(name)))
+        inbox.notes = {"files": found, "pass": number}
+        inbox.commit()
+    return name

@@ -4,28 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import present
-from yearweave.sources.store import Store
+from yearweave.sources.store import Store, UpsertTable
+from yearweave.streaming.days import days_of, sent_day, sent_month
+from yearweave.workspace import materialize
 
 DAILY_INTAKE = "daily_intake"
 
-_ARRIVALS = "arrivals"
+# Each id is added once, so merging only has to put the parts together.
+ARRIVALS = UpsertTable("arrivals", lambda rows: rows, bucket=sent_month)
+
 _DAY = ("provider", "sent_day")
-_MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def update_daily_intake(store: Store, batch: DataFrame) -> None:
     """Add a batch to the daily counts. An id counts once, however long after it a copy comes."""
-    earlier_batches = len(store.parts(_ARRIVALS))
-    store.append(_ARRIVALS, _arrivals(store, batch))
-    is_new = F.col("seen_before").isNull()
-    counts = store.read(_ARRIVALS, first_part=earlier_batches).select(
+    arrivals, is_new = materialize(_arrivals(store, batch)), F.col("seen_before").isNull()
+    ARRIVALS.upsert(store, arrivals.where(is_new).select("obs_id", "sent_day"))
+    counts = arrivals.select(
         *_DAY,
         F.col("copies").alias("row_count"),
         is_new.cast("bigint").alias("id_count"),
         (is_new & F.col("is_missing")).cast("bigint").alias("missing_count"),
         F.col("version").alias("newest_version"),
     )
-    if earlier_batches:
+    if store.parts(DAILY_INTAKE):
         counts = counts.unionByName(store.read(DAILY_INTAKE))
     sums = [F.sum(name).alias(name) for name in ("row_count", "id_count", "missing_count")]
     # The greatest of texts takes a sort, so a hash aggregate first sums per version.
@@ -36,15 +38,10 @@ def update_daily_intake(store: Store, batch: DataFrame) -> None:
 
 def _arrivals(store: Store, batch: DataFrame) -> DataFrame:
     """One row per id of the batch, with its `copies` and whether it was `seen_before`."""
-    # Counted from the epoch, the day is the UTC day whatever the session's time zone.
-    day_number = F.floor(F.unix_micros("sent_at") / _MICROSECONDS_PER_DAY).cast("int")
-    day = F.date_from_unix_date(day_number).alias("sent_day")
     is_missing = present("value").isNull().alias("is_missing")
     copies = F.count("*").alias("copies")
-    ids = batch.groupBy("obs_id", "provider", "version", day, is_missing).agg(copies)
-    if not store.parts(_ARRIVALS):
+    ids = batch.groupBy("obs_id", "provider", "version", sent_day(), is_missing).agg(copies)
+    if not store.parts(ARRIVALS.name):
         return ids.withColumn("seen_before", F.lit(None).cast("boolean"))
-    # A copy has its original's time of sending, so only the batch's calendar days are searched.
-    days = F.broadcast(batch.select(day).distinct())
-    firsts = store.read(_ARRIVALS).where("seen_before IS NULL").join(days, "sent_day", "left_semi")
+    firsts = ARRIVALS.read(store, days_of(batch))
     return ids.join(firsts.select("obs_id", F.lit(True).alias("seen_before")), "obs_id", "left")

@@ -1,7 +1,7 @@
 """Jobs that take the observations as a stream and return the table that it leaves.
 
-Run again with the same `output_dir`, a job resumes after its last finished batch. Batching and
-arrival order never change the result.
+Run again with the same `output_dir`, a job resumes after its last finished batch and takes in what
+the table has gained. Batching and arrival order never change the result.
 """
 
 from functools import partial
@@ -59,4 +59,4 @@ def stream_revision_alerts(
     """Record, once each, the arriving values that are over a quarter off the published ones."""
     update = partial(alerts.update_alerts, *read_tables(spark, data_dir, "aliases", "panel"))
     root = own_folder(spark, output_dir, "revision_alerts")
-    return replay(spark, data_dir, root, update).read(alerts.ALERTS)
+    return alerts.ALERTS.read(replay(spark, data_dir, root, update)).drop("sent_day")
