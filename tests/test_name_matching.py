@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tests.brute_force import edit_distance
-from tests.support import assert_rows, observation, rows_of, sample_dir, table_rows
+from tests.support import NAN, assert_rows, observation, rows_of, sample_dir, table_rows
 from yearweave.plans.archive.jobs import detect_entity_splits
 from yearweave.plans.names.jobs import match_entities_by_series, suggest_aliases
 
@@ -53,6 +53,8 @@ def test_values_outweigh_a_similar_spelling(spark, tables):
         "Ardeny": series["other"],
         "borin": [0.0],
         "Either twin": series["Twin A"],
+        "Twin Bee": series["Twin B"],
+        "Ardenn": [NAN],
     }
     del series["other"]
     data_dir = tables(
@@ -75,7 +77,9 @@ def test_values_outweigh_a_similar_spelling(spark, tables):
             ("Ardem", "Borin", "values"),
             ("Ardeny", None, None),
             ("borin", "Borin", "spelling"),
-            ("Either twin", None, None),
+            ("Either twin", None, "ambiguous"),
+            ("Twin Bee", "Twin B", "both"),
+            ("Ardenn", "Arden", "spelling"),
         ],
     )
 
@@ -86,6 +90,7 @@ def histories() -> dict[str, tuple[dict, dict, list[tuple]]]:
     random = Random(0)
     a, b, c, d, e = ([random.uniform(10, 90) for _ in range(6)] for _ in range(5))
     many = [[random.uniform(10, 90) for _ in range(6)] for _ in range(300)]
+    long = [[random.uniform(10, 90) for _ in range(30)] for _ in range(40)]
 
     def total(*parts):
         return [sum(values) for values in zip(*parts)]
@@ -117,6 +122,42 @@ def histories() -> dict[str, tuple[dict, dict, list[tuple]]]:
             {f"new {number}": series for number, series in enumerate(many)},
             [(f"old {number}", "renamed", f"new {number}") for number in range(len(many))],
         ),
+        "split beside a newcomer": (
+            {"U": total(a, b)},
+            {"A": a, "B": b, "Fresh": c},
+            [("U", "split", part) for part in "AB"],
+        ),
+        "two uneven splits": (
+            {"U": total(a, b), "V": total(c, d)},
+            {"U1": a, "U2": b, "V1": c, "V2": d},
+            [(whole, "split", whole + part) for whole in "UV" for part in "12"],
+        ),
+        "merger beside a drop": (
+            {"A": a, "B": b, "Gone": c},
+            {"AB": total(a, b)},
+            [("A", "merged", "AB"), ("B", "merged", "AB"), ("Gone", "dropped", None)],
+        ),
+        "two annexed by one": (
+            {"Big": scaled(a, 50), "A": b, "B": c, "Same": d},
+            {"Big": total(scaled(a, 50), b, c), "Same": d},
+            [(old, "merged", "Big") for old in "AB"],
+        ),
+        "restated rename": ({"Old": a}, {"New": scaled(a, 1.03)}, [("Old", "renamed", "New")]),
+        "restated annexation": (
+            {"Big": a, "Small": b, "C": c, "D": d, "Gone": e},
+            {n: scaled(s, 1.2) for n, s in {"Big": total(a, b), "C": c, "D": d}.items()},
+            [("Small", "merged", "Big"), ("Gone", "dropped", None)],
+        ),
+        "twins": (
+            dict.fromkeys("ABCDE", a),
+            dict.fromkeys("abcde", a),
+            [(old, "renamed", old.lower()) for old in "ABCDE"],
+        ),
+        "split among many newcomers": (
+            {"U": total(*long[20:24]), "Gone": long[0]},
+            {f"new {number}": long[number] for number in range(1, 40)},
+            [*(("U", "split", f"new {n}") for n in range(20, 24)), ("Gone", "dropped", None)],
+        ),
         "only growth": ({"A": a}, {"A": b, "Fresh": a}, []),
     }
 
@@ -134,3 +175,4 @@ def test_fates_of_vanished_places_are_told_from_their_numbers(spark, tables, his
     found = detect_entity_splits(spark, tables(release_archive=archive))
     expected = [(name, *fate) for name, history in histories.items() for fate in history[2]]
     assert_rows(found.select("dataset", "country", "fate", "successor"), expected)
+    assert_rows(found.where("ambiguous").select("dataset"), [("twins",)] * 5)

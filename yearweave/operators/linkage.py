@@ -1,6 +1,6 @@
 """Link names that the register does not know to registered countries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.functions.text import fold_name
@@ -28,31 +28,35 @@ _CELLS_TO_CONTRADICT = 3
 def match_entities(
     observations: DataFrame, aliases: DataFrame, entities: DataFrame, panel: DataFrame
 ) -> DataFrame:
-    """Each unknown `entity` that has usable values, with the `country` it stands for, if any.
+    """Each unknown `entity`, with the `country` it stands for, if any.
 
     `basis` says why: `both` if it resembles or contains the country's name and its values match the
     published ones, `values` if these alone leave no doubt, `spelling` if there are too few values
-    to compare. A similar name with different values is another place, and is not linked.
+    to compare. A similar name with different values is another place, and is not linked. Nor is
+    one whose values fit several countries equally well; its basis is `ambiguous`.
     """
     measures = measure_columns(panel)
 
     def as_series(places: DataFrame) -> DataFrame:
         return to_long(places, measures).withColumnRenamed("country", "name")
 
-    rows = carbon_to_co2(unknown_rows(usable(observations, measures), aliases, entities))
+    sent = materialize(unknown_rows(observations, aliases, entities))
+    rows = carbon_to_co2(usable(sent, measures))
     unknown = merge_sources(rows.withColumnRenamed("entity", "country"), measures)
     probes = materialize(as_series(unknown))
     published = as_series(panel.join(entities, "country", "left_semi"))
 
-    names = probes.select(F.col("name").alias("entity")).distinct()
+    names = sent.select("entity").distinct()
     by_spelling = spelled_like(names, entities).select("entity", "country")
-    by_values = series_matching.candidates(probes, published).select("name", "target")
+    distinct = materialize(series_matching.equal_series(published))
+    by_values = series_matching.candidates(probes, published.join(distinct, "name", "left_semi"))
     pairs = materialize(by_values.union(by_spelling).distinct())
     cell_counts = series_matching.agreement(
         pairs, probes, published, tolerance=_TOLERANCE, max_bias=_MAX_BIAS
     )
     evidence = (
         pairs.join(cell_counts, ["name", "target"], "left")
+        .join(distinct.withColumnRenamed("name", "target"), "target", "left")
         .fillna(0)
         .withColumnsRenamed({"name": "entity", "target": "country"})
         .withColumn("edits", F.levenshtein(fold_name(F.col("entity")), fold_name(F.col("country"))))
@@ -68,9 +72,16 @@ def _best_links(evidence: DataFrame) -> DataFrame:
         "both": (is_misspelled | is_extended) & series_matching.is_convincing(min_cells=1),
         "values": agreeing - 2 * (shared - agreeing) >= _MIN_LOG_ODDS,
         "spelling": is_misspelled & (shared < _CELLS_TO_CONTRADICT),
+        "ambiguous": F.max("country").over(Window.partitionBy("entity")).isNull(),
     }
     basis = F.coalesce(*(F.when(applies, name) for name, applies in bases.items()))
     strength = F.array_position(F.lit(list(bases)), F.col("basis"))
     links = evidence.withColumn("basis", basis).where(F.col("basis").isNotNull())
-    best = top_per_key(links, ["entity"], (strength, agreeing.desc(), "edits", "country"))
-    return best.select("entity", "country", "basis", "edits", shared, agreeing)
+
+    as_good = Window.partitionBy("entity", "basis", agreeing)
+    is_tied = (F.col("basis") == "values") & (F.sum("places").over(as_good) > 1)
+    order = strength, agreeing.desc(), "edits", "country"
+    best = top_per_key(links.withColumn("is_tied", is_tied), ["entity"], order)
+    if_tied = {"country": None, "basis": "ambiguous", "edits": None}
+    link = [F.when(F.col("is_tied"), v).otherwise(F.col(n)).alias(n) for n, v in if_tied.items()]
+    return best.select("entity", *link, shared, agreeing)

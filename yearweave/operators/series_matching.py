@@ -1,8 +1,9 @@
 """Recognise a place by its numbers when its name has changed.
 
 Series are rows of `name`, `indicator`, `year` and `value`. A fingerprint is a value's size and the
-steps that follow it, all coarsely binned. One that fits several targets identifies none of them, so
-a fingerprint has at most one partner and the work grows linearly with the number of cells.
+steps that follow it, all coarsely binned. Every cell has fingerprints of several lengths. Where a
+short one fits a crowd of targets, the longer ones tell them apart. So a fingerprint leads to a few
+candidates at most, and the work grows linearly with the number of places.
 
 All functions compare only series that agree in the `scope` columns.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import is_finite
-from yearweave.operators.balance import greatest_per_key
+from yearweave.operators.balance import top_per_key
 
 # The relative width of the bin for a value's size, and the number of steps after it. A fine bin
 # recognises a copied value, a wide one survives a provider's steady bias, and many steps stay
@@ -22,34 +23,29 @@ from yearweave.operators.balance import greatest_per_key
 _FINGERPRINTS = ((1e-4, 0), (0.02, 1), (0.05, 3), (0.5, 4), (0.5, 7), (0.05, 10))
 _STEP_BIN = 0.04
 
-# A target that gets less than this share of a probe's votes has fingerprints of it only by chance.
-_MIN_SHARE_OF_VOTES = 0.05
+# A fingerprint that fits more targets than this is crowded.
+_MAX_OWNERS = 3
 
 
 def candidates(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each probe's `name` with every `target` that its fingerprints give their `votes` to."""
-    asked = _fingerprints(probes, scope)
-    owners = (
-        _fingerprints(targets, scope)
-        .join(asked, "fingerprint", "left_semi")
-        .groupBy("fingerprint")
-        .agg(F.min("name").alias("target"), F.count("*").alias("owners"))
-        .where(F.col("owners") == 1)
-    )
-    all_votes = F.sum("votes").over(Window.partitionBy(*scope, "name"))
-    return (
-        asked.join(owners, "fingerprint")
-        .groupBy(*scope, "name", "target")
-        .agg(F.count("*").alias("votes"))
-        .withColumn("share", F.col("votes") / all_votes)
-        .where(F.col("share") >= _MIN_SHARE_OF_VOTES)
-        .drop("share")
-    )
+    """Each probe's `name` with every `target` that has an uncrowded fingerprint of it.
 
-
-def favourites(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each probe with the candidate that has most votes."""
-    return greatest_per_key(candidates(probes, targets, scope), [*scope, "name"], ["votes"])
+    A probe with crowded fingerprints also gets one row without a target.
+    """
+    asked = _fingerprints(probes, scope)
+    owned = _fingerprints(targets, scope).join(asked, "fingerprint", "left_semi")
+    # One owner more than the limit is enough to recognise a crowd, however large it is.
+    some = top_per_key(owned, ["fingerprint"], ["name"], _MAX_OWNERS + 1)
+    names = F.when(F.count("*") <= _MAX_OWNERS, F.collect_list("name")).alias("owners")
+    matches = asked.join(some.groupBy("fingerprint").agg(names), "fingerprint")
+    return matches.select(*scope, "name", F.explode_outer("owners").alias("target")).distinct()
+
+
+def equal_series(series: DataFrame) -> DataFrame:
+    """The first `name` of each set of places that have the very same cells, and their `places`."""
+    checksum = F.bit_xor(F.xxhash64("indicator", "year", "value")).alias("checksum")
+    sets = _telling(series).groupBy("name").agg(checksum).groupBy("checksum")
+    return sets.agg(F.min("name").alias("name"), F.count("*").alias("places")).drop("checksum")
 
 
 def agreement(

@@ -1,52 +1,67 @@
 """Work out what became of the places that a release no longer lists.
 
 Releases restate the past, so a vanished place's numbers turn up again wherever it went: under one
-new name, as the sum of several new places, or inside a larger one.
+new name, as the sum of several places, or inside a larger one. Plain renames, of which there may be
+very many, are found by a join on fingerprints. The places that remain are examined release by
+release, together with the newcomers and with what the other places have gained.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearweave.functions.numbers import is_finite
 from yearweave.operators import series_matching
-from yearweave.operators.balance import top_per_key
+from yearweave.operators.part_sums import Match, Standard, best_single, best_sum
 from yearweave.operators.release_diff import changelog, release_pairs, successive_cells
 from yearweave.workspace import materialize
 
-# A part that has less than this share of the best part's votes resembles the whole only by chance.
-_MIN_SHARE_OF_BEST = 0.3
+# How closely values agree if they were carried over, and if they were also revised a little.
+_CARRIED_OVER, _REVISED = 0.002, 0.02
 
-_PLACE = ["release_id", "name"]
+# The most that a series may be restated as a whole, and that revisions may widen the tolerance.
+_MAX_BIAS, _MAX_SCATTER = 0.1, 0.05
 
-# Parts are matched to a whole in two directions, told apart by the fate that a match would prove.
-_SCOPE = ["release_id", "fate"]
+# Among many sums, some agree loosely by chance, so a loose sum must agree nearly everywhere.
+_LOOSE_SUM_SHARE = 0.9
+
+_PLACE = ["release_id", "name"]
+_LINKS = (
+    "release_id long, name string, fate string, successor string, "
+    "shared_cells long, agreeing_cells long, ambiguous boolean"
+)
 
 
 def entity_fates(archive: DataFrame) -> DataFrame:
     """One row per vanished `country` and `successor`, with the `fate` and the cells that show it.
 
-    The fate is `renamed`, `split`, `merged`, or `dropped`, which has no successor.
+    The fate is `renamed`, `split`, `merged`, or `dropped`, which has no successor. A link is
+    `ambiguous` if other places would fit just as well, as when two have the same numbers.
     """
     changes = _changed_places(archive)
-    cells = _moved_cells(archive, changes)
-    one_to_one = materialize(_one_to_one(cells))
-    explained = one_to_one.select(
-        "release_id", F.explode(F.array("name", "successor")).alias("name")
-    )
-    rest = cells.where(F.col("status") != "stayed").join(explained, _PLACE, "left_anti")
-    links = one_to_one.unionByName(_one_to_many(rest))
-    return (
-        changes.where(F.col("status") == "vanished")
-        .join(links, _PLACE, "left")
-        .select(
-            "release_id",
-            "previous_id",
-            "dataset",
-            F.col("name").alias("country"),
-            F.coalesce("fate", F.lit("dropped")).alias("fate"),
-            "successor",
-            "shared_cells",
-            "agreeing_cells",
-        )
+    vanished = changes.where(F.col("status") == "vanished")
+    cells = _compared_cells(archive, changes)
+    renames = materialize(_plain_renames(cells))
+
+    settled = renames.select("release_id", F.explode(F.array("name", "successor")).alias("name"))
+    open_releases = vanished.join(renames, _PLACE, "left_anti").select("release_id")
+    moved = cells.where(F.col("status").isNotNull() | (F.col("before") != F.col("after")))
+    rest = moved.join(open_releases, "release_id", "left_semi").join(settled, _PLACE, "left_anti")
+    rest = rest.join(_revisions(cells), ["release_id", "indicator"], "left")
+    links = renames.union(rest.groupBy("release_id").applyInPandas(_examine_release, _LINKS))
+    return vanished.join(links, _PLACE, "left").select(
+        "release_id",
+        "previous_id",
+        "dataset",
+        F.col("name").alias("country"),
+        F.coalesce("fate", F.lit("dropped")).alias("fate"),
+        "successor",
+        "shared_cells",
+        "agreeing_cells",
+        "ambiguous",
     )
 
 
@@ -57,82 +72,88 @@ def _changed_places(archive: DataFrame) -> DataFrame:
     return materialize(places.withColumn("status", status).drop("change"))
 
 
-def _moved_cells(archive: DataFrame, changes: DataFrame) -> DataFrame:
-    """Where places vanished: their last values, those of newcomers, and what the others gained."""
-    status, before, after = F.col("status"), F.col("first"), F.col("second")
-    pairs = changes.where(status == "vanished").select("release_id", "previous_id").distinct()
-    value = F.when(status == "stayed", after - before).otherwise(F.coalesce(before, after))
-    return materialize(
-        successive_cells(archive, pairs)
-        .withColumnsRenamed({"country": "name", "column_name": "indicator"})
-        .join(changes.select(*_PLACE, "status"), _PLACE, "left")
-        .fillna({"status": "stayed"})
-        .select(*_PLACE, "status", "indicator", "year", value.alias("value"))
-        .where((status != "stayed") | (F.col("value") != 0))
-    )
+def _compared_cells(archive: DataFrame, changes: DataFrame) -> DataFrame:
+    """Where places vanished, all values `before` and `after`. A place that stayed has no `status`."""
+    pairs = changes.where("status = 'vanished'").select("release_id", "previous_id").distinct()
+    cells = successive_cells(archive, pairs).toDF(*_PLACE, "year", "indicator", "before", "after")
+    finite = cells.where(is_finite(F.zeroifnull("before") + F.zeroifnull("after")))
+    return materialize(finite.join(changes.select(*_PLACE, "status"), _PLACE, "left"))
 
 
-def _one_to_one(cells: DataFrame) -> DataFrame:
-    """Vanished places whose values a newcomer has, or a remaining place has gained."""
-    status = F.col("status")
-    fates = F.explode(F.lit(["renamed", "merged"]))
-    lost = cells.where(status == "vanished").withColumn("fate", fates)
-    gained = cells.where(status != "vanished").withColumn(
-        "fate", F.when(status == "appeared", "renamed").otherwise("merged")
-    )
-    matches = _equal_series(lost, gained).withColumnRenamed("target", "successor")
-    return _strongest(matches, _PLACE, "fate", "successor")
-
-
-def _one_to_many(cells: DataFrame) -> DataFrame:
-    """Places that are the sum of several on the other side of the release: splits and mergers."""
-    is_gone = F.col("status") == "vanished"
-    wholes = cells.withColumn("fate", F.when(is_gone, "split").otherwise("merged"))
-    parts = cells.withColumn("fate", F.when(is_gone, "merged").otherwise("split"))
-    members = materialize(_bundles(parts, wholes))
-    sizes = members.groupBy(*_SCOPE, "bundle").agg(F.count("*").alias("size"))
-    sums = (
-        parts.join(members, [*_SCOPE, "name"])
-        .groupBy(*_SCOPE, "bundle", "indicator", "year")
-        .agg(F.sum("value").alias("value"), F.count("*").alias("size"))
-        .join(sizes.where(F.col("size") > 1), [*_SCOPE, "bundle", "size"], "left_semi")
-        .withColumnRenamed("bundle", "name")
-    )
-    matches = _equal_series(materialize(sums), wholes).withColumnRenamed("name", "bundle")
-    proven = _strongest(matches, [*_SCOPE, "target"], "bundle")
-    is_split = F.col("fate") == "split"
-    whole, part = F.col("target"), F.col("name")
-    return members.join(proven, [*_SCOPE, "bundle"]).select(
-        *_SCOPE,
-        F.when(is_split, whole).otherwise(part).alias("name"),
-        F.when(is_split, part).otherwise(whole).alias("successor"),
-        "shared_cells",
-        "agreeing_cells",
-    )
+def _revisions(cells: DataFrame) -> DataFrame:
+    """Per indicator, the typical `factor` by which staying places were restated, and its `scatter`."""
+    quartiles = F.percentile_approx(F.try_divide("after", "before"), [0.25, 0.5, 0.75])
+    scatter = F.least(2 * (quartiles[2] - quartiles[0]), F.lit(_MAX_SCATTER))
+    stayed = cells.where("before != 0 AND after IS NOT NULL").groupBy("release_id", "indicator")
+    return stayed.agg(quartiles[1].alias("factor"), scatter.alias("scatter"))
 
 
-def _bundles(parts: DataFrame, wholes: DataFrame) -> DataFrame:
-    """Sets of parts worth adding up: those that move in step with one whole, and all the rest."""
-    voted = materialize(series_matching.favourites(_shapes(parts), _shapes(wholes), _SCOPE))
-    best = voted.groupBy(*_SCOPE, "target").agg(F.max("votes").alias("best"))
-    in_step = voted.join(best, [*_SCOPE, "target"]).where(
-        F.col("votes") >= _MIN_SHARE_OF_BEST * F.col("best")
+def _plain_renames(cells: DataFrame) -> DataFrame:
+    """Vanished places whose values exactly one newcomer carries on, and no other's."""
+    lost = cells.where("status = 'vanished'").withColumnRenamed("before", "value")
+    new = cells.where("status = 'appeared'").withColumnRenamed("after", "value")
+    pairs = series_matching.candidates(lost, new, ["release_id"])
+    compared = series_matching.agreement(pairs, lost, new, ["release_id"], _CARRIED_OVER)
+    rivals = [F.count("*").over(Window.partitionBy("release_id", end)) for end in ("name", "target")]
+    return (
+        compared.where(series_matching.is_convincing())
+        .withColumn("ambiguous", F.greatest(*rivals) > 1)
+        .where("NOT ambiguous")
+        .select(*_PLACE, F.lit("renamed"), "target", "shared_cells", "agreeing_cells", "ambiguous")
+        .toDF(*_PLACE, "fate", "successor", "shared_cells", "agreeing_cells", "ambiguous")
     )
-    everyone = parts.select(*_SCOPE, "name").distinct().withColumn("bundle", F.lit("all"))
-    return everyone.union(in_step.select(*_SCOPE, "name", F.concat(F.lit("like "), "target")))
-
-
-def _shapes(cells: DataFrame) -> DataFrame:
-    """Each value relative to the one before: the same for a whole and for a fixed share of it."""
-    in_order = Window.partitionBy(*_SCOPE, "name").orderBy("indicator", "year")
-    return cells.withColumn("value", F.try_divide("value", F.lag("value").over(in_order)))
-
-
-def _equal_series(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    pairs = series_matching.candidates(probes, targets, _SCOPE)
-    compared = series_matching.agreement(pairs, probes, targets, _SCOPE)
-    return compared.where(series_matching.is_convincing())
 
 
-def _strongest(matches: DataFrame, key: list[str], *tie_break: str) -> DataFrame:
-    return top_per_key(matches, key, (F.desc("agreeing_cells"), *tie_break)).drop("place")
+def _examine_release(cells: pd.DataFrame) -> pd.DataFrame:
+    """Link a release's open places, by the strictest standard first. Each is used only once."""
+    place, names = pd.factorize(cells["name"], sort=True)
+    status = cells["status"].fillna("stayed").groupby(place).first().to_numpy()
+    is_open, links = np.ones(len(names), bool), []
+    for series, for_one, for_several in _readings(cells, place, status == "stayed"):
+        has_twin = pd.DataFrame(series).assign(status=status).duplicated(keep=False)
+        searches = [
+            (best_single, for_one, True),
+            (best_sum, for_several, True),
+            (best_sum, for_several, False),
+        ]
+        for search, standard, whole_vanished in searches:
+            is_whole = (status == "vanished") == whole_vanished
+            for whole in np.flatnonzero(is_open & is_whole):
+                field = np.flatnonzero(is_open & ~is_whole)
+                if len(field) and (match := search(series[whole], series[field], standard)):
+                    is_open[[whole, *field[match.parts]]] = False
+                    match = match._replace(ambiguous=match.ambiguous or has_twin[whole])
+                    links += _links(whole, field[match.parts], status, names, match)
+    return pd.DataFrame([(cells["release_id"].iloc[0], *link) for link in links])
+
+
+def _readings(
+    cells: pd.DataFrame, place: np.ndarray, stayed: np.ndarray
+) -> Iterator[tuple[np.ndarray, Standard, Standard]]:
+    """What each place has lost or gained, with the standards for one part and for several."""
+    cell = cells.groupby(["indicator", "year"], dropna=False).ngroup().to_numpy()
+    loose = np.full(cell.max() + 1, _REVISED)
+    loose[cell] += cells["scatter"].fillna(0).to_numpy()
+
+    def series(factor: pd.Series | float) -> np.ndarray:
+        before, after = cells["before"] * factor, cells["after"]
+        matrix = np.where(stayed[:, None], 0.0, np.full(len(loose), np.nan))
+        matrix[place, cell] = (after - before).fillna(before).fillna(after)
+        return matrix
+
+    exact, biased = Standard(_CARRIED_OVER), Standard(_CARRIED_OVER, _MAX_BIAS)
+    yield series(1.0), exact, exact
+    restated = series(cells["factor"].fillna(1))
+    yield restated, exact, exact
+    yield restated, biased, biased
+    yield restated, Standard(loose), Standard(loose, min_share=_LOOSE_SUM_SHARE)
+
+
+def _links(
+    whole: int, parts: np.ndarray, status: np.ndarray, names: pd.Index, match: Match
+) -> list[tuple]:
+    evidence = match[1:]
+    if status[whole] != "vanished":
+        return [(names[part], "merged", names[whole], *evidence) for part in parts]
+    fate = "split" if len(parts) > 1 else "renamed" if status[parts[0]] == "appeared" else "merged"
+    return [(names[whole], fate, names[part], *evidence) for part in parts]
