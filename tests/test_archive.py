@@ -9,7 +9,7 @@ from itertools import pairwise, zip_longest
 import pytest
 
 from tests.brute_force import parse_csv
-from tests.support import assert_rows, table_rows
+from tests.support import INF, assert_rows, table_rows
 from yearweave.plans.archive import jobs
 from yearweave.sources.store import Store
 
@@ -143,6 +143,24 @@ def test_json_is_flattened_and_unreadable_documents_quarantined(spark, data_dir,
     )
 
 
+def test_repeated_json_keys_are_read_with_the_first_field_standing(spark, tables):
+    first = '{"data": [{"year": 1, "x": 1.5, "x": 9, "Infinity": 1e999}]}'
+    text = f'{{"A": {first}, "A": {{"data": [{{"year": 2, "x": 2}}, {{"year": 1, "x": 7}}]}}}}'
+    csv = "country,year,iso_code,x\nA,1,,1.500\nA,2,,2.000"
+    data_dir = tables(release_archive=[{"release_id": 1, "data_csv": csv, "data_json": text}])
+    cells = jobs.read_archived_json(spark, data_dir).select("record_no", "indicator", "value")
+    assert_rows(cells, [(1, "x", 1.5), (1, "Infinity", INF), (2, "x", 2.0), (3, "x", 7.0)])
+    assert_rows(jobs.check_formats_agree(spark, data_dir), [(1, "differ", 0, 1, 0)])
+
+
+def test_a_document_beyond_the_size_limit_of_a_variant_is_read_in_full(spark, tables):
+    entry = json.dumps({"iso_code": "x" * 2**17, "data": [{"year": 2000, "co2": 1.5}]})
+    text = "{" + ",".join(f'"place {number}": {entry}' for number in range(1_040)) + "}"
+    assert len(text) > 128 * 2**20
+    data_dir = tables(release_archive=[{"release_id": 1, "data_json": text}])
+    assert_rows(jobs.read_archived_json(spark, data_dir).select("value"), [(1.5,)] * 1_040)
+
+
 def test_codebooks_are_read_whole(spark, data_dir, exports):
     expected = [
         (export.id, position, *[*entry, "", "", ""][:4])
@@ -167,6 +185,26 @@ def test_every_release_gets_the_five_checks(spark, data_dir, exports):
     assert_rows(jobs.validate_archive(spark, data_dir), expected)
 
 
+def test_every_violation_is_listed_with_its_offender(spark, data_dir, exports):
+    expected = []
+    for export in exports:
+        for position, name in enumerate(export.header, start=1):
+            breaks = {
+                "documented": name not in export.documented,
+                "no_whitespace": any(map(str.isspace, name)),
+                "lower_case": name != name.lower(),
+            }
+            expected += [(export.id, check, position, name, None) for check in breaks if breaks[check]]
+        unseen = {"burma", "macedonia", "swaziland"}
+        for position, fields in enumerate(map(export.fields, export.lines), start=1):
+            if fields and set(fields[3:]) <= {"", "NaN"}:
+                expected.append((export.id, "no_empty_rows", position, *[*fields, None][:2]))
+            if fields and fields[0].lower() in unseen:
+                unseen.remove(fields[0].lower())
+                expected.append((export.id, "no_deprecated_names", position, fields[0], None))
+    assert_rows(jobs.list_release_offenders(spark, data_dir), expected)
+
+
 def test_codebook_and_data_are_compared_position_by_position(spark, data_dir, exports):
     expected = [
         (export.id, position, data, entry, None if data is None else data in export.documented)

@@ -18,7 +18,9 @@ STATEMENTS = {
 
 # These refuse to work without a release, or without described columns.
 NEED_INPUT = {
+    "deliver_published",
     "export_panel_codebook",
+    "list_published_offenders",
     "publish_described_table",
     "publish_rebuilt_dataset",
     "validate_published",

@@ -3,13 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, observation, rows_of, sample_dir
+from tests.support import assert_rows, observation, rows_of, sample_dir, table_rows
+from yearweave import cli
 from yearweave.operators.groups import fold_register, leaf_rows
+from yearweave.operators.release_checks import DEPRECATED_NAMES
 from yearweave.plans.rebuild import jobs
 from yearweave.plans.release.jobs import validate_published
 from yearweave.schema import KEYS, LEADING_COLUMNS, MEASURES
 from yearweave.sources.csv_files import read_numbered_codebook
 from yearweave.sources.releases import Release
+from yearweave.sources.store import Store
 from yearweave.sources.tables import read_table
 from yearweave.workspace import materialize
 
@@ -17,7 +20,8 @@ from yearweave.workspace import materialize
 @pytest.fixture
 def small_world(tables):
     """Two countries, a fire in one of them, two computed regions and one that is reported."""
-    return tables(
+    world = dict(
+        formulas=table_rows(sample_dir("sf0.001"), "formulas"),
         observations=[
             observation(entity="ARDEN", value=99.0, version="2020"),
             observation(entity="Arden", value=25 / 3.664, unit="MtC", version="2021"),
@@ -50,10 +54,11 @@ def small_world(tables):
             for name in (*LEADING_COLUMNS, *MEASURES)
         ],
     )
+    return lambda **more: tables(**{name: world[name] + more.get(name, []) for name in world})
 
 
 def test_every_step_leaves_its_mark(spark, small_world):
-    dataset = jobs.rebuild_dataset(spark, small_world)
+    dataset = jobs.rebuild_dataset(spark, small_world())
     assert_rows(
         dataset.select("country", "iso_code", "co2", "co2_per_capita", "share_global_co2"),
         [
@@ -68,7 +73,7 @@ def test_every_step_leaves_its_mark(spark, small_world):
 
 
 def test_the_rebuilt_release_documents_and_credits_all_columns(spark, small_world, tmp_path):
-    manifest = jobs.publish_rebuilt_dataset(spark, small_world, str(tmp_path))
+    manifest = jobs.publish_rebuilt_dataset(spark, small_world(), str(tmp_path))
     _, records, filled = zip(*rows_of(manifest))
     assert records == (6, 6, 79, 6, 79)
     assert filled == (32, 32, None, 32, None)
@@ -83,6 +88,27 @@ def test_the_rebuilt_release_documents_and_credits_all_columns(spark, small_worl
     ]
 
 
+def test_renames_are_followed_formulas_obeyed_and_dead_names_set_aside(spark, small_world, tmp_path):
+    renames = {"Old Borin": "Later Borin", "Later Borin": "Borin", "Ping": "Pong", "Pong": "Ping"}
+    data_dir = small_world(
+        observations=[observation(entity=name, year=2001) for name in ("Old Borin", "Ping", "Burma")],
+        aliases=[{"raw_name": old, "standard_name": new} for old, new in renames.items()],
+        formulas=[{"column_name": "twice", "operation": "sum", "operands": ["co2"] * 2, "factor": 1}],
+    )
+    dataset = jobs.rebuild_dataset(spark, data_dir, str(tmp_path))
+    assert_rows(dataset.where("year = 2001").select("country", "twice"), [("Borin", 2.0)])
+    set_aside = Store(spark, str(tmp_path)).read("name_quarantine").select("entity", "reason")
+    assert_rows(set_aside, [("Ping", "looping_name"), ("Burma", "retired_name")])
+
+
+def test_a_release_that_fails_a_check_does_not_become_current(spark, small_world, tmp_path):
+    region = [{"group_name": "Macedonia", "country": "Arden"}]
+    data_dir = small_world(country_groups=region, memberships=region)
+    assert cli.main(["publish_rebuilt_dataset", data_dir, "--output", str(tmp_path)]) == 1
+    with pytest.raises(FileNotFoundError):
+        Release(spark, str(tmp_path))
+
+
 def test_the_sample_has_unique_keys_and_shares_that_add_up(spark):
     data_dir = sample_dir("sf0.01")
     dataset = materialize(jobs.rebuild_dataset(spark, data_dir))
@@ -91,3 +117,4 @@ def test_the_sample_has_unique_keys_and_shares_that_add_up(spark):
     totals = rows_of(counted.groupBy("year").agg(F.sum("share_global_co2")).dropna())
     assert len(totals) > 100
     assert all(total == pytest.approx(100) for _, total in totals)
+    assert dataset.where(F.lower("country").isin(*DEPRECATED_NAMES)).isEmpty()

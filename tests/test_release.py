@@ -10,13 +10,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, rows_of, table_rows
+from tests.support import assert_rows, physical_plan, rows_of, settings, table_rows
 from yearweave import cli
 from yearweave.operators.layout import normalize_missing
 from yearweave.plans.release import artifacts, jobs
 from yearweave.schema import LEADING_COLUMNS, MEASURES
-from yearweave.sources import csv_files, described, json_files
+from yearweave.sources import csv_files, described, files, json_files
 from yearweave.sources.releases import Release
+from yearweave.sources.store import Store
 from yearweave.sources.tables import read_panel_metadata, read_table
 from yearweave.workspace import literal_table
 
@@ -156,6 +157,88 @@ def test_files_from_elsewhere_can_be_validated(spark, tmp_path):
         "no_empty_rows": 2,
         "no_deprecated_names": 2,
     }
+    assert_rows(
+        artifacts.list_file_offenders(spark, f"{tmp_path}/data.csv", f"{tmp_path}/codebook.csv"),
+        [
+            ("documented", 5, "CO2", None),
+            ("documented", 6, "a\xa0b", None),
+            ("lower_case", 5, "CO2", None),
+            ("no_whitespace", 6, "a\xa0b", None),
+            ("no_empty_rows", 1, "BURMA", "1"),
+            ("no_empty_rows", 3, "Swaziland", "1"),
+            ("no_deprecated_names", 1, "BURMA", None),
+            ("no_deprecated_names", 3, "Swaziland", None),
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    "data, failures",
+    [
+        ("country,year,iso_code,population\r\nArden,1,,5.000\r\n", {}),
+        ('country,year,iso_code,population\r\n"Two\r\nlines",1,,5\r\n', {}),
+        (
+            "Country,year,iso_code,population\nBurma,1,,5\n",
+            {"documented": 1, "lower_case": 1, "no_deprecated_names": 1},
+        ),
+        ("year,population\n1,\n", {"no_empty_rows": 1}),
+        ("", {}),
+    ],
+)
+def test_foreign_files_fail_only_the_checks_they_break(spark, tmp_path, data, failures):
+    (tmp_path / "data.csv").write_bytes(data.encode())
+    (tmp_path / "codebook.csv").write_bytes(b"column\r\ncountry\r\nyear\r\niso_code\r\npopulation\r\n")
+    checks = artifacts.validate_files(spark, f"{tmp_path}/data.csv", f"{tmp_path}/codebook.csv")
+    assert dict(rows_of(checks.where("NOT passed").drop("passed"))) == failures
+
+
+@pytest.mark.parametrize(
+    "export", [jobs.export_panel_csv, jobs.export_panel_json, jobs.export_panel_codebook]
+)
+def test_exports_do_not_depend_on_the_size_of_files_and_blocks(spark, awkward_dir, export):
+    usual = rows_of(export(spark, awkward_dir))
+    for changes in (
+        {"spark.sql.files.maxRecordsPerFile": 2},
+        {"spark.sql.files.maxPartitionBytes": 3_000},
+    ):
+        with settings(spark, changes):
+            assert_rows(export(spark, awkward_dir), usual)
+
+
+def test_all_data_artifacts_come_from_one_shuffle(spark, awkward_dir):
+    plan = physical_plan(artifacts.render_countries(read_table(spark, awkward_dir, "panel")))
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+
+
+def test_the_fixed_address_leads_a_plain_reader_to_the_current_files(spark, release_input, tmp_path):
+    source, public = str(tmp_path / "release"), tmp_path / "public"
+
+    def delivered() -> dict[str, list[bytes]]:
+        jobs.deliver_published(spark, source, str(public))
+        listed = json.loads((public / "data/panel/current.json").read_text())["artifacts"]
+        return {name: [(public / f["key"]).read_bytes() for f in listed[name]] for name in listed}
+
+    for co2 in (1.0, 2.0):
+        jobs.publish_release(spark, release_input(co2=co2), source)
+        release = Release(spark, source)
+        names = ("data_csv", "data_json", "sheet_data", "sheet_metadata")
+        published = {n: [part.read_bytes() for part in part_files(release.folder(n))] for n in names}
+        assert delivered() == published
+    assert delivered() == published
+
+
+def test_each_delivery_is_described_as_its_readers_get_it(spark, release_input):
+    panel = [{"country": "Arden", "year": year, "co2": 1.0} for year in (1999, 2000)]
+    seen = jobs.deliver_release(spark, release_input(panel=panel)).drop("address", "file_count")
+    assert_rows(
+        seen,
+        [
+            *(("old", name, 1, 1, 1999) for name in ("data_csv", "data_json", "sheet_data")),
+            *(("new", name, 2, 2, 2000) for name in ("data_csv", "sheet_data")),
+            ("new", "data_json", 1, 2, 2000),
+            *((moment, "sheet_metadata", 23, None, None) for moment in ("old", "new")),
+        ],
+    )
 
 
 def test_a_described_table_gives_back_all_of_its_metadata(spark, awkward_dir, tmp_path):
@@ -172,14 +255,30 @@ def test_uploads_replace_objects_and_stay_inside_the_destination(spark, tables,
         fields = ("release_id", "dataset", "version", "data_csv", "data_json")
         archive = tables(release_archive=[dict(zip(fields, release)) for release in releases])
         jobs.upload_releases(spark, archive, str(tmp_path / "public"))
-        files = filter(Path.is_file, tmp_path.rglob("*"))
-        return {str(file.relative_to(tmp_path / "public")): file.read_bytes() for file in files}
+        found = filter(Path.is_file, tmp_path.rglob("*"))
+        return {str(file.relative_to(tmp_path / "public")): file.read_bytes() for file in found}
 
     old, new = (2, "steel", "2020", "old", "{"), (1, "steel", "2021", "né\r\n", "")
     assert upload(old) == {"data/steel/data.csv": b"old", "data/steel/data.json": b"{"}
     delivered = {"data/steel/data.csv": "né\r\n".encode(), "data/steel/data.json": b""}
     assert upload(old, new) == upload(old, new) == delivered
-    assert len(upload((3, "../..", "2020", "climbs", None))) == 3
+
+    odd = [(3, "../..", "2020", "climbs", None), (4, "x" * 300, "2020", "long", None)]
+    found = upload(*odd, (5, "steel", "2022", "newest", None))
+    exceptions = Store(spark, f"{tmp_path}/public/report").read("exceptions").collect()
+    assert {(row.object_key, row.state, found[row.stored_key]) for row in exceptions} == {
+        ("data/../../data.csv", "diverted", b"climbs"),
+        (f"data/{'x' * 300}/data.csv", "diverted", b"long"),
+        ("data/steel/data.json", "stale", b""),
+    }
+
+
+def test_tasks_on_a_cluster_are_not_sent_to_their_own_disks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert files.task_uri(spark, f"{shared}/a b") == f"file://{shared}/a%20b"
+    with pytest.raises(ValueError, match="local to each machine"):
+        files.task_uri(spark, str(tmp_path))
 
 
 def test_the_command_line_publishes_and_validates(spark, release_input, tmp_path):

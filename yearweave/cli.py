@@ -17,6 +17,7 @@ from yearweave.plans.panel import jobs as panel
 from yearweave.plans.quality import jobs as quality
 from yearweave.plans.rebuild import jobs as rebuild
 from yearweave.plans.release import jobs as release
+from yearweave.plans.release.artifacts import ChecksFailed
 from yearweave.session import build_session
 from yearweave.streaming import jobs as streaming
 
@@ -41,6 +42,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The jobs' parameters that can be set, each with its flag and its help text.
+_OPTIONS = {
+    "output_dir": ("--output", "the folder for the files or tables that the job keeps"),
+    "channel": ("--channel", "only the catalog entries of this channel"),
+    "namespace": ("--namespace", "only the catalog entries of this namespace"),
+    "dataset": ("--dataset", "only the catalog entries of this dataset"),
+    "catalog_dir": ("--catalog", "the folder in which the catalog's paths lie"),
+    "address": ("--address", "the key of the file that lists a delivered release"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and save or show its result.
@@ -50,18 +61,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     job = JOBS[args.job]
-    options = {"output_dir": args.output} if args.output else {}
-    if options and "output_dir" not in inspect.signature(job).parameters:
-        parser.error(f"{args.job} stores nothing of its own; keep its result with --save")
+    options = {name: value for name in _OPTIONS if (value := getattr(args, name)) is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} does not take {', '.join(_OPTIONS[name][0] for name in unknown)}")
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = job(build_session(args.job, args.local_cores), args.input_dir, **options)
+    try:
+        result = job(build_session(args.job, args.local_cores), args.input_dir, **options)
+    except ChecksFailed as failure:
+        logging.error("Nothing published: %s", failure)
+        return 1
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(truncate=60)
 
-    if job is release.publish_release:
+    if job in (release.publish_release, release.deliver_release):
         return int(result.isEmpty())
     return int("passed" in result.columns and not result.where("NOT passed").isEmpty())
 
@@ -76,7 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
     parser.add_argument("input_dir", help="the folder with the input tables")
-    parser.add_argument("--output", help="the folder for the files or tables that the job keeps")
+    for name, (flag, text) in _OPTIONS.items():
+        parser.add_argument(flag, dest=name, help=text)
     parser.add_argument("--save", help="a new folder for the result as Parquet, else it is shown")
     parser.add_argument("--local-cores", type=int, help="run on so many cores of this machine")
     return parser

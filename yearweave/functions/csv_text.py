@@ -41,6 +41,16 @@ def csv_header(text: Column) -> Column:
     return F.coalesce(F.when(line != "", csv_fields(line)), F.array())
 
 
+def csv_line(fields: Column) -> Column:
+    """A list of texts as one record. Null is empty, and only fields that need quotes get them."""
+
+    def written(field: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",\r\n]'), in_quotes).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ",", "")
+
+
 def without_first(items: Column, count: int = 1) -> Column:
     """The array without its first `count` items."""
     return F.slice(items, count + 1, F.size(items))

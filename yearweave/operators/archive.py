@@ -1,10 +1,16 @@
 """Read archived exports, whose files are held whole in the rows of a table.
 
-The functions carry all other columns of the archive along, such as `release_id`.
+The functions for CSV carry all other columns of the archive along, such as `release_id`.
 """
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from yearweave.functions.columns import evaluated_once
 from yearweave.functions.csv_text import (
@@ -14,10 +20,11 @@ from yearweave.functions.csv_text import (
     csv_records,
     without_first,
 )
-from yearweave.functions.json_text import NUMBER_TYPES, json_number, json_type, parse_whole
+from yearweave.functions.json_text import NUMBER_TYPES, json_number, json_type, object_members
 from yearweave.functions.text import non_empty
 from yearweave.operators.balance import spread
 from yearweave.schema import CODEBOOK_FIELDS, IDENTIFIERS
+from yearweave.workspace import materialize
 
 _MISSING = ("", "NaN")
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -26,7 +33,18 @@ _YEAR = r"\A-?[0-9]{1,5}\z"
 
 _JSON_ENTRY = "struct<iso_code:variant,data:array<map<string,variant>>>"
 
+_JSON_PIECES = pa.schema(
+    {
+        "release_id": pa.int64(),
+        "fault": pa.string(),
+        "country": pa.string(),
+        "records_before": pa.int32(),
+        "entry": pa.string(),
+    }
+)
+
 _LINES_PER_BLOCK = 500
+_PIECES_PER_BATCH = 256
 
 
 def data_records(archive: DataFrame) -> DataFrame:
@@ -93,7 +111,7 @@ def typed_records(archive: DataFrame) -> DataFrame:
         data_records(archive)
         .withColumn("status", status)
         .withColumns({name: F.when(is_ok, value) for name, value in typed.items()})
-        .drop("fields", "indicators")
+        .drop("fields")
     )
 
 
@@ -150,50 +168,75 @@ def column_lists(archive: DataFrame) -> DataFrame:
     return parsed.select("release_id", "lists.*")
 
 
-def json_documents(archive: DataFrame) -> DataFrame:
-    """`data_json` as a map of `countries`, or else its `fault`.
+def json_pieces(archive: DataFrame) -> DataFrame:
+    """Cut each `data_json` into one stored row per `country`, so that tasks can share a document.
 
-    That is `no_json`, or `bad_json` for anything but one complete object with distinct keys.
+    Every release also has one row without an `entry`. Its `fault` is `no_json`, `bad_json` for
+    anything but one complete object, or null. Spark's own parsers cannot make this cut: they limit
+    a document's size, refuse repeated keys or blur strings and numbers.
     """
-    text = F.col("data_json")
-    countries = evaluated_once(parse_whole(text, "map<string,variant>"))
-    fault = F.when(text.isNull(), "no_json").when(F.col("countries").isNull(), "bad_json")
-    return archive.withColumn("countries", countries).withColumn("fault", fault).drop("data_json")
-
-
-def json_faults(documents: DataFrame) -> DataFrame:
-    """The documents that have a `fault`, with `bad_shape` for an object that is not an export."""
-    misshapen = _json_entries(documents).where(~_is_sound_entry(F.col("entry")))
-    unreadable = documents.where(F.col("fault").isNotNull()).drop("countries")
-    return unreadable.unionByName(
-        misshapen.drop("country", "entry").distinct().withColumn("fault", F.lit("bad_shape"))
-    )
+    documents = spread(archive.select("release_id", "data_json"))
+    return materialize(documents.mapInArrow(_cut_documents, from_arrow_schema(_JSON_PIECES)))
 
 
-def json_cell_records(documents: DataFrame) -> DataFrame:
-    """`country`, `iso_code`, `year`, `record_no` and `cells`, a map of a JSON record's numbers."""
+def json_faults(pieces: DataFrame) -> DataFrame:
+    """The releases that have a `fault`, with `bad_shape` for an object that is not an export."""
+    misshapen = _json_entries(pieces).where(~_is_sound_entry(F.col("entry")))
+    unreadable = pieces.where(F.col("fault").isNotNull()).select("release_id", "fault")
+    return unreadable.union(misshapen.select("release_id", F.lit("bad_shape")).distinct())
+
+
+def json_cell_records(pieces: DataFrame) -> DataFrame:
+    """`country`, `iso_code`, `year`, `record_no` and `cells`, a map of a JSON record's numbers.
+
+    If a document names a country again, its records are numbered on from the earlier ones.
+    """
     numbers = F.transform_values("record", lambda _, value: json_number(value))
     cells = F.map_filter(numbers, lambda name, value: (name != "year") & value.isNotNull())
     year = F.col("record")["year"]
     return (
-        _json_entries(documents)
+        _json_entries(pieces)
         .select("*", F.posexplode("entry.data").alias("index", "record"))
         .select(
-            *documents.drop("countries", "fault").columns,
+            "release_id",
             "country",
             F.col("entry.iso_code").cast("string").alias("iso_code"),
             F.when(json_number(year) % 1 == 0, year.try_cast("bigint")).alias("year"),
-            (F.col("index") + 1).alias("record_no"),
+            (F.col("records_before") + F.col("index") + 1).alias("record_no"),
             cells.alias("cells"),
         )
     )
 
 
-def _json_entries(documents: DataFrame) -> DataFrame:
-    """Each `country` and its `entry`. From here on, several tasks can share a long document."""
-    entries = documents.select("*", F.explode("countries").alias("country", "entry"))
-    typed = evaluated_once(F.col("entry").try_cast(_JSON_ENTRY))
-    return spread(entries.drop("countries", "fault")).withColumn("entry", typed)
+def _cut_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (
+        (release_id, *piece)
+        for batch in batches
+        for release_id, text in zip(batch["release_id"].tolist(), batch["data_json"], strict=True)
+        for piece in _cut_document(text.as_py())
+    )
+    while some := list(islice(pieces, _PIECES_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_JSON_PIECES)))
+
+
+def _cut_document(text: str | None) -> list[tuple]:
+    if text is None:
+        return [("no_json", None, None, None)]
+    pieces, n_records = [(None, None, None, None)], Counter()
+    try:
+        for country, entry, written in object_members(text):
+            # An escaped half of a surrogate pair is valid JSON, but has no spelling in UTF-8.
+            pieces.append((None, country.encode(errors="replace"), n_records[country], written))
+            if isinstance(entry, dict) and isinstance(entry.get("data"), list):
+                n_records[country] += len(entry["data"])
+    except (ValueError, RecursionError):
+        return [("bad_json", None, None, None)]
+    return pieces
+
+
+def _json_entries(pieces: DataFrame) -> DataFrame:
+    typed = evaluated_once(F.try_parse_json("entry").try_cast(_JSON_ENTRY))
+    return spread(pieces.where(F.col("entry").isNotNull())).withColumn("entry", typed)
 
 
 def _values(fields: Column) -> Column:

@@ -20,11 +20,19 @@ def resolve_latest(catalog: DataFrame) -> DataFrame:
     return chosen.select(*_DATASET, "tier", "version", "path")
 
 
+def select_entries(
+    catalog: DataFrame, channel: str | None, namespace: str | None, dataset: str | None
+) -> DataFrame:
+    """The entries with exactly these names. None stands for any."""
+    for name, wanted in zip(_DATASET, (channel, namespace, dataset), strict=True):
+        if wanted is not None:
+            catalog = catalog.where(F.col(name) == wanted)
+    return catalog
+
+
 def latest_path(catalog: DataFrame, channel: str, namespace: str, dataset: str) -> str | None:
     """The path of the version to load for one dataset, or None if the catalog has none."""
-    for name, wanted in zip(_DATASET, (channel, namespace, dataset), strict=True):
-        catalog = catalog.where(F.col(name) == wanted)
-    entry = resolve_latest(catalog).first()
+    entry = resolve_latest(select_entries(catalog, channel, namespace, dataset)).first()
     return entry.path if entry else None
 
 

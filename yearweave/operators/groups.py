@@ -76,26 +76,35 @@ def group_totals(panel: DataFrame, members: DataFrame, measures: Sequence[str])
     )
 
 
-def group_coverage(panel: DataFrame, members: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """How much of a group each of its totals stands for: in `reporters`, and in percent of people.
+def group_coverage(
+    panel: DataFrame, members: DataFrame, denominators: DataFrame, measures: Sequence[str]
+) -> DataFrame:
+    """How much of a group each of its totals stands for: `reporters` of all `members`, and people.
 
-    A total sums the values that exist, so one that rests on few members understates its group.
+    A total sums the values that exist, so one that rests on few members understates its group. The
+    percent of people is null unless that year's population is known for every member.
     """
-    people = F.when(F.col("population") > 0, F.col("population")).otherwise(0)
+    people = denominators.where(F.col("population") > 0).select(*KEYS, "population").distinct()
+    sizes = members.groupBy("group_name").agg(F.count("*").alias("members"))
+    everyone = people.join(members, "country").groupBy("group_name", "year")
+    everyone = everyone.agg(F.count("*").alias("counted"), F.sum("population").alias("everyone"))
 
     def coverage(name: str) -> dict[str, Column]:
-        covered = F.when(present(name).isNotNull(), people)
-        return {
-            "members": F.count("*"),
-            "reporters": F.count(covered),
-            "people_covered_prct": ratio(F.sum(covered), F.sum(people), 100.0),
-        }
+        covered = F.when(present(name).isNotNull(), F.col("population"))
+        return {"reporters": F.count(present(name)), "covered": F.sum(covered)}
 
+    share = ratio(F.col("covered"), F.col("everyone"), 100.0)
     return (
-        panel.join(members, "country")
+        panel.select(*KEYS, *map(column, measures))
+        .join(people, list(KEYS), "left")
+        .join(members, "country")
         .groupBy("group_name", "year")
         .agg(row_per_name("measure", measures, coverage))
         .where(F.col("reporters") > 0)
+        .join(everyone, ["group_name", "year"], "left")
+        .join(sizes, "group_name")
+        .withColumn("people_covered_prct", F.when(F.col("counted") == F.col("members"), share))
+        .select("group_name", "year", "measure", "members", "reporters", "people_covered_prct")
     )
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import is_finite
+from yearweave.operators.indicators import cumulative
 from yearweave.operators.ordering import with_running_sum
 from yearweave.operators.trends import co2_per_person
+from yearweave.schema import KEYS
 from yearweave.workspace import materialize
 
 
@@ -16,7 +18,7 @@ def emissions_inequality(panel: DataFrame) -> DataFrame:
     sum of population: each level counts once for all below it and against once for all above.
     """
     levels = materialize(
-        panel.where((F.col("population") > 0) & (F.col("co2") >= 0) & is_finite("co2"))
+        _comparable(panel)
         .groupBy("year", co2_per_person().alias("level"))
         .agg(F.count("*").alias("places"), F.sum("population").alias("weight"))
     )
@@ -42,3 +44,26 @@ def emissions_inequality(panel: DataFrame) -> DataFrame:
             F.try_divide(F.sum(emitted * (below - above)), F.sum(emitted) * people).alias("gini"),
         )
     )
+
+
+def fair_shares(panel: DataFrame) -> DataFrame:
+    """Each place's emissions to date against an equal share per person of every year's total."""
+    rows = _comparable(panel)
+    # One row per calendar year.
+    world = rows.groupBy("year").agg(
+        F.sum("co2").alias("world_co2"), F.sum(F.col("population").cast("double")).alias("people")
+    )
+    fair = F.col("population") * F.col("world_co2") / F.col("people")
+    emitted, allowed = cumulative(F.col("co2")), cumulative(fair)
+    totals = rows.join(F.broadcast(world), "year").select(
+        *KEYS,
+        fair.alias("fair_co2"),
+        emitted.alias("cumulative_co2"),
+        allowed.alias("cumulative_fair_co2"),
+    )
+    used = F.try_divide("cumulative_co2", "cumulative_fair_co2")
+    return totals.withColumn("fair_share_ratio", used)
+
+
+def _comparable(panel: DataFrame) -> DataFrame:
+    return panel.where((F.col("population") > 0) & (F.col("co2") >= 0) & is_finite("co2"))

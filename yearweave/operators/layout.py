@@ -108,13 +108,20 @@ def entity_series(panel: DataFrame, country: str) -> DataFrame:
     return rows.select("year", position, *map(column, value_columns(rows)))
 
 
+def json_record(panel: DataFrame) -> Column:
+    """A row's year and values as a JSON object without the missing ones."""
+    floats = float_columns(panel)
+    return sparse_record(
+        ["year", *(present(n).alias(n) if n in floats else n for n in value_columns(panel))]
+    )
+
+
 def nest_by_entity(panel: DataFrame) -> DataFrame:
     """One row per country: its first `iso_code`, and as `records` its sparse JSON rows by year."""
-    dated = F.struct("year", sparse_record(["year", *value_columns(panel)]).alias("record"))
+    dated = F.struct("year", json_record(panel).alias("record"))
     records = F.sort_array(F.collect_list("dated"))["record"]
     return (
-        normalize_missing(panel)
-        .select(*IDENTIFIERS, dated.alias("dated"))
+        panel.select(*IDENTIFIERS, dated.alias("dated"))
         .groupBy("country")
         .agg(first_attribute("iso_code"), records.alias("records"))
     )

@@ -72,9 +72,10 @@ def value_changes(archive: DataFrame) -> DataFrame:
 
 def format_agreement(archive: DataFrame) -> DataFrame:
     """Per release, whether its CSV and JSON hold the same cells, and how many do not."""
-    documents = archived.json_documents(archive.select("release_id", "data_json"))
+    pieces = archived.json_pieces(archive)
+    documents = pieces.where(F.col("country").isNull())
     in_csv = archived.csv_cell_records(archive.select("release_id", "data_csv"))
-    in_json = archived.json_cell_records(documents).select(in_csv.columns)
+    in_json = archived.json_cell_records(pieces).select(in_csv.columns)
     cells = _paired_cells(
         in_csv.withColumn("is_first", F.lit(True)).union(in_json.select("*", F.lit(False)))
     )

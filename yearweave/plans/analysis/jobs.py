@@ -39,6 +39,11 @@ def emissions_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality.emissions_inequality(_leaf_panel(spark, data_dir))
 
 
+def fair_share_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each country's emissions to date against an equal share per person of the world's."""
+    return inequality.fair_shares(_leaf_panel(spark, data_dir))
+
+
 def income_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how emissions and energy respond to income, net of country and year effects."""
     return elasticity.income_elasticity(_leaf_panel(spark, data_dir), _ELASTIC_MEASURES)

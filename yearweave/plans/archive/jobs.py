@@ -22,9 +22,9 @@ def read_archived_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Flatten every archived JSON export to one row per value, and quarantine unreadable ones."""
-    documents = archive.json_documents(_releases(spark, data_dir).select("release_id", "data_json"))
-    store = save_tables(spark, output_dir, json_quarantine=archive.json_faults(documents))
-    sound = documents.join(store.read("json_quarantine"), "release_id", "left_anti")
+    pieces = archive.json_pieces(_releases(spark, data_dir))
+    store = save_tables(spark, output_dir, json_quarantine=archive.json_faults(pieces))
+    sound = pieces.join(store.read("json_quarantine"), "release_id", "left_anti")
     return archive.json_cell_records(sound).select(
         "release_id",
         "country",
@@ -47,6 +47,14 @@ def validate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_checks.check_summary(archive.column_lists(releases), records)
 
 
+def list_release_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every column, row and place that makes an archived release fail a check."""
+    releases = _releases(spark, data_dir)
+    records = archive.sound_records(releases.select("release_id", "data_csv"))
+    records = records.withColumns({"position": F.col("line_no"), "year_text": F.get("fields", 1)})
+    return release_checks.list_offenders(archive.column_lists(releases), records)
+
+
 def check_codebook_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the positions at which a release's codebook and data name different columns."""
     return release_checks.check_codebook_order(archive.column_lists(_releases(spark, data_dir)))

@@ -8,14 +8,19 @@ members AS (
     FROM memberships JOIN country_groups USING (group_name)
     WHERE base_group IS NULL AND country IN (SELECT country FROM entities WHERE kind = 'leaf')
 ),
-member_rows AS (
-    SELECT group_name, country, year, greatest(population, 0) AS people,
-        count(*) OVER whole AS members, sum(people) OVER whole AS everyone
-    FROM panel JOIN members USING (country)
-    WINDOW whole AS (PARTITION BY group_name, year)
+people AS (SELECT DISTINCT country, year, population FROM denominators WHERE population > 0),
+totals AS (
+    SELECT DISTINCT group_name, year, indicator
+    FROM long JOIN members USING (country)
+    WHERE indicator NOT IN ('population', 'gdp')
 )
-SELECT group_name, year, indicator AS measure, members, count(*) AS reporters,
-    100 * sum(people) / nullif(everyone, 0) AS people_covered_prct
-FROM member_rows JOIN long USING (country, year)
-WHERE indicator NOT IN ('population', 'gdp')
-GROUP BY group_name, year, indicator, members, everyone
+SELECT group_name, year, indicator AS measure, count(*) AS members, count(value) AS reporters,
+    if(
+        count(population) = count(*),
+        100 * sum(population) FILTER (value IS NOT NULL) / sum(population),
+        NULL
+    ) AS people_covered_prct
+FROM totals JOIN members USING (group_name)
+    LEFT JOIN long USING (country, year, indicator)
+    LEFT JOIN people USING (country, year)
+GROUP BY group_name, year, indicator

@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearweave.operators import denominators, groups, layout
+from yearweave.operators import denominators, groups, layout, repair
 from yearweave.operators.trends import co2_per_person
-from yearweave.schema import KEYS, WORLD
+from yearweave.schema import FUELS, KEYS, WORLD
+from yearweave.sources.store import save_tables
 from yearweave.sources.tables import read_table, read_tables
 
 _REGISTER = ("country_groups", "memberships", "entities")
@@ -74,9 +75,16 @@ def nested_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of a group's members, and of its people, each of its totals includes."""
-    panel, *register = read_tables(spark, data_dir, "panel", *_REGISTER)
+    panel, people, *register = read_tables(spark, data_dir, "panel", "denominators", *_REGISTER)
     members = groups.direct_members(*register)
-    return groups.group_coverage(panel, members, layout.measure_columns(panel))
+    return groups.group_coverage(panel, members, people, layout.measure_columns(panel))
+
+
+def repair_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the panel fit to release, and store it with the rows set aside and a log of changes."""
+    panel, aliases = read_tables(spark, data_dir, "panel", "aliases")
+    tables = repair.repair_panel(panel, aliases, non_negative=("co2", *FUELS))
+    return save_tables(spark, output_dir, **tables._asdict()).read("repaired_panel")
 
 
 def _totals(

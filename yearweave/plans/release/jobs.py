@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from yearweave.functions.columns import column
 from yearweave.operators import catalog, layout
-from yearweave.plans.release import artifacts
+from yearweave.plans.release import artifacts, catalog_entries, delivery
 from yearweave.sources import csv_files, described, json_files, objects
 from yearweave.sources.ordered_text import read_csv_records
 from yearweave.sources.releases import Draft, Release
-from yearweave.sources.store import save_files
-from yearweave.sources.tables import read_panel_metadata, read_table
-from yearweave.workspace import literal_table, materialize, new_folder
+from yearweave.sources.store import Store, save_files, save_tables
+from yearweave.sources.tables import read_panel_metadata, read_table, read_tables
+from yearweave.workspace import literal_table, materialize, new_folder, own_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 PANEL_ENTRY = ("external", "emissions", "panel")
 
 _MANIFEST = "artifact string, source_path string, records bigint, filled_cells bigint"
+_DELIVERIES = (
+    "moment string, artifact string, address string, records bigint, filled_cells bigint, "
+    "latest_year int, file_count bigint"
+)
 
 
 def resolve_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,21 +41,38 @@ def publish_release(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes nothing and returns no rows if the catalog lacks the panel or its codebook does not fit.
     """
-    source = catalog.latest_path(read_table(spark, data_dir, "catalog_index"), *PANEL_ENTRY)
-    if source is None:
-        log.error("Nothing published: the catalog has no entry %s", "/".join(PANEL_ENTRY))
-        return literal_table(spark, [], _MANIFEST)
     panel = read_table(spark, data_dir, "panel")
-    try:
-        release = artifacts.publish(panel, read_panel_metadata(spark, data_dir), output_dir)
-    except artifacts.CodebookMismatch as mismatch:
-        log.error("Nothing published: %s", mismatch)
+    if not (published := _publish_panel(spark, data_dir, panel, output_dir)):
         return literal_table(spark, [], _MANIFEST)
+    source, release = published
     return artifacts.manifest(spark, release).select(
         "artifact", F.lit(source).alias("source_path"), "records", "filled_cells"
     )
 
 
+def publish_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    channel: str | None = None,
+    namespace: str | None = None,
+    dataset: str | None = None,
+    catalog_dir: str | None = None,
+) -> DataFrame:
+    """Publish the newest version of the chosen datasets, and report those that cannot go out.
+
+    Content comes from the entries' paths under `catalog_dir`, or else from the release archive.
+    """
+    index = read_table(spark, data_dir, "catalog_index")
+    winners = catalog.resolve_latest(catalog.select_entries(index, channel, namespace, dataset))
+    if catalog_dir:
+        content = catalog_entries.from_folder(winners, catalog_dir)
+    else:
+        archived = read_tables(spark, data_dir, "release_archive", "column_meta")
+        content = catalog_entries.from_archive(winners, *archived)
+    return catalog_entries.publish(content, Store(spark, own_folder(spark, output_dir, "catalog")))
+
+
 def publish_described_table(
     spark: SparkSession, table_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -113,6 +134,53 @@ def validate_published(spark: SparkSession, release_dir: str) -> DataFrame:
     return artifacts.validate_files(spark, data, codebook)
 
 
+def list_published_offenders(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Name what makes the current release of a folder fail its checks, from its files alone."""
+    release = Release(spark, release_dir)
+    data, codebook = release.folder("data_csv"), release.folder("codebook_csv")
+    return artifacts.list_file_offenders(spark, data, codebook)
+
+
+def deliver_published(
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str | None = None,
+    address: str = delivery.ADDRESS,
+) -> DataFrame:
+    """Deliver the current release of a folder to a fixed address, and describe what it lists."""
+    destination = output_dir or new_folder(spark, "public")
+    delivery.deliver(spark, Release(spark, release_dir), destination, address)
+    listed = delivery.current_files(spark, destination, address)
+    counts = F.create_map(*(F.lit(part) for name in listed for part in (name, len(listed[name]))))
+    return artifacts.describe_files(spark, listed).select(
+        "artifact",
+        F.lit(address).alias("address"),
+        "records",
+        "filled_cells",
+        "latest_year",
+        counts[F.col("artifact")].cast("bigint").alias("file_count"),
+    )
+
+
+def deliver_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    address: str = delivery.ADDRESS,
+) -> DataFrame:
+    """Deliver last year's release and then this year's to one address, reading it after each."""
+    destination, releases = output_dir or new_folder(spark, "public"), new_folder(spark, "release")
+    panel = read_table(spark, data_dir, "panel")
+    editions = {"old": panel.where(F.col("year") < layout.latest_year(panel)), "new": panel}
+    seen = literal_table(spark, [], _DELIVERIES)
+    for moment, rows in editions.items():
+        if not _publish_panel(spark, data_dir, rows, releases):
+            break
+        delivered = deliver_published(spark, releases, destination, address)
+        seen = seen.union(delivered.select(F.lit(moment), "*"))
+    return seen
+
+
 def store_described_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -134,16 +202,25 @@ def store_described_panel(
 
 
 def upload_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Deliver each dataset's newest data files, byte for byte, and list what has arrived."""
+    """Deliver each dataset's newest data files, byte for byte, and list what has arrived.
+
+    The table `exceptions` in the destination's store `report` names the keys that were `diverted`,
+    and those that are `stale`: an older JSON file stays when the newest release has none.
+    """
+    destination = output_dir or new_folder(spark, "public")
     newest = catalog.newest_releases(read_table(spark, data_dir, "release_archive"))
     names = [F.col("data_csv").alias("csv"), F.col("data_json").alias("json")]
     key = F.concat(F.lit("data/"), "dataset", F.lit("/data."), "extension")
-    files = (
-        newest.unpivot(["dataset", "release_id"], names, "extension", "content")
-        .where(F.col("content").isNotNull())
-        .select(key.alias("object_key"), "release_id", "content")
-    )
-    return materialize(objects.deliver(files, output_dir or new_folder(spark, "public")))
+    files = newest.unpivot(["dataset", "release_id"], names, "extension", "content")
+    files = files.select(key.alias("object_key"), "release_id", "content")
+    receipts = materialize(objects.deliver(files, destination))
+
+    exceptions, report = receipts.where("state != 'delivered'"), f"{destination}/report"
+    if has_exceptions := not exceptions.isEmpty():
+        log.warning("Some keys are diverted or stale; see the table exceptions in %s", report)
+    if has_exceptions or Store(spark, report).number:
+        save_tables(spark, report, exceptions=exceptions)
+    return receipts.where("state != 'stale'").drop("state", "stored_key")
 
 
 def resume_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -172,6 +249,21 @@ def resume_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reduce(DataFrame.union, views)
 
 
+def _publish_panel(
+    spark: SparkSession, data_dir: str, panel: DataFrame, output_dir: str | None
+) -> tuple[str, Release] | None:
+    """The catalog's path for the panel and the new release, or None if it may not go out."""
+    source = catalog.latest_path(read_table(spark, data_dir, "catalog_index"), *PANEL_ENTRY)
+    if source is None:
+        log.error("Nothing published: the catalog has no entry %s", "/".join(PANEL_ENTRY))
+        return None
+    try:
+        return source, artifacts.publish(panel, read_panel_metadata(spark, data_dir), output_dir)
+    except artifacts.CodebookMismatch as mismatch:
+        log.error("Nothing published: %s", mismatch)
+        return None
+
+
 def _extent(spark: SparkSession, release: Release, moment: str) -> DataFrame:
     """How many countries, records and years the release's two data artifacts hold."""
     documents = json_files.read_json(spark, release.folder("data_json"))

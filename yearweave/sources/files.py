@@ -5,6 +5,9 @@ from uuid import uuid4
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# A file, a folder, or a list of them.
+Paths = str | list[str]
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""

@@ -1,7 +1,7 @@
-"""Deliver texts as objects under exact keys, which Spark's own writers cannot choose."""
+"""Deliver content as objects under exact keys, which Spark's own writers cannot choose."""
 
+import errno
 import hashlib
-import os
 import posixpath
 from collections.abc import Iterator
 from functools import partial
@@ -10,49 +10,87 @@ from uuid import uuid4
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-_MAX_NAME_BYTES = 255
+from yearweave.sources.files import task_file_system, task_uri
+
+_RECEIPT = {"state": "string", "stored_key": "string", "size_bytes": "long", "sha256": "string"}
+
+# How a file system says that it cannot hold a key: too long, or in the way of another.
+_IMPOSSIBLE_KEY = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
 
 def deliver(objects: DataFrame, destination: str) -> DataFrame:
     """Write each row's `content` under its `object_key`, from the task that holds it.
 
-    In place of the content come `size_bytes` and `sha256` of what is read back. Objects are written
-    when the result is computed. Each replaces an older one whole, so a task can safely run twice.
+    In place of the content come a `state`, the `stored_key`, and `size_bytes` and `sha256` of what
+    is read back. The state is `delivered`, or `diverted` to another key if the destination refuses
+    this one or it would lead out of the destination. A row without content is left out, unless an
+    older object holds its key; that is reported as `stale` and never deleted.
+
+    Objects are written when the result is computed. Each replaces an older one whole, so a task can
+    safely run twice.
     """
-    if "://" not in destination:
-        destination = os.path.abspath(destination.removeprefix("file:"))
-    schema = objects.drop("content").schema.add("size_bytes", "long").add("sha256", "string")
-    return objects.mapInPandas(partial(_deliver_batches, destination), schema)
+    schema = StructType(list(objects.drop("content").schema))
+    for name, kind in _RECEIPT.items():
+        schema.add(name, kind)
+    write = partial(_deliver_batches, task_uri(objects.sparkSession, destination))
+    return objects.withColumn("content", F.col("content").cast("binary")).mapInPandas(write, schema)
 
 
-def object_path(key: str) -> str:
-    """Where an object lies in the destination: under its key, unless that is no safe path."""
-    names = key.split("/")
-    unsafe = "\0" in key or any(
-        name in ("", ".", "..") or len(name.encode()) > _MAX_NAME_BYTES for name in names
-    )
-    return f"unsafe_keys/{hashlib.sha256(key.encode()).hexdigest()}" if unsafe else key
+def _deliver_batches(uri: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    store = partial(_store, *task_file_system(uri))
+    for batch in batches:
+        receipts = list(map(store, batch["object_key"], batch.pop("content")))
+        yield batch.join(pd.DataFrame(receipts, batch.index, list(_RECEIPT))).dropna(subset="state")
 
 
-def _deliver_batches(destination: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    file_system, root = fs.FileSystem.from_uri(destination)
-    for batch in batches:
-        receipts = [
-            _put(file_system, root, key, content.encode())
-            for key, content in zip(batch["object_key"], batch.pop("content"), strict=True)
-        ]
-        yield batch.join(pd.DataFrame(receipts, batch.index, ["size_bytes", "sha256"]))
+def _store(file_system: fs.FileSystem, root: str, key: str, content: bytes | None) -> tuple:
+    if content is not None:
+        stored_key = _put(file_system, root, key, content)
+        state = "delivered" if stored_key == key else "diverted"
+    elif _holds(file_system, root, key):
+        state, stored_key = "stale", key
+    else:
+        return None, None, 0, None
+    with file_system.open_input_stream(f"{root}/{stored_key}", compression=None) as stream:
+        found = stream.read()
+    return state, stored_key, len(found), hashlib.sha256(found).hexdigest()
 
 
-def _put(file_system: fs.FileSystem, root: str, key: str, content: bytes) -> tuple[int, str]:
+def _put(file_system: fs.FileSystem, root: str, key: str, content: bytes) -> str:
     # Drafts lie apart, so that a stopped task leaves nothing among the public keys.
-    path, draft = f"{root}/{object_path(key)}", f"{root}/_drafts/{uuid4().hex}"
-    for file in (path, draft):
-        file_system.create_dir(posixpath.dirname(file))
+    draft = f"{root}/_drafts/{uuid4().hex}"
+    file_system.create_dir(posixpath.dirname(draft))
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
-    file_system.move(draft, path)
-    with file_system.open_input_stream(path, compression=None) as stream:
-        arrived = stream.read()
-    return len(arrived), hashlib.sha256(arrived).hexdigest()
+    if not (_stays_inside(key) and _try_move(file_system, draft, f"{root}/{key}")):
+        key = f"diverted/{hashlib.sha256(key.encode()).hexdigest()}"
+        file_system.create_dir(f"{root}/diverted")
+        file_system.move(draft, f"{root}/{key}")
+    return key
+
+
+def _try_move(file_system: fs.FileSystem, draft: str, path: str) -> bool:
+    try:
+        file_system.create_dir(posixpath.dirname(path))
+        file_system.move(draft, path)
+    except OSError as error:
+        if error.errno not in _IMPOSSIBLE_KEY:
+            raise
+        return False
+    return True
+
+
+def _holds(file_system: fs.FileSystem, root: str, key: str) -> bool:
+    try:
+        return _stays_inside(key) and file_system.get_file_info(f"{root}/{key}").is_file
+    except OSError as error:
+        if error.errno not in _IMPOSSIBLE_KEY:
+            raise
+        return False
+
+
+def _stays_inside(key: str) -> bool:
+    return "\0" not in key and {"", ".", ".."}.isdisjoint(key.split("/"))

@@ -1,57 +1,99 @@
-"""Read back text that was written in order across many files, keeping that order."""
+"""Text that lies in order across many files of bounded size.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Lines are numbered within the blocks that Spark reads, and each block is told how many come before
+it. So no task sees more than a block, however large a file is.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yearweave.workspace import materialize
+
+_BLOCK = ("task", "piece", "file", "block")
+
+
+def bounded_writer(rows: DataFrame, max_records: int) -> DataFrameWriter:
+    """A writer of files with at most so many records, or fewer if the session says so."""
+    session_limit = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    limit = min(session_limit, max_records) if session_limit > 0 else max_records
+    return rows.write.option("maxRecordsPerFile", limit)
+
+
+def file_order(name: Column) -> list[Column]:
+    """What sorts file names as they were written: the `task`, its `piece`, then the `file` name."""
+    patterns = {"task": r"^part-(\d+)", "piece": r"-c(\d+)\.[a-z.]+$"}
+    numbers = {part: F.regexp_extract(name, pattern, 1) for part, pattern in patterns.items()}
+    ordinals = [F.zeroifnull(text.try_cast("int")).alias(part) for part, text in numbers.items()]
+    return [*ordinals, name.alias("file")]
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`position`, from 1 across all files, and `line`."""
-    return _numbered(_lines(spark, folder), header_lines=0)
+    counted = _with_running_sum(_lines(spark, folder), F.lit(1))
+    return counted.select(F.col("so_far").alias("position"), "line")
 
 
-def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """`position` and `line` of each CSV record as written. The header comes once, at position 0."""
-    lines = _lines(spark, folder)
-    quotes = F.regexp_count("line", F.lit('"'))
-    if not lines.where(F.col("line").contains('"') & (quotes % 2 == 1)).isEmpty():
-        lines = _join_continued(lines.withColumn("quotes", quotes))
-    return _numbered(lines, header_lines=1)
-
-
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `line` with its `file` number and its `place`, which sorts the lines of a file."""
-    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
-    return spark.read.text(folder, lineSep="\n").select(
-        file.alias("file"), place.alias("place"), F.col("value").alias("line")
+    lines = _lines(spark, path)
+    if has_open_quotes(lines):
+        lines = _join_continued(lines)
+    # A return that is part of a field stands in quotes, so a final one belongs to the line end.
+    records = lines.withColumn("line", F.rtrim("line", F.lit("\r"))).where("line != ''")
+    position = F.col("so_far") - F.col("files_so_far")
+    return (
+        _with_running_sum(records, F.lit(1))
+        .where(~F.col("opens_file") | (F.col("so_far") == 1))
+        .select(position.alias("position"), "line")
+    )
+
+
+def has_open_quotes(lines: DataFrame) -> bool:
+    """Whether any `line` of CSV begins or ends inside a quoted field."""
+    return not lines.where(F.col("line").contains('"') & (_count_quotes() % 2 == 1)).isEmpty()
+
+
+def _count_quotes() -> Column:
+    return F.regexp_count("line", F.lit('"'))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its block and its `place` there."""
+    return spark.read.text(path, lineSep="\n").select(
+        *file_order(F.col("_metadata.file_name")),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
 
 
 def _join_continued(lines: DataFrame) -> DataFrame:
     """Join each line that starts inside a quoted field to the line before it."""
-    so_far = Window.partitionBy("file").orderBy("place")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
-    pieces = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
-    return (
-        lines.withColumn("opens_record", opens_record)
-        .withColumn("record", F.count_if("opens_record").over(so_far))
-        .groupBy("file", "record")
-        .agg(F.array_join(pieces, "\n").alias("line"))
-        .withColumnRenamed("record", "place")
-    )
+    opens_record = ((F.col("so_far") - _count_quotes()) % 2 == 0).cast("int").alias("opens_record")
+    marked = _with_running_sum(lines, _count_quotes()).select(*lines.columns, opens_record)
+    pieces = F.sort_array(F.collect_list(F.struct(*lines.columns)))
+    record = pieces[0].withField("line", F.array_join(pieces["line"], "\n"))
+    numbered = _with_running_sum(materialize(marked), F.col("opens_record"))
+    return numbered.groupBy("so_far").agg(record.alias("record")).select("record.*")
 
 
-def _numbered(lines: DataFrame, header_lines: int) -> DataFrame:
-    # This window and this broadcast hold one row per file.
-    earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_lines = F.sum(F.col("count") - header_lines).over(earlier_files)
-    offsets = lines.groupBy("file").count().select("file", earlier_lines.alias("offset"))
-    in_file = F.row_number().over(Window.partitionBy("file").orderBy("place")) - header_lines
-    is_first_file = F.col("offset").isNull()
-    return (
-        lines.withColumn("in_file", in_file)
-        .join(F.broadcast(offsets), "file")
-        .where((F.col("in_file") > 0) | is_first_file)
-        .select((F.coalesce("offset", F.lit(0)) + F.col("in_file")).alias("position"), "line")
+def _with_running_sum(lines: DataFrame, weight: Column) -> DataFrame:
+    """Add the sum of `weight` `so_far`, the `files_so_far`, and whether the line `opens_file`."""
+    # This window and this broadcast hold one row per block, as the plan of the scan does.
+    up_to_block = Window.orderBy(*_BLOCK)
+    is_first_block = ~F.lag("file").over(up_to_block).eqNullSafe(F.col("file"))
+    totals = lines.groupBy(*_BLOCK).agg(F.sum(weight).alias("total"))
+    offsets = totals.withColumn("is_first_block", is_first_block).select(
+        *_BLOCK,
+        "is_first_block",
+        (F.sum("total").over(up_to_block) - F.col("total")).alias("offset"),
+        F.count_if("is_first_block").over(up_to_block).alias("files_so_far"),
+    )
+    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
+    in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return lines.join(F.broadcast(offsets), list(_BLOCK)).withColumns(
+        {
+            "so_far": F.col("offset") + F.sum(weight).over(in_block),
+            "opens_file": F.col("is_first_block") & (F.row_number().over(in_block) == 1),
+        }
     )
