@@ -34,13 +34,13 @@ class TextEncoder:
         self._cache = None
         if by_word:
             self._learn_plain_words()
-            self._cache = blocks.WordCache(lambda words: map(self._encode_word, words))
+            self._cache = blocks.WordCache(self._encode_word, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and how many belong to each text, end id included."""
         if self._cache:
             words = blocks.split_words(texts)
-            known = pa.array(self._cache.results(words.vocabulary), pa.large_binary())
+            known = self._cache.results(words.vocabulary)
             data, offsets = blocks.flat_bytes(known.take(words.codes))
             offsets = offsets[words.bounds]
         else:
@@ -54,8 +54,7 @@ class TextEncoder:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return array(self._type, ids).tobytes()
 
-    def _encode_word(self, data: bytes) -> bytes:
-        word = data.decode()
+    def _encode_word(self, word: str) -> bytes:
         if not (plain := self._plain_word(word)):
             return self._encode_text(word)
         letters, mark = plain.groups()

@@ -83,7 +83,7 @@ class PieceCounter:
             self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
         self._is_cut = self._certain_cuts(scores).ravel()
-        self._cache = blocks.WordCache(lambda segments: map(self.count_segment, segments))
+        self._cache = blocks.WordCache(self.count_segment, pa.int64())
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
         """The number of pieces in each text."""
@@ -93,7 +93,7 @@ class PieceCounter:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = blocks.encode_words(data, cuts[:-1], cuts[1:], bounds)
-        counts = np.array(self._cache.results(segments.vocabulary.cast(pa.large_string())))
+        counts = self._cache.results(segments.vocabulary).to_numpy()
         totals = np.diff(blocks.offsets_of(counts[segments.codes])[segments.bounds])
         return np.where(blocks.lengths(texts) > 0, totals, 0)
 

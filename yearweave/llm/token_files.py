@@ -52,7 +52,7 @@ def write_token_files(
     tokenizer_file: str,
     end_id: int,
     sequence_length: int = 2048,
-    file_tokens: int = 2**23,
+    file_tokens: int = 2**22,
     by_word: bool = False,
 ) -> DataFrame:
     """Encode the documents in order, each followed by `end_id`, into files in a new folder.
