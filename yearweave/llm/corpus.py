@@ -14,7 +14,11 @@ from yearweave.workspace import materialize
 # The characters that separate words: space, tab, line feed, vertical tab, form feed and return.
 WHITESPACE = r"\x20\x09-\x0D"
 
-_CLEAN_UP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Arrow batches are copied several times between JVM and Python, so those of texts are kept small.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000k",
+}
 
 # Text work is costly, so even a few megabytes are worth a task of their own.
 _BYTES_PER_TASK = 4 * 2**20
@@ -82,7 +86,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Later steps then survive lost executors, and the disk holds one step's shuffles at a time.
     """
-    with _setting(rows.sparkSession, _CLEAN_UP_SHUFFLES, "true"):
+    with _step_settings(rows.sparkSession):
         return materialize(rows)
 
 
@@ -112,10 +116,14 @@ def constant(value: list | dict, schema: str) -> Column:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Hold the settings while a step runs. Of overlapping steps, the first one restores them."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    changed = [name for name in before if before[name] != _STEP_SETTINGS[name]]
     try:
+        for name in changed:
+            spark.conf.set(name, _STEP_SETTINGS[name])
         yield
     finally:
-        spark.conf.set(name, before)
+        for name in changed:
+            spark.conf.set(name, before[name])
