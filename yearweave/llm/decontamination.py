@@ -5,7 +5,7 @@ binary-searches it for every suffix of every benchmark item. The corpus is never
 runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -13,11 +13,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.llm import blocks
-from yearweave.llm.corpus import Corpus, stored
+from yearweave.llm.corpus import on_all_cores, packed, stored, text_or_empty, unpacked
 from yearweave.llm.suffix_array import SuffixArray
 
 # Every ASCII character but the digits and the small letters.
@@ -28,8 +28,8 @@ SHARD_BYTES = 2 * 2**20
 # A larger benchmark is broadcast in parts of about this size, with one pass over the corpus each.
 BENCHMARK_PART_BYTES = 8 * 2**20
 
-_HITS = "doc long, n_words long, hit_words array<int>, items array<string>"
-_MATCHES = "item_id string, item_offset long, length long, doc long, doc_offset long"
+_HITS = "struct<n_words: long, hit_words: array<int>, items: array<string>>"
+_MATCHES = "item_id string, item_offset long, length long, doc_id long, doc_offset long"
 
 
 def find_contamination(
@@ -44,62 +44,73 @@ def find_contamination(
 
     A null or empty text has no words and is clean. Items with the same id are listed once, and one
     with a null id hits words without being listed. With an empty benchmark everything is clean.
+    Rows are judged independently of each other.
     """
-    corpus = Corpus(docs)
-    parts = _search_corpus(corpus, benchmark, partial(_ShardSearch.hits, window=window), _HITS)
-    lists = ("hit_words", "items")
-    merged = [F.sort_array(F.array_distinct(F.flatten(F.collect_list(n)))).alias(n) for n in lists]
-    hits = parts.groupBy("doc").agg(F.max("n_words").alias("n_words"), *merged)
+    rows = on_all_cores(packed(docs)).withColumns({"hit_words": F.array(), "items": F.array()})
+    for number, items in enumerate(_benchmark_parts(benchmark)):
+        rows = (stored(rows) if number else rows).withColumn("found", _hits(items, window))
+        merged = {name: F.array_union(name, f"found.{name}") for name in ("hit_words", "items")}
+        rows = rows.withColumns(merged)
     n_hit = F.size("hit_words").cast("long")
-    return corpus.restore(
-        corpus.rows.join(hits, "doc"),
-        n_words="n_words",
+    return unpacked(
+        rows,
+        docs.columns,
+        n_words=F.col("found.n_words"),
         n_hit=n_hit,
-        hit_words="hit_words",
-        items=F.array_compact("items"),
-        contaminated=(n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words")),
+        hit_words=F.sort_array("hit_words"),
+        items=F.sort_array(F.array_compact("items")),
+        contaminated=(n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("found.n_words")),
     )
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, min_words: int = 8) -> DataFrame:
     """For each benchmark suffix, its longest verbatim prefix in the corpus and a place that has it.
 
-    Returns `item_id`, `item_offset`, `length`, `doc` (the key that `Corpus` describes) and
-    `doc_offset`, all counted in words, for matches of at least `min_words`.
+    Returns `item_id`, `item_offset`, `length`, `doc_id` and `doc_offset`, all counted in words, for
+    matches of at least `min_words`.
     """
-    report = partial(_ShardSearch.matches, min_words=max(1, min_words))
-    found = _search_corpus(Corpus(docs), benchmark, report, _MATCHES)
-    best = F.max(F.struct("length", "doc", "doc_offset")).alias("best")
+
+    def search(items: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = _queries(items.value)
+        for shard in blocks.text_blocks(batches, SHARD_BYTES):
+            yield _ShardSearch(shard["text"], *queries).matches(shard["doc_id"], min_words)
+
+    texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+    searches = (partial(search, items) for items in _benchmark_parts(benchmark))
+    found = reduce(DataFrame.union, (texts.mapInArrow(each, _MATCHES) for each in searches))
+    best = F.max(F.struct("length", "doc_id", "doc_offset")).alias("best")
     suffix = ("item_id", "item_offset")
     return found.groupBy(*suffix).agg(best).select(*suffix, "best.*")
 
 
-def _search_corpus(
-    corpus: Corpus, benchmark: DataFrame, report: Callable, schema: str
-) -> DataFrame:
-    """What `report` makes of the search of every shard for every part of the benchmark."""
+def _benchmark_parts(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The items, measured first and then broadcast in parts of bounded size."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     items = items.where(F.col("text") != "").distinct()
     size = items.select(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
     n_parts = (size or 0) // BENCHMARK_PART_BYTES + 1
     part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-
-    results = []
     for part in range(n_parts):
-        shared = items.sparkSession.sparkContext.broadcast(items.where(part_of == part).toArrow())
-        found = corpus.texts.mapInArrow(partial(_search_shards, shared, report), schema)
-        results.append(stored(found))
-        shared.unpersist()
-    return reduce(DataFrame.union, results)
+        yield items.sparkSession.sparkContext.broadcast(items.where(part_of == part).toArrow())
+
+
+def _hits(items: Broadcast, window: int) -> Column:
+    """What `_ShardSearch.hits` finds in each row's text."""
 
+    @F.arrow_udf(_HITS)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        queries = _queries(items.value)
+        for texts in batches:
+            shards = blocks.text_blocks([pa.record_batch({"text": texts})], SHARD_BYTES)
+            yield pa.concat_arrays([_ShardSearch(s["text"], *queries).hits(window) for s in shards])
 
-def _search_shards(
-    items: Broadcast, report: Callable, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    ids, texts = (column.combine_chunks() for column in items.value.columns)
-    item_words = _split(texts)
-    for shard in blocks.text_blocks(batches, SHARD_BYTES):
-        yield report(_ShardSearch(shard, ids, item_words))
+    # The mark keeps the optimizer from running the search once more for a filter on its result.
+    return search.asNondeterministic()(text_or_empty())
+
+
+def _queries(items: pa.Table) -> tuple[pa.Array, blocks.Words]:
+    ids, texts = (column.combine_chunks() for column in items.columns)
+    return ids, _split(texts)
 
 
 def _split(texts: pa.Array) -> blocks.Words:
@@ -109,14 +120,14 @@ def _split(texts: pa.Array) -> blocks.Words:
 class _ShardSearch:
     """The longest match of every benchmark suffix in one shard of documents."""
 
-    def __init__(self, shard: pa.RecordBatch, item_ids: pa.Array, items: blocks.Words):
-        words = _split(shard["text"])
-        self.docs, self.item_ids, self.item_bounds = shard["doc"], item_ids, items.bounds
+    def __init__(self, texts: pa.Array, item_ids: pa.Array, items: blocks.Words):
+        words = _split(texts)
+        self.item_ids, self.item_bounds = item_ids, items.bounds
 
         # Each document ends in a token of its own, so no match runs on into the next.
-        ends = len(words.vocabulary) + np.arange(len(shard))
+        ends = len(words.vocabulary) + np.arange(len(texts))
         self.index = SuffixArray(np.insert(words.codes, words.bounds[1:], ends))
-        self.bounds = words.bounds + np.arange(len(shard) + 1)
+        self.bounds = words.bounds + np.arange(len(texts) + 1)
 
         known = pc.index_in(items.vocabulary, words.vocabulary).fill_null(-1).to_numpy()
         self.query = known[items.codes]
@@ -125,7 +136,7 @@ class _ShardSearch:
         remaining = items.bounds[self.item + 1] - self.starts
         self.lengths, self.places = self.index.longest_matches(self.query, self.starts, remaining)
 
-    def matches(self, min_words: int) -> pa.RecordBatch:
+    def matches(self, doc_ids: pa.Array, min_words: int) -> pa.RecordBatch:
         """The long matches with their places."""
         long = self.lengths >= min_words
         item, places = self.item[long], self.places[long]
@@ -135,12 +146,12 @@ class _ShardSearch:
                 "item_id": self.item_ids.take(item),
                 "item_offset": self.starts[long] - self.item_bounds[item],
                 "length": self.lengths[long],
-                "doc": self.docs.take(owner),
+                "doc_id": doc_ids.take(owner),
                 "doc_offset": places - self.bounds[owner],
             }
         )
 
-    def hits(self, window: int) -> pa.RecordBatch:
+    def hits(self, window: int) -> pa.StructArray:
         """Per document, the words in any occurrence of a window and the items they come from."""
         widths = np.minimum(np.diff(self.item_bounds), window)[self.item]
         found = self.lengths >= widths
@@ -161,15 +172,13 @@ class _ShardSearch:
         in_items = pd.DataFrame({"pattern": pattern.ravel(), "item": self.item[found]})
         pairs = in_docs.drop_duplicates().merge(in_items.drop_duplicates())
         pairs = pairs[["owner", "item"]].drop_duplicates().sort_values("owner")
-        return pa.record_batch(
-            {
-                "doc": self.docs,
-                "n_words": np.diff(self.bounds) - 1,
-                "hit_words": self._lists(hit_owner, pa.array(hit - self.bounds[hit_owner], "int32")),
-                "items": self._lists(pairs["owner"], self.item_ids.take(pairs["item"].to_numpy())),
-            }
-        )
+        fields = {
+            "n_words": np.diff(self.bounds) - 1,
+            "hit_words": self._lists(hit_owner, pa.array(hit - self.bounds[hit_owner], "int32")),
+            "items": self._lists(pairs["owner"], self.item_ids.take(pairs["item"].to_numpy())),
+        }
+        return pa.record_batch(fields).to_struct_array()
 
     def _lists(self, sorted_owners: np.ndarray, values: pa.Array) -> pa.Array:
-        offsets = np.searchsorted(sorted_owners, np.arange(len(self.docs) + 1))
+        offsets = np.searchsorted(sorted_owners, np.arange(len(self.bounds)))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
