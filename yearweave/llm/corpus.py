@@ -71,6 +71,14 @@ def unpacked(rows: DataFrame, columns: list[str], /, **added: str | Column) -> D
     return rows.select(*(column(value).alias(name) for name, value in (merged | added).items()))
 
 
+def join_by_doc(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join findings to the rows that hold the texts, without sorting the texts.
+
+    Findings grow with the corpus, so they are hashed partition by partition and never broadcast.
+    """
+    return rows.join(findings.hint("shuffle_hash"), "doc", how)
+
+
 def document_order(id_column: str) -> list[Column]:
     """The sort keys of documents: by id with null last, then by a hash of the text."""
     return [F.col(id_column).asc_nulls_last(), F.xxhash64("text")]

@@ -17,6 +17,7 @@ from yearweave.llm.corpus import (
     Corpus,
     constant,
     indexes,
+    join_by_doc,
     on_all_cores,
     stored,
     text_or_empty,
@@ -85,7 +86,7 @@ def mix_sources(
 
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("doc", "epoch", F.lit(seed)), "doc")
     documents = corpus.restore(
-        corpus.rows.join(placed, "doc"),
+        join_by_doc(corpus.rows, placed),
         epoch="epoch",
         shard="shard",
         position=F.row_number().over(shuffled).cast("long") - 1,

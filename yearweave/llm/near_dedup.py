@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from yearweave.llm import blocks
 from yearweave.llm.components import connected_components
-from yearweave.llm.corpus import Corpus, indexes, stored
+from yearweave.llm.corpus import Corpus, indexes, join_by_doc, stored
 from yearweave.llm.shingles import counted_blocks, weigh_shingles
 from yearweave.llm.weighted_minhash import WeightedMinHash
 from yearweave.operators.balance import lookup
@@ -75,7 +75,7 @@ def find_near_duplicates(
     copies = lookup(copies, classes.toDF("parent", "root"), ["parent"])
     classes = classes.union(copies.select("doc", F.coalesce("root", "parent")))
     return corpus.restore(
-        corpus.rows.join(classes, "doc", "left"),
+        join_by_doc(corpus.rows, classes, "left"),
         class_id=F.coalesce("parent", "doc"),
         is_duplicate=F.col("parent").isNotNull(),
     )

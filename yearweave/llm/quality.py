@@ -10,6 +10,7 @@ from yearweave.llm.corpus import (
     WHITESPACE,
     Corpus,
     indexes,
+    join_by_doc,
     let,
     on_all_cores,
     stored,
@@ -56,7 +57,7 @@ def apply_quality_rules(
     hosts = judge_hosts(measured, min_relative_pass_rate)
     judged = lookup(measured, hosts.select("host", "failure_rate", "rejected"), ["host"])
     return corpus.restore(
-        corpus.rows.join(judged, "doc"),
+        join_by_doc(corpus.rows, judged),
         **{name: name for name in (*_MEASURES, "base_failed")},
         kept=~F.col("base_failed") & ~F.coalesce("rejected", F.lit(False)),
         host_failure_rate="failure_rate",
