@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, by_id, documents, odd_texts, sample_texts
-from tests.support import assert_rows, sample_dir
+from tests.support import assert_rows, physical_plan, sample_dir
 from yearweave.llm import jobs
 from yearweave.llm.sharding import assign_shards, write_shards
 from yearweave.workspace import literal_table
@@ -26,6 +26,11 @@ def test_odd_texts_in_many_ranges(spark, as_if_large, n_shards):
     assert by_id(sharded, "size", "shard", "slot") == brute_force.shards(texts, n_shards)
 
 
+def test_even_one_shard_is_numbered_in_many_ranges(spark):
+    plan = physical_plan(assign_shards(documents(spark, odd_texts()), n_shards=1))
+    assert "aggregate([16,8,4,2,1]" in plan or "aggregate([8,4,2,1]" in plan
+
+
 def test_the_job_on_the_sample_corpus(spark):
     result, texts = jobs.balanced_shards(spark, sample_dir("sf0.01")), sample_texts()
     assert by_id(result, *result.columns[1:]) == [

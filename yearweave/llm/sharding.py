@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from yearweave.llm.corpus import constant, packed, stored, text_or_empty, unpacked
 
+# Ranges reach their tasks by hash, so it takes several per task to load them evenly.
+_RANGES_PER_TASK = 2
+
 _RANGES = (
     "array<struct<first: struct<no_id: boolean, id: long, tie: long>, bytes: long, rows: long>>"
 )
@@ -50,8 +53,10 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def _range_offsets(sizes: DataFrame) -> tuple[list[dict], int]:
     """Each range partition's first key with the bytes and rows before it, and the total bytes."""
+    # The count is explicit, as ranges must suit the texts and not this narrow table.
+    n_ranges = _RANGES_PER_TASK * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     totals = (
-        sizes.repartitionByRange("key")
+        sizes.repartitionByRange(n_ranges, "key")
         .groupBy(F.spark_partition_id())
         .agg(F.min("key").alias("first"), F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     )
