@@ -96,7 +96,8 @@ def test_renames_are_followed_formulas_obeyed_and_dead_names_set_aside(spark, sm
         formulas=[{"column_name": "twice", "operation": "sum", "operands": ["co2"] * 2, "factor": 1}],
     )
     dataset = jobs.rebuild_dataset(spark, data_dir, str(tmp_path))
-    assert_rows(dataset.where("year = 2001").select("country", "twice"), [("Borin", 2.0)])
+    expected = [(place, 2.0) for place in ("Borin", "North", "Rest")]
+    assert_rows(dataset.where("year = 2001").select("country", "twice"), expected)
     set_aside = Store(spark, str(tmp_path)).read("name_quarantine").select("entity", "reason")
     assert_rows(set_aside, [("Ping", "looping_name"), ("Burma", "retired_name")])
 

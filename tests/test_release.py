@@ -110,7 +110,7 @@ def test_a_restart_keeps_finished_artifacts_unless_the_input_has_changed(
     jobs.publish_release(spark, release_input(co2=1.0), str(tmp_path))
     assert "'co2': no_unit" in caplog.text
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(json_files, "write_json", fail)
+        patch.setattr(json_files, "write_documents", fail)
         jobs.publish_release(spark, release_input(co2=2.0), str(tmp_path))
     assert published_co2() == [1.0, 1.0]
 

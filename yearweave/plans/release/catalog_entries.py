@@ -222,9 +222,9 @@ def _write_parts(texts: DataFrame, folder: str) -> None:
 
 
 def _read_back(store: Store) -> DataFrame:
-    reader = store.spark.read.schema("value string, entry string, part int")
-    files = reader.text(store.parts("data_csv"), wholetext=True)
-    records = files.select("entry", F.posexplode(csv_records(F.col("value"))).alias("at", "line"))
+    files = store.spark.read.text(store.parts("data_csv"), wholetext=True, recursiveFileLookup=True)
+    entry = F.regexp_extract("_metadata.file_path", r"/entry=(\w+)/part=", 1).alias("entry")
+    records = files.select(entry, F.posexplode(csv_records(F.col("value"))).alias("at", "line"))
     split = records.withColumn("fields", evaluated_once(csv_fields(F.col("line"))))
     is_data, fields = F.col("at") > 0, F.col("fields")
     filled = F.size(F.array_remove(without_first(fields, len(IDENTIFIERS)), ""))
