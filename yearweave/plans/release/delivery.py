@@ -29,18 +29,17 @@ def deliver(spark: SparkSession, release: Release, destination: str, address: st
     prefix = posixpath.join(posixpath.dirname(address), release.name)
 
     def parts(artifact: str) -> DataFrame:
-        name = F.col("_metadata.file_name")
         return spark.read.load(release.folder(artifact), "binaryFile").select(
             F.lit(artifact).alias("artifact"),
-            *file_order(name),
-            F.concat(F.lit(f"{prefix}/{artifact}/"), name).alias("object_key"),
+            F.concat(F.lit(f"{prefix}/{artifact}/"), "_metadata.file_name").alias("object_key"),
             "content",
         )
 
+    everything = reduce(DataFrame.union, map(parts, DELIVERED))
     # One receipt per file, which is what the address has to hold.
-    receipts = objects.deliver(reduce(DataFrame.union, map(parts, DELIVERED)), destination).collect()
+    receipts = objects.deliver(everything, destination).collect()
     listed = {artifact: [] for artifact in DELIVERED}
-    for receipt in sorted(receipts):
+    for receipt in sorted(receipts, key=lambda receipt: file_order(receipt.object_key)):
         file = {"key": receipt.stored_key, "size_bytes": receipt.size_bytes}
         listed[receipt.artifact].append(file | {"sha256": receipt.sha256})
 

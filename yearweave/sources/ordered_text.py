@@ -4,12 +4,16 @@ Lines are numbered within the blocks that Spark reads, and each block is told ho
 it. So no task sees more than a block, however large a file is.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+import re
+from collections.abc import Iterable
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearweave.workspace import materialize
+from yearweave.workspace import literal_table
 
-_BLOCK = ("task", "piece", "file", "block")
+_BLOCK = ["file", "block"]
 
 
 def bounded_writer(rows: DataFrame, max_records: int) -> DataFrameWriter:
@@ -19,81 +23,85 @@ def bounded_writer(rows: DataFrame, max_records: int) -> DataFrameWriter:
     return rows.write.option("maxRecordsPerFile", limit)
 
 
-def file_order(name: Column) -> list[Column]:
-    """What sorts file names as they were written: the `task`, its `piece`, then the `file` name."""
-    patterns = {"task": r"^part-(\d+)", "piece": r"-c(\d+)\.[a-z.]+$"}
-    numbers = {part: F.regexp_extract(name, pattern, 1) for part, pattern in patterns.items()}
-    ordinals = [F.zeroifnull(text.try_cast("int")).alias(part) for part, text in numbers.items()]
-    return [*ordinals, name.alias("file")]
+def file_order(path: str) -> tuple[int, int, str]:
+    """What sorts part files as they were written: the task, then its count of files."""
+    numbers = re.search(r"part-(\d+)-[^/]*-c(\d+)\.[a-z.]+$", path)
+    return (int(numbers[1]), int(numbers[2]), path) if numbers else (0, 0, path)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`position`, from 1 across all files, and `line`."""
-    counted = _with_running_sum(_lines(spark, folder), F.lit(1))
-    return counted.select(F.col("so_far").alias("position"), "line")
+    lines = _lines(spark, folder).withColumn("opens", F.lit(True))
+    numbered = _numbered(lines, _count_per_block(lines, "opens"))
+    return numbered.select(F.col("record").alias("position"), "line")
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """`position` and `line` of each CSV record as written. The header comes once, at position 0."""
-    lines = _lines(spark, path)
-    if has_open_quotes(lines):
-        lines = _join_continued(lines)
+    lines = _lines(spark, path).withColumns({"opens": ~F.col("line").isin("", "\r"), "odd": _odd()})
+    blocks = _count_per_block(lines, "opens", "odd")
+    if spans_lines := any(block.odd for block in blocks):
+        before = accumulate((block.odd for block in blocks), initial=0)
+        quotes = F.col("odd_before") + _count_in_block("odd") - F.col("odd").cast("int")
+        lines = _with_constants(lines, blocks, ["odd_before"], zip(before))
+        lines = lines.withColumn("continues", quotes % 2 == 1).where("opens OR continues")
+        lines = lines.withColumn("opens", ~F.col("continues"))
+        blocks = _count_per_block(lines, "opens")
+    else:
+        lines = lines.where("opens")
+
+    records = _numbered(lines, blocks).where("record != first_in_file OR record = 1")
+    records = records.withColumn("position", F.col("record") - F.col("files"))
+    if spans_lines:
+        pieces = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
+        records = records.groupBy("position").agg(F.array_join(pieces, "\n").alias("line"))
     # A return that is part of a field stands in quotes, so a final one belongs to the line end.
-    records = lines.withColumn("line", F.rtrim("line", F.lit("\r"))).where("line != ''")
-    position = F.col("so_far") - F.col("files_so_far")
-    return (
-        _with_running_sum(records, F.lit(1))
-        .where(~F.col("opens_file") | (F.col("so_far") == 1))
-        .select(position.alias("position"), "line")
-    )
+    return records.select("position", F.rtrim("line", F.lit("\r")).alias("line"))
 
 
 def has_open_quotes(lines: DataFrame) -> bool:
     """Whether any `line` of CSV begins or ends inside a quoted field."""
-    return not lines.where(F.col("line").contains('"') & (_count_quotes() % 2 == 1)).isEmpty()
+    return not lines.where(_odd()).isEmpty()
 
 
-def _count_quotes() -> Column:
-    return F.regexp_count("line", F.lit('"'))
+def _odd() -> Column:
+    return F.col("line").contains('"') & (F.regexp_count("line", F.lit('"')) % 2 == 1)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each `line` with its block and its `place` there."""
     return spark.read.text(path, lineSep="\n").select(
-        *file_order(F.col("_metadata.file_name")),
+        F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
 
 
-def _join_continued(lines: DataFrame) -> DataFrame:
-    """Join each line that starts inside a quoted field to the line before it."""
-    opens_record = ((F.col("so_far") - _count_quotes()) % 2 == 0).cast("int").alias("opens_record")
-    marked = _with_running_sum(lines, _count_quotes()).select(*lines.columns, opens_record)
-    pieces = F.sort_array(F.collect_list(F.struct(*lines.columns)))
-    record = pieces[0].withField("line", F.array_join(pieces["line"], "\n"))
-    numbered = _with_running_sum(materialize(marked), F.col("opens_record"))
-    return numbered.groupBy("so_far").agg(record.alias("record")).select("record.*")
-
-
-def _with_running_sum(lines: DataFrame, weight: Column) -> DataFrame:
-    """Add the sum of `weight` `so_far`, the `files_so_far`, and whether the line `opens_file`."""
-    # This window and this broadcast hold one row per block, as the plan of the scan does.
-    up_to_block = Window.orderBy(*_BLOCK)
-    is_first_block = ~F.lag("file").over(up_to_block).eqNullSafe(F.col("file"))
-    totals = lines.groupBy(*_BLOCK).agg(F.sum(weight).alias("total"))
-    offsets = totals.withColumn("is_first_block", is_first_block).select(
-        *_BLOCK,
-        "is_first_block",
-        (F.sum("total").over(up_to_block) - F.col("total")).alias("offset"),
-        F.count_if("is_first_block").over(up_to_block).alias("files_so_far"),
-    )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
-    in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return lines.join(F.broadcast(offsets), list(_BLOCK)).withColumns(
-        {
-            "so_far": F.col("offset") + F.sum(weight).over(in_block),
-            "opens_file": F.col("is_first_block") & (F.row_number().over(in_block) == 1),
-        }
-    )
+def _count_per_block(lines: DataFrame, *flags: str) -> list[Row]:
+    """How often each flag is set, in reading order. The plan of the scan has as many entries."""
+    counts = lines.groupBy(*_BLOCK).agg(*(F.count_if(flag).alias(flag) for flag in flags))
+    return sorted(counts.collect(), key=lambda block: (file_order(block.file), block.block))
+
+
+def _count_in_block(flag: str) -> Column:
+    so_far = Window.partitionBy(*_BLOCK).orderBy("place")
+    return F.count_if(flag).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _numbered(lines: DataFrame, blocks: list[Row]) -> DataFrame:
+    """Add each line's `record` number, that of the `first_in_file`, and the `files` so far."""
+    before, firsts, offsets = 0, {}, []
+    for block in blocks:
+        offsets.append((before, firsts.setdefault(block.file, before + 1), len(firsts)))
+        before += block.opens
+    placed = _with_constants(lines, blocks, ["before", "first_in_file", "files"], offsets)
+    return placed.withColumn("record", F.col("before") + _count_in_block("opens"))
+
+
+def _with_constants(
+    lines: DataFrame, blocks: list[Row], names: list[str], values: Iterable[tuple]
+) -> DataFrame:
+    rows = ((block.file, block.block, *own) for block, own in zip(blocks, values))
+    schema = ", ".join(["file string, block long", *(f"{name} long" for name in names)])
+    return lines.join(F.broadcast(literal_table(lines.sparkSession, rows, schema)), _BLOCK)
