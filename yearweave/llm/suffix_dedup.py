@@ -32,7 +32,7 @@ PROBE_BYTES, PROBE_STRIDE = 2**8, 2**18
 _MAX_CROWDED = 2**20
 
 # A run of suffixes, or else, without `letters`, spans that a task has already found to be repeats.
-_RUNS = "bucket long, numbers binary, letters binary"
+_RUNS = "bucket int, numbers binary, letters binary"
 
 
 def remove_repeated_bytes(
@@ -50,13 +50,14 @@ def remove_repeated_bytes(
     """
     if not 1 <= min_bytes <= suffixes.MAX_WINDOW:
         raise ValueError(f"min_bytes must be between 1 and {suffixes.MAX_WINDOW}")
-    corpus = Corpus(docs)
-    context = docs.sparkSession.sparkContext
-    n_buckets = max(2 * context.defaultParallelism, corpus.total_bytes() // bucket_bytes)
-    crowded = context.broadcast(_crowded_anchors(corpus.rows, min_bytes))
+    spark, corpus = docs.sparkSession, Corpus(docs)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(n_tasks, corpus.total_bytes() // bucket_bytes)
+    crowded = spark.sparkContext.broadcast(_crowded_anchors(corpus.rows, min_bytes))
 
     runs = corpus.texts.mapInArrow(partial(_sorted_runs, min_bytes, n_buckets, crowded), _RUNS)
-    spans = runs.groupBy("bucket").applyInArrow(lambda runs: _merge(runs, min_bytes), SPANS)
+    buckets = runs.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    spans = buckets.applyInArrow(lambda bucket: _merge(bucket, min_bytes), SPANS)
 
     rows = with_cuts(corpus.rows, stored(spans))
     rows = rows.withColumn("kept", let(text_or_empty().cast("binary"), _kept_text))
@@ -161,7 +162,7 @@ def _encode(ordered: pa.RecordBatch, repeats: pa.RecordBatch) -> pa.RecordBatch:
     if len(repeats):
         packed = blocks.pack_integers(*(column.to_numpy() for column in repeats.columns))
         rows.append((buckets[len(packed) % len(buckets)] if len(buckets) else 0, packed, None))
-    fields = {"bucket": pa.int64(), "numbers": pa.binary(), "letters": pa.binary()}
+    fields = {"bucket": pa.int32(), "numbers": pa.binary(), "letters": pa.binary()}
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
 
 
