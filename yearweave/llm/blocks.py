@@ -64,9 +64,16 @@ class WordCache:
         return results.take(places[:-1])
 
 
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches. After each, freed memory goes back to the system, not just to Arrow."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks with about `block_bytes` of `text`. Rows stay whole."""
-    for batch in batches:
+    for batch in releasing(batches):
         sizes = lengths(batch["text"])
         cuts = run_starts((np.cumsum(sizes) - sizes) // block_bytes)
         for start, stop in pairwise([*cuts, len(sizes)]):
@@ -75,7 +82,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Large rows as dictionaries, converted one at a time."""
-    for batch in batches:
+    for batch in releasing(batches):
         yield from (row.as_py() for row in batch.to_struct_array())
 
 

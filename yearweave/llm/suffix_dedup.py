@@ -103,7 +103,7 @@ def _sorted_runs(
 ) -> Iterator[pa.RecordBatch]:
     """Sort a partition's suffixes into runs. Those at crowded anchors go out window by window."""
     found = (part for batch in batches for part in suffixes.anchored_suffixes(batch, window))
-    for unsorted in _gathered(found):
+    for unsorted in blocks.releasing(_gathered(found)):
         sparse, repeats = _sort_and_reduce(unsorted, window, n_buckets)
         is_crowded = np.isin(sparse["route"].to_numpy(), crowded.value)
         yield _encode(sparse.filter(~is_crowded), repeats)
