@@ -32,7 +32,8 @@ def test_a_suffix_array_finds_the_longest_match_of_every_suffix(text, repeats, q
 
 def test_a_twentieth_of_hit_words_contaminates(spark):
     item = prose(1, 13)
-    texts = [f"{prose(2, 247)}, {item}!", f"{prose(2, 248)} {item}", prose(1, 12), "So: YES-no", "Él"]
+    texts = [f"{prose(2, 247)}, {item}!", f"{prose(2, 248)} {item}"]
+    texts += [prose(1, 12), "So: YES-no", "Él"]
     items = benchmark(spark, [(10, item), (9, item), (2, "yes no"), (3, "él"), (4, "?!")])
     assert by_id(find_contamination(documents(spark, texts), items), *RESULT) == [
         (260, 13, ["10", "9"], True),

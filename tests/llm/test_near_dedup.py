@@ -44,7 +44,8 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 def test_copies_join_a_class_but_shared_boilerplate_does_not(spark):
     article, footer = prose(1, 200), prose(2, 200)
     pages = [f"{prose(10 + n, 15)} {footer}" for n in range(40)]
-    texts = [article, article.replace("a", "A"), edited(article, 1), article, "a b", "A  b", "a b c"]
+    texts = [article, article.replace("a", "A"), edited(article, 1), article]
+    texts += ["a b", "A  b", "a b c"]
     found = by_id(find_near_duplicates(documents(spark, [*texts, None, " ", *pages])), "class_id")
     assert found == [0, 0, 0, 0, 4, 4, 6, 7, 7, *range(9, 49)]
 

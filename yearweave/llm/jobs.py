@@ -1,4 +1,4 @@
-"""The corpus operators applied to the `documents` table, each with a compact report per document."""
+"""The corpus operators applied to the `documents` table, each with a report per document."""
 
 import os
 

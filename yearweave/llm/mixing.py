@@ -40,7 +40,7 @@ class Mix(NamedTuple):
     documents: DataFrame
     """One row per draw, with its `epoch` from 0, its `shard` and its `position` in that shard."""
     account: DataFrame
-    """One row per input row, with `size`, `source_size`, the source's `target` and words `taken`."""
+    """Per input row: `size`, `source_size`, the source's `target` and words `taken`."""
 
 
 def mix_sources(

@@ -3,8 +3,8 @@
 1. Exact copies are set aside, so every later step sees each text once.
 2. Consistent weighted samples of each text's shingles are hashed into bands.
 3. The buckets that have the same most typical member, their hub, form a neighbourhood.
-4. Neighbourhoods are verified by weighted Jaccard similarity, in tiles of bounded size. A tile gives
-   at most one link per document, and skips pairs that are already known to be connected.
+4. Neighbourhoods are verified by weighted Jaccard similarity, in tiles of bounded size. A tile
+   gives at most one link per document, and skips pairs that are already known to be connected.
 5. The connected components of the links are the classes.
 """
 
@@ -46,7 +46,7 @@ def find_near_duplicates(
     band_rows: int = 5,
     seed: int = 0,
 ) -> DataFrame:
-    """Put documents in one class if a chain of pairs with at least `threshold` similarity joins them.
+    """Class documents together if a chain of pairs of at least `threshold` similarity joins them.
 
     Words lie between white space and are compared in lower case. Document frequencies count each
     distinct text once, so adding exact copies changes no verdict. The default bands miss a pair at
@@ -140,7 +140,8 @@ def _hub_tiles(members: DataFrame) -> DataFrame:
     own_slice = F.array(F.pmod(F.xxhash64("doc"), "n_slices"))
     slices = F.when(F.col("doc") == F.col("hub"), indexes(F.col("n_slices"))).otherwise(own_slice)
     tiles = members.withColumn("slice", F.explode(slices))
-    return tiles.select(F.xxhash64("hub", "slice").alias("tile"), "doc", F.col("doc").alias("label"))
+    tile = F.xxhash64("hub", "slice").alias("tile")
+    return tiles.select(tile, "doc", F.col("doc").alias("label"))
 
 
 def _cross_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     Adds `size` (the text's UTF-8 bytes plus one for a separator, so 1 for a null or empty text),
     `shard` and `slot`, which counts each shard's rows from 0. A document belongs to the shard in
     which its middle byte falls; one larger than a shard may leave a neighbouring shard empty.
-    Repeated rows get a slot each.
+    Repeated rows get a slot each, from one task.
 
     No task holds a whole shard: the documents are shuffled once, into ranges that each know how
     many bytes and rows come before them.

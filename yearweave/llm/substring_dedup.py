@@ -104,7 +104,8 @@ def _spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         route, start, stop, crowded = (np.array(field) for field in fields)
         spelled = words.phrases(words.bounds[owner] + start, words.bounds[owner] + stop)
         route[crowded] = blocks.hash_strings(spelled.filter(crowded)).view(np.int64)
-        yield from _collapse(_claims(route, block["doc"].take(owner), start, stop, spelled, crowded))
+        docs = block["doc"].take(owner)
+        yield from _collapse(_claims(route, docs, start, stop, spelled, crowded))
 
 
 def _verify(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,7 +74,8 @@ class PieceCounter:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        scores = {p.replace(_SPACE_MARK, " "): s for p, s in vocabulary.scores.items() if " " not in p}
+        usable = ((piece, score) for piece, score in vocabulary.scores.items() if " " not in piece)
+        scores = {piece.replace(_SPACE_MARK, " "): score for piece, score in usable}
         self._byte_fallback = vocabulary.byte_fallback
         self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
         self._alphabet = {piece for piece in scores if len(piece) == 1}
@@ -112,7 +113,7 @@ class PieceCounter:
         return best[len(segment) - 1][1]
 
     def _unknown_characters(self, segment: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
-        """Matches for characters that are no piece. Zero pieces marks one that fuses with its like."""
+        """Matches for characters that are no piece. Those that fuse count as zero pieces."""
         for at, character in enumerate(segment):
             if character not in self._alphabet:
                 n_bytes = len(character.replace(" ", _SPACE_MARK).encode())
@@ -122,7 +123,7 @@ class PieceCounter:
         is_cut = np.ones((256, 256), bool)
         if not self._byte_fallback:
             # Unknown characters fuse, so one side of a cut must be known.
-            unknown = np.array([byte > 127 or chr(byte) not in self._alphabet for byte in range(256)])
+            unknown = np.array([n > 127 or chr(n) not in self._alphabet for n in range(256)])
             is_cut[np.ix_(unknown, unknown)] = False
         # Bytes that continue a UTF-8 character.
         is_cut[:, 0x80:0xC0] = False

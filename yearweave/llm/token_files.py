@@ -58,8 +58,8 @@ def write_token_files(
     """Encode the documents in order, each followed by `end_id`, into files in a new folder.
 
     Returns the manifest: per `file` its `n_docs`, `n_tokens` and `start`, the tokens before it.
-    Files have about `file_tokens`. With `by_word`, each task encodes a distinct word only once. That
-    is many times faster, and right for tokenizers that split at white space and drop it.
+    Files have about `file_tokens`. With `by_word`, each task encodes a distinct word only once.
+    That is many times faster, and right for tokenizers that split at white space and drop it.
 
     A null or empty text is just the end id. Repeated rows are all written, a null `doc_id` is kept
     as null, and other columns are left out. An empty table gives an empty manifest. A task that is
@@ -85,12 +85,13 @@ def write_token_files(
     write = partial(_write_files, spark.sparkContext.broadcast(tokenizer), by_word, layout)
     files = stored(ordered.mapInArrow(write, "file string, n_docs long, n_tokens long"))
     files = with_running_sum(files, "start", F.col("n_tokens"), ["file"])
-    files.withColumn("start", F.col("start") - F.col("n_tokens")).write.parquet(f"{folder}/manifest")
+    manifest = files.withColumn("start", F.col("start") - F.col("n_tokens"))
+    manifest.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document in the files: `doc_id`, `start`, `n_tokens` and `ids` as little-endian uint32."""
+    """Per stored document: `doc_id`, `start`, `n_tokens` and `ids` as little-endian uint32."""
     uri = task_uri(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Improved consistent weighted sampling (Ioffe, ICDM 2010).
 
-Two weighted sets give the same sample with a probability equal to their weighted Jaccard similarity.
+The chance that two weighted sets give the same sample is their weighted Jaccard similarity.
 """
 
 from functools import cached_property
@@ -25,7 +25,7 @@ class WeightedMinHash:
         self.n_bands, self.band_rows, self.seed = n_bands, band_rows, seed
 
     def samples(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Per sample, a hash of the chosen feature and its quantized weight. Weights are positive."""
+        """Per sample, a hash of the chosen feature and its quantized, positive weight."""
         columns = np.arange(self.n_bands * self.band_rows)
         least, chosen = np.full(len(columns), np.inf), np.zeros(len(columns), np.uint64)
         for start in range(0, len(hashes), _FEATURES_AT_ONCE):
