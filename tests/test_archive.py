@@ -194,7 +194,8 @@ def test_every_violation_is_listed_with_its_offender(spark, data_dir, exports):
                 "no_whitespace": any(map(str.isspace, name)),
                 "lower_case": name != name.lower(),
             }
-            expected += [(export.id, check, position, name, None) for check in breaks if breaks[check]]
+            broken = filter(breaks.get, breaks)
+            expected += [(export.id, check, position, name, None) for check in broken]
         unseen = {"burma", "macedonia", "swaziland"}
         for position, fields in enumerate(map(export.fields, export.lines), start=1):
             if fields and set(fields[3:]) <= {"", "NaN"}:

@@ -32,7 +32,8 @@ def test_merging_prefers_the_main_provider_then_the_edition_then_the_correction(
         observation(measure=ENERGY, provider="fuel_bureau", version="9", value=5.0),
         observation(measure=ENERGY, provider="fuel_bureau", year=2001, value=6.0),
     ]
-    data_dir = tables(observations=sent, aliases=table("raw_name standard_name", ("ARDEN", "Arden")))
+    aliases = table("raw_name standard_name", ("ARDEN", "Arden"))
+    data_dir = tables(observations=sent, aliases=aliases)
     merged = feed.merge_sources(spark, data_dir).select("country", "year", "co2", ENERGY)
     assert_rows(merged, [("Arden", 2000, 36.64, 4.0), ("Arden", 2001, None, 6.0)])
     assert_rows(
@@ -42,7 +43,8 @@ def test_merging_prefers_the_main_provider_then_the_edition_then_the_correction(
 
 
 def test_a_value_that_returns_starts_a_new_span_of_history(spark, tables):
-    sent = [observation(version=v, value=x) for v, x in zip("122345", (1.0, 8.0, 1.0, 2.0, 1.0, 1.0))]
+    stated = zip("122345", (1.0, 8.0, 1.0, 2.0, 1.0, 1.0))
+    sent = [observation(version=version, value=value) for version, value in stated]
     history = feed.revision_history(spark, tables(observations=sent))
     spans = history.select("valid_from", "valid_to", "value", "editions")
     assert_rows(spans, [("1", "3", 1.0, 2), ("3", "4", 2.0, 1), ("4", None, 1.0, 2)])
@@ -79,7 +81,8 @@ def test_population_is_interpolated_but_never_extrapolated(spark, tables):
 
 
 def test_inequality_and_fair_shares_weigh_places_by_their_people(spark, tables):
-    rows = [("A", 1, 3.0, 3), ("B", 1, 5.0, 1), ("C", 1, INF, 1), ("World", 1, 8.0, 4), ("A", 3, 2.0, 1)]
+    rows = [("A", 1, 3.0, 3), ("B", 1, 5.0, 1), ("A", 3, 2.0, 1)]
+    rows += [("C", 1, INF, 1), ("World", 1, 8.0, 4)]
     in_millions = [(*row[:3], row[3] * 10**6) for row in rows]
     data_dir = tables(
         panel=table("country year co2 population", *in_millions), entities=leaves(*"ABC")
@@ -88,7 +91,11 @@ def test_inequality_and_fair_shares_weigh_places_by_their_people(spark, tables):
     assert_rows(spread, [(1, 2, 4 * 10**6, 2.0, 1.0, 1.0, 5.0, 0.375)])
     assert_rows(
         analysis.fair_share_emissions(spark, data_dir),
-        [("A", 1, 6.0, 3.0, 6.0, 0.5), ("A", 3, 2.0, 5.0, 8.0, 0.625), ("B", 1, 2.0, 5.0, 2.0, 2.5)],
+        [
+            ("A", 1, 6.0, 3.0, 6.0, 0.5),
+            ("A", 3, 2.0, 5.0, 8.0, 0.625),
+            ("B", 1, 2.0, 5.0, 2.0, 2.5),
+        ],
     )
 
 
@@ -133,7 +140,11 @@ def test_a_repair_accounts_for_every_change(spark, tables, tmp_path):
     store = Store(spark, str(tmp_path))
     assert_rows(
         store.read("panel_quarantine").select("country", "co2", "reason"),
-        [("Borin", -4.0, "empty_row"), ("BURMA", 1.0, "retired_name"), ("Ping", 0.0, "looping_name")],
+        [
+            ("Borin", -4.0, "empty_row"),
+            ("BURMA", 1.0, "retired_name"),
+            ("Ping", 0.0, "looping_name"),
+        ],
     )
     assert_rows(
         store.read("repair_log").drop("year"),

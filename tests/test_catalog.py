@@ -42,7 +42,8 @@ def test_entries_are_written_in_the_published_formats_or_reported(
 ):
     monkeypatch.setattr(catalog_entries, "COUNTRIES_PER_PART", 1)
     header = 'country,year,iso_code,"a,b",gdp,population'
-    lines = ['"B, C",2,,0.0625,,', "A,2,NEW,,NaN,7.000", "A,1,,1,2,3", "A,1,,9,9,9", ",1,,1,1,1", "x"]
+    lines = ['"B, C",2,,0.0625,,', "A,2,NEW,,NaN,7.000", "A,1,,1,2,3"]
+    lines += ["A,1,,9,9,9", ",1,,1,1,1", "x"]
     files = [
         ("steel", "2020", "\r\n".join([header, *lines])),
         ("steel", "2022", "too new"),
@@ -58,8 +59,9 @@ def test_entries_are_written_in_the_published_formats_or_reported(
             for number, file in enumerate(files)
         ],
     )
+    report = jobs.publish_catalog(spark, data_dir, str(tmp_path))
     assert_rows(
-        jobs.publish_catalog(spark, data_dir, str(tmp_path)).drop("channel", "namespace", "dataset"),
+        report.drop("channel", "namespace", "dataset"),
         [
             ("garden/steel", 0, "published", COLUMNS, 3, 2, 5),
             ("garden/bare", 2, "published", COLUMNS, 0, 0, 0),

@@ -88,12 +88,12 @@ def test_the_rebuilt_release_documents_and_credits_all_columns(spark, small_worl
     ]
 
 
-def test_renames_are_followed_formulas_obeyed_and_dead_names_set_aside(spark, small_world, tmp_path):
+def test_renames_and_formulas_are_followed_and_dead_names_set_aside(spark, small_world, tmp_path):
     renames = {"Old Borin": "Later Borin", "Later Borin": "Borin", "Ping": "Pong", "Pong": "Ping"}
     data_dir = small_world(
-        observations=[observation(entity=name, year=2001) for name in ("Old Borin", "Ping", "Burma")],
+        observations=[observation(entity=n, year=2001) for n in ("Old Borin", "Ping", "Burma")],
         aliases=[{"raw_name": old, "standard_name": new} for old, new in renames.items()],
-        formulas=[{"column_name": "twice", "operation": "sum", "operands": ["co2"] * 2, "factor": 1}],
+        formulas=[dict(column_name="twice", operation="sum", operands=["co2"] * 2, factor=1)],
     )
     dataset = jobs.rebuild_dataset(spark, data_dir, str(tmp_path))
     expected = [(place, 2.0) for place in ("Borin", "North", "Rest")]

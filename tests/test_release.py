@@ -187,7 +187,8 @@ def test_files_from_elsewhere_can_be_validated(spark, tmp_path):
 )
 def test_foreign_files_fail_only_the_checks_they_break(spark, tmp_path, data, failures):
     (tmp_path / "data.csv").write_bytes(data.encode())
-    (tmp_path / "codebook.csv").write_bytes(b"column\r\ncountry\r\nyear\r\niso_code\r\npopulation\r\n")
+    codebook = b"column\r\ncountry\r\nyear\r\niso_code\r\npopulation\r\n"
+    (tmp_path / "codebook.csv").write_bytes(codebook)
     checks = artifacts.validate_files(spark, f"{tmp_path}/data.csv", f"{tmp_path}/codebook.csv")
     assert dict(rows_of(checks.where("NOT passed").drop("passed"))) == failures
 
@@ -210,7 +211,7 @@ def test_all_data_artifacts_come_from_one_shuffle(spark, awkward_dir):
     assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
 
 
-def test_the_fixed_address_leads_a_plain_reader_to_the_current_files(spark, release_input, tmp_path):
+def test_the_address_leads_a_plain_reader_to_the_current_files(spark, release_input, tmp_path):
     source, public = str(tmp_path / "release"), tmp_path / "public"
 
     def delivered() -> dict[str, list[bytes]]:
@@ -222,7 +223,7 @@ def test_the_fixed_address_leads_a_plain_reader_to_the_current_files(spark, rele
         jobs.publish_release(spark, release_input(co2=co2), source)
         release = Release(spark, source)
         names = ("data_csv", "data_json", "sheet_data", "sheet_metadata")
-        published = {n: [part.read_bytes() for part in part_files(release.folder(n))] for n in names}
+        published = {n: [f.read_bytes() for f in part_files(release.folder(n))] for n in names}
         assert delivered() == published
     assert delivered() == published
 

@@ -48,7 +48,8 @@ def best_sum(whole: np.ndarray, parts: np.ndarray, standard: Standard) -> Match
     picks = picks[picks.sum(axis=1) > 1]
     sums = np.where(picks @ np.isnan(parts[top]), np.nan, picks @ np.nan_to_num(parts[top]))
     runs = np.cumsum(parts[order], axis=0)[len(top) :]
-    subsets = [*(top[pick] for pick in picks), *(order[: n + 1] for n in range(len(top), len(order)))]
+    subsets = [top[pick] for pick in picks]
+    subsets += [order[: last + 1] for last in range(len(top), len(order))]
     return _best(whole, np.concatenate([sums, runs]), subsets, standard)
 
 

@@ -49,7 +49,8 @@ def repair_panel(panel: DataFrame, aliases: DataFrame, non_negative: Sequence[st
     firsts = [F.min_by(column(n), F.when(column(n).isNotNull(), rank)).alias(n) for n in values]
     remaining = judged.where("reason IS NULL")
     total = F.sum("blanked").cast("int").alias("blanked")
-    repaired = materialize(remaining.groupBy(*KEYS).agg(*firsts, total, F.count("*").alias("_rows")))
+    n_rows = F.count("*").alias("_rows")
+    repaired = materialize(remaining.groupBy(*KEYS).agg(*firsts, total, n_rows))
 
     merged = repaired.where("_rows > 1").select(*KEYS, F.struct(*map(column, values)).alias("_new"))
     old, current = F.col("_old"), F.struct(*map(column, panel.columns))

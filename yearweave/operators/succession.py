@@ -73,7 +73,7 @@ def _changed_places(archive: DataFrame) -> DataFrame:
 
 
 def _compared_cells(archive: DataFrame, changes: DataFrame) -> DataFrame:
-    """Where places vanished, all values `before` and `after`. A place that stayed has no `status`."""
+    """Where places vanished, all values `before` and `after`. Those that stay have no `status`."""
     pairs = changes.where("status = 'vanished'").select("release_id", "previous_id").distinct()
     cells = successive_cells(archive, pairs).toDF(*_PLACE, "year", "indicator", "before", "after")
     finite = cells.where(is_finite(F.zeroifnull("before") + F.zeroifnull("after")))
@@ -81,7 +81,7 @@ def _compared_cells(archive: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _revisions(cells: DataFrame) -> DataFrame:
-    """Per indicator, the typical `factor` by which staying places were restated, and its `scatter`."""
+    """Per indicator, the typical `factor` by which values were restated, and its `scatter`."""
     quartiles = F.percentile_approx(F.try_divide("after", "before"), [0.25, 0.5, 0.75])
     scatter = F.least(2 * (quartiles[2] - quartiles[0]), F.lit(_MAX_SCATTER))
     stayed = cells.where("before != 0 AND after IS NOT NULL").groupBy("release_id", "indicator")
@@ -94,7 +94,8 @@ def _plain_renames(cells: DataFrame) -> DataFrame:
     new = cells.where("status = 'appeared'").withColumnRenamed("after", "value")
     pairs = series_matching.candidates(lost, new, ["release_id"])
     compared = series_matching.agreement(pairs, lost, new, ["release_id"], _CARRIED_OVER)
-    rivals = [F.count("*").over(Window.partitionBy("release_id", end)) for end in ("name", "target")]
+    ends = (Window.partitionBy("release_id", end) for end in ("name", "target"))
+    rivals = [F.count("*").over(same_end) for same_end in ends]
     return (
         compared.where(series_matching.is_convincing())
         .withColumn("ambiguous", F.greatest(*rivals) > 1)

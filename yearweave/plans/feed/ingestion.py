@@ -14,7 +14,7 @@ _EDITION = ("provider", "version")
 def load(store: Store, observations: DataFrame) -> DataFrame:
     """Store the rows whose ids are new, and count the outcomes of all rows of this load.
 
-    The counts depend on the load alone: a row that an earlier load has stored counts as it did then.
+    The counts depend on the load alone: a row that is stored already counts as it did before.
     """
     area = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantine")
     judged = count_copies(observations).withColumn("outcome", outcome()).withColumn("area", area)

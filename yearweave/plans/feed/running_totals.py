@@ -33,7 +33,7 @@ def read(store: Store) -> DataFrame:
 
 
 def start(store: Store, panel: DataFrame) -> None:
-    """Fill an empty store from the panel. Its values have no edition, so any other replaces them."""
+    """Fill an empty store from the panel. Its values have no edition, so they yield to any."""
     no_source = F.lit(None).cast("string"), F.lit(None).cast("bigint")
     cells = panel.select(*KEYS, *no_source, present("co2")).toDF(*_CELL)
     TOTALS.upsert(store, _with_totals(store, cells))

@@ -60,7 +60,8 @@ def from_archive(winners: DataFrame, archive: DataFrame, column_meta: DataFrame)
     """Take each entry's content from the newest archived release that is not newer than it."""
     header, name = F.col("header"), F.col("column_name")
     headers = archive.select("release_id", csv_header(F.col("data_csv")).alias("header"))
-    chosen = materialize(_with_release(_keyed(winners), archive).join(headers, "release_id", "left"))
+    chosen = _with_release(_keyed(winners), archive)
+    chosen = materialize(chosen.join(headers, "release_id", "left"))
     columns = chosen.select("entry", "dataset", F.explode(header).alias("column_name"))
     metadata = materialize(columns.join(column_meta, ["dataset", "column_name"]))
 
@@ -69,7 +70,8 @@ def from_archive(winners: DataFrame, archive: DataFrame, column_meta: DataFrame)
         & (F.size(F.array_except(F.lit(list(LEADING_COLUMNS)), header)) == 0)
         & (F.col("n_described") == F.size(header))
     )
-    status = F.when(header.isNull(), "no_content").when(is_fit, "published").otherwise("bad_columns")
+    verdict = F.when(is_fit, "published").otherwise("bad_columns")
+    status = F.when(header.isNull(), "no_content").otherwise(verdict)
     counts = metadata.groupBy("entry").agg(F.count_distinct(name).alias("n_described"))
     entries = materialize(chosen.join(counts, "entry", "left").withColumn("status", status))
 
@@ -120,7 +122,8 @@ def publish(content: Content, store: Store) -> DataFrame:
     writers = {name: partial(_write_parts, rows) for name, rows in texts.items()}
     side_by_side(store.spark, *(partial(store.write_files, *writer) for writer in writers.items()))
     source = F.col("path").alias("source_path")
-    store.replace("index", content.entries.select("entry", *_DATASET, source, "release_id", "status"))
+    index = content.entries.select("entry", *_DATASET, source, "release_id", "status")
+    store.replace("index", index)
     store.commit()
     return store.read("index").join(_read_back(store), "entry", "left").drop("entry")
 
@@ -135,7 +138,8 @@ def _with_release(winners: DataFrame, archive: DataFrame) -> DataFrame:
     moments = archive.select(*edition, "release_id").union(winners.select(*edition, F.lit(None)))
     in_force = F.last(F.max("release_id"), ignorenulls=True)
     in_force = in_force.over(Window.partitionBy("dataset").orderBy("version"))
-    return winners.join(moments.groupBy(*edition).agg(in_force.alias("release_id")), edition, "left")
+    timeline = moments.groupBy(*edition).agg(in_force.alias("release_id"))
+    return winners.join(timeline, edition, "left")
 
 
 def _stage(spark: SparkSession, entry: str, path: str, folder: str) -> tuple[str, list[str] | None]:
@@ -167,7 +171,7 @@ def _render_countries(records: DataFrame) -> DataFrame:
     """Per entry and country, its CSV `lines`, its JSON `document` and its `latest_year`."""
 
     def ranked(name: Column, value: Column) -> Column:
-        later = [(name != leading).alias(leading) for leading in LEADING_COLUMNS[len(IDENTIFIERS) :]]
+        later = [(name != first).alias(first) for first in LEADING_COLUMNS[len(IDENTIFIERS) :]]
         return F.struct(*later, name.alias("name"), value.alias("value"))
 
     def spelled(cell: Column, otherwise) -> Column:
