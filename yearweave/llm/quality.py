@@ -49,7 +49,7 @@ def apply_quality_rules(
     count towards their host.
     """
     corpus = Corpus(docs)
-    texts = corpus.rows.select("doc", F.col("rest")[host].alias("host"), "text")
+    texts = corpus.rows.select("doc", F.col("rest")[host].cast("string").alias("host"), "text")
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     measured = stored(_measure(on_all_cores(texts))).withColumn("base_failed", failed)
