@@ -14,7 +14,7 @@ from yearweave.operators import graph, nearest
 from yearweave.operators.balance import lookup
 from yearweave.operators.ordering import with_position, with_running_sum
 from yearweave.operators.spelling import close_spellings
-from yearweave.workspace import literal_table
+from yearweave.workspace import append, literal_table
 
 
 def test_a_small_lookup_table_is_broadcast(spark):
@@ -85,6 +85,23 @@ def test_depths_are_longest_paths_or_null_after_a_loop(spark, edges):
     assert_rows(found, [(node, depth.get(node)) for node in inputs])
 
 
+def test_passes_store_no_pair_and_no_final_depth_twice(spark, monkeypatch):
+    added = []
+
+    def record(rows, folder):
+        added.extend(rows_of(rows))
+        return append(rows, folder)
+
+    monkeypatch.setattr(graph, "append", record)
+    chain = literal_table(spark, [(n, n + 1) for n in range(6)], "source int, target int")
+    graph.reach(literal_table(spark, [(9, 0), (9, 0)], "label int, node int"), chain)
+    assert sorted(added) == [(9, node, node) for node in range(7)]
+
+    added.clear()
+    graph.depths(chain)
+    assert sorted(row[:2] for row in added if row[2]) == [(node, node) for node in range(1, 7)]
+
+
 def test_close_spellings_misses_no_pair_of_any_length(spark):
     random = Random(0)
 

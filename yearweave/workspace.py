@@ -46,10 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table tells the optimizer its true size and lets it prune columns.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return append(rows, new_folder(rows.sparkSession, "step"))
+
+
+def append(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the rows to a working table without rewriting it, and return all that it now holds."""
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
