@@ -144,16 +144,15 @@ def fold_entities(panel: DataFrame, entities: DataFrame, measures: Sequence[str]
 
 def fold_register(entities: DataFrame) -> DataFrame:
     """Each place's `kind` after folding, and for events and their countries `counted_under`."""
-    hosts = leaves(entities).where(F.col("fold_into").isNull())
-    events = leaves(entities).join(
-        hosts.select(F.col("country").alias("fold_into")), "fold_into", "left_semi"
+    family = F.when(F.col("kind") == "leaf", F.coalesce("fold_into", "country"))
+    is_event = F.col("fold_into").isNotNull()
+    hosts = (
+        entities.groupBy(family.alias("counted_under"))
+        .agg((F.bool_or(is_event) & F.bool_or(~is_event)).alias("has_event_and_host"))
+        .where("has_event_and_host")
     )
-    families = events.select(
-        F.explode(F.array("country", "fold_into")).alias("country"),
-        F.col("fold_into").alias("counted_under"),
-    ).distinct()
     kind = F.when(F.col("country") != F.col("counted_under"), "folded").otherwise(F.col("kind"))
-    return entities.join(families, "country", "left").select(
+    return entities.join(hosts, family == F.col("counted_under"), "left").select(
         "country", kind.alias("kind"), "counted_under"
     )
 
