@@ -1,13 +1,16 @@
 """Contiguous shards of equal size."""
 
 import zlib
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, by_id, documents, odd_texts, sample_texts
-from tests.support import assert_rows, physical_plan, sample_dir
-from yearweave.llm import jobs
+from tests.support import assert_rows, physical_plan, rows_of, sample_dir
+from yearweave.llm import jobs, sharding
+from yearweave.llm.corpus import in_document_order
 from yearweave.llm.sharding import assign_shards, write_shards
 from yearweave.workspace import literal_table
 
@@ -31,6 +34,32 @@ def test_even_one_shard_is_numbered_in_many_ranges(spark):
     assert "aggregate([16,8,4,2,1]" in plan or "aggregate([8,4,2,1]" in plan
 
 
+@pytest.fixture
+def mostly_repeats(spark):
+    """800 documents of equal size, of which 600 are repeats of number 100."""
+    doc_id = F.when(F.col("id").between(100, 699), 100).otherwise(F.col("id")).alias("doc_id")
+    return spark.range(0, 800, numPartitions=16).select(doc_id, F.lit("same").alias("text"))
+
+
+def largest_task(rows) -> int:
+    placed = rows_of(rows.select("*", F.spark_partition_id()))
+    return max(Counter(task for *_, task in placed).values())
+
+
+def test_many_repeats_of_one_row_are_shared_by_tasks(mostly_repeats, as_if_large, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_REPEAT_BYTES", 1_000)
+    sharded = assign_shards(mostly_repeats, 4).select("doc_id", "shard", "slot")
+    ids = [*range(100), *[100] * 600, *range(700, 800)]
+    assert_rows(sharded, [(doc_id, *divmod(rank, 200)) for rank, doc_id in enumerate(ids)])
+    assert largest_task(sharded) < 600
+
+
+def test_sorting_shares_many_repeats_of_one_row_too(mostly_repeats):
+    ordered = in_document_order(mostly_repeats, "doc_id", 8)
+    assert rows_of(ordered) == sorted(rows_of(mostly_repeats))
+    assert largest_task(ordered) <= 200
+
+
 def test_the_job_on_the_sample_corpus(spark):
     result, texts = jobs.balanced_shards(spark, sample_dir("sf0.01")), sample_texts()
     assert by_id(result, *result.columns[1:]) == [

@@ -36,7 +36,7 @@ class Corpus:
         rows = packed(docs)
         unusable_ids = rows.groupBy("doc").count().where("count > 1 OR doc IS NULL")
         if not unusable_ids.isEmpty():
-            ordered = rows.orderBy(*document_order("doc"))
+            ordered = in_document_order(rows, "doc")
             rows = stored(ordered.withColumn("doc", F.monotonically_increasing_id()))
         self.rows = rows
 
@@ -79,9 +79,15 @@ def join_by_doc(rows: DataFrame, findings: DataFrame, how: str = "inner") -> Dat
     return rows.join(findings.hint("shuffle_hash"), "doc", how)
 
 
-def document_order(id_column: str) -> list[Column]:
-    """The sort keys of documents: by id with null last, then by a hash of the text."""
-    return [F.col(id_column).asc_nulls_last(), F.xxhash64("text")]
+def in_document_order(rows: DataFrame, id_column: str, n_tasks: int | None = None) -> DataFrame:
+    """Sort documents across partitions: by id with null last, then by a hash of the text.
+
+    Repeats of one row are told apart by the partition they come from, so many tasks share them.
+    """
+    order = F.col(id_column).asc_nulls_last(), F.xxhash64("text"), F.col("origin")
+    marked = rows.withColumn("origin", F.spark_partition_id())
+    ranges = marked.repartitionByRange(*([n_tasks] if n_tasks else []), *order)
+    return ranges.sortWithinPartitions(*order).drop("origin")
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

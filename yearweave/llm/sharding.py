@@ -10,9 +10,11 @@ from yearweave.llm.corpus import constant, packed, stored, text_or_empty, unpack
 # Ranges reach their tasks by hash, so it takes several per task to load them evenly.
 _RANGES_PER_TASK = 2
 
-_RANGES = (
-    "array<struct<first: struct<no_id: boolean, id: long, tie: long>, bytes: long, rows: long>>"
-)
+# The repeats of one row share a task up to this size. It affects only how tasks are loaded.
+MAX_REPEAT_BYTES = 64 * 2**20
+
+_KEY = "struct<no_id: boolean, id: long, tie: long, repeat: long>"
+_RANGES = f"array<struct<first: {_KEY}, bytes: long, rows: long>>"
 
 
 def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
@@ -21,7 +23,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     Adds `size` (the text's UTF-8 bytes plus one for a separator, so 1 for a null or empty text),
     `shard` and `slot`, which counts each shard's rows from 0. A document belongs to the shard in
     which its middle byte falls; one larger than a shard may leave a neighbouring shard empty.
-    Repeated rows get a slot each, from one task.
+    Repeated rows get a slot each; if they are too many for one task, they are numbered first.
 
     No task holds a whole shard: the documents are shuffled once, into ranges that each know how
     many bytes and rows come before them.
@@ -32,10 +34,16 @@ def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
         F.col("doc").isNull().alias("no_id"),
         F.coalesce("doc", F.lit(0)).alias("id"),
         F.xxhash64("text").alias("tie"),
+        F.lit(0).cast("long").alias("repeat"),
     )
     size = F.octet_length(text_or_empty()).cast("long") + 1
     rows = packed(docs).withColumns({"key": key, "size": size})
     sizes = stored(rows.select("key", "size"))
+    if _has_crowded_key(sizes):
+        numbered = F.col("key").withField("repeat", F.col("number"))
+        rows = rows.withColumn("number", F.monotonically_increasing_id())
+        rows = stored(rows.withColumn("key", numbered).drop("number"))
+        sizes = rows.select("key", "size")
     ranges, total = _range_offsets(sizes)
 
     # One row per shard, so the broadcast is bounded by the argument.
@@ -51,6 +59,11 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _has_crowded_key(sizes: DataFrame) -> bool:
+    repeats = sizes.groupBy("key").agg((F.sum("size") - F.max("size")).alias("bytes"))
+    return not repeats.where(F.col("bytes") > MAX_REPEAT_BYTES).isEmpty()
+
+
 def _range_offsets(sizes: DataFrame) -> tuple[list[dict], int]:
     """Each range partition's first key with the bytes and rows before it, and the total bytes."""
     # The count is explicit, as ranges must suit the texts and not this narrow table.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from yearweave.llm import blocks
-from yearweave.llm.corpus import document_order, stored, text_or_empty
+from yearweave.llm.corpus import in_document_order, stored, text_or_empty
 from yearweave.llm.text_encoder import TextEncoder, drops_whitespace
 from yearweave.operators.ordering import with_running_sum
 from yearweave.sources.files import list_names, task_file_system, task_uri
@@ -78,8 +78,7 @@ def write_token_files(
     cores = spark.sparkContext.defaultParallelism
     total_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 1
     n_tasks = cores * math.ceil(total_bytes / (cores * _TASK_BYTES))
-    order = document_order("doc_id")
-    ordered = texts.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    ordered = in_document_order(texts, "doc_id", n_tasks)
 
     layout = _Layout(task_uri(spark, folder), end_id, sequence_length, file_tokens)
     write = partial(_write_files, spark.sparkContext.broadcast(tokenizer), by_word, layout)
