@@ -16,6 +16,9 @@ from yearweave.llm.corpus import WHITESPACE
 # 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
+# The least values that need 2, 3, ... 10 bytes at seven bits to a byte.
+_VARINT_LIMITS = np.array([128**n_bytes for n_bytes in range(1, 10)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of a block of texts, end to end."""
@@ -216,3 +219,31 @@ def unpack_integers(packed: bytes, n_columns: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
     planes = planes.reshape(n_columns, 8, len(planes) // (8 * n_columns))
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0]
+
+
+def pack_groups(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One string of varints for the integers between each two `bounds`.
+
+    Unlike `pack_integers` it has no cost per string, so it suits very many small groups too.
+    """
+    values = values.astype(np.uint64)
+    sizes = 1 + np.searchsorted(_VARINT_LIMITS, values, "right")
+    offsets, width = offsets_of(sizes), sizes.max(initial=0)
+    digits = np.empty((len(values), width), np.uint8)
+    for place in range(width):
+        digits[:, place] = values >> np.uint64(7 * place)
+    data = digits[np.arange(width) < sizes[:, None]] | 0x80
+    data[offsets[1:] - 1] &= 0x7F
+    return strings_at(data, offsets[bounds]).cast(pa.binary())
+
+
+def unpack_groups(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values, as signed integers, and the bounds of `pack_groups`."""
+    data, byte_bounds = flat_bytes(strings)
+    offsets = np.append(0, np.flatnonzero(data < 0x80) + 1)
+    starts, sizes = offsets[:-1], np.diff(offsets).astype(np.uint8)
+    values = np.zeros(len(starts), np.int64)
+    for place in reversed(range(sizes.max(initial=0))):
+        values <<= 7
+        values |= (data[place:].take(starts, mode="clip") & 0x7F) * (sizes > place)
+    return values, np.searchsorted(starts, byte_bounds)
