@@ -6,12 +6,13 @@ common prefixes of neighbours. Repeats are read off those. Hashes only choose an
 what counts as equal is decided on the bytes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from yearweave.llm import blocks, suffixes
 from yearweave.llm.corpus import Corpus, let, stored, text_or_empty
-from yearweave.llm.sorted_runs import common_prefixes, decode_run, front_code, merge_runs
+from yearweave.llm.sorted_runs import Entry, common_prefixes, decode_run, front_code, merge_runs
 from yearweave.llm.spans import SPANS, count_cut_runs, kept_ranges, with_cuts
 
 # A task sorts about so many suffixes at a time.
@@ -31,6 +32,12 @@ CROWDED_PROBES = 16
 PROBE_BYTES, PROBE_STRIDE = 2**8, 2**18
 _MAX_CROWDED = 2**20
 
+# A larger corpus has more buckets and so shorter runs. Those under this length are sent as they are.
+_MIN_COMPRESSED_RUN = 8
+
+# Per suffix: the sizes of its context, its tail and its shared prefix, its document and its place.
+_N_NUMBERS = 5
+
 # A run of suffixes, or else, without `letters`, spans that a task has already found to be repeats.
 _RUNS = "bucket int, numbers binary, letters binary"
 
@@ -144,43 +151,59 @@ def _sort_and_reduce(
 
 def _encode(ordered: pa.RecordBatch, repeats: pa.RecordBatch) -> pa.RecordBatch:
     """One compressed, front-coded run per bucket, and one row for the repeats known so far."""
-    buckets = ordered["bucket"].to_numpy()
+    buckets = ordered["bucket"].to_numpy().astype(np.int32)
     firsts = blocks.run_starts(buckets)
+    bounds = np.append(firsts, len(buckets))
     shared = common_prefixes(ordered["suffix"])
     shared[firsts] = 0
-    tails, tail_bounds = blocks.flat_bytes(front_code(ordered["suffix"], shared))
-    contexts, context_bounds = blocks.flat_bytes(ordered["context"])
-    places = ordered["doc"].to_numpy(), ordered["at"].to_numpy()
-    numbers = np.stack([shared, np.diff(tail_bounds), np.diff(context_bounds), *places])
-
-    rows, compressor = [], zstandard.ZstdCompressor(level=3)
-    for start, stop in pairwise([*firsts, len(buckets)]):
-        letters = tails[tail_bounds[start] : tail_bounds[stop]].tobytes()
-        letters += contexts[context_bounds[start] : context_bounds[stop]].tobytes()
-        packed = blocks.pack_integers(*numbers[:, start:stop])
-        rows.append((buckets[start], packed, compressor.compress(letters)))
-    if len(repeats):
-        packed = blocks.pack_integers(*(column.to_numpy() for column in repeats.columns))
-        rows.append((buckets[len(packed) % len(buckets)] if len(buckets) else 0, packed, None))
-    fields = {"bucket": pa.int32(), "numbers": pa.binary(), "letters": pa.binary()}
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
+    parts = ordered["context"], front_code(ordered["suffix"], shared)
+    numbers = np.column_stack([*map(blocks.lengths, parts), shared, ordered["doc"], ordered["at"]])
+    joined = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+    data, offsets = blocks.flat_bytes(joined)
+    letters = blocks.strings_at(data, offsets[bounds])
+    runs = pa.record_batch(
+        {
+            "bucket": buckets[firsts],
+            "numbers": blocks.pack_groups(numbers.ravel(), _N_NUMBERS * bounds),
+            "letters": _recode_long_runs(letters, bounds, zstandard.ZstdCompressor(3).compress),
+        }
+    )
+    if not len(repeats):
+        return runs
+    packed = blocks.pack_integers(*(column.to_numpy() for column in repeats.columns))
+    known = {"bucket": buckets[len(packed) % len(buckets)] if len(runs) else 0, "numbers": packed}
+    return pa.concat_batches([runs, pa.RecordBatch.from_pylist([known], runs.schema)])
+
+
+def _recode_long_runs(
+    letters: pa.Array, bounds: np.ndarray, recode: Callable[[bytes], bytes]
+) -> pa.Array:
+    is_long = pa.array(np.diff(bounds) >= _MIN_COMPRESSED_RUN)
+    recoded = [recode(run.as_py()) for run in letters.filter(is_long)]
+    return pc.replace_with_mask(letters.cast(pa.binary()), is_long, pa.array(recoded, pa.binary()))
 
 
 def _merge(bucket: pa.Table, window: int) -> pa.Table:
     """Merge the runs of a bucket, and give the spans of all its repeats."""
-    spans, runs, places, n_rows = [], [], [], 0
-    for numbers, letters in zip(*bucket.select(["numbers", "letters"]).to_pydict().values()):
-        if letters is None:
-            spans.append(blocks.merge_spans(*blocks.unpack_integers(numbers, 3)))
-            continue
-        shared, tail_sizes, context_sizes, docs, at = blocks.unpack_integers(numbers, 5)
-        offsets = blocks.offsets_of(np.concatenate([tail_sizes, context_sizes]))
-        strings = blocks.strings_at(zstandard.decompress(letters), offsets)
-        runs.append(decode_run(blocks.as_list(strings[: len(docs)]), shared.tolist(), n_rows))
-        places.append(pa.record_batch({"context": strings[len(docs) :], "doc": docs, "at": at}))
-        n_rows += len(docs)
-    if runs:
+    known = bucket["numbers"].filter(bucket["letters"].is_null()).to_pylist()
+    spans = [blocks.merge_spans(*blocks.unpack_integers(numbers, 3)) for numbers in known]
+    if len(known) < len(bucket):
+        runs, places = _decode(bucket.drop_null())
         order, shared = map(np.array, merge_runs(runs))
-        repeats, _ = suffixes.find_repeats(pa.concat_batches(places).take(order), shared, window)
-        spans.append(repeats)
+        spans.append(suffixes.find_repeats(places.take(order), shared, window)[0])
     return pa.Table.from_batches(spans).combine_chunks()
+
+
+def _decode(encoded: pa.Table) -> tuple[list[Iterator[Entry]], pa.RecordBatch]:
+    """The runs for the merge, and the `context`, `doc` and `at` of the rows that they number."""
+    numbers, bounds = blocks.unpack_groups(encoded["numbers"].combine_chunks())
+    numbers, bounds = numbers.reshape(-1, _N_NUMBERS), bounds // _N_NUMBERS
+    expand = zstandard.ZstdDecompressor().decompress
+    data, _ = blocks.flat_bytes(
+        _recode_long_runs(encoded["letters"].combine_chunks(), bounds, expand)
+    )
+    strings = blocks.strings_at(data, blocks.offsets_of(numbers[:, :2].ravel()))
+    contexts, tails = strings[::2], blocks.as_list(strings[1::2])
+    shared, cuts = numbers[:, 2].tolist(), pairwise(bounds.tolist())
+    runs = [decode_run(tails[start:stop], shared[start:stop], start) for start, stop in cuts]
+    return runs, pa.record_batch({"context": contexts, "doc": numbers[:, 3], "at": numbers[:, 4]})
