@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.corpora import DOCUMENTS, benchmark, prose, sample_documents
+from tests.llm.corpora import DOCUMENTS, benchmark, sample_documents
 from tests.support import assert_rows, physical_plan, rows_of, sample_dir, table_rows
 from yearweave.llm import corpus, jobs
 from yearweave.llm.decontamination import find_contamination
@@ -27,7 +27,7 @@ TEXT = "\n".join(f"w{number:02d}" for number in range(60))
 ROWS = [(None, TEXT, None), (7, TEXT, "web"), (7, TEXT, "web"), (1, None, None), (2, "", "web")]
 
 # Names that the operators use for their own work, and awkward ones.
-EXTRA = ("doc", "rest", "Count", "starts", "words", "key", "parent", "_salt", "a.b `c`")
+EXTRA = ("doc", "rest", "Count", "starts", "words", "key", "parent", "origin", "_salt", "a.b `c`")
 
 # Per operator: a call, one result column, and that column's values for ROWS.
 OPERATORS = {

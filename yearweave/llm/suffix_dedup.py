@@ -32,7 +32,7 @@ CROWDED_PROBES = 16
 PROBE_BYTES, PROBE_STRIDE = 2**8, 2**18
 _MAX_CROWDED = 2**20
 
-# A larger corpus has more buckets and so shorter runs. Those under this length are sent as they are.
+# A larger corpus has more buckets and so shorter runs. Those under this length go uncompressed.
 _MIN_COMPRESSED_RUN = 8
 
 # Per suffix: the sizes of its context, its tail and its shared prefix, its document and its place.
