@@ -1,6 +1,7 @@
 """The operators that keep work distributed, against their obvious single-machine versions."""
 
 import math
+from collections import Counter
 from itertools import accumulate
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import distances_from, edit_distance
-from tests.support import assert_rows, physical_plan, rows_of
+from tests.support import assert_rows, physical_plan, rows_of, settings
 from yearweave.operators import graph, nearest
 from yearweave.operators.balance import lookup
 from yearweave.operators.ordering import with_position, with_running_sum
@@ -36,6 +37,26 @@ def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, hot_key
     assert max(sizes) < 6_000
 
 
+def test_a_lookup_with_known_counts_does_not_read_the_rows_in_advance(spark, as_if_large):
+    unreadable = spark.range(1_000).select(F.raise_error("read").cast("long").alias("key"))
+    table = literal_table(spark, [(0, 900), (1, 100)], "key long, n long")
+    assert lookup(unreadable, table, ["key"], counts="n").columns == ["key", "n"]
+
+
+def test_keys_are_spread_in_proportion_to_their_rows_and_to_the_tasks(spark, as_if_large):
+    """Key 1 has only a 256th of the rows, but that is twice the fair share of one of 512 tasks."""
+    number = F.col("id")
+    key = F.when(number % 2 == 0, 0).when(number % 256 == 1, 1).otherwise(2 + number % 4_099)
+    rows = spark.range(0, 2**16, numPartitions=16).select(key.alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 512}):
+        table = literal_table(spark, Counter(k for k, in rows_of(rows)).items(), "key long, n long")
+        joined = lookup(rows, table, ["key"], counts="n")
+        placed = rows_of(joined.where("n > 0").select("key", F.spark_partition_id()))
+    tasks = Counter(key for key, _ in set(placed))
+    assert len(placed) == 2**16
+    assert tasks.pop(0) > 12 and tasks.pop(1) == 4 and set(tasks.values()) == {1}
+
+
 def test_running_sums_carry_over_from_slice_to_slice(spark, as_if_large):
     random = Random(0)
     groups = [random.choices(range(-5, 6), k=size) for size in (2, 900, 1, 90)]

@@ -1,12 +1,14 @@
 """Keep tasks evenly loaded when one key, or one file, holds much of the data."""
 
+import math
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot if it holds this share of the rows, so there are at most 200 hot keys.
-_HOT_SHARE = 0.005
+# The pieces of a hot key reach their tasks by hash, so each is smaller than a task's fair share.
+_PIECES_PER_TASK = 2
 
 # The share of rows looked at to spot hot keys. It affects only how tasks are loaded.
 _PROBED_SHARE = 0.02
@@ -14,11 +16,20 @@ _PROBED_SHARE = 0.02
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counts: str | None = None,
+) -> DataFrame:
     """Join rows, of which one key may hold any share, to a table with few rows per key.
 
-    A table within the session's broadcast threshold is broadcast. For a larger one, a scan of the
-    key columns finds the hot keys, and only those are salted over all shuffle partitions.
+    A table within the session's broadcast threshold is broadcast. With a larger one, each key that
+    would overload a task is salted in proportion to its rows.
+
+    If the table was aggregated from the rows, `counts` names its column that tells how many each
+    key has, and the rows are read only by the join. Otherwise a sample of their keys is counted.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     size = _estimated_bytes(table._jdf.queryExecution().optimizedPlan())
@@ -26,9 +37,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         return rows.join(F.broadcast(table), list(keys), how)
 
     key = F.xxhash64(*keys)
-    probed = rows.sample(_PROBED_SHARE, seed=0).select(key.alias("key"))
-    hot_keys = probed.freqItems(["key"], _HOT_SHARE).first()[0]
-    salts = F.when(key.isin(hot_keys), settings.numShufflePartitions()).otherwise(1)
+    if counts:
+        loads = table.select(key, counts)
+    else:
+        loads = rows.sample(_PROBED_SHARE, seed=0).groupBy(key).count()
+    salts = _salts(key, loads.toDF("key", "load"), settings.numShufflePartitions())
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -63,6 +76,22 @@ def top_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _salts(key: Column, loads: DataFrame, n_tasks: int) -> Column:
+    """Into how many pieces to cut each key, given the `load` of every `key`.
+
+    Both the hot keys and all their pieces number a few per task. Counts are powers of two, so a row
+    is tested against a few sets of keys however many are hot.
+    """
+    n_pieces = _PIECES_PER_TASK * n_tasks
+    total = loads.select(F.sum("load")).scalar()
+    needs = loads.select("key", (F.try_divide("load", total) * n_pieces).alias("pieces"))
+    hot = sorted(needs.where("pieces > 1").collect(), key=lambda need: need.pieces)
+    salts = F.lit(1)
+    for bits, alike in groupby(hot, lambda need: math.ceil(math.log2(need.pieces))):
+        salts = F.when(key.isin([need.key for need in alike]), 2**bits).otherwise(salts)
+    return salts
+
+
 def _estimated_bytes(plan) -> int:
     """The size that Spark expects of a logical plan. Asking for it runs no job."""
     return int(plan.stats().sizeInBytes())

@@ -33,8 +33,8 @@ def check_unique_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that several observations state, and whether their values conflict."""
     # Most keys occur once. Counting their hashes rules those out with a narrow shuffle.
     hashed = rows.withColumn("key_hash", F.xxhash64(*key))
-    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
-    suspects = lookup(hashed, materialize(repeated), ["key_hash"], "left_semi")
+    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
+    suspects = lookup(hashed, materialize(repeated), ["key_hash"], "left_semi", counts="count")
     # An id has only one value, so ids can be counted per value and then added up. Each step
     # shrinks a heavily restated key before the next one brings it together.
     per_value = suspects.groupBy(*key, present("value").alias("value")).agg(
