@@ -102,7 +102,7 @@ def _after_first(rows: DataFrame, key: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (key, "doc", "start")]
     earliest = F.min(F.struct("doc", "start", *others)).alias("first")
     firsts = rows.groupBy(key).agg(earliest, F.count("*").alias("count")).where("count > 1")
-    joined = lookup(rows, stored(firsts.select(key, "first")), [key], "inner")
+    joined = lookup(rows, stored(firsts), [key], "inner", counts="count").drop("count")
     return joined.where("doc != first.doc OR start != first.start")
 
 

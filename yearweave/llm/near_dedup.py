@@ -85,7 +85,7 @@ def _exact_copies(texts: DataFrame) -> DataFrame:
     """Each `doc` whose text an earlier one has, with the first such document as its `parent`."""
     digests = stored(texts.select("doc", F.unhex(F.sha2("text", 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("doc").alias("parent"), F.count("*").alias("n"))
-    copies = lookup(digests, stored(groups.where("n > 1")), ["digest"], "inner")
+    copies = lookup(digests, stored(groups.where("n > 1")), ["digest"], "inner", counts="n")
     return stored(copies.where("doc != parent").select("doc", "parent"))
 
 
@@ -123,12 +123,12 @@ def _neighbourhoods(sketches: DataFrame, n_bands: int, threshold: float) -> Data
         F.min("own").alias("least_own"),
         F.count("*").alias("n"),
     )
-    members = lookup(banded, stored(buckets.where("n > 1")), ["band"], "inner")
+    members = lookup(banded, stored(buckets.where("n > 1")), ["band"], "inner", counts="n")
     best_possible = (F.col("total") - F.col("own")) / (F.col("total") + F.col("least_own"))
     members = members.where(best_possible >= threshold).select("hub", "doc", "load")
     members = stored(members.distinct())
     sizes = members.groupBy("hub").agg(_slices("load").alias("n_slices"), F.count("*").alias("n"))
-    return lookup(members, stored(sizes.where("n > 1").drop("n")), ["hub"], "inner")
+    return lookup(members, stored(sizes.where("n > 1")), ["hub"], "inner", counts="n").drop("n")
 
 
 def _slices(load: str | Column) -> Column:

@@ -55,7 +55,7 @@ def apply_quality_rules(
     measured = stored(_measure(on_all_cores(texts))).withColumn("base_failed", failed)
 
     hosts = judge_hosts(measured, min_relative_pass_rate)
-    judged = lookup(measured, hosts.select("host", "failure_rate", "rejected"), ["host"])
+    judged = lookup(measured, hosts, ["host"], counts="n_docs")
     return corpus.restore(
         join_by_doc(corpus.rows, judged),
         **{name: name for name in (*_MEASURES, "base_failed")},

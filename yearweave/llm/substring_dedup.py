@@ -48,9 +48,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     corpus = Corpus(docs)
     stretches = stored(corpus.texts.mapInArrow(partial(_name_stretches, window), _STRETCHES))
     shared = stretches.groupBy("symbol").agg(F.sum("occurrences").alias("n")).where("n > 1")
-    shared = stored(shared.select("symbol", (F.col("n") > MAX_SYMBOL_GROUP).alias("crowded")))
-    suspect = F.struct("symbol", "start", "stop", "crowded")
-    suspects = lookup(stretches, shared, ["symbol"], "inner").groupBy("doc")
+    suspect = F.struct("symbol", "start", "stop", (F.col("n") > MAX_SYMBOL_GROUP).alias("crowded"))
+    suspects = lookup(stretches, stored(shared), ["symbol"], "inner", counts="n").groupBy("doc")
     suspects = stored(suspects.agg(F.collect_list(suspect).alias("suspects")))
 
     claims = corpus.texts.join(suspects, "doc").mapInArrow(_spell_out, _CLAIMS)
