@@ -11,7 +11,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, by_id, prose, sample_documents
 from tests.support import assert_rows, large_data_paths, rows_of, sample_dir
 from yearweave.llm import jobs
-from yearweave.llm.mixing import capped_shares, cycling_weights, mix_sources
+from yearweave.llm.mixing import capped_shares, cycling_weights, mix_sources, permuted_blocks
 from yearweave.llm.splitting_tree import multivariate_hypergeometric, split_quotas
 from yearweave.workspace import literal_table
 
@@ -51,6 +51,15 @@ def test_the_tree_deals_out_every_block_once_and_evenly(spark, n_shards):
     assert sorted(loads) == list(range(n_shards)) and np.ptp(list(loads.values())) <= 1
 
 
+def test_blocks_are_permuted_within_quotas_of_any_size(spark):
+    quotas = [0, 1, 2, 360, 2**31 - 1, 10**15]
+    ranges = [(0, source, max(n - 360, 0), min(n, 360)) for source, n in enumerate(quotas)]
+    shares = literal_table(spark, ranges, "shard int, source int, first_block long, n_blocks long")
+    drawn = [row[1:] for row in rows_of(permuted_blocks(shares, quotas, seed=1))]
+    assert len(set(drawn)) == len(drawn) == 3 + 3 * 360
+    assert all(0 <= block < quotas[source] for source, block in drawn)
+
+
 def test_sources_are_thinned_or_repeated_and_reruns_agree(spark):
     sources = ["big"] * 400 + ["small"] * 10 + [None] * 80 + ["unwanted"] * 10
     docs = literal_table(spark, [(n, prose(n, 10), s) for n, s in enumerate(sources)], DOCUMENTS)

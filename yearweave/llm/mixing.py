@@ -8,6 +8,7 @@ number of blocks out among the shards, and each shard then shuffles its own docu
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from random import Random
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,10 +29,8 @@ from yearweave.llm.splitting_tree import split_quotas
 # A source's order is cut into slices of about so many documents, and into at most so many slices.
 SLICE_DOCS, _MAX_SLICES = 64, 2**16
 
-# A prime. Multiplying by it permutes the numbers below any smaller count.
-_STRIDE = 2**31 - 1
-
 _PLANS = "array<struct<n_docs: long, size: long, target: double, epochs: int, remainder: long>>"
+_PERMUTATIONS = "array<struct<quota: long, stride: long, shift: long>>"
 
 
 class Mix(NamedTuple):
@@ -79,10 +78,8 @@ def mix_sources(
     draws = stored(_draws(_in_random_order(sizes, plan, seed), plan, block_docs))
     counts = dict(draws.groupBy("source").agg(F.max("block") + 1).collect())
     quotas = [counts.get(source, 0) for source in range(len(targets))]
-    if max(quotas) >= _STRIDE:
-        raise ValueError("a source has too many blocks; raise block_docs")
     shares = split_quotas(spark, quotas, max(1, math.ceil(sum(targets) / shard_words)), seed)
-    placed = draws.join(_permuted_blocks(shares, quotas, seed), ["source", "block"])
+    placed = draws.join(permuted_blocks(shares, quotas, seed), ["source", "block"])
 
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("doc", "epoch", F.lit(seed)), "doc")
     documents = corpus.restore(
@@ -128,6 +125,17 @@ def cycling_weights(
     return {name: cycle[index % len(cycle)] for index, (name,) in enumerate(names)}
 
 
+def permuted_blocks(shares: DataFrame, quotas: list[int], seed: int) -> DataFrame:
+    """The `block` numbers that each shard draws: its range, under a permutation per source."""
+    random = Random(seed)
+    drawn = constant([_permutation(n, random) for n in quotas], _PERMUTATIONS)[F.col("source")]
+    # The product of two block numbers can exceed a long.
+    number = (F.col("first_block") + F.col("nth")).cast("decimal(19,0)")
+    block = (number * drawn["stride"] + drawn["shift"]) % drawn["quota"]
+    numbered = shares.withColumn("nth", F.explode(indexes(F.col("n_blocks"))))
+    return numbered.select("shard", "source", block.cast("long").alias("block"))
+
+
 def _sizes(corpus: Corpus, names: list[str | None]) -> DataFrame:
     """Each document's size in words, and its source as an index into `names` or just past them."""
     recipe = corpus.rows.sparkSession.range(1, numPartitions=1)
@@ -183,10 +191,9 @@ def _draws(ordered: DataFrame, plan: Column, block_docs: int) -> DataFrame:
     return drawn.select("doc", "epoch", "size", "source", block)
 
 
-def _permuted_blocks(shares: DataFrame, quotas: list[int], seed: int) -> DataFrame:
-    """The `block` numbers that each shard draws: its range, under a permutation per source."""
-    quota = constant(quotas, "array<long>")[F.col("source")]
-    shift = F.pmod(F.xxhash64("source", F.lit(seed)), quota)
-    block = ((F.col("first_block") + F.col("nth")) * _STRIDE + shift) % quota
-    numbered = shares.withColumn("nth", F.explode(indexes(F.col("n_blocks"))))
-    return numbered.select("shard", "source", block.alias("block"))
+def _permutation(quota: int, random: Random) -> dict:
+    """A random affine map of the numbers below `quota` onto themselves."""
+    stride, shift = random.randint(1, quota + 1), random.randint(0, quota)
+    while math.gcd(stride, quota) > 1:
+        stride += 1
+    return dict(quota=quota, stride=stride, shift=shift)
