@@ -13,7 +13,7 @@ import pytest
 from tests.support import assert_rows, physical_plan, rows_of, settings, table_rows
 from yearweave import cli
 from yearweave.operators.layout import normalize_missing
-from yearweave.plans.release import artifacts, jobs
+from yearweave.plans.release import artifacts, editions, jobs
 from yearweave.schema import LEADING_COLUMNS, MEASURES
 from yearweave.sources import csv_files, described, files, json_files
 from yearweave.sources.releases import Release
@@ -228,18 +228,19 @@ def test_the_address_leads_a_plain_reader_to_the_current_files(spark, release_in
     assert delivered() == published
 
 
-def test_each_delivery_is_described_as_its_readers_get_it(spark, release_input):
-    panel = [{"country": "Arden", "year": year, "co2": 1.0} for year in (1999, 2000)]
-    seen = jobs.deliver_release(spark, release_input(panel=panel)).drop("address", "file_count")
-    assert_rows(
-        seen,
-        [
-            *(("old", name, 1, 1, 1999) for name in ("data_csv", "data_json", "sheet_data")),
-            *(("new", name, 2, 2, 2000) for name in ("data_csv", "sheet_data")),
-            ("new", "data_json", 1, 2, 2000),
-            *((moment, "sheet_metadata", 23, None, None) for moment in ("old", "new")),
-        ],
-    )
+def test_a_stopped_edition_stays_hidden_and_its_restart_keeps_the_csv(spark, tables, tmp_path):
+    rows = [{"country": "Arden", "year": year, "co2": 1.0} for year in (1999, 2000)]
+    old, new = (read_table(spark, tables(panel=part), "panel") for part in (rows[:1], rows))
+    root, names = str(tmp_path), ("data_csv", "data_json")
+    editions.publish_data(old, root)
+    editions.draft_data(new, root, "data_csv")
+    written = set(tmp_path.rglob("data_csv/**/part-*"))
+    stopped = editions.describe_data(spark, Release(spark, root))
+    assert_rows(stopped, [(name, 1, 1, 1999) for name in names])
+
+    resumed = editions.describe_data(spark, editions.publish_data(new, root))
+    assert_rows(resumed, [(name, 1, 2, 2000) for name in names])
+    assert written and written == set(tmp_path.rglob("data_csv/**/part-*"))
 
 
 def test_a_described_table_gives_back_all_of_its_metadata(spark, awkward_dir, tmp_path):

@@ -4,17 +4,17 @@ A job that writes returns what it reads back. Run again, it replaces what reader
 """
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearweave.functions.columns import column
 from yearweave.operators import catalog, layout
-from yearweave.plans.release import artifacts, catalog_entries, delivery
+from yearweave.plans.release import artifacts, catalog_entries, delivery, editions
 from yearweave.sources import csv_files, described, json_files, objects
 from yearweave.sources.ordered_text import read_csv_records
-from yearweave.sources.releases import Draft, Release
+from yearweave.sources.releases import Release
 from yearweave.sources.store import Store, save_files, save_tables
 from yearweave.sources.tables import read_panel_metadata, read_table, read_tables
 from yearweave.workspace import literal_table, materialize, new_folder, own_folder
@@ -25,10 +25,6 @@ log = logging.getLogger(__name__)
 PANEL_ENTRY = ("external", "emissions", "panel")
 
 _MANIFEST = "artifact string, source_path string, records bigint, filled_cells bigint"
-_DELIVERIES = (
-    "moment string, artifact string, address string, records bigint, filled_cells bigint, "
-    "latest_year int, file_count bigint"
-)
 
 
 def resolve_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +37,9 @@ def publish_release(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes nothing and returns no rows if the catalog lacks the panel or its codebook does not fit.
     """
-    panel = read_table(spark, data_dir, "panel")
-    if not (published := _publish_panel(spark, data_dir, panel, output_dir)):
+    panel, index = read_tables(spark, data_dir, "panel", "catalog_index")
+    metadata = read_panel_metadata(spark, data_dir)
+    if not (published := editions.publish_listed(panel, metadata, index, PANEL_ENTRY, output_dir)):
         return literal_table(spark, [], _MANIFEST)
     source, release = published
     return artifacts.manifest(spark, release).select(
@@ -162,25 +159,6 @@ def deliver_published(
     )
 
 
-def deliver_release(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    address: str = delivery.ADDRESS,
-) -> DataFrame:
-    """Deliver last year's release and then this year's to one address, reading it after each."""
-    destination, releases = output_dir or new_folder(spark, "public"), new_folder(spark, "release")
-    panel = read_table(spark, data_dir, "panel")
-    editions = {"old": panel.where(F.col("year") < layout.latest_year(panel)), "new": panel}
-    seen = literal_table(spark, [], _DELIVERIES)
-    for moment, rows in editions.items():
-        if not _publish_panel(spark, data_dir, rows, releases):
-            break
-        delivered = deliver_published(spark, releases, destination, address)
-        seen = seen.union(delivered.select(F.lit(moment), "*"))
-    return seen
-
-
 def store_described_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -221,64 +199,3 @@ def upload_releases(spark: SparkSession, data_dir: str, output_dir: str | None =
     if has_exceptions or Store(spark, report).number:
         save_tables(spark, report, exceptions=exceptions)
     return receipts.where("state != 'stale'").drop("state", "stored_key")
-
-
-def resume_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rehearse a release that stops halfway and is restarted, reporting what readers get.
-
-    Last year's release is replaced by the whole panel. Readers look after the `old` release, while
-    the new one is `stopped` between its two files, and when it has been `resumed`.
-    """
-    root = output_dir or new_folder(spark, "rehearsal")
-    panel = read_table(spark, data_dir, "panel")
-
-    def run(rows: DataFrame, stop_halfway: bool = False) -> Release:
-        draft = Draft(spark, root, rows)
-        draft.add(data_csv=partial(csv_files.write_csv, rows))
-        if not stop_halfway:
-            draft.add(data_json=partial(json_files.write_json, rows))
-            draft.publish()
-        return Release(spark, root)
-
-    seen = {
-        "old": run(panel.where(F.col("year") < layout.latest_year(panel))),
-        "stopped": run(panel, stop_halfway=True),
-        "resumed": run(panel),
-    }
-    views = (_extent(spark, release, moment) for moment, release in seen.items())
-    return reduce(DataFrame.union, views)
-
-
-def _publish_panel(
-    spark: SparkSession, data_dir: str, panel: DataFrame, output_dir: str | None
-) -> tuple[str, Release] | None:
-    """The catalog's path for the panel and the new release, or None if it may not go out."""
-    source = catalog.latest_path(read_table(spark, data_dir, "catalog_index"), *PANEL_ENTRY)
-    if source is None:
-        log.error("Nothing published: the catalog has no entry %s", "/".join(PANEL_ENTRY))
-        return None
-    try:
-        return source, artifacts.publish(panel, read_panel_metadata(spark, data_dir), output_dir)
-    except artifacts.CodebookMismatch as mismatch:
-        log.error("Nothing published: %s", mismatch)
-        return None
-
-
-def _extent(spark: SparkSession, release: Release, moment: str) -> DataFrame:
-    """How many countries, records and years the release's two data artifacts hold."""
-    documents = json_files.read_json(spark, release.folder("data_json"))
-    keys = {
-        "data_csv": csv_files.read_csv(spark, release.folder("data_csv")),
-        "data_json": documents.select("country", F.explode("years").alias("year")),
-    }
-    extents = (
-        records.agg(
-            F.lit(moment).alias("moment"),
-            F.lit(artifact).alias("artifact"),
-            F.count_distinct("country").alias("countries"),
-            F.count("*").alias("records"),
-            F.max("year").alias("latest_year"),
-        )
-        for artifact, records in keys.items()
-    )
-    return reduce(DataFrame.union, extents)
