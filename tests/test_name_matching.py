@@ -84,6 +84,41 @@ def test_values_outweigh_a_similar_spelling(spark, tables):
     )
 
 
+@pytest.mark.parametrize("n_places", [5, 150])
+def test_a_series_is_compared_with_every_place_in_a_crowd(spark, tables, n_places):
+    # All places have the same first 12 values. The last one sent is 2 percent off that of
+    # "Place 3", which is close enough to agree but gives the two no fingerprint of their own.
+    common = [10.0 + year for year in range(12)]
+    series = {f"Place {n}": [*common, 30 * 1.1**n] for n in range(n_places)}
+    sent = {
+        "Known by its end": [*common, series["Place 3"][-1] * 0.98],
+        "Any of them": common,
+        "None of them": [*common[:3], *[0.5] * 10],
+    }
+    data_dir = tables(
+        entities=[{"country": name, "kind": "leaf"} for name in series],
+        panel=[
+            {"country": name, "year": year, "co2": value}
+            for name in series
+            for year, value in enumerate(series[name])
+        ],
+        observations=[
+            observation(entity=name, year=year, value=value / 3.664, unit="MtC")
+            for name in sent
+            for year, value in enumerate(sent[name])
+        ],
+    )
+    links = match_entities_by_series(spark, data_dir)
+    assert_rows(
+        links.select("entity", "country", "basis", "agreeing_cells"),
+        [
+            ("Known by its end", "Place 3", "values", 13),
+            ("Any of them", None, "ambiguous", 12),
+            ("None of them", None, None, None),
+        ],
+    )
+
+
 @pytest.fixture(scope="module")
 def histories() -> dict[str, tuple[dict, dict, list[tuple]]]:
     """Per dataset: the series of an old and a new release, and the fates between them."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yearweave.functions.text import fold_name
 from yearweave.operators import series_matching
-from yearweave.operators.balance import top_per_key
+from yearweave.operators.balance import spread, top_per_key
 from yearweave.operators.layout import measure_columns, to_long
 from yearweave.operators.names import spelled_like, unknown_rows
 from yearweave.operators.observations import carbon_to_co2, merge_sources, usable
@@ -52,7 +52,7 @@ def match_entities(
     by_values = series_matching.candidates(probes, published.join(distinct, "name", "left_semi"))
     pairs = materialize(by_values.union(by_spelling).distinct())
     cell_counts = series_matching.agreement(
-        pairs, probes, published, tolerance=_TOLERANCE, max_bias=_MAX_BIAS
+        spread(pairs), probes, published, tolerance=_TOLERANCE, max_bias=_MAX_BIAS
     )
     evidence = (
         pairs.join(cell_counts, ["name", "target"], "left")
@@ -72,7 +72,6 @@ def _best_links(evidence: DataFrame) -> DataFrame:
         "both": (is_misspelled | is_extended) & series_matching.is_convincing(min_cells=1),
         "values": agreeing - 2 * (shared - agreeing) >= _MIN_LOG_ODDS,
         "spelling": is_misspelled & (shared < _CELLS_TO_CONTRADICT),
-        "ambiguous": F.max("country").over(Window.partitionBy("entity")).isNull(),
     }
     basis = F.coalesce(*(F.when(applies, name) for name, applies in bases.items()))
     strength = F.array_position(F.lit(list(bases)), F.col("basis"))

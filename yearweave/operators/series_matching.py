@@ -1,9 +1,9 @@
 """Recognise a place by its numbers when its name has changed.
 
 Series are rows of `name`, `indicator`, `year` and `value`. A fingerprint is a value's size and the
-steps that follow it, all coarsely binned. Every cell has fingerprints of several lengths. Where a
-short one fits a crowd of targets, the longer ones tell them apart. So a fingerprint leads to a few
-candidates at most, and the work grows linearly with the number of places.
+steps that follow it, all coarsely binned. Every cell has fingerprints of several lengths. Any two
+series with a fingerprint in common are compared, however many others have it too. A crowd therefore
+costs its probes times its targets, and that work is dealt out in blocks.
 
 All functions compare only series that agree in the `scope` columns.
 """
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import is_finite
-from yearweave.operators.balance import top_per_key
+from yearweave.operators.balance import lookup
+from yearweave.workspace import materialize
 
 # The relative width of the bin for a value's size, and the number of steps after it. A fine bin
 # recognises a copied value, a wide one survives a provider's steady bias, and many steps stay
@@ -23,22 +24,26 @@ from yearweave.operators.balance import top_per_key
 _FINGERPRINTS = ((1e-4, 0), (0.02, 1), (0.05, 3), (0.5, 4), (0.5, 7), (0.05, 10))
 _STEP_BIN = 0.04
 
-# A fingerprint that fits more targets than this is crowded.
-_MAX_OWNERS = 3
+# About so many owners of one fingerprint share a join key. It affects only how tasks are loaded.
+_OWNERS_PER_BLOCK = 64
 
 
 def candidates(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each probe's `name` with every `target` that has an uncrowded fingerprint of it.
-
-    A probe with crowded fingerprints also gets one row without a target.
-    """
-    asked = _fingerprints(probes, scope)
-    owned = _fingerprints(targets, scope).join(asked, "fingerprint", "left_semi")
-    # One owner more than the limit is enough to recognise a crowd, however large it is.
-    some = top_per_key(owned, ["fingerprint"], ["name"], _MAX_OWNERS + 1)
-    names = F.when(F.count("*") <= _MAX_OWNERS, F.collect_list("name")).alias("owners")
-    matches = asked.join(some.groupBy("fingerprint").agg(names), "fingerprint")
-    return matches.select(*scope, "name", F.explode_outer("owners").alias("target")).distinct()
+    """Each probe's `name` with every `target` that has a fingerprint of it."""
+    asked = materialize(_fingerprints(probes, scope))
+    owned = materialize(_fingerprints(targets, scope).join(asked, "fingerprint", "left_semi"))
+    crowds = owned.groupBy("fingerprint").count().where(F.col("count") > _OWNERS_PER_BLOCK)
+    crowds = materialize(crowds)
+    n_blocks = F.ceil(F.coalesce("count", F.lit(1)) / _OWNERS_PER_BLOCK)
+    owners = lookup(owned, crowds, ["fingerprint"], counts="count").select(
+        "fingerprint",
+        F.pmod(F.xxhash64("name"), n_blocks).alias("block"),
+        F.col("name").alias("target"),
+    )
+    every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+    askers = lookup(asked, crowds, ["fingerprint"]).withColumn("block", every_block)
+    matches = askers.join(owners, ["fingerprint", "block"])
+    return matches.select(*scope, "name", "target").distinct()
 
 
 def equal_series(series: DataFrame) -> DataFrame:
