@@ -211,3 +211,29 @@ def test_fates_of_vanished_places_are_told_from_their_numbers(spark, tables, his
     expected = [(name, *fate) for name, history in histories.items() for fate in history[2]]
     assert_rows(found.select("dataset", "country", "fate", "successor"), expected)
     assert_rows(found.where("ambiguous").select("dataset"), [("twins",)] * 5)
+
+
+def test_sums_are_found_in_a_wide_field_or_left_unresolved(spark, tables):
+    random = Random(1)
+    crowd = {f"P{n}": [random.uniform(10, 90) for _ in range(8)] for n in range(300)}
+    pair = [a + b for a, b in zip(crowd["P7"], crowd["P200"])]
+    histories = {
+        "split": ({"U": pair, "Tiny": [1.0] * 8}, crowd),
+        "merger": (crowd, {"U": pair}),
+        "large": ({"U": [random.uniform(240, 260) for _ in range(8)]}, crowd),
+    }
+    files = [(name, side) for name, history in histories.items() for side in history]
+    archive = []
+    for number, (name, places) in enumerate(files):
+        lines = [f"{n},{y},,{v:.3f}" for n in places for y, v in enumerate(places[n], start=2015)]
+        text = "\n".join(["country,year,iso_code,co2", *lines])
+        archive.append({"release_id": number, "dataset": name, "version": "2020", "data_csv": text})
+    found = detect_entity_splits(spark, tables(release_archive=archive))
+    expected = [
+        *(("split", "U", "split", part) for part in ("P7", "P200")),
+        ("split", "Tiny", "dropped", None),
+        *(("merger", part, "merged", "U") for part in ("P7", "P200")),
+        *(("merger", other, "dropped", None) for other in crowd.keys() - {"P7", "P200"}),
+        ("large", "U", "unresolved", None),
+    ]
+    assert_rows(found.select("dataset", "country", "fate", "successor"), expected)

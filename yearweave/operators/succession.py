@@ -40,6 +40,9 @@ def entity_fates(archive: DataFrame) -> DataFrame:
 
     The fate is `renamed`, `split`, `merged`, or `dropped`, which has no successor. A link is
     `ambiguous` if other places would fit just as well, as when two have the same numbers.
+
+    A place is `dropped` only if every sum was tried or ruled out. It is `unresolved` if no place
+    and no pair fits, but the larger sets that might are too many to try.
     """
     changes = _changed_places(archive)
     vanished = changes.where(F.col("status") == "vanished")
@@ -109,7 +112,7 @@ def _examine_release(cells: pd.DataFrame) -> pd.DataFrame:
     """Link a release's open places, by the strictest standard first. Each is used only once."""
     place, names = pd.factorize(cells["name"], sort=True)
     status = cells["status"].fillna("stayed").groupby(place).first().to_numpy()
-    is_open, links = np.ones(len(names), bool), []
+    is_open, in_doubt, links = np.ones(len(names), bool), np.zeros(len(names), bool), []
     for series, for_one, for_several in _readings(cells, place, status == "stayed"):
         has_twin = pd.DataFrame(series).assign(status=status).duplicated(keep=False)
         searches = [
@@ -121,10 +124,16 @@ def _examine_release(cells: pd.DataFrame) -> pd.DataFrame:
             is_whole = (status == "vanished") == whole_vanished
             for whole in np.flatnonzero(is_open & is_whole):
                 field = np.flatnonzero(is_open & ~is_whole)
-                if len(field) and (match := search(series[whole], series[field], standard)):
+                if not len(field):
+                    break
+                match, is_complete = search(series[whole], series[field], standard)
+                if match:
                     is_open[[whole, *field[match.parts]]] = False
                     match = match._replace(ambiguous=match.ambiguous or has_twin[whole])
                     links += _links(whole, field[match.parts], status, names, match)
+                elif not is_complete:
+                    in_doubt[whole if whole_vanished else field] = True
+    links += [(name, "unresolved", None, None, None, None) for name in names[is_open & in_doubt]]
     return pd.DataFrame([(cells["release_id"].iloc[0], *link) for link in links])
 
 
