@@ -48,12 +48,15 @@ def repeated_words(texts, width: int) -> list[tuple]:
     return results
 
 
-def repeated_lines(texts, width: int) -> list[tuple]:
+def repeated_lines(texts, width: int, long_line_words: int | None = None) -> list[tuple]:
     """Per text: lines, removed lines and what is kept."""
     seen, results = set(), []
     for text in texts:
         lines, removed = text.split("\n") if text else [], set()
-        for run in windows([at for at, line in enumerate(lines) if words(line)], width):
+        runs = list(windows([at for at, line in enumerate(lines) if words(line)], width))
+        if long_line_words is not None and width > 1:
+            runs += [[at] for at, line in enumerate(lines) if len(words(line)) > long_line_words]
+        for run in runs:
             content = tuple(lines[at] for at in run)
             if content in seen:
                 removed.update(range(run[0], run[-1] + 1))

@@ -15,6 +15,14 @@ def test_later_runs_go_as_far_as_they_match(spark):
     assert by_id(remove_repeated_lines(documents(spark, texts)), "text") == kept
 
 
+def test_pairs_of_lines_and_long_single_lines_go(spark):
+    long, short = " " + "\t ".join(["w"] * 51), "w " * 50
+    texts = [f"a\nb\n{long}\nc\n{short}", "x\na\nb", f"y\n{long}\nz", long, short]
+    kept = [texts[0], "x", "y\nz", "", short]
+    cut = remove_repeated_lines(documents(spark, texts), 2, 1, long_line_words=50)
+    assert by_id(cut, "text") == kept
+
+
 @pytest.mark.parametrize("width, gram", [(1, 1), (3, 2), (5, 1)])
 def test_odd_texts(spark, as_if_large, width, gram):
     texts = odd_texts(width)
@@ -24,6 +32,6 @@ def test_odd_texts(spark, as_if_large, width, gram):
 
 def test_the_job_on_the_sample_corpus(spark):
     result = jobs.line_dedup(spark, sample_dir("sf0.01"))
-    expected = brute_force.repeated_lines(sample_texts(), 3)
+    expected = brute_force.repeated_lines(sample_texts(), 2, long_line_words=50)
     expected = [(*counts, brute_force.sha256(kept)) for *counts, kept in expected]
     assert by_id(result, "n_lines", "n_removed", "kept_sha256") == expected

@@ -63,8 +63,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every run of three or more lines that also starts earlier, and digest the rest."""
-    cut = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    """Remove later copies of two or more lines, or of one of over 50 words, and digest the rest."""
+    docs = read_table(spark, data_dir, "documents")
+    cut = remove_repeated_lines(docs, min_lines=2, gram_lines=1, long_line_words=50)
     digest = F.sha2(text_or_empty(), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_lines", "n_removed", digest)
 

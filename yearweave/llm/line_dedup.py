@@ -13,26 +13,33 @@ from yearweave.llm.spans import kept_elements, with_cuts
 from yearweave.operators.balance import lookup
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, long_line_words: int | None = None
+) -> DataFrame:
     """Delete every run of at least `min_lines` lines that also starts earlier in the corpus.
 
     Earlier means in an earlier document, or earlier in the same one, so the first copy stays. Lines
     end at line feeds and are compared unchanged, each by a 64-bit hash. Blank lines neither count
     nor break a run; those inside a deleted run go with it. A fingerprint covers `gram_lines` lines,
-    which affects only the cost.
+    which affects only the cost. A line of more than `long_line_words` words is a run by itself.
 
     Adds `n_lines` and `n_removed`, both with blank lines, and `text` becomes the kept lines. A null
     or empty text has no lines and stays as it is.
     """
     if min_lines < 1 or gram_lines < 1:
         raise ValueError("min_lines and gram_lines must be at least 1")
+    if long_line_words is not None and long_line_words < 0:
+        raise ValueError("long_line_words must not be negative")
     gram_lines = min(gram_lines, min_lines)
     corpus = Corpus(docs)
     fingerprints = stored(_winnow(corpus.texts, min_lines, gram_lines))
     runs = stored(_extend(_after_first(fingerprints, "fingerprint"), min_lines, gram_lines))
 
     # A run that differs from the fingerprint's first occurrence may still equal a later one.
-    others = _after_first(runs.where("NOT matched").select("run", "doc", "start", "stop"), "run")
+    undecided = runs.where("NOT matched").select("run", "doc", "start", "stop")
+    if long_line_words is not None:
+        undecided = undecided.unionByName(stored(_long_lines(corpus.texts, long_line_words)))
+    others = _after_first(undecided, "run")
     spans = runs.where("matched").unionByName(others, allowMissingColumns=True)
 
     rows = with_cuts(corpus.rows, spans).withColumn("lines", evaluated_once(_lines()))
@@ -49,6 +56,15 @@ def _lines() -> Column:
     return F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
 
 
+def _long_lines(texts: DataFrame, n_words: int) -> DataFrame:
+    """Each line of more than `n_words` words, as a run of one line."""
+    space, other = f"[{WHITESPACE}]", f"[^{WHITESPACE}]"
+    is_long = F.col("line").rlike(f"^{space}*+(?:{other}++{space}++){{{n_words}}}+{other}")
+    lines = texts.select("doc", F.posexplode(_lines()).alias("start", "line")).where(is_long)
+    run = F.array(F.xxhash64("line")).alias("run")
+    return lines.select(run, "doc", "start", (F.col("start") + 1).alias("stop"))
+
+
 def _winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     """One row per selected fingerprint, with the lines of all the runs that selected it.
 
