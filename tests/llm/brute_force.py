@@ -3,8 +3,11 @@
 import hashlib
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
+
+import xxhash
 
 
 def words(text: str | None) -> list[str]:
@@ -136,3 +139,90 @@ def shards(texts, n_shards: int) -> list[tuple]:
         filled[shard] += 1
         before += size
     return results
+
+
+def simhash(text: str | None) -> int:
+    """The bits that most of the hashes of a text's three-word shingles have."""
+    found = words((text or "").encode().lower().decode())
+    shingles = windows(found, min(3, len(found))) if found else []
+    hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def hamming_components(prints: list[int], radius: int) -> list[int]:
+    """Per fingerprint, the least index that a chain of close pairs leads to."""
+    labels = list(range(len(prints)))
+    for one, other in combinations(range(len(prints)), 2):
+        if labels[one] != labels[other] and (prints[one] ^ prints[other]).bit_count() <= radius:
+            keep, drop = sorted((labels[one], labels[other]))
+            labels = [keep if label == drop else label for label in labels]
+    return labels
+
+
+def importance_sample(texts, targets, percent: int = 5) -> list[tuple]:
+    """Per text, whose index is its id: features, weight, score and rank."""
+
+    def buckets(text: str | None) -> list[int]:
+        runs = (run for width in (1, 2, 3) for run in windows(plain_words(text), width))
+        return [zlib.crc32(" ".join(run).encode()) % 10_000 for run in runs]
+
+    def gain(bucket: int) -> int:
+        above = (target[bucket] + 1.0) * (n_source + 10_000.0)
+        return math.floor(1000 * math.log(above / ((source[bucket] + 1.0) * (n_target + 10_000.0))))
+
+    found = list(map(buckets, texts))
+    source = Counter(bucket for own in found for bucket in own)
+    target = Counter(bucket for text in targets for bucket in buckets(text))
+    n_source, n_target, results = source.total(), target.total(), []
+    gains = list(map(gain, range(10_000)))
+    for doc_id, own in enumerate(found):
+        weight, lot = sum(gains[bucket] for bucket in own), int(sha256(f"42:{doc_id}")[:8], 16)
+        noise = math.floor(-1000 * math.log(-math.log((lot + 0.5) / 2**32)))
+        results.append((len(own), weight, weight + noise))
+    eligible = [doc_id for doc_id, text in enumerate(texts) if len(plain_words(text)) >= 20]
+    drawn = sorted(eligible, key=lambda n: -results[n][2])[: percent * len(eligible) // 100]
+    return [(*row, drawn.index(n) + 1 if n in drawn else None) for n, row in enumerate(results)]
+
+
+def repaired_conversation(turns: list[tuple]) -> tuple[tuple, list[tuple]]:
+    """From turn numbers, roles and texts: the report's values, and the repaired roles and texts.
+
+    Repairs grow turn by turn. Of those whose roles so far end alike, only the best is kept.
+    """
+    turns = sorted((n is not None, n, role or "", text or "") for n, role, text in turns)
+    numbers, said = {n for _, n, _, _ in turns if n is not None}, [turn[2:] for turn in turns]
+
+    def fault(index: int) -> str | None:
+        if not (found := words(said[index][1])):
+            return "blank"
+        if said[index] in said[:index]:
+            return "duplicate"
+        return None if found[-1][-1] in ".!?" else "truncated"
+
+    def initials(written: list[tuple]) -> str:
+        return "".join(role[:1] or "?" for role, _ in written)
+
+    def grown(repairs: list[tuple], edits: list[tuple]) -> list[tuple]:
+        best = {}
+        longer = ((c + cost, a + edit, w + new) for c, a, w in repairs for cost, edit, new in edits)
+        for repair in sorted(longer):
+            if re.fullmatch("s?(ua)*u?", initials(repair[2])):
+                best.setdefault(initials(repair[2][-1:]), repair)
+        return list(best.values())
+
+    def with_insertions(repairs: list[tuple]) -> list[tuple]:
+        edits = [(0, "", []), (2, "I", [("user", "")]), (2, "I", [("assistant", "")])]
+        return grown(grown(repairs, edits), edits)
+
+    faults, repairs = list(map(fault, range(len(said)))), with_insertions([(0, "", [])])
+    for (role, text), found in zip(said, faults, strict=True):
+        edits, extra = [(3, "D", [])], int(found == "truncated")
+        if found not in ("blank", "duplicate"):
+            edits += [(extra, "K", [(role, text)])]
+            edits += [(2 + extra, "R", [(other, text)]) for other in ("user", "assistant")]
+        repairs = with_insertions(grown(repairs, edits))
+    cost, audit, written = min(r for r in repairs if re.fullmatch("(s?(ua)+)?", initials(r[2])))
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in pairwise(initials(said)))
+    counts = map(faults.count, ("blank", "duplicate", "truncated"))
+    return (gaps, *counts, illegal, cost, audit), written

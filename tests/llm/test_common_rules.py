@@ -12,11 +12,13 @@ from tests.llm.corpora import DOCUMENTS, benchmark, sample_documents
 from tests.support import assert_rows, physical_plan, rows_of, sample_dir, table_rows
 from yearweave.llm import corpus, jobs
 from yearweave.llm.decontamination import find_contamination
+from yearweave.llm.importance import resample_towards
 from yearweave.llm.line_dedup import remove_repeated_lines
 from yearweave.llm.mixing import mix_sources
 from yearweave.llm.near_dedup import find_near_duplicates
 from yearweave.llm.quality import apply_quality_rules
 from yearweave.llm.sharding import assign_shards
+from yearweave.llm.simhash import find_simhash_duplicates
 from yearweave.llm.substring_dedup import remove_repeated_words
 from yearweave.llm.suffix_dedup import remove_repeated_bytes
 from yearweave.llm.token_counts import Vocabulary, count_tokens
@@ -35,6 +37,9 @@ OPERATORS = {
     "words": (remove_repeated_words, "n_removed", [60, 60, 60, 0, 0]),
     "lines": (remove_repeated_lines, "n_removed", [60, 0, 60, 0, 0]),
     "near": (find_near_duplicates, "is_duplicate", [True, False, True, False, True]),
+    "near classes": (find_near_duplicates, "class_id", [7, 7, 7, 1, 1]),
+    "simhash": (find_simhash_duplicates, "component_id", [7, 7, 7, 1, 1]),
+    "importance": (lambda docs: resample_towards(docs, docs), "n_features", [177, 177, 177, 0, 0]),
     "quality": (apply_quality_rules, "kept", [True, True, True, False, False]),
     "shards": (lambda docs: assign_shards(docs, 3), "shard", [2, 0, 1, 0, 0]),
     "tokens": (lambda docs: count_tokens(docs, Vocabulary({"▁": -1})), "n_tokens", [2, 2, 2, 0, 0]),

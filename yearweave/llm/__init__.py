@@ -1,7 +1,7 @@
 """Prepare a text corpus for training language models: filter, deduplicate, mix and encode it.
 
-Every operator takes a DataFrame with an integer `doc_id` and a string `text`. These rules hold for
-all of them, and each operator's docstring adds its own:
+Every operator on documents takes a DataFrame with an integer `doc_id` and a string `text`. These
+rules hold for all of them, and each operator's docstring adds its own:
 
 - Every row is a document. A repeated row is a further copy of the same text.
 - Documents are ordered by `doc_id`, null last. Equal ids are ordered by a hash of the text.

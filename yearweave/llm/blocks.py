@@ -33,11 +33,15 @@ class Words(NamedTuple):
         """A 64-bit hash per vocabulary entry, the same in every block."""
         return hash_strings(self.vocabulary)
 
-    def phrases(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-        """For each range of words, those words with a space after each."""
+    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words with a space after each, and the offsets at which they begin."""
         space, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" ", b""))
         spaced = pc.binary_join_element_wise(self.vocabulary, nothing, space)
-        data, offsets = flat_bytes(spaced.take(self.codes))
+        return flat_bytes(spaced.take(self.codes))
+
+    def phrases(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """For each range of words, those words with a space after each."""
+        data, offsets = self.spaced()
         return substrings(data, offsets[starts], offsets[stops])
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearweave.functions.columns import column
-from yearweave.operators.balance import spread
+from yearweave.operators.balance import lookup, spread
+from yearweave.operators.ordering import with_position
 from yearweave.workspace import materialize
 
 # The characters that separate words: space, tab, line feed, vertical tab, form feed and return.
@@ -35,10 +36,8 @@ class Corpus:
         self.columns = docs.columns
         rows = packed(docs)
         unusable_ids = rows.groupBy("doc").count().where("count > 1 OR doc IS NULL")
-        if not unusable_ids.isEmpty():
-            ordered = in_document_order(rows, "doc")
-            rows = stored(ordered.withColumn("doc", F.monotonically_increasing_id()))
-        self.rows = rows
+        self._is_renumbered = not unusable_ids.isEmpty()
+        self.rows = stored(_renumbered(rows)) if self._is_renumbered else rows
 
     @property
     def texts(self) -> DataFrame:
@@ -49,6 +48,13 @@ class Corpus:
         """The UTF-8 size of all texts."""
         return self.rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
 
+    def with_id(self, findings: DataFrame, key: str) -> DataFrame:
+        """Add `<key>_id`: the `doc_id` of the document whose key the column `key` holds."""
+        if not self._is_renumbered:
+            return findings.withColumn(f"{key}_id", F.col(key))
+        ids = self.rows.select("doc", F.col("rest.doc_id").cast("long")).toDF(key, f"{key}_id")
+        return lookup(findings, ids, [key])
+
     def restore(self, rows: DataFrame, /, **added: str | Column) -> DataFrame:
         """Give rows that derive from `self.rows` the input's columns again, and the added ones."""
         return unpacked(rows, self.columns, **added)
@@ -129,6 +135,17 @@ def constant(value: list | dict, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def _renumbered(rows: DataFrame) -> DataFrame:
+    """Packed rows with their place in document order as `doc`, however they are partitioned."""
+    ties = {
+        "text_hash": F.xxhash64("text"),
+        "rest_hash": F.xxhash64(F.col("rest").cast("string")),
+        "origin": F.spark_partition_id(),
+    }
+    numbered = with_position(rows.withColumns(ties), [F.asc_nulls_last("doc"), *ties])
+    return numbered.select(F.col("position").alias("doc"), "text", "rest")
+
+
 @contextmanager
 def _step_settings(spark: SparkSession) -> Iterator[None]:
     """Hold the settings while a step runs. Of overlapping steps, the first one restores them."""

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from yearweave.llm.corpus import text_or_empty
 from yearweave.llm.decontamination import find_contamination
+from yearweave.llm.importance import resample_towards
 from yearweave.llm.line_dedup import remove_repeated_lines
 from yearweave.llm.mixing import cycling_weights, mix_sources
 from yearweave.llm.near_dedup import find_near_duplicates
 from yearweave.llm.quality import apply_quality_rules
 from yearweave.llm.sharding import assign_shards
+from yearweave.llm.simhash import find_simhash_duplicates
 from yearweave.llm.substring_dedup import remove_repeated_words
 from yearweave.llm.suffix_dedup import remove_repeated_bytes
 from yearweave.llm.token_counts import Vocabulary, count_tokens
@@ -119,5 +121,17 @@ def token_export(
     return read_documents(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint, and the component of those within two bits."""
+    found = find_simhash_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "fingerprint", "component_id")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and rank the twentieth that is drawn."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample_towards(docs, benchmark).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -52,9 +52,9 @@ def find_near_duplicates(
     distinct text once, so adding exact copies changes no verdict. The default bands miss a pair at
     the threshold once in 20,000 times, and one at 0.9 once in five billion.
 
-    Adds `class_id`, the key of the class's first document (its `doc_id`, see `Corpus`), and
-    `is_duplicate`, which is true for all the others. A text with fewer words than a shingle matches
-    only the same words. Null, empty and blank texts form one class.
+    Adds `class_id`, the `doc_id` of the class's first document, and `is_duplicate`, which is true
+    for all the others, repeated rows included. A text with fewer words than a shingle matches only
+    the same words. Null, empty and blank texts form one class.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -74,10 +74,11 @@ def find_near_duplicates(
 
     copies = lookup(copies, classes.toDF("parent", "root"), ["parent"])
     classes = classes.union(copies.select("doc", F.coalesce("root", "parent")))
+    is_duplicate = F.col("parent").isNotNull()
     return corpus.restore(
-        join_by_doc(corpus.rows, classes, "left"),
-        class_id=F.coalesce("parent", "doc"),
-        is_duplicate=F.col("parent").isNotNull(),
+        join_by_doc(corpus.rows, corpus.with_id(classes, "parent"), "left"),
+        class_id=F.when(is_duplicate, F.col("parent_id")).otherwise(F.col("rest.doc_id")),
+        is_duplicate=is_duplicate,
     )
 
 
