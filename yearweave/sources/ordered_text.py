@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from yearweave.workspace import literal_table
 
+# Spark names a file by the task that writes it and by that task's count of files.
+PART_NAME = r"part-(\d+)-[^/]*[-.]c(\d+)\.[a-z0-9.]+$"
+
 _BLOCK = ["file", "block"]
 
 
@@ -25,7 +28,7 @@ def bounded_writer(rows: DataFrame, max_records: int) -> DataFrameWriter:
 
 def file_order(path: str) -> tuple[int, int, str]:
     """What sorts part files as they were written: the task, then its count of files."""
-    numbers = re.search(r"part-(\d+)-[^/]*-c(\d+)\.[a-z.]+$", path)
+    numbers = re.search(PART_NAME, path)
     return (int(numbers[1]), int(numbers[2]), path) if numbers else (0, 0, path)
 
 
