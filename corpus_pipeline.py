@@ -16,6 +16,8 @@ from yearweave.llm.quality import apply_quality_rules
 from yearweave.llm.sharding import assign_shards
 from yearweave.sources.tables import read_table
 
+N_SHARDS = 16
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, null texts among them, and those of failing sources."""
@@ -34,13 +36,17 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources supply words as 1 to 2 to 3, in turn."""
-    return unpacked(mix_sources(_shielded(docs), cycling_weights(docs)).documents, docs.columns)
+    """Leave out or repeat documents until the sources supply words as 1 to 2 to 3, in turn.
+
+    The rows come in the shuffled order of the mix, and are stored in it.
+    """
+    mixed = mix_sources(_shielded(docs), cycling_weights(docs), min_shards=N_SHARDS)
+    return unpacked(mixed.documents, docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats too, a place in one of 16 shards of nearly equal size."""
-    return assign_shards(docs)
+    """Cut the rows, in the order in which they are stored, into shards of nearly equal size."""
+    return assign_shards(docs, N_SHARDS, keep_order=True)
 
 
 STAGES = [

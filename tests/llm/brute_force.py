@@ -5,6 +5,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import xxhash
@@ -226,3 +227,38 @@ def repaired_conversation(turns: list[tuple]) -> tuple[tuple, list[tuple]]:
     illegal = sum(a + b not in ("su", "ua", "au") for a, b in pairwise(initials(said)))
     counts = map(faults.count, ("blank", "duplicate", "truncated"))
     return (gaps, *counts, illegal, cost, audit), written
+
+
+def spark_hash(*fields: tuple[int, int]) -> int:
+    """Spark's `xxhash64` of integers, each given with its width in bytes."""
+    state = 42
+    for value, width in fields:
+        state = xxhash.xxh64_intdigest(value.to_bytes(width, "little", signed=True), state)
+    return state - 2**64 * (state >> 63)
+
+
+def mix_account(rows: list[tuple]) -> list[tuple]:
+    """From ids, texts and sources, per row: id, size, its source's size and target, and draws."""
+    names = sorted({source for *_, source in rows}, key=lambda name: (name is None, name))
+    weights = {name: 1 + rank % 3 for rank, name in enumerate(names)}
+    members = {name: [(n, len(words(text))) for n, text, s in rows if s == name] for name in names}
+    sizes = {name: sum(size for _, size in members[name]) for name in names}
+    capped = set()
+    while True:
+        left = sum(sizes.values()) - 3 * sum(sizes[name] for name in capped)
+        unit = Fraction(left, sum(weights[name] for name in weights.keys() - capped))
+        targets = {n: 3 * sizes[n] if n in capped else unit * weights[n] for n in names}
+        if not (over := {name for name in names if targets[name] > 3 * sizes[name]}):
+            break
+        capped |= over
+
+    results = []
+    for name in names:
+        epochs, remainder = divmod(round(targets[name]), sizes[name] or 1)
+        lots = {doc_id: spark_hash((doc_id, 8), (0, 4)) for doc_id, _ in members[name]}
+        n_slices, before = math.ceil(len(lots) / 64), 0
+        for doc_id, size in sorted(members[name], key=lambda m: (lots[m[0]] % n_slices, lots[m[0]])):
+            n_draws = epochs + (before + size / 2 < remainder)
+            results.append((doc_id, size, sizes[name], float(targets[name]), n_draws))
+            before += size
+    return results

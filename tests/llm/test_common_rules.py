@@ -2,13 +2,14 @@
 
 import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.corpora import DOCUMENTS, benchmark, sample_documents
+from tests.llm.corpora import DOCUMENTS, benchmark, prose, sample_documents
 from tests.support import assert_rows, physical_plan, rows_of, sample_dir, table_rows
 from yearweave.llm import corpus, jobs
 from yearweave.llm.decontamination import find_contamination
@@ -117,6 +118,14 @@ def test_no_step_of_the_dataframe_only_operators_runs_python(spark, monkeypatch,
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian", "".join(map(physical_plan, steps)))
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark):
+    rows = [(1, prose(1, 300_000), "web"), (2, TEXT, "web")]
+    docs = literal_table(spark, rows, DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, sample_dir("sf0.001")))
+        assert_rows(docs.select("doc_id", "text", "source"), rows)
+
+
 def test_the_pipeline_on_the_sample_corpus(spark):
     folder, rows = sample_dir("sf0.01"), sample_documents()
     items = [(row["item_id"], row["text"]) for row in table_rows(folder, "benchmark")]
@@ -129,7 +138,9 @@ def test_the_pipeline_on_the_sample_corpus(spark):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == [*rows[0], "size", "shard", "slot"]
     layout = result.select(*rows[0]).schema.toDDL()
-    mixed = sorted(rows_of(corpus_pipeline.mix(spark, literal_table(spark, clean, layout), folder)))
+    mixed = rows_of(corpus_pipeline.mix(spark, literal_table(spark, clean, layout), folder))
     assert len(set(mixed)) < min(len(mixed), len(clean))
+    assert 0.4 < sum(one < other for one, other in pairwise(mixed)) / len(mixed) < 0.6
+    assert sum(one == other for one, other in pairwise(mixed)) < 5
     places = brute_force.shards([row[1] for row in mixed], 16)
     assert_rows(result, [(*row, *place) for row, place in zip(mixed, places, strict=True)])

@@ -106,3 +106,29 @@ def test_the_job_on_the_sample_corpus(spark):
         sizes, targets, taken = zip(*by_source[source])
         assert targets[0] == pytest.approx(weight * unit)
         assert abs(sum(taken) - targets[0]) <= max(sizes) / 2 + 1
+
+
+def test_the_job_equals_plain_python_with_capped_and_null_sources_and_a_long_text(spark, tmp_path):
+    sources = ["big"] * 500 + ["capped"] * 5 + [None] * 150
+    rows = [(n, prose(n, 900 * (n % 4)) or None, source) for n, source in enumerate(sources)]
+    rows.append((len(rows), prose(0, 300_000), "big"))
+    literal_table(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    found, expected = jobs.source_mix(spark, str(tmp_path)).toArrow(), brute_force.mix_account(rows)
+    assert {n_draws for *_, n_draws in expected} == {0, 1, 3}
+    assert_rows(found.select(range(5)), [(*row[:4], row[1] * row[4]) for row in expected])
+
+    shards = defaultdict(list)
+    for doc_id, *_, own_shards, positions in rows_of(found):
+        for epoch, (shard, position) in enumerate(zip(own_shards, positions, strict=True)):
+            shards[shard].append((brute_force.spark_hash((doc_id, 8), (epoch, 4), (0, 4)), position))
+    assert sorted(shards) == list(range(16))
+    assert sum(map(len, shards.values())) == sum(n_draws for *_, n_draws in expected)
+    for draws in shards.values():
+        assert [position for _, position in sorted(draws)] == list(range(len(draws)))
+
+
+def test_the_tree_takes_thousands_of_sources(spark):
+    quotas = [1 + source % 7 for source in range(5_000)]
+    shares = split_quotas(spark, quotas, 256).toPandas()
+    assert shares.groupby("source")["n_blocks"].sum().tolist() == quotas
+    assert np.ptp(shares.groupby("shard")["n_blocks"].sum()) <= 1

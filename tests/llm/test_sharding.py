@@ -66,3 +66,13 @@ def test_the_job_on_the_sample_corpus(spark):
         (size, zlib.crc32(text.encode()), "bytes", shard, slot, None)
         for text, (size, shard, slot) in zip(texts, brute_force.shards(texts, 16), strict=True)
     ]
+
+
+def test_a_stored_order_is_kept_across_many_files_of_unlike_size(spark, tmp_path):
+    rows = [(number * 37 % 300, "x" * number, None) for number in range(300)]
+    docs = literal_table(spark, rows, "doc_id long, text string, _metadata string")
+    docs.write.option("maxRecordsPerFile", 3).parquet(f"{tmp_path}/docs")
+    places = brute_force.shards([text for _, text, _ in rows], 4)
+    for source in (docs, spark.read.parquet(f"{tmp_path}/docs")):
+        found = assign_shards(source, 4, keep_order=True)
+        assert_rows(found, [(*row, *place) for row, place in zip(rows, places, strict=True)])

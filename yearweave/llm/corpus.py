@@ -60,13 +60,14 @@ class Corpus:
         return unpacked(rows, self.columns, **added)
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, /, **added: Column) -> DataFrame:
     """`doc`, `text` and a struct `rest`, so that no working column can clash with the caller's."""
     others = [column(name) for name in docs.columns if name != "text"]
     return docs.select(
         F.col("doc_id").cast("long").alias("doc"),
         F.col("text").cast("string"),
         F.struct(*others).alias("rest"),
+        *(value.alias(name) for name, value in added.items()),
     )
 
 

@@ -101,10 +101,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources with weights 1, 2 and 3 in turn, and tell what each document contributes."""
+    """Mix the sources with weights 1, 2 and 3 in turn, and tell where each document's draws go."""
     docs = read_table(spark, data_dir, "documents")
-    mix = mix_sources(docs, cycling_weights(docs))
-    return mix.account.select("doc_id", "size", "source_size", "target", "taken")
+    account = mix_sources(docs, cycling_weights(docs), min_shards=16).account
+    places = (F.col(f"draws.{name}").alias(f"{name}s") for name in ("shard", "position"))
+    return account.select("doc_id", "size", "source_size", "target", "taken", *places)
 
 
 def token_export(

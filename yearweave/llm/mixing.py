@@ -37,9 +37,9 @@ class Mix(NamedTuple):
     """The result of `mix_sources`."""
 
     documents: DataFrame
-    """One row per draw, with its `epoch` from 0, its `shard` and its `position` in that shard."""
+    """One row per draw, with its `epoch` from 0, in order of `shard` and `position` in it."""
     account: DataFrame
-    """Per input row: `size`, `source_size`, the source's `target` and words `taken`."""
+    """Per input row: `size`, `source_size`, its `target`, the words `taken` and the `draws`."""
 
 
 def mix_sources(
@@ -48,6 +48,7 @@ def mix_sources(
     total_words: int | None = None,
     max_epochs: int = 3,
     shard_words: int = 2**22,
+    min_shards: int = 1,
     block_docs: int = 8,
     seed: int = 0,
 ) -> Mix:
@@ -55,12 +56,13 @@ def mix_sources(
 
     The mix has `total_words`, by default as many as the corpus. No document is drawn more than
     `max_epochs` times; what a source cannot supply is shared among the others by weight. Each
-    source ends within half a document of its target. Shards hold about `shard_words`. The result
-    depends on the rows and the seed, not on how they are partitioned.
+    source ends within half a document of its target. There are `min_shards`, or as many more as it
+    takes to hold about `shard_words` each. The result depends on the rows and the seed, not on how
+    they are partitioned.
 
     A null source has the weight of the key None, and a source without a weight supplies nothing. A
     null or empty text has size 0 and is drawn like any other, unless its source's target is 0.
-    Repeated rows are drawn independently.
+    A very long text is drawn whole or not at all. Repeated rows are drawn independently.
     """
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
@@ -78,25 +80,27 @@ def mix_sources(
     draws = stored(_draws(_in_random_order(sizes, plan, seed), plan, block_docs))
     counts = dict(draws.groupBy("source").agg(F.max("block") + 1).collect())
     quotas = [counts.get(source, 0) for source in range(len(targets))]
-    shares = split_quotas(spark, quotas, max(1, math.ceil(sum(targets) / shard_words)), seed)
-    placed = draws.join(permuted_blocks(shares, quotas, seed), ["source", "block"])
-
+    n_shards = max(min_shards, math.ceil(sum(targets) / shard_words))
+    blocks = permuted_blocks(split_quotas(spark, quotas, n_shards, seed), quotas, seed)
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("doc", "epoch", F.lit(seed)), "doc")
-    documents = corpus.restore(
-        join_by_doc(corpus.rows, placed),
-        epoch="epoch",
-        shard="shard",
-        position=F.row_number().over(shuffled).cast("long") - 1,
+    position = (F.row_number().over(shuffled).cast("long") - 1).alias("position")
+    placed = draws.join(blocks.hint("shuffle_hash"), ["source", "block"])
+    placed = stored(placed.select("doc", "size", "epoch", "shard", position))
+
+    place = {name: name for name in ("epoch", "shard", "position")}
+    documents = corpus.restore(join_by_doc(corpus.rows, placed), **place)
+    taken = placed.groupBy("doc").agg(
+        F.sum("size").alias("taken"), F.sort_array(F.collect_list(F.struct(*place))).alias("draws")
     )
-    taken = placed.groupBy("doc").agg(F.sum("size").alias("taken"))
     account = corpus.restore(
         corpus.rows.join(sizes, "doc").join(taken, "doc", "left"),
         size="size",
         source_size=F.when(F.col("source") < len(weights), plan["size"]),
         target=plan["target"],
         taken=F.coalesce("taken", F.lit(0)),
+        draws=F.coalesce("draws", F.array()),
     )
-    return Mix(documents, account)
+    return Mix(documents.orderBy("shard", "position"), account)
 
 
 def capped_shares(total: int, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:

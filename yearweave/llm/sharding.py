@@ -2,10 +2,12 @@
 
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.llm.corpus import constant, packed, stored, text_or_empty, unpacked
+from yearweave.sources.ordered_text import PART_NAME
 
 # Ranges reach their tasks by hash, so it takes several per task to load them evenly.
 _RANGES_PER_TASK = 2
@@ -17,7 +19,7 @@ _KEY = "struct<no_id: boolean, id: long, tie: long, repeat: long>"
 _RANGES = f"array<struct<first: {_KEY}, bytes: long, rows: long>>"
 
 
-def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int = 16, keep_order: bool = False) -> DataFrame:
     """Put the documents, in order, into shards whose sizes are as equal as whole documents allow.
 
     Adds `size` (the text's UTF-8 bytes plus one for a separator, so 1 for a null or empty text),
@@ -25,19 +27,16 @@ def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     which its middle byte falls; one larger than a shard may leave a neighbouring shard empty.
     Repeated rows get a slot each; if they are too many for one task, they are numbered first.
 
+    With `keep_order` the rows are not sorted by id but stay as they come, so that a shuffled corpus
+    remains shuffled. Rows of a Parquet table come in the order in which they were written.
+
     No task holds a whole shard: the documents are shuffled once, into ranges that each know how
     many bytes and rows come before them.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    key = F.struct(
-        F.col("doc").isNull().alias("no_id"),
-        F.coalesce("doc", F.lit(0)).alias("id"),
-        F.xxhash64("text").alias("tie"),
-        F.lit(0).cast("long").alias("repeat"),
-    )
-    size = F.octet_length(text_or_empty()).cast("long") + 1
-    rows = packed(docs).withColumns({"key": key, "size": size})
+    rows = _keyed_by_place(docs) if keep_order else _keyed_by_id(docs)
+    rows = rows.withColumn("size", F.octet_length(text_or_empty()).cast("long") + 1)
     sizes = stored(rows.select("key", "size"))
     if _has_crowded_key(sizes):
         numbered = F.col("key").withField("repeat", F.col("number"))
@@ -59,6 +58,30 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _keyed_by_id(docs: DataFrame) -> DataFrame:
+    return packed(docs).withColumn("key", _key(F.col("doc"), F.xxhash64("text"), F.lit(0)))
+
+
+def _keyed_by_place(docs: DataFrame) -> DataFrame:
+    """Key rows by the task that wrote them, that task's count of files, and their row there.
+
+    Spark reads large files first, so the order of a table's partitions would not do.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+        docs.select(file["row_index"])
+    except AnalysisException:
+        docs = stored(docs)
+        file = docs.metadataColumn("_metadata")
+    task, count = (F.regexp_extract(file["file_name"], PART_NAME, n).try_cast("long") for n in (1, 2))
+    key = _key(task, F.coalesce(count, F.xxhash64(file["file_path"])), file["row_index"])
+    return packed(docs, key=key)
+
+
+def _key(first: Column, tie: Column, repeat: Column) -> Column:
+    return F.struct(first.isNull(), F.coalesce(first, F.lit(0)), tie, repeat).cast(_KEY)
+
+
 def _has_crowded_key(sizes: DataFrame) -> bool:
     repeats = sizes.groupBy("key").agg((F.sum("size") - F.max("size")).alias("bytes"))
     return not repeats.where(F.col("bytes") > MAX_REPEAT_BYTES).isEmpty()

@@ -1,8 +1,8 @@
 """Share exact quotas of blocks out among shards, as a uniform shuffle of all blocks would.
 
-A node of the tree holds some shards and, per source, a range of blocks. Its left child takes as
-many blocks as its shards have room for, and how many come from each source is a multivariate
-hypergeometric draw. The tree works on counts alone, so no blocks are moved or sorted.
+A node of the tree holds some shards and, for each source that it has any of, a range of blocks. Its
+left child takes as many blocks as its shards have room for, and how many come from each source is a
+multivariate hypergeometric draw. The tree works on counts alone, so no blocks are moved or sorted.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearweave.llm.corpus import constant, let
+from yearweave.llm.corpus import constant, indexes, let
 
 # After so many levels the nodes are dealt out to all tasks.
-_LEVELS_PER_STAGE = 8
+_LEVELS_PER_STAGE = 4
+
+_SHARES = "array<struct<source: int, first_block: long, n_blocks: long>>"
 
 
 def split_quotas(
@@ -28,48 +30,62 @@ def split_quotas(
     middle = F.shiftright(low + high + 1, 1)
     n_larger = F.least(middle, F.lit(spare)) - F.least(low, F.lit(spare))
     wanted = (middle - low).cast("long") * room + n_larger
-    drawn = multivariate_hypergeometric(F.col("counts"), wanted, F.xxhash64(low, high, F.lit(seed)))
-
-    def node(low: Column, high: Column, firsts: Column, counts: Column) -> Column:
-        fields = {"low": low, "high": high, "firsts": firsts, "counts": counts}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def children(left: Column) -> Column:
-        later_firsts = F.zip_with("firsts", left, lambda first, taken: first + taken)
-        remaining = F.zip_with("counts", left, lambda count, taken: count - taken)
-        both = F.array(
-            node(low, middle, F.col("firsts"), left), node(middle, high, later_firsts, remaining)
-        )
-        return F.filter(both, lambda child: child["low"] < child["high"])
-
-    firsts, counts = (constant(v, "array<long>") for v in ([0] * len(quotas), list(quotas)))
-    root = node(F.lit(0), F.lit(n_shards), firsts, counts)
+    lot = F.xxhash64(low, high, F.lit(seed))
+    drawn = multivariate_hypergeometric(F.col("counts"), wanted, lot)
+
+    def front(share: Column, taken: Column) -> Column:
+        return share.withField("n_blocks", taken)
+
+    def back(share: Column, taken: Column) -> Column:
+        later = share.withField("first_block", share["first_block"] + taken)
+        return later.withField("n_blocks", share["n_blocks"] - taken)
+
+    def node(low: Column, high: Column, shares: Column) -> Column:
+        held = F.filter(shares, lambda share: share["n_blocks"] > 0)
+        return F.struct(low.alias("low"), high.alias("high"), held.alias("shares"))
+
+    def children(taken: Column) -> Column:
+        left, right = (F.zip_with("shares", taken, part) for part in (front, back))
+        both = F.array(node(low, middle, left), node(middle, high, right))
+        return F.filter(both, lambda child: F.size(child["shares"]) > 0)
+
+    shares = [dict(source=source, first_block=0, n_blocks=n) for source, n in enumerate(quotas)]
+    root = node(F.lit(0), F.lit(n_shards), constant(shares, _SHARES))
     nodes = spark.range(1, numPartitions=1).select(F.inline(F.array(root)))
     split = F.inline(let(drawn, children))
-    for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = nodes.select(split)
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(spark.sparkContext.defaultParallelism, "low")
-
-    shares = F.posexplode(F.arrays_zip("firsts", "counts")).alias("source", "share")
-    leaves = nodes.select("low", shares).where("share.counts > 0")
-    leaves = leaves.select("low", "source", "share.firsts", "share.counts")
-    return leaves.toDF("shard", "source", "first_block", "n_blocks")
+    for level in range((n_shards - 1).bit_length()):
+        if level and level % _LEVELS_PER_STAGE == 0:
+            nodes = nodes.repartition(spark.sparkContext.defaultParallelism)
+        nodes = nodes.withColumn("counts", F.col("shares.n_blocks")).select(split)
+    return nodes.select(low.alias("shard"), F.inline("shares"))
 
 
 def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) -> Column:
-    """How many of each kind are among `draws` items taken without replacement."""
+    """How many of each kind are among `draws` items taken without replacement.
+
+    The draws are split between the two halves of the kinds, then between their halves, and so on.
+    """
+
+    def draw(counts: Column) -> Column:
+        def halve(wanted: Column, level: Column) -> Column:
+            width = F.call_function("shiftleft", F.lit(1), level)
+
+            def total(stretch: Column) -> Column:
+                within = F.slice(counts, stretch * width + 1, width)
+                return F.aggregate(within, F.lit(0).cast("long"), lambda total, n: total + n)
+
+            def split(n: Column, index: Column) -> Column:
+                lot = F.xxhash64(seed, level, index)
+                halves = F.array(total(2 * index), total(2 * index + 1))
+                first = let(halves, lambda pools: hypergeometric(pools[0], pools[1], n, lot))
+                return let(first, lambda first: F.array(first, n - first))
 
-    def state(pool: Column, wanted: Column, taken: Column) -> Column:
-        return F.struct(pool.alias("pool"), wanted.alias("wanted"), taken.alias("taken"))
+            return F.flatten(F.transform(wanted, split))
 
-    def take(before: Column, count: Column) -> Column:
-        pool, wanted, taken = before["pool"], before["wanted"], before["taken"]
-        drawn = hypergeometric(count, pool - count, wanted, F.xxhash64(seed, F.size(taken)))
-        return let(drawn, lambda n: state(pool - count, wanted - n, F.array_append(taken, n)))
+        levels = F.reverse(indexes(F.length(F.bin(F.greatest(F.size(counts) - 1, F.lit(0))))))
+        return F.slice(F.aggregate(levels, F.array(draws), halve), 1, F.size(counts))
 
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
-    return F.aggregate(counts, state(total, draws, F.array().cast("array<long>")), take)["taken"]
+    return let(counts, draw)
 
 
 def hypergeometric(good: Column, bad: Column, draws: Column, seed: Column) -> Column:
@@ -97,4 +113,5 @@ def hypergeometric(good: Column, bad: Column, draws: Column, seed: Column) -> Co
         return after.withField("best", F.greatest(before["best"], after["best"]))
 
     start = state(F.lit(0.0), F.lit(float("-inf")), least)
-    return F.aggregate(F.sequence(least, most), start, consider)["best"]["outcome"]
+    likeliest = F.aggregate(F.sequence(least, most), start, consider)["best"]["outcome"]
+    return F.when(draws > 0, likeliest).otherwise(0)
