@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
@@ -131,6 +131,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs the work runs."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    work()
+    return scheduler.numTotalJobs() - before
+
+
 def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 

@@ -24,6 +24,16 @@ NEED_INPUT = {
     "publish_described_table",
     "publish_rebuilt_dataset",
     "validate_published",
+    "validate_published_catalog",
+}
+
+# These report on a fixed set of subjects, so they have rows even without data.
+ROWS_WITHOUT_DATA = {
+    "approx_feed_coverage": 1,
+    "deliver_panel": 2,
+    "income_elasticity": 4,
+    "preview_edition": 40,
+    "validate_while_writing": 5,
 }
 
 
@@ -79,4 +89,4 @@ def test_on_empty_tables(on_empty, empty_dir, job):
     if job in STATEMENTS:
         assert_same_table(result, sql_result(empty_dir, STATEMENTS[job]))
     else:
-        assert result.num_rows == {"approx_feed_coverage": 1, "income_elasticity": 4}.get(job, 0)
+        assert result.num_rows == ROWS_WITHOUT_DATA.get(job, 0)

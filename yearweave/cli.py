@@ -49,8 +49,12 @@ _OPTIONS = {
     "namespace": ("--namespace", "only the catalog entries of this namespace"),
     "dataset": ("--dataset", "only the catalog entries of this dataset"),
     "catalog_dir": ("--catalog", "the folder in which the catalog's paths lie"),
+    "destination": ("--destination", "the public folder to which files are delivered"),
+    "provider": ("--provider", "the provider whose newest edition is previewed"),
     "address": ("--address", "the key of the file that lists a delivered release"),
+    "exhaustive": ("--exhaustive", "try sums of any number of places, however long that takes"),
 }
+_SWITCHES = ("exhaustive",)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -92,7 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
     parser.add_argument("input_dir", help="the folder with the input tables")
     for name, (flag, text) in _OPTIONS.items():
-        parser.add_argument(flag, dest=name, help=text)
+        action = "store_true" if name in _SWITCHES else "store"
+        parser.add_argument(flag, dest=name, action=action, default=None, help=text)
     parser.add_argument("--save", help="a new folder for the result as Parquet, else it is shown")
     parser.add_argument("--local-cores", type=int, help="run on so many cores of this machine")
     return parser

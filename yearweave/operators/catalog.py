@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yearweave.operators.balance import top_per_key
 
-_DATASET = ("channel", "namespace", "dataset")
+ENTRY_NAMES = ("channel", "namespace", "dataset")
 
 
 def resolve_latest(catalog: DataFrame) -> DataFrame:
@@ -16,15 +16,15 @@ def resolve_latest(catalog: DataFrame) -> DataFrame:
     is_local = (F.col("tier") == "local") & (F.col("version") == "latest")
     is_remote = F.col("tier") == "remote"
     preference = (is_remote, F.desc("version"), "path")
-    chosen = top_per_key(catalog.where(is_local | is_remote), _DATASET, preference)
-    return chosen.select(*_DATASET, "tier", "version", "path")
+    chosen = top_per_key(catalog.where(is_local | is_remote), ENTRY_NAMES, preference)
+    return chosen.select(*ENTRY_NAMES, "tier", "version", "path")
 
 
 def select_entries(
     catalog: DataFrame, channel: str | None, namespace: str | None, dataset: str | None
 ) -> DataFrame:
     """The entries with exactly these names. None stands for any."""
-    for name, wanted in zip(_DATASET, (channel, namespace, dataset), strict=True):
+    for name, wanted in zip(ENTRY_NAMES, (channel, namespace, dataset), strict=True):
         if wanted is not None:
             catalog = catalog.where(F.col(name) == wanted)
     return catalog

@@ -5,52 +5,35 @@ folder. Their rows share one layout, with the values in a list. Each artifact is
 into the subfolders `entry=<digest>/part=<number>`, and all become current in one commit.
 """
 
-import logging
 from functools import partial
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearweave.functions.columns import evaluated_once
-from yearweave.functions.csv_text import (
-    csv_fields,
-    csv_header,
-    csv_line,
-    csv_records,
-    without_first,
-)
+from yearweave.functions.csv_text import csv_header, csv_line
 from yearweave.functions.json_text import json_double, json_string
-from yearweave.functions.numbers import format_fixed, present
+from yearweave.functions.numbers import format_fixed
 from yearweave.operators import archive as archived
 from yearweave.operators.balance import top_per_key
+from yearweave.operators.catalog import ENTRY_NAMES
 from yearweave.operators.codebook import build_codebook, override_metadata
-from yearweave.operators.layout import first_attribute, value_columns
+from yearweave.operators.layout import first_attribute
 from yearweave.operators.ordering import with_position
-from yearweave.schema import CODEBOOK_FIELDS, COLUMN_DESCRIPTION, IDENTIFIERS, KEYS, LEADING_COLUMNS
-from yearweave.sources import described, json_files
+from yearweave.schema import CODEBOOK_FIELDS, IDENTIFIERS, KEYS, LEADING_COLUMNS
+from yearweave.sources import csv_files, json_files
 from yearweave.sources.store import Store
-from yearweave.workspace import literal_table, materialize, new_folder, side_by_side
-
-log = logging.getLogger(__name__)
+from yearweave.sources.table_folders import load_tables
+from yearweave.workspace import materialize, side_by_side
 
 COUNTRIES_PER_PART = 500
 
-_DATASET = ("channel", "namespace", "dataset")
-_RECORDS = (
-    "entry string, line_no long, country string, year int, iso_code string, "
-    "indicators array<string>, cells array<double>"
-)
-_METADATA = f"entry string, position int, column_name string, {COLUMN_DESCRIPTION}"
-
 
 class Content(NamedTuple):
     """What is to be published, each table by `entry`."""
 
     entries: DataFrame
-    """All chosen entries, with `release_id`, `status` and the `header` of those to be published."""
+    """All chosen entries, with `release_id`, `status`, `header`, and any `problem` in reading."""
     records: DataFrame
     """`line_no`, the identifiers, and as `cells` the values that `indicators` names."""
     metadata: DataFrame
@@ -78,35 +61,24 @@ def from_archive(winners: DataFrame, archive: DataFrame, column_meta: DataFrame)
     fit = entries.where("status = 'published'").select("entry", "release_id")
     files = archive.join(fit, "release_id").select("entry", "data_csv")
     records = archived.typed_records(files).where("status = 'ok'")
+    entries = entries.withColumn("problem", F.lit(None).cast("string"))
     return Content(entries, records, metadata.join(fit, "entry", "left_semi"))
 
 
 def from_folder(winners: DataFrame, catalog_dir: str) -> Content:
-    """Load each entry from its path in a folder, where a table with column metadata must lie.
-
-    Tables have a schema each, so they are brought into the common layout one after another.
-    """
-    spark, winners = winners.sparkSession, materialize(_keyed(winners))
-    scratch, outcomes = new_folder(spark, "catalog"), []
-    for entry, path in winners.select("entry", "path").toLocalIterator():
-        try:
-            outcome = _stage(spark, entry, f"{catalog_dir}/{path}", f"{scratch}/{entry}")
-        except (PySparkException, Py4JJavaError) as error:
-            log.error("Cannot load %s: %s", path, error)
-            outcome = "no_content", None
-        outcomes.append((entry, None, *outcome))
-
-    staged = [f"{scratch}/{entry}" for entry, _, status, _ in outcomes if status == "published"]
-    layout = "entry string, release_id long, status string, header array<string>"
-    return Content(
-        winners.join(literal_table(spark, outcomes, layout), "entry"),
-        spark.read.schema(_RECORDS).parquet(*(f"{folder}/records" for folder in staged)),
-        spark.read.schema(_METADATA).parquet(*(f"{folder}/metadata" for folder in staged)),
+    """Load each entry from its path in a folder, where a table with column metadata must lie."""
+    winners = materialize(_keyed(winners))
+    loaded = load_tables(winners, catalog_dir)
+    verdict = F.when(F.col("is_panel"), "published").otherwise("bad_columns")
+    status = F.when(F.col("problem").isNotNull(), "no_content").otherwise(verdict)
+    entries = winners.join(loaded.outcomes, "entry").withColumns(
+        {"release_id": F.lit(None).cast("long"), "status": status}
     )
+    return Content(entries, loaded.records, loaded.metadata)
 
 
-def publish(content: Content, store: Store) -> DataFrame:
-    """Replace the store's three artifacts and its `index` of entries, and describe the files."""
+def publish(content: Content, store: Store) -> None:
+    """Replace the store's three artifacts and its `index` of entries."""
     countries = materialize(_render_countries(content.records))
     fit = content.entries.where("status = 'published'").select("entry", "header")
     # An entry without rows still gets its files, through a row without a country.
@@ -122,14 +94,37 @@ def publish(content: Content, store: Store) -> DataFrame:
     writers = {name: partial(_write_parts, rows) for name, rows in texts.items()}
     side_by_side(store.spark, *(partial(store.write_files, *writer) for writer in writers.items()))
     source = F.col("path").alias("source_path")
-    index = content.entries.select("entry", *_DATASET, source, "release_id", "status")
-    store.replace("index", index)
+    outcome = "release_id", "status", "problem"
+    store.replace("index", content.entries.select("entry", *ENTRY_NAMES, source, *outcome))
     store.commit()
-    return store.read("index").join(_read_back(store), "entry", "left").drop("entry")
+
+
+def describe(store: Store) -> DataFrame:
+    """Every entry of the index, with the columns and counts that its data files hold."""
+    is_data, fields = F.col("at") > 0, F.col("fields")
+    counts = read_records(store, "data_csv").groupBy("entry").agg(
+        F.first(F.when(~is_data, fields), ignorenulls=True).alias("column_names"),
+        F.count_if(is_data).alias("records"),
+        F.count_distinct(F.when(is_data, fields[0])).alias("countries"),
+        F.zeroifnull(F.sum(F.when(is_data, csv_files.count_filled(fields)))).alias("filled_cells"),
+    )
+    return store.read("index").join(counts, "entry", "left").drop("entry", "problem")
+
+
+def read_files(store: Store, artifact: str) -> DataFrame:
+    """The `content` of each `part` that an `entry` has of the artifact."""
+    files = store.spark.read.load(store.parts(artifact), "binaryFile", recursiveFileLookup=True)
+    place = partial(F.regexp_extract, "path", r"/entry=(\w+)/part=(\d+)/[^/]+$")
+    return files.select(place(1).alias("entry"), place(2).cast("long").alias("part"), "content")
+
+
+def read_records(store: Store, artifact: str) -> DataFrame:
+    """The `fields` of every record of a CSV artifact. Each part's header is `at` 0."""
+    return csv_files.split_parts(read_files(store, artifact), "content")
 
 
 def _keyed(winners: DataFrame) -> DataFrame:
-    return winners.withColumn("entry", F.sha2(F.to_json(F.array(*_DATASET)), 256))
+    return winners.withColumn("entry", F.sha2(F.to_json(F.array(*ENTRY_NAMES)), 256))
 
 
 def _with_release(winners: DataFrame, archive: DataFrame) -> DataFrame:
@@ -142,26 +137,6 @@ def _with_release(winners: DataFrame, archive: DataFrame) -> DataFrame:
     return winners.join(timeline, edition, "left")
 
 
-def _stage(spark: SparkSession, entry: str, path: str, folder: str) -> tuple[str, list[str] | None]:
-    """Copy one table into the common layout. Returns its status and its header."""
-    rows, metadata = described.load_table(spark, path)
-    if not set(LEADING_COLUMNS) <= set(rows.columns) or described.undescribed_columns(rows):
-        return "bad_columns", None
-    names = value_columns(rows)
-    records = rows.where(F.col("year").isNotNull()).select(
-        F.lit(entry).alias("entry"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("country").cast("string"),
-        F.col("year").cast("int"),
-        F.col("iso_code").cast("string"),
-        F.lit(names).alias("indicators"),
-        F.array(*map(present, names)).cast("array<double>").alias("cells"),
-    )
-    records.write.parquet(f"{folder}/records")
-    metadata.withColumn("entry", F.lit(entry)).write.parquet(f"{folder}/metadata")
-    return "published", rows.columns
-
-
 def _published_order(names: Column) -> Column:
     leading = F.lit(list(LEADING_COLUMNS))
     return F.concat(leading, F.sort_array(F.array_except(names, leading)))
@@ -223,18 +198,3 @@ def _write_parts(texts: DataFrame, folder: str) -> None:
     ordered = parts.repartition("entry", "part").sortWithinPartitions("entry", "part", "position")
     writer = ordered.drop("position").write.partitionBy("entry", "part")
     writer.option("maxRecordsPerFile", 0).text(folder)
-
-
-def _read_back(store: Store) -> DataFrame:
-    files = store.spark.read.text(store.parts("data_csv"), wholetext=True, recursiveFileLookup=True)
-    entry = F.regexp_extract("_metadata.file_path", r"/entry=(\w+)/part=", 1).alias("entry")
-    records = files.select(entry, F.posexplode(csv_records(F.col("value"))).alias("at", "line"))
-    split = records.withColumn("fields", evaluated_once(csv_fields(F.col("line"))))
-    is_data, fields = F.col("at") > 0, F.col("fields")
-    filled = F.size(F.array_remove(without_first(fields, len(IDENTIFIERS)), ""))
-    return split.groupBy("entry").agg(
-        F.first(F.when(~is_data, fields), ignorenulls=True).alias("column_names"),
-        F.count_if(is_data).alias("records"),
-        F.count_distinct(F.when(is_data, fields[0])).alias("countries"),
-        F.zeroifnull(F.sum(F.when(is_data, filled))).alias("filled_cells"),
-    )

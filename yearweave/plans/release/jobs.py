@@ -11,19 +11,28 @@ from pyspark.sql import functions as F
 
 from yearweave.functions.columns import column
 from yearweave.operators import catalog, layout
-from yearweave.plans.release import artifacts, catalog_entries, delivery, editions
+from yearweave.plans.release import (
+    artifacts,
+    catalog_delivery,
+    catalog_entries,
+    changes,
+    delivery,
+    editions,
+)
+from yearweave.plans.release.gate import CheckedWriter
 from yearweave.sources import csv_files, described, json_files, objects
 from yearweave.sources.ordered_text import read_csv_records
 from yearweave.sources.releases import Release
 from yearweave.sources.store import Store, save_files, save_tables
 from yearweave.sources.tables import read_panel_metadata, read_table, read_tables
-from yearweave.workspace import literal_table, materialize, new_folder, own_folder
+from yearweave.workspace import literal_table, materialize, new_folder, own_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
 # The channel, namespace and dataset under which the catalog lists the panel.
 PANEL_ENTRY = ("external", "emissions", "panel")
 
+_CATALOG = "catalog"
 _MANIFEST = "artifact string, source_path string, records bigint, filled_cells bigint"
 
 
@@ -60,14 +69,35 @@ def publish_catalog(
 
     Content comes from the entries' paths under `catalog_dir`, or else from the release archive.
     """
-    index = read_table(spark, data_dir, "catalog_index")
-    winners = catalog.resolve_latest(catalog.select_entries(index, channel, namespace, dataset))
-    if catalog_dir:
-        content = catalog_entries.from_folder(winners, catalog_dir)
-    else:
-        archived = read_tables(spark, data_dir, "release_archive", "column_meta")
-        content = catalog_entries.from_archive(winners, *archived)
-    return catalog_entries.publish(content, Store(spark, own_folder(spark, output_dir, "catalog")))
+    chosen = channel, namespace, dataset
+    store = _publish_entries(spark, data_dir, output_dir, chosen, catalog_dir)
+    return catalog_entries.describe(store)
+
+
+def deliver_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    destination: str | None = None,
+    channel: str | None = None,
+    namespace: str | None = None,
+    dataset: str | None = None,
+    catalog_dir: str | None = None,
+) -> DataFrame:
+    """Publish the chosen datasets, validate their files, and deliver those that pass.
+
+    Each gets an address of its own in `destination`. One that fails keeps its earlier delivery.
+    """
+    chosen = channel, namespace, dataset
+    store = _publish_entries(spark, data_dir, output_dir, chosen, catalog_dir)
+    return catalog_delivery.deliver(store, destination or own_folder(spark, output_dir, "public"))
+
+
+def validate_published_catalog(spark: SparkSession, release_dir: str) -> DataFrame:
+    """Run the release checks on every entry of a published catalog, from its files alone."""
+    store = Store(spark, f"{release_dir}/{_CATALOG}")
+    names = store.read("index").select("entry", *catalog.ENTRY_NAMES)
+    return names.join(catalog_delivery.validate(store), "entry").drop("entry")
 
 
 def publish_described_table(
@@ -115,13 +145,15 @@ def validate_release(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the panel and its codebook as they are, and run the release checks on the files."""
-    panel = read_table(spark, data_dir, "panel")
-    codebook = artifacts.prepare_codebook(panel, read_panel_metadata(spark, data_dir))
-    return artifacts.validate_files(
-        spark,
-        save_files(spark, output_dir, "data_csv", partial(csv_files.write_csv, panel)),
-        save_files(spark, output_dir, "codebook_csv", partial(csv_files.write_codebook, codebook)),
-    )
+    store = _export_with_codebook(spark, data_dir, output_dir)
+    return artifacts.validate_files(spark, *store.parts("data_csv"), *store.parts("codebook_csv"))
+
+
+def validate_while_writing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the panel and its codebook, and take the release checks without reading them back."""
+    return CheckedWriter(spark, _export_with_codebook(spark, data_dir, output_dir).notes).summary()
 
 
 def validate_published(spark: SparkSession, release_dir: str) -> DataFrame:
@@ -159,6 +191,17 @@ def deliver_published(
     )
 
 
+def deliver_panel(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    address: str = delivery.ADDRESS,
+) -> DataFrame:
+    """Deliver the panel's CSV and JSON, sending only the parts that the destination lacks."""
+    panel = read_table(spark, data_dir, "panel")
+    return changes.deliver_changes(panel, destination or new_folder(spark, "public"), address)
+
+
 def store_described_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -199,3 +242,43 @@ def upload_releases(spark: SparkSession, data_dir: str, output_dir: str | None =
     if has_exceptions or Store(spark, report).number:
         save_tables(spark, report, exceptions=exceptions)
     return receipts.where("state != 'stale'").drop("state", "stored_key")
+
+
+def _publish_entries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    chosen: tuple[str | None, str | None, str | None],
+    catalog_dir: str | None,
+) -> Store:
+    index = read_table(spark, data_dir, "catalog_index")
+    winners = catalog.resolve_latest(catalog.select_entries(index, *chosen))
+    if catalog_dir:
+        content = catalog_entries.from_folder(winners, catalog_dir)
+    else:
+        archived = read_tables(spark, data_dir, "release_archive", "column_meta")
+        content = catalog_entries.from_archive(winners, *archived)
+    store = Store(spark, own_folder(spark, output_dir, _CATALOG))
+    catalog_entries.publish(content, store)
+    return store
+
+
+def _export_with_codebook(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    """A store with both CSV artifacts, whose notes are what the checks observed in writing them."""
+    panel, store = read_table(spark, data_dir, "panel"), Store(spark, output_dir)
+    writer = CheckedWriter(spark, store.notes)
+
+    def write_data(folder: str) -> None:
+        writer.write_data(csv_files.three_decimal_text(layout.sort_panel(panel)), folder)
+
+    def write_codebook(folder: str) -> None:
+        metadata = read_panel_metadata(spark, data_dir)
+        writer.write_codebook(artifacts.prepare_codebook(panel, metadata), folder)
+
+    side_by_side(
+        spark,
+        partial(store.write_files, "data_csv", write_data),
+        partial(store.write_files, "codebook_csv", write_codebook),
+    )
+    store.commit()
+    return store

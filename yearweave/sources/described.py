@@ -8,7 +8,7 @@ from yearweave.functions.columns import column
 from yearweave.schema import COLUMN_DESCRIPTION
 from yearweave.workspace import literal_table
 
-_METADATA_KEY = "description"
+METADATA_KEY = "description"
 
 
 def write_table(rows: DataFrame, metadata: DataFrame, folder: str) -> None:
@@ -18,7 +18,7 @@ def write_table(rows: DataFrame, metadata: DataFrame, folder: str) -> None:
     # At most one row per column of the table.
     descriptions = dict(own.select("column_name", description).collect())
     described = [
-        column(name).alias(name, metadata={_METADATA_KEY: descriptions.get(name, "")})
+        column(name).alias(name, metadata={METADATA_KEY: descriptions.get(name, "")})
         for name in rows.columns
     ]
     rows.select(*described).write.parquet(folder)
@@ -28,14 +28,9 @@ def load_table(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The rows of a described table, and a metadata row with its `position` for every column."""
     rows = spark.read.parquet(folder)
     stored = [
-        (position, field.name, field.metadata.get(_METADATA_KEY))
+        (position, field.name, field.metadata.get(METADATA_KEY))
         for position, field in enumerate(rows.schema, start=1)
     ]
     metadata = literal_table(spark, stored, "position int, column_name string, stored string")
     parsed = metadata.withColumn("stored", F.from_json("stored", COLUMN_DESCRIPTION))
     return rows, parsed.select("position", "column_name", "stored.*")
-
-
-def undescribed_columns(rows: DataFrame) -> list[str]:
-    """The columns of a loaded table that were stored without a row of metadata."""
-    return [field.name for field in rows.schema if not field.metadata.get(_METADATA_KEY)]

@@ -8,6 +8,7 @@ from functools import partial
 from uuid import uuid4
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ _RECEIPT = {"state": "string", "stored_key": "string", "size_bytes": "long", "sh
 _IMPOSSIBLE_KEY = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
 
-def deliver(objects: DataFrame, destination: str) -> DataFrame:
+def deliver(objects: DataFrame, destination: str, replace: bool = True) -> DataFrame:
     """Write each row's `content` under its `object_key`, from the task that holds it.
 
     In place of the content come a `state`, the `stored_key`, and `size_bytes` and `sha256` of what
@@ -30,17 +31,36 @@ def deliver(objects: DataFrame, destination: str) -> DataFrame:
     older object holds its key; that is reported as `stale` and never deleted.
 
     Objects are written when the result is computed. Each replaces an older one whole, so a task can
-    safely run twice.
+    safely run twice. Where a key stands for its content, turn `replace` off: an object of the right
+    size is then neither written nor read, and its state is `present`.
     """
     schema = StructType(list(objects.drop("content").schema))
     for name, kind in _RECEIPT.items():
         schema.add(name, kind)
-    write = partial(_deliver_batches, task_uri(objects.sparkSession, destination))
+    write = partial(_deliver_batches, task_uri(objects.sparkSession, destination), replace)
     return objects.withColumn("content", F.col("content").cast("binary")).mapInPandas(write, schema)
 
 
-def _deliver_batches(uri: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    store = partial(_store, *task_file_system(uri))
+def fetch(keys: DataFrame, destination: str) -> DataFrame:
+    """Add the `content` of the object under each row's `stored_key`. All tasks share the reading."""
+    spark = keys.sparkSession
+    dealt = keys.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "stored_key")
+    schema = StructType(list(keys.schema)).add("content", "binary")
+    return dealt.mapInArrow(partial(_fetch_batches, task_uri(spark, destination)), schema)
+
+
+def _fetch_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = task_file_system(uri)
+    for batch in batches:
+        for index, key in enumerate(batch["stored_key"].tolist()):
+            content = pa.array([_read(file_system, f"{root}/{key}")], pa.binary())
+            yield batch.slice(index, 1).append_column("content", content)
+
+
+def _deliver_batches(
+    uri: str, replace: bool, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    store = partial(_store if replace else _store_once, *task_file_system(uri))
     for batch in batches:
         receipts = list(map(store, batch["object_key"], batch.pop("content")))
         yield batch.join(pd.DataFrame(receipts, batch.index, list(_RECEIPT))).dropna(subset="state")
@@ -50,15 +70,30 @@ def _store(file_system: fs.FileSystem, root: str, key: str, content: bytes | Non
     if content is not None:
         stored_key = _put(file_system, root, key, content)
         state = "delivered" if stored_key == key else "diverted"
-    elif _holds(file_system, root, key):
+    elif _stored_size(file_system, root, key) is not None:
         state, stored_key = "stale", key
     else:
         return None, None, 0, None
-    with file_system.open_input_stream(f"{root}/{stored_key}", compression=None) as stream:
-        found = stream.read()
+    found = _read(file_system, f"{root}/{stored_key}")
     return state, stored_key, len(found), hashlib.sha256(found).hexdigest()
 
 
+def _store_once(file_system: fs.FileSystem, root: str, key: str, content: bytes) -> tuple:
+    for stored_key in (key, _diverted(key)):
+        if _stored_size(file_system, root, stored_key) == len(content):
+            return "present", stored_key, len(content), hashlib.sha256(content).hexdigest()
+    return _store(file_system, root, key, content)
+
+
+def _read(file_system: fs.FileSystem, path: str) -> bytes:
+    with file_system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _diverted(key: str) -> str:
+    return f"diverted/{hashlib.sha256(key.encode()).hexdigest()}"
+
+
 def _put(file_system: fs.FileSystem, root: str, key: str, content: bytes) -> str:
     # Drafts lie apart, so that a stopped task leaves nothing among the public keys.
     draft = f"{root}/_drafts/{uuid4().hex}"
@@ -66,7 +101,7 @@ def _put(file_system: fs.FileSystem, root: str, key: str, content: bytes) -> str
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     if not (_stays_inside(key) and _try_move(file_system, draft, f"{root}/{key}")):
-        key = f"diverted/{hashlib.sha256(key.encode()).hexdigest()}"
+        key = _diverted(key)
         file_system.create_dir(f"{root}/diverted")
         file_system.move(draft, f"{root}/{key}")
     return key
@@ -83,13 +118,13 @@ def _try_move(file_system: fs.FileSystem, draft: str, path: str) -> bool:
     return True
 
 
-def _holds(file_system: fs.FileSystem, root: str, key: str) -> bool:
+def _stored_size(file_system: fs.FileSystem, root: str, key: str) -> int | None:
     try:
-        return _stays_inside(key) and file_system.get_file_info(f"{root}/{key}").is_file
+        return file_system.get_file_info(f"{root}/{key}").size if _stays_inside(key) else None
     except OSError as error:
         if error.errno not in _IMPOSSIBLE_KEY:
             raise
-        return False
+        return None
 
 
 def _stays_inside(key: str) -> bool:

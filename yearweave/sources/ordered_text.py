@@ -5,13 +5,11 @@ it. So no task sees more than a block, however large a file is.
 """
 
 import re
-from collections.abc import Iterable
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearweave.workspace import literal_table
+from yearweave.workspace import materialize
 
 # Spark names a file by the task that writes it and by that task's count of files.
 PART_NAME = r"part-(\d+)-[^/]*[-.]c(\d+)\.[a-z0-9.]+$"
@@ -32,34 +30,33 @@ def file_order(path: str) -> tuple[int, int, str]:
     return (int(numbers[1]), int(numbers[2]), path) if numbers else (0, 0, path)
 
 
+def by_file_order(name: Column) -> list[Column]:
+    """The order of `file_order`, for a column of file names."""
+    return [*(F.regexp_extract(name, PART_NAME, group).try_cast("long") for group in (1, 2)), name]
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`position`, from 1 across all files, and `line`."""
-    lines = _lines(spark, folder).withColumn("opens", F.lit(True))
-    numbered = _numbered(lines, _count_per_block(lines, "opens"))
-    return numbered.select(F.col("record").alias("position"), "line")
+    lines = _with_offsets(materialize(_lines(spark, folder)), F.lit(True))
+    return lines.select(_line_number().alias("position"), "line")
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """`position` and `line` of each CSV record as written. The header comes once, at position 0."""
-    lines = _lines(spark, path).withColumns({"opens": ~F.col("line").isin("", "\r"), "odd": _odd()})
-    blocks = _count_per_block(lines, "opens", "odd")
-    if spans_lines := any(block.odd for block in blocks):
-        before = accumulate((block.odd for block in blocks), initial=0)
-        quotes = F.col("odd_before") + _count_in_block("odd") - F.col("odd").cast("int")
-        lines = _with_constants(lines, blocks, ["odd_before"], zip(before))
-        lines = lines.withColumn("continues", quotes % 2 == 1).where("opens OR continues")
-        lines = lines.withColumn("opens", ~F.col("continues"))
-        blocks = _count_per_block(lines, "opens")
+    """`position` and `line` of each CSV record as written. The header comes once, at position 0.
+
+    The lines are shuffled only if some of them are blank or a field holds a line break.
+    """
+    seen, irregular = Observation(), F.count_if(_odd() | _is_blank()).alias("irregular")
+    lines = materialize(_lines(spark, path).observe(seen, irregular))
+    if seen.get.get("irregular"):
+        records = _joined_records(lines)
     else:
-        lines = lines.where("opens")
-
-    records = _numbered(lines, blocks).where("record != first_in_file OR record = 1")
-    records = records.withColumn("position", F.col("record") - F.col("files"))
-    if spans_lines:
-        pieces = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
-        records = records.groupBy("position").agg(F.array_join(pieces, "\n").alias("line"))
+        records = _with_offsets(lines, F.lit(True)).withColumn("record", _line_number())
     # A return that is part of a field stands in quotes, so a final one belongs to the line end.
-    return records.select("position", F.rtrim("line", F.lit("\r")).alias("line"))
+    return records.where("record != first_in_file OR record = 1").select(
+        (F.col("record") - F.col("files")).alias("position"),
+        F.rtrim("line", F.lit("\r")).alias("line"),
+    )
 
 
 def has_open_quotes(lines: DataFrame) -> bool:
@@ -71,8 +68,12 @@ def _odd() -> Column:
     return F.col("line").contains('"') & (F.regexp_count("line", F.lit('"')) % 2 == 1)
 
 
+def _is_blank() -> Column:
+    return F.col("line").isin("", "\r")
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` with its block and its `place` there."""
+    """Each `line` with its block and its `place`. Another scan may cut other blocks, so store it."""
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -81,30 +82,42 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _count_per_block(lines: DataFrame, *flags: str) -> list[Row]:
-    """How often each flag is set, in reading order. The plan of the scan has as many entries."""
-    counts = lines.groupBy(*_BLOCK).agg(*(F.count_if(flag).alias(flag) for flag in flags))
-    return sorted(counts.collect(), key=lambda block: (file_order(block.file), block.block))
-
+def _with_offsets(lines: DataFrame, counts: Column) -> DataFrame:
+    """Add how many lines that count come `before` the block, and the block's `first_place`.
 
-def _count_in_block(flag: str) -> Column:
-    so_far = Window.partitionBy(*_BLOCK).orderBy("place")
-    return F.count_if(flag).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
-def _numbered(lines: DataFrame, blocks: list[Row]) -> DataFrame:
-    """Add each line's `record` number, that of the `first_in_file`, and the `files` so far."""
-    before, firsts, offsets = 0, {}, []
-    for block in blocks:
-        offsets.append((before, firsts.setdefault(block.file, before + 1), len(firsts)))
-        before += block.opens
-    placed = _with_constants(lines, blocks, ["before", "first_in_file", "files"], offsets)
-    return placed.withColumn("record", F.col("before") + _count_in_block("opens"))
-
-
-def _with_constants(
-    lines: DataFrame, blocks: list[Row], names: list[str], values: Iterable[tuple]
-) -> DataFrame:
-    rows = ((block.file, block.block, *own) for block, own in zip(blocks, values))
-    schema = ", ".join(["file string, block long", *(f"{name} long" for name in names)])
-    return lines.join(F.broadcast(literal_table(lines.sparkSession, rows, schema)), _BLOCK)
+    Also add the number of the `first_in_file` that counts, and the `files` so far.
+    """
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.count_if(counts).alias("own"), F.min("place").alias("first_place")
+    )
+    # These windows have no partitions, but they see only a row for each task of the scan.
+    files = by_file_order(F.col("file"))
+    offsets = blocks.select(
+        *_BLOCK,
+        "first_place",
+        (F.sum("own").over(Window.orderBy(*files, "block")) - F.col("own")).alias("before"),
+        F.dense_rank().over(Window.orderBy(*files)).alias("files"),
+    ).withColumn("first_in_file", F.min("before").over(Window.partitionBy("file")) + 1)
+    return lines.join(materialize(offsets), _BLOCK)
+
+
+def _line_number() -> Column:
+    return F.col("before") + F.col("place") - F.col("first_place") + 1
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """One row per `record`. A line goes on with a record if an odd number of quotes precede it."""
+
+    def so_far(flag: Column) -> Column:
+        return F.col("before") + F.count_if(flag).over(Window.partitionBy(*_BLOCK).orderBy("place"))
+
+    opens = (so_far(_odd()) - _odd().cast("int")) % 2 == 0
+    marked = _with_offsets(lines, _odd()).select(*lines.columns, opens.alias("opens"))
+    marked = materialize(marked.where(~(F.col("opens") & _is_blank())))
+    pieces = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
+    return (
+        _with_offsets(marked, F.col("opens"))
+        .withColumn("record", so_far(F.col("opens")))
+        .groupBy("record", "first_in_file", "files")
+        .agg(F.array_join(pieces, "\n").alias("line"))
+    )
