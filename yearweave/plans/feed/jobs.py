@@ -1,6 +1,7 @@
 """Jobs over the rows that providers send."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from yearweave.functions.numbers import present
 from yearweave.operators import layout, observations, profiling, revisions
 from yearweave.operators.names import identify_places
+from yearweave.operators.wide_merge import merge_tables
 from yearweave.plans.feed import ingestion, running_totals
-from yearweave.schema import ENERGY, MEASURES
+from yearweave.schema import ENERGY, KEYS, MEASURES, SOURCE_MEASURES
+from yearweave.sources.bucketed import read_bucketed, write_bucketed
 from yearweave.sources.store import Store, save_tables
 from yearweave.sources.tables import read_checked, read_table, read_tables
-from yearweave.workspace import own_folder
+from yearweave.workspace import own_folder, side_by_side
 
 DEFAULT_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -48,6 +51,22 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.merge_sources(_standardized(spark, data_dir, *MEASURES), MEASURES)
 
 
+def merge_source_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each source and the denominators as bucketed wide tables, and merge them unshuffled."""
+    store = Store(spark, own_folder(spark, output_dir, "source_tables"))
+    tables = {
+        source: observations.merge_sources(_standardized(spark, data_dir, *measures), measures)
+        for source, measures in SOURCE_MEASURES.items()
+    }
+    estimates = layout.normalize_missing(read_table(spark, data_dir, "denominators"))
+    tables["denominators"] = estimates.dropDuplicates(list(KEYS))
+    side_by_side(spark, *(partial(write_bucketed, store, *table, KEYS) for table in tables.items()))
+    store.commit()
+    return merge_tables({name: read_bucketed(store, name) for name in tables})
+
+
 def combine_energy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make one primary energy series, filling the preferred provider's holes from the other."""
     return observations.combine_sources(

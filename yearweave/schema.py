@@ -36,6 +36,14 @@ MEASURES = (
     "total_ghg_excluding_lucf",
 )
 
+# The measures by the kind of source that reports them.
+SOURCE_MEASURES = {
+    "carbon": ("co2", *FUELS, "consumption_co2", "land_use_change_co2"),
+    "energy": (ENERGY,),
+    "gases": ("methane", "nitrous_oxide", "total_ghg", "total_ghg_excluding_lucf"),
+    "warming": tuple(name for name in MEASURES if name.startswith("temperature")),
+}
+
 ORIGIN = (
     "struct<producer:string,title:string,title_snapshot:string,"
     "attribution:string,date_published:string,url_main:string>"
