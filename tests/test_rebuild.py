@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, observation, rows_of, sample_dir, table_rows
+from tests.support import INF, NAN, assert_rows, observation, rows_of, sample_dir, table_rows
 from yearweave import cli
 from yearweave.operators.groups import fold_register, leaf_rows
+from yearweave.operators.panel_diff import compare_cells
 from yearweave.operators.release_checks import DEPRECATED_NAMES
 from yearweave.plans.rebuild import jobs
 from yearweave.plans.release.jobs import validate_published
@@ -14,7 +15,7 @@ from yearweave.sources.csv_files import read_numbered_codebook
 from yearweave.sources.releases import Release
 from yearweave.sources.store import Store
 from yearweave.sources.tables import read_table
-from yearweave.workspace import materialize
+from yearweave.workspace import literal_table, materialize
 
 
 @pytest.fixture
@@ -51,6 +52,7 @@ def small_world(tables):
         ],
         column_meta=[
             {"dataset": "panel", "column_name": name, "origins": [{"attribution": f"{name} desk"}]}
+            | {"unit": "people" if name == "population" else "Mt"}
             for name in (*LEADING_COLUMNS, *MEASURES)
         ],
     )
@@ -110,6 +112,47 @@ def test_a_release_that_fails_a_check_does_not_become_current(spark, small_world
         Release(spark, str(tmp_path))
 
 
+def test_a_preview_follows_an_edition_into_regions_and_shares(spark, small_world, tmp_path):
+    newest = {"entity": "Borin", "version": "2030"}
+    data_dir = small_world(
+        observations=[observation(value=30.0, **newest), observation(year=2001, **newest)]
+    )
+    summary = rows_of(jobs.preview_edition(spark, data_dir, str(tmp_path)))
+    counts = {row[:2]: row[2:] for row in summary}
+    assert len(summary) == len(counts) == 152
+    # Borin is a place, and counts towards North and Rest. League is reported, so it stays.
+    assert counts["co2", "place"] == (1, 0, 1, 2, 1, 2000)
+    assert counts["cumulative_co2", "region"] == (2, 0, 2, 1, 2, 2000)
+    assert counts["co2_growth_abs", "place"] == (1, 0, 0, 0, 1, 2001)
+    assert counts["share_global_co2", "place"] == (1, 0, 3, 0, 3, 2000)
+    assert counts["share_global_co2", "region"] == (2, 0, 2, 1, 3, 2000)
+    assert counts["population", "place"] == (0, 0, 0, 2, 0, None)
+    assert counts["methane", "region"] == (0, 0, 0, 0, 0, None)
+
+    changed = Store(spark, str(tmp_path)).read("changed_cells")
+    assert changed.count() == sum(sum(row[:3]) for row in counts.values())
+    shares = "share_global_co2", "share_global_cumulative_co2"
+    expected = [("Arden", 2000, name, 75.0, 50.0, "revised") for name in shares]
+    assert_rows(changed.where("country = 'Arden'"), expected)
+
+
+def test_a_provider_without_rows_changes_nothing(spark, tables):
+    summary = jobs.preview_edition(spark, tables(observations=[observation()]), provider="nobody")
+    assert_rows(summary.where("unchanged + countries > 0"), [("co2", "place", 0, 0, 0, 1, 0, None)])
+
+
+def test_cells_differ_only_beyond_the_published_precision(spark):
+    pairs = [(1.0, 1.0004), (1.0, 1.0006), (1e6, 1e6 + 1), (INF, INF), (2.0, NAN), (NAN, None)]
+    layout = "country string, year int, x double"
+    old, new = (
+        literal_table(spark, [("A", *cell) for cell in enumerate(side)], layout)
+        for side in zip(*pairs)
+    )
+    cells = compare_cells(old.where("year > 0"), new, ["x"]).select("year", "change")
+    assert_rows(cells, enumerate(["added", "revised", "unchanged", "unchanged", "removed"]))
+    assert compare_cells(old, new, ["x"]).where("year = 0").first().change == "unchanged"
+
+
 def test_the_sample_has_unique_keys_and_shares_that_add_up(spark):
     data_dir = sample_dir("sf0.01")
     dataset = materialize(jobs.rebuild_dataset(spark, data_dir))

@@ -1,6 +1,7 @@
 """Definitions of the derived columns of the published dataset."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ class Formula(NamedTuple):
     """A derived column: `factor` times the result of `operation` on the `operands`.
 
     `sum`, `difference` and `ratio` take two operands; `change`, `growth`, `cumulative`, `share`
-    and `cumulative_share` take one. An operand is a column, or a `sum` or `difference`.
+    and `cumulative_share` take one. An operand is a column or another formula's result.
     """
 
     name: str
@@ -100,6 +101,43 @@ PUBLISHED = {
     )
 }
 
+# Indicators of indicators. They are not part of the published dataset.
+TRENDS = (
+    Formula("co2_growth_acceleration", "change", ("co2_growth_prct",)),
+    Formula("co2_per_capita_growth_prct", "growth", ("co2_per_capita",), PERCENT),
+    Formula("co2_per_capita_vs_world", "share", ("co2_per_capita",), PERCENT),
+    Formula("co2_per_gdp_growth_prct", "growth", ("co2_per_gdp",), PERCENT),
+    *_family("{}_per_capita", "ratio", _stems("cumulative_co2"), TONNES_PER_MEGATONNE, "population"),
+    Formula("share_global_co2_change", "change", ("share_global_co2",)),
+)
+
+
+def behind(names: Iterable[str], known: Mapping[str, Formula]) -> dict[str, Formula]:
+    """The known formulas of the named columns, and of all columns that those are derived from."""
+    found, waiting = {}, sorted(names)
+    while waiting:
+        if (name := waiting.pop()) in known and name not in found:
+            found[name] = known[name]
+            waiting += known[name].operands
+    return found
+
+
+def in_layers(graph: Mapping[str, Formula]) -> list[list[Formula]]:
+    """The formulas in as few layers as put operands first. A loop is a ValueError.
+
+    Each comes as late as it can, so that all results which nothing builds on share the last layer.
+    """
+    users_first = TopologicalSorter(dict.fromkeys(graph, ()))
+    for formula in graph.values():
+        for operand in filter(graph.get, formula.operands):
+            users_first.add(operand, formula.name)
+    users_first.prepare()
+    layers = []
+    while names := users_first.get_ready():
+        layers.append([graph[name] for name in sorted(names)])
+        users_first.done(*names)
+    return layers[::-1]
+
 
 def from_table(table: DataFrame) -> list[Formula]:
     """The formulas of a table with `column_name`, `operation`, `operands` and `factor`."""

@@ -1,22 +1,26 @@
-"""Derive indicators from a panel's measures.
+"""Derive indicators from a panel's measures, and from other indicators.
 
-However many formulas there are, the panel is shuffled at most once, by country.
+Formulas form a graph that is evaluated in layers. Every layer's windows run over a country's years,
+and the world's side of all shares is worked out beforehand on one row per year. So however many
+formulas there are, and however deeply they nest, the panel is shuffled at most once, by country.
 """
 
-from collections.abc import Mapping, Sequence
-from graphlib import TopologicalSorter
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.functions.columns import column
 from yearweave.functions.numbers import present, ratio
-from yearweave.operators.formulas import INCLUDING_LAND_USE, NET_TRADE, PERCENT, Formula
+from yearweave.operators.formulas import PERCENT, PUBLISHED, Formula, behind, in_layers
 from yearweave.operators.layout import by_year, year_before
+from yearweave.schema import WORLD
 
 _COMBINATIONS = ("sum", "difference")
 _SHARES = ("share", "cumulative_share")
 
+_Graph = Mapping[str, Formula]
+
 
 def growth_abs(value: Column) -> Column:
     """The change from the year before."""
@@ -31,8 +35,7 @@ def growth_pct(value: Column, factor: float = PERCENT) -> Column:
 
 def cumulative(value: Column) -> Column:
     """The country's total through this year. It is null where the value is, and then resumes."""
-    to_date = by_year().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.when(value.isNotNull(), F.sum(value).over(to_date))
+    return F.when(value.isNotNull(), _to_date(value))
 
 
 def derive_indicators(
@@ -40,83 +43,97 @@ def derive_indicators(
 ) -> DataFrame:
     """Add one column per formula. A missing operand or a zero divisor gives null.
 
-    Shares need `world_rows`: rows with the panel's measures whose yearly sum is the world. The
-    published sum and difference can serve as operands without being listed.
+    An operand is a column, another of the formulas, or any published indicator. Formulas that
+    depend on themselves are refused.
+
+    Shares need `world_rows`: rows with the panel's measures whose yearly sum is the world. Only
+    measures, and their sums and differences, are added up. Anything else is derived from those
+    totals, so the world's emissions per person are its emissions over its population.
     """
-    if taken := {formula.name for formula in formulas}.intersection(panel.columns):
+    listed = {formula.name: formula for formula in formulas}
+    if taken := listed.keys() & panel.columns:
         raise ValueError(f"The panel already has columns {sorted(taken)}")
-    series = _series(panel.columns, formulas)
-    shared = {f.operands[0]: series[f.operands[0]] for f in formulas if f.operation in _SHARES}
+    known = {name: f for name, f in (PUBLISHED | listed).items() if name not in panel.columns}
+    graph = behind(listed, known)
+    if unknown := _operands(graph).difference(graph, panel.columns):
+        raise ValueError(f"Unknown operands: {sorted(unknown)}")
+
     rows = panel
-    if shared:
+    if shares := {name: f for name, f in graph.items() if f.operation in _SHARES}:
         if world_rows is None:
             raise ValueError("Shares of the world need world_rows")
-        to_date = any(formula.operation == "cumulative_share" for formula in formulas)
-        world = _world_by_year(world_rows, shared, panel if to_date else None)
         # One row per calendar year, however many places there are.
-        rows = panel.join(F.broadcast(world), "year", "left")
-    derived = [_evaluate(formula, series).alias(formula.name) for formula in formulas]
-    return rows.select(*map(column, panel.columns), *derived)
-
-
-def _series(columns: Sequence[str], formulas: Sequence[Formula]) -> dict[str, Column]:
-    """An expression for every operand, be it a column or a sum or difference of others."""
-    combinations = {
-        formula.name: formula
-        for formula in (INCLUDING_LAND_USE, NET_TRADE, *formulas)
-        if formula.operation in _COMBINATIONS and formula.name not in columns
-    }
-    operands = {name for formula in formulas for name in formula.operands}
-    if unknown := operands.difference(columns, combinations):
-        raise ValueError(f"Unknown operands: {sorted(unknown)}")
-    inputs = dict.fromkeys(operands, ()) | {name: f.operands for name, f in combinations.items()}
-    series = {}
-    for name in TopologicalSorter(inputs).static_order():
-        formula = combinations.get(name)
-        series[name] = _evaluate(formula, series) if formula else present(name)
-    return series
-
-
-def _evaluate(formula: Formula, series: Mapping[str, Column]) -> Column:
-    factor = formula.factor
-    match formula.operation, [series[name] for name in formula.operands]:
-        case "sum", [first, second]:
-            return (first + second) * factor
-        case "difference", [first, second]:
-            return (first - second) * factor
-        case "ratio", [numerator, denominator]:
-            return ratio(numerator, denominator, factor)
-        case "change", [value]:
-            return growth_abs(value) * factor
-        case "growth", [value]:
-            return growth_pct(value, factor)
-        case "cumulative", [value]:
-            return cumulative(value) * factor
-        case "share", [value]:
-            return ratio(value, column(_world_name(formula.operands[0])), factor)
-        case "cumulative_share", [value]:
-            return ratio(cumulative(value), column(_to_date_name(formula.operands[0])), factor)
-    raise ValueError(f"Unknown operation or wrong number of operands: {formula}")
-
-
-def _world_by_year(
-    world_rows: DataFrame, series: Mapping[str, Column], to_date_for: DataFrame | None
-) -> DataFrame:
-    """The world's yearly totals; also its totals to date in all years of `to_date_for`."""
-    values = world_rows.select("year", *(value.alias(name) for name, value in series.items()))
-    sums = [F.sum(column(name)).alias(_world_name(name)) for name in series]
-    if to_date_for is None:
-        return values.groupBy("year").agg(*sums)
-    all_years = values.unionByName(to_date_for.select("year"), allowMissingColumns=True)
-    # This window has no partitions, but it sees only one row per calendar year.
-    to_date = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {_to_date_name(n): F.sum(column(_world_name(n))).over(to_date) for n in series}
-    return all_years.groupBy("year").agg(*sums).withColumns(totals)
+        world = F.broadcast(_world_divisors(world_rows, panel.select("year"), shares, graph))
+        rows = panel.join(world, "year", "left")
+    derived = _with_formulas(rows, graph, lambda share: column(_divisor_name(share)))
+    return derived.select(*map(column, (*panel.columns, *listed)))
+
+
+def _operands(graph: _Graph) -> set[str]:
+    return {name for formula in graph.values() for name in formula.operands}
 
 
-def _world_name(series: str) -> str:
-    return f"_world_{series}"
+def _to_date(value: Column) -> Column:
+    return F.sum(value).over(by_year().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _to_date_name(series: str) -> str:
-    return f"_to_date_{series}"
+def _with_formulas(
+    rows: DataFrame, graph: _Graph, divisor: Callable[[Formula], Column]
+) -> DataFrame:
+    """Add the graph's columns. `divisor` gives the world's value that a share refers to."""
+
+    def evaluate(formula: Formula) -> Column:
+        factor = formula.factor
+        values = [column(name) if name in graph else present(name) for name in formula.operands]
+        match formula.operation, values:
+            case "sum", [first, second]:
+                return (first + second) * factor
+            case "difference", [first, second]:
+                return (first - second) * factor
+            case "ratio", [numerator, denominator]:
+                return ratio(numerator, denominator, factor)
+            case "change", [value]:
+                return growth_abs(value) * factor
+            case "growth", [value]:
+                return growth_pct(value, factor)
+            case "cumulative", [value]:
+                return cumulative(value) * factor
+            case "share", [value]:
+                return ratio(value, divisor(formula), factor)
+            case "cumulative_share", [value]:
+                return ratio(cumulative(value), divisor(formula), factor)
+        raise ValueError(f"Unknown operation or wrong number of operands: {formula}")
+
+    for layer in in_layers(graph):
+        rows = rows.select("*", *(evaluate(formula).alias(formula.name) for formula in layer))
+    return rows
+
+
+def _world_divisors(
+    world_rows: DataFrame, years: DataFrame, shares: _Graph, graph: _Graph
+) -> DataFrame:
+    """Per year, what each share is divided by. Totals to date also cover the other `years`."""
+    derived = {}
+    for layer in in_layers(behind(_operands(shares), graph)):
+        for formula in layer:
+            if formula.operation not in _COMBINATIONS or derived.keys() & formula.operands:
+                derived[formula.name] = formula
+    summed = sorted(_operands(shares | derived) - derived.keys())
+
+    values = _with_formulas(world_rows, behind(summed, graph), _own_divisor)
+    values = values.select("year", *((column if n in graph else present)(n).alias(n) for n in summed))
+    if any(share.operation == "cumulative_share" for share in shares.values()):
+        values = values.unionByName(years, allowMissingColumns=True)
+    totals = values.groupBy("year").agg(*(F.sum(column(name)).alias(name) for name in summed))
+    # The world is one more country, so its windows see one row per calendar year.
+    world = _with_formulas(totals.withColumn("country", F.lit(WORLD)), derived, _own_divisor)
+    return world.select("year", *(_own_divisor(f).alias(_divisor_name(f)) for f in shares.values()))
+
+
+def _own_divisor(share: Formula) -> Column:
+    value = column(share.operands[0])
+    return _to_date(value) if share.operation == "cumulative_share" else value
+
+
+def _divisor_name(share: Formula) -> str:
+    return f"_world_{share.name}"

@@ -93,6 +93,12 @@ def group_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.withColumnRenamed("country", "group_name")
 
 
+def trend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how emissions per person, their intensity, growth and share move, also against the world."""
+    panel, entities = read_tables(spark, data_dir, "panel", "entities")
+    return _only(formulas.TRENDS, panel, groups.leaf_rows(panel, entities))
+
+
 def derive_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the panel by every column that the formulas table defines, in published order."""
     panel, entities, definitions = read_tables(spark, data_dir, "panel", "entities", "formulas")
