@@ -1,7 +1,7 @@
-"""Find all pairs of texts within two edits of each other, without comparing all pairs.
+"""Find all pairs of texts within a few edits of each other, without comparing all pairs.
 
-If two texts are within two edits, then any stretch of positions of the one and the same stretch of
-the other become equal once at most two characters are deleted from each. So texts are cut into
+If two texts are within k edits, then any stretch of positions of the one and the same stretch of
+the other become equal once at most k characters are deleted from each. So texts are cut into
 stretches and joined on these shortened forms. Any one stretch finds every match, which lets a text
 use only its rarest: wording that many names share never causes a large join.
 """
@@ -14,14 +14,15 @@ from yearweave.workspace import materialize
 
 MAX_EDITS = 2
 
-_STRETCH = 16
+# A stretch has combinatorially many forms, so beyond `MAX_EDITS` shorter stretches are used.
+_STRETCH, _SHORT_STRETCH = 16, 12
 
 
-def close_spellings(texts: DataFrame, matches: DataFrame) -> DataFrame:
+def close_spellings(texts: DataFrame, matches: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """`text`, `match` and their Levenshtein `distance`, from two columns of distinct texts."""
-    asked = materialize(_shortened_forms(texts.toDF("text"), overhang=0))
+    asked = materialize(_shortened_forms(texts.toDF("text"), max_edits, overhang=0))
     # A shorter match may end before the text's last stretch, and then needs an empty one there.
-    offered = _shortened_forms(matches.toDF("text"), overhang=MAX_EDITS)
+    offered = _shortened_forms(matches.toDF("text"), max_edits, overhang=max_edits)
     offered = materialize(
         offered.join(asked, "form", "left_semi").select("form", F.col("text").alias("match"))
     )
@@ -37,27 +38,27 @@ def close_spellings(texts: DataFrame, matches: DataFrame) -> DataFrame:
         .join(offered, "form")
         .select("text", "match")
         .distinct()
-        .withColumn("distance", F.levenshtein("text", "match", MAX_EDITS))
+        .withColumn("distance", F.levenshtein("text", "match", max_edits))
         .where(F.col("distance") >= 0)
     )
 
 
-def _shortened_forms(texts: DataFrame, overhang: int) -> DataFrame:
-    """Each `text` with a hashed `form` for every way to shorten a `stretch` by up to two."""
+def _shortened_forms(texts: DataFrame, max_edits: int, overhang: int) -> DataFrame:
+    """Each `text` with a hashed `form` for every way to shorten a `stretch` by up to `max_edits`."""
+    length = _STRETCH if max_edits <= MAX_EDITS else _SHORT_STRETCH
     last_start = F.greatest(F.length("text") + overhang, F.lit(1))
-    starts = F.sequence(F.lit(1), last_start, F.lit(_STRETCH))
-    # Position 0 deletes nothing. The second deletion lies before the first, so no pair repeats.
-    first = F.sequence(F.lit(0), F.length("piece"))
-    second = F.sequence(F.lit(0), F.greatest(F.col("first") - 1, F.lit(0)))
-    return (
+    forms = (
         spread(texts)
-        .withColumn("stretch", F.explode(starts))
-        .withColumn("piece", F.substring("text", F.col("stretch"), _STRETCH))
-        .withColumn("first", F.explode(first))
-        .withColumn("piece", _without("piece", "first"))
-        .withColumn("second", F.explode(second))
-        .select("text", "stretch", F.xxhash64("stretch", _without("piece", "second")).alias("form"))
+        .withColumn("stretch", F.explode(F.sequence(F.lit(1), last_start, F.lit(length))))
+        .withColumn("piece", F.substring("text", F.col("stretch"), length))
+        .withColumn("deleted", F.length("piece") + 1)
     )
+    # Position 0 deletes nothing. Each deletion lies before the last one, so no set of them repeats.
+    positions = F.sequence(F.lit(0), F.greatest(F.col("deleted") - 1, F.lit(0)))
+    for _ in range(max_edits):
+        forms = forms.withColumn("deleted", F.explode(positions))
+        forms = forms.withColumn("piece", _without("piece", "deleted"))
+    return forms.select("text", "stretch", F.xxhash64("stretch", "piece").alias("form"))
 
 
 def _without(text: str, position: str) -> Column:

@@ -39,6 +39,12 @@ def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.suggest_aliases(*tables)
 
 
+def assign_unknown_names(spark: SparkSession, data_dir: str, max_edits: int = 3) -> DataFrame:
+    """Assign each edition's unknown names to the countries it lacks, no country getting two."""
+    tables = read_tables(spark, data_dir, "observations", "aliases", "entities")
+    return names.assign_unknown_names(*tables, max_edits)
+
+
 def match_entities_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link unknown names to registered countries by their values as well as their spelling."""
     tables = read_tables(spark, data_dir, "observations", "aliases", "entities", "panel")
