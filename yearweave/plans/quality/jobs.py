@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from yearweave.operators import data_checks
-from yearweave.operators.observations import harmonize_names
+from yearweave.plans.quality import unique_keys
 from yearweave.schema import FUELS
+from yearweave.sources.store import Store
 from yearweave.sources.tables import read_table, read_tables
+from yearweave.workspace import own_folder
 
 
 def check_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +26,14 @@ def check_non_negative(
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cells that an edition states more than once under one standard name."""
-    sent, aliases = read_tables(spark, data_dir, "observations", "aliases")
-    rows = harmonize_names(sent.where("entity IS NOT NULL AND year IS NOT NULL"), aliases)
-    return data_checks.check_unique_key(rows, ("provider", "version", "country", "year", "measure"))
+    rows = unique_keys.keyed_rows(*read_tables(spark, data_dir, "observations", "aliases"))
+    return data_checks.check_unique_key(rows, unique_keys.CELL)
+
+
+def check_new_load(spark: SparkSession, load_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the cells of a new load that are stated again in it or in the stored history."""
+    history = Store(spark, own_folder(spark, output_dir, "cell_history"))
+    return unique_keys.check_load(*read_tables(spark, load_dir, "observations", "aliases"), history)
 
 
 def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
