@@ -5,32 +5,78 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from yearweave.operators import part_sums
-from yearweave.operators.part_sums import Standard, best_sum
+from tests.support import assert_rows, rows_of
+from yearweave.operators import part_sums, sum_search
+from yearweave.operators.part_sums import Parts, Standard
+from yearweave.workspace import literal_table, materialize
 
 STANDARDS = [Standard(0.002), Standard(0.002, 0.1), Standard(0.02, min_share=0.9)]
 
+SERIES = (
+    "release_id long, restated boolean, merges boolean, name string, is_whole boolean, "
+    "stayed boolean, cells array<struct<cell: long, value: double, scatter: double>>"
+)
+
+
+def planted(spark, trials: list[tuple[int, int, float]], n_cells: int = 10):
+    """Per trial of so many parts, a size and a bias: a field, and the parts that form its whole."""
+    rows, answers = [], []
+    for number, (n_parts, size, bias) in enumerate(trials):
+        random = np.random.default_rng(number)
+        series = {f"P{n:03d}": random.uniform(10, 90, n_cells) for n in range(n_parts)}
+        answers.append((number, sorted(random.choice(list(series), size, replace=False).tolist())))
+        series["whole"] = sum(series[name] for name in answers[-1][1]) * bias
+        for name, values in series.items():
+            cells = [(cell, value, 0.0) for cell, value in enumerate(values)]
+            rows.append((number, bias != 1, False, name, name == "whole", False, cells))
+    return materialize(literal_table(spark, rows, SERIES)), answers
+
 
 @pytest.mark.parametrize("standard", STANDARDS)
 @pytest.mark.parametrize("n_parts, size", [(500, 2), (50, 3)])
 def test_parts_are_found_among_many_more_series_than_cells(standard, n_parts, size):
     for seed in range(5):
-        parts = np.random.default_rng(seed).uniform(10, 90, (n_parts, 10))
-        whole = parts[:size].sum(axis=0) * (1 + standard.max_bias / 2)
-        assert best_sum(whole, parts, standard).match.parts.tolist() == list(range(size))
+        series = np.random.default_rng(seed).uniform(10, 90, (n_parts, 10))
+        whole = series[:size].sum(axis=0) * (1 + standard.max_bias / 2)
+        best, *_ = Parts(series, np.zeros(n_parts)).best_fits(whole, range(2, size + 1), standard)
+        assert best.parts == tuple(range(size))
 
 
 @pytest.mark.parametrize("standard", STANDARDS)
-def test_a_complete_search_equals_trying_every_subset(monkeypatch, standard):
-    monkeypatch.setattr(part_sums, "_FULLY_SEARCHED", 2)
+def test_all_tiles_together_equal_trying_every_subset(standard):
     subsets = [list(subset) for size in range(2, 10) for subset in combinations(range(9), size)]
+    blocks = np.arange(9) // 3
+    tiles = [np.isin(blocks, mix) for size in (1, 2, 3) for mix in combinations(range(3), size)]
     for seed in range(40):
         random = np.random.default_rng(seed)
-        parts = random.integers(-3 * (seed % 2), 9, (9, 9)).astype(float)
-        whole = parts[: 2 + seed % 4].sum(axis=0) + 5 * (random.random(9) < 0.2)
-        parts[random.random(parts.shape) < 0.05 * (seed % 3)] = np.nan
-        sums = np.array([parts[subset].sum(axis=0) for subset in subsets])
-        expected = part_sums._best(whole, sums, subsets, standard)
-        match, is_complete = best_sum(whole, parts, standard)
-        assert is_complete
-        assert (match and match[2:]) == (expected and expected[2:])
+        series = random.integers(-3 * (seed % 2), 9, (9, 9)).astype(float)
+        whole = series[: 2 + seed % 4].sum(axis=0) + 5 * (random.random(9) < 0.2)
+        series[random.random(series.shape) < 0.05 * (seed % 3)] = np.nan
+        sums = np.array([series[subset].sum(axis=0) for subset in subsets])
+        best = part_sums._best_two(whole, sums, subsets, standard)
+        found = sorted(
+            (-fit.agreeing_cells, len(fit.parts))
+            for tile in tiles
+            for fit in Parts(series[tile], blocks[tile]).best_fits(whole, range(2, 10), standard)
+        )
+        assert found[:2] == [(-agreeing, len(subsets[index])) for index, _, agreeing, _ in best]
+
+
+def test_every_planted_sum_is_found_in_wide_fields(spark):
+    series, answers = planted(spark, [(300, 3, 1)] * 20 + [(50, 4, 1)] * 20 + [(100, 3, 1.05)])
+    found, _ = sum_search.find_sums(series)
+    assert_rows(found.select("release_id", "parts"), answers)
+
+
+def test_a_split_into_many_parts_is_found_by_a_fit(spark):
+    series, answers = planted(spark, [(60, 15, 1)], n_cells=80)
+    assert_rows(sum_search.find_sums(series)[0].select("release_id", "parts"), answers)
+
+
+def test_a_search_that_the_limit_ends_says_so_and_is_finished_without_it(spark, monkeypatch):
+    monkeypatch.setattr(sum_search, "BLOCK_PLACES", 16)
+    series, answers = planted(spark, [(70, 4, 1)], n_cells=8)
+    found, unfinished = sum_search.find_sums(series, max_sets=5_000)
+    assert found.isEmpty() and rows_of(unfinished.select("name")) == [("whole",)]
+    found, unfinished = sum_search.find_sums(series, max_sets=None)
+    assert unfinished.isEmpty() and rows_of(found.select("release_id", "parts")) == answers

@@ -1,6 +1,6 @@
 """Link names that the register does not know to registered countries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.functions.text import fold_name
@@ -10,7 +10,7 @@ from yearweave.operators.layout import measure_columns, to_long
 from yearweave.operators.names import spelled_like, unknown_rows
 from yearweave.operators.observations import carbon_to_co2, merge_sources, usable
 from yearweave.operators.spelling import MAX_EDITS
-from yearweave.workspace import materialize
+from yearweave.workspace import materialize, side_by_side
 
 # How far a provider's value may be from the published one and still be the same figure, and how
 # far a whole series may be if it keeps that distance from year to year.
@@ -24,6 +24,9 @@ _MIN_LOG_ODDS = 12
 # Fewer shared cells than this cannot contradict a spelling.
 _CELLS_TO_CONTRADICT = 3
 
+_BASES = ("both", "values", "spelling")
+_PAIR = ["name", "target"]
+
 
 def match_entities(
     observations: DataFrame, aliases: DataFrame, entities: DataFrame, panel: DataFrame
@@ -34,6 +37,10 @@ def match_entities(
     published ones, `values` if these alone leave no doubt, `spelling` if there are too few values
     to compare. A similar name with different values is another place, and is not linked. Nor is
     one whose values fit several countries equally well; its basis is `ambiguous`.
+
+    Similar spellings and long fingerprints are verified first. They settle a name if they give a
+    link that explains most of its cells. Only the other names are looked up by short fingerprints,
+    and only the pairs that could become a link are compared cell by cell.
     """
     measures = measure_columns(panel)
 
@@ -43,39 +50,63 @@ def match_entities(
     sent = materialize(unknown_rows(observations, aliases, entities))
     rows = carbon_to_co2(usable(sent, measures))
     unknown = merge_sources(rows.withColumnRenamed("entity", "country"), measures)
-    probes = materialize(as_series(unknown))
     published = as_series(panel.join(entities, "country", "left_semi"))
-
     names = sent.select("entity").distinct()
-    by_spelling = spelled_like(names, entities).select("entity", "country")
-    distinct = materialize(series_matching.equal_series(published))
-    by_values = series_matching.candidates(probes, published.join(distinct, "name", "left_semi"))
-    pairs = materialize(by_values.union(by_spelling).distinct())
-    cell_counts = series_matching.agreement(
-        spread(pairs), probes, published, tolerance=_TOLERANCE, max_bias=_MAX_BIAS
+
+    def index_values() -> tuple[DataFrame, DataFrame, series_matching.SharedFingerprints]:
+        probes = materialize(as_series(unknown))
+        distinct = materialize(series_matching.equal_series(published))
+        targets = published.join(distinct, "name", "left_semi")
+        return probes, distinct, series_matching.SharedFingerprints(probes, targets)
+
+    (probes, distinct, shared), by_spelling = side_by_side(
+        panel.sparkSession,
+        index_values,
+        lambda: materialize(spelled_like(names, entities).select("entity", "country")),
     )
-    evidence = (
-        pairs.join(cell_counts, ["name", "target"], "left")
-        .join(distinct.withColumnRenamed("name", "target"), "target", "left")
-        .fillna(0)
-        .withColumnsRenamed({"name": "entity", "target": "country"})
-        .withColumn("edits", F.levenshtein(fold_name(F.col("entity")), fold_name(F.col("country"))))
+
+    def verified(candidates: DataFrame) -> DataFrame:
+        pairs = materialize(candidates.select(*_PAIR).distinct())
+        cell_counts = series_matching.agreement(
+            spread(pairs), probes, published, tolerance=_TOLERANCE, max_bias=_MAX_BIAS
+        )
+        places = distinct.withColumnRenamed("name", "target")
+        return pairs.join(cell_counts, _PAIR, "left").join(places, "target", "left").fillna(0)
+
+    sizes = series_matching.count_cells(probes)
+    first = materialize(verified(shared.pairs(long=True).union(by_spelling)))
+    explains_most = _basis().isNotNull() & (2 * F.col("agreeing_cells") > F.col("n_cells"))
+    others = shared.pairs(long=False, without=first.join(sizes, "name").where(explains_most))
+    could_link = _is_extended() | (F.col("n_cells") >= _MIN_LOG_ODDS)
+    second = verified(others.join(sizes, "name").where(could_link).join(first, _PAIR, "left_anti"))
+    return names.join(_best_links(first.union(second)), "entity", "left")
+
+
+def _edits() -> Column:
+    return F.levenshtein(fold_name(F.col("name")), fold_name(F.col("target")))
+
+
+def _is_extended() -> Column:
+    return fold_name(F.col("name")).contains(fold_name(F.col("target")))
+
+
+def _basis() -> Column:
+    """The first of `_BASES` on which a verified pair is a link, or null."""
+    shared, agreeing = F.col("shared_cells"), F.col("agreeing_cells")
+    is_misspelled = _edits() <= MAX_EDITS
+    tests = (
+        (is_misspelled | _is_extended()) & series_matching.is_convincing(min_cells=1),
+        agreeing - 2 * (shared - agreeing) >= _MIN_LOG_ODDS,
+        is_misspelled & (shared < _CELLS_TO_CONTRADICT),
     )
-    return names.join(_best_links(evidence), "entity", "left")
+    return F.coalesce(*map(F.when, tests, _BASES))
 
 
 def _best_links(evidence: DataFrame) -> DataFrame:
     shared, agreeing = F.col("shared_cells"), F.col("agreeing_cells")
-    is_misspelled = F.col("edits") <= MAX_EDITS
-    is_extended = fold_name(F.col("entity")).contains(fold_name(F.col("country")))
-    bases = {
-        "both": (is_misspelled | is_extended) & series_matching.is_convincing(min_cells=1),
-        "values": agreeing - 2 * (shared - agreeing) >= _MIN_LOG_ODDS,
-        "spelling": is_misspelled & (shared < _CELLS_TO_CONTRADICT),
-    }
-    basis = F.coalesce(*(F.when(applies, name) for name, applies in bases.items()))
-    strength = F.array_position(F.lit(list(bases)), F.col("basis"))
-    links = evidence.withColumn("basis", basis).where(F.col("basis").isNotNull())
+    strength = F.array_position(F.lit(list(_BASES)), F.col("basis"))
+    links = evidence.withColumns({"basis": _basis(), "edits": _edits()}).dropna(subset="basis")
+    links = links.withColumnsRenamed({"name": "entity", "target": "country"})
 
     as_good = Window.partitionBy("entity", "basis", agreeing)
     is_tied = (F.col("basis") == "values") & (F.sum("places").over(as_good) > 1)

@@ -1,6 +1,7 @@
 """Find which of some series add up to another. Series are matrix rows, with NaN where missing."""
 
 from collections.abc import Iterator
+from itertools import chain, combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -8,15 +9,11 @@ import numpy as np
 # Half a unit of the last decimal that a published value has.
 _ROUNDING = 0.0005
 
-# Every subset of so many parts is tried. A larger field is first put in order by a joint fit.
-_FULLY_SEARCHED = 12
-
-# Sets of three or more parts can be exponentially many. If bounds leave more than so many to try,
-# the search says that it is incomplete.
-_MAX_SETS = 50_000
+# Beyond the sizes that are searched in full, every subset of the parts that a fit ranks highest.
+_TOP_RANKED = 12
 
 # How many values are worked on at once. It affects only the memory needed.
-_VALUES_PER_BLOCK = 2**19
+_VALUES_PER_BATCH = 2**19
 
 
 class Standard(NamedTuple):
@@ -30,145 +27,111 @@ class Standard(NamedTuple):
     """The share of their common cells that must agree."""
 
 
-class Match(NamedTuple):
-    """The parts that add up to a whole, and whether others would do just as well."""
+class Fit(NamedTuple):
+    """Parts that add up to a whole, by their rows, with the evidence for it."""
 
-    parts: np.ndarray
+    parts: tuple[int, ...]
     shared_cells: int
     agreeing_cells: int
-    ambiguous: bool
-
-
-class Search(NamedTuple):
-    """The best match found, and whether every other set of parts was tried or ruled out."""
+    miss: float
+
+
+class Parts:
+    """The parts of one tile, each in one of its `blocks`."""
+
+    def __init__(self, series: np.ndarray, blocks: np.ndarray):
+        # Large parts come first, so that what the later ones can add shrinks fast.
+        self._rows = np.lexsort((-np.nansum(abs(series), axis=1), blocks))
+        self._series, self._blocks = series[self._rows], blocks[self._rows]
+        backwards = self._series[::-1]
+        self._least, self._most = (f.accumulate(backwards)[::-1] for f in (np.fmin, np.fmax))
+        self._all_have = np.logical_and.accumulate(~np.isnan(backwards))[::-1]
+
+    def best_fits(self, whole: np.ndarray, sizes: range, standard: Standard) -> list[Fit]:
+        """The two best of all sets of these sizes that draw on every block, best first.
+
+        Two are enough to tell both the winner and a tie. If the sizes are those of sums, the larger
+        sums that a fit proposes compete too.
+        """
+        blocks = np.unique(self._blocks).tolist()
+        candidates = [
+            self._sets(whole, sorted(blocks + list(more)), 0, standard)
+            for size in sizes
+            if size >= len(blocks) and cells_needed(size) <= len(whole)
+            for more in combinations_with_replacement(blocks, size - len(blocks))
+        ]
+        if 2 < sizes.stop <= len(self._series):
+            candidates.append([_ranked_sets(whole, self._series)])
+        best = {}
+        for sets, sums in chain.from_iterable(candidates):
+            for index, *evidence in _best_two(whole, sums, sets, standard):
+                parts = tuple(sorted(self._rows[sets[index]].tolist()))
+                best[parts] = Fit(parts, *evidence)
+        return sorted(best.values(), key=lambda f: (-f.agreeing_cells, len(f.parts), f.miss))[:2]
+
+    def _sets(
+        self, whole: np.ndarray, blocks: list[int], n_later: int, standard: Standard
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sets of one part per listed block, with their sums, that `n_later` more can make fit."""
+        if not blocks:
+            yield np.zeros((1, 0), int), np.zeros((1, len(whole)))
+            return
+        size = len(blocks) + n_later
+        slack, tells = margin(abs(whole), standard, size), abs(whole) > negligible(size)
+        start, stop = np.searchsorted(self._blocks, [blocks[-1], blocks[-1] + 1])
+        stop = min(stop, len(self._series) - n_later)
+        for shorter, subtotals in self._sets(whole, blocks[:-1], n_later + 1, standard):
+            for some in _batches(np.arange(len(shorter)), len(whole) * max(stop - start, 1)):
+                firsts = np.clip(shorter[some].max(axis=1, initial=-1) + 1, start, stop)
+                rows, added = _ranges(firsts, stop)
+                least = most = sums = subtotals[some[rows]] + self._series[added]
+                is_shared = tells & ~np.isnan(sums)
+                if n_later:
+                    least, most = (sums + n_later * e[added + 1] for e in (self._least, self._most))
+                    is_shared &= self._all_have[added + 1]
+                may_agree = (least <= whole + slack) & (most >= whole - slack)
+                n_agreeing = np.count_nonzero(may_agree, axis=1)
+                kept = np.flatnonzero(n_agreeing >= cells_needed(size))
+                n_shared = np.count_nonzero(may_agree[kept] | is_shared[kept], axis=1)
+                if len(kept := kept[n_agreeing[kept] >= standard.min_share * n_shared]):
+                    yield np.column_stack([shorter[some[rows[kept]]], added[kept]]), sums[kept]
+
+
+def margin(magnitude, standard: Standard, size):
+    """How far a sum of up to `size` parts can be from a value and agree, whatever its bias."""
+    relative = standard.max_bias + standard.tolerance * (1 + standard.max_bias)
+    return (_rounding(size) + relative * magnitude) * (1 + 1e-6)
 
-    match: Match | None
-    is_complete: bool
 
+def negligible(size):
+    """Values this near zero agree with any sum of so many parts, and so prove nothing."""
+    return 5 * _rounding(size)
 
-def best_single(whole: np.ndarray, parts: np.ndarray, standard: Standard) -> Search:
-    """The one part that equals the whole best. All are compared."""
-    return Search(_best(whole, parts, np.arange(len(parts))[:, None], standard), True)
 
+def cells_needed(size):
+    """In how many cells a sum of so many parts must agree to be more than chance."""
+    return size + 2
 
-def best_sum(whole: np.ndarray, parts: np.ndarray, standard: Standard) -> Search:
-    """The two or more parts whose sum equals the whole best.
 
-    Every pair is covered, however many parts there are. Larger sets are proposed by a fit and
-    searched by branch and bound, and the result tells whether that search came to its end.
-    """
-    if len(parts) < 2:
-        return Search(None, True)
-    fits, is_complete = _ranked_fits(whole, parts, standard), True
-    if len(parts) > _FULLY_SEARCHED:
-        larger, is_complete = _bounded_fits(whole, parts, standard)
-        fits += [*_pair_fits(whole, parts, standard), *larger]
-    if not fits:
-        return Search(None, is_complete)
-    subsets = [np.array(fit) for fit in dict.fromkeys(tuple(sorted(fit)) for fit in fits)]
-    sums = np.array([parts[subset].sum(axis=0) for subset in subsets])
-    return Search(_best(whole, sums, subsets, standard), is_complete)
+def _rounding(size):
+    return _ROUNDING * (size + 1)
 
 
-def _ranked_fits(whole: np.ndarray, parts: np.ndarray, standard: Standard) -> list[np.ndarray]:
-    """The best of all subsets of the most promising parts, and of longer runs down the ranking."""
+def _ranked_sets(whole: np.ndarray, parts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """All subsets of the most promising parts and longer runs down the ranking, with their sums."""
     order = _by_promise(whole, parts)
-    top = order[:_FULLY_SEARCHED]
+    top = order[:_TOP_RANKED]
     picks = (np.arange(2 ** len(top))[:, None] >> np.arange(len(top))) & 1 > 0
     picks = picks[picks.sum(axis=1) > 1]
     sums = np.where(picks @ np.isnan(parts[top]), np.nan, picks @ np.nan_to_num(parts[top]))
     runs = np.cumsum(parts[order], axis=0)[len(top) :]
     subsets = [top[pick] for pick in picks]
     subsets += [order[: last + 1] for last in range(len(top), len(order))]
-    return _leaders(whole, np.concatenate([sums, runs]), subsets, standard)
-
-
-def _pair_fits(whole: np.ndarray, parts: np.ndarray, standard: Standard) -> Iterator[np.ndarray]:
-    """The best of all pairs. Per cell, what a part leaves of the whole is looked up by value."""
-    low, high = _agreeing_range(whole, standard, 2)
-    cells = np.flatnonzero(np.maximum(abs(low), abs(high)) > _negligible(2))
-    orders = np.argsort(parts, axis=0).T
-    values = np.take_along_axis(parts.T, orders, axis=1)
-    for firsts in _blocks(np.arange(len(parts)), len(parts)):
-        votes = np.zeros((len(firsts), len(parts)), np.int32)
-        for cell in cells:
-            own = parts[firsts, cell]
-            starts = np.searchsorted(values[cell], low[cell] - own)
-            stops = np.searchsorted(values[cell], high[cell] - own, "right")
-            rows, ranks = _ranges(starts, np.where(np.isnan(own), starts, stops))
-            votes[rows, orders[cell, ranks]] += 1
-        rows, seconds = np.nonzero(votes >= _cells_needed(2))
-        pairs = np.column_stack([firsts[rows], seconds])[firsts[rows] < seconds]
-        for block in _blocks(pairs, len(whole)):
-            yield from _leaders(whole, parts[block].sum(axis=1), block, standard)
-
-
-def _bounded_fits(
-    whole: np.ndarray, parts: np.ndarray, standard: Standard
-) -> tuple[list[np.ndarray], bool]:
-    """The best sets of each size, and whether all sizes were finished.
-
-    Sets grow by one later part at a time, and are given up once no later parts can make them fit.
-    Large parts come first, so that what the later ones can add shrinks fast.
-    """
-    order = np.argsort(-np.nansum(abs(parts), axis=1), kind="stable")
-    parts, max_size = parts[order], min(parts.shape)
-    low, high = _agreeing_range(whole, standard, max_size)
-
-    def later(values: np.ndarray) -> np.ndarray:
-        return np.vstack([np.cumsum(values[:0:-1], axis=0)[::-1], np.zeros(len(whole))])
-
-    least, most = later(np.fmin(parts, 0)), later(np.fmax(parts, 0))
-    stays_shared = (later(np.isnan(parts)) == 0) & (abs(whole) > _negligible(max_size))
-
-    def worth_growing(sets: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        last = sets[:, -1]
-        may_agree = (sums + least[last] <= high) & (sums + most[last] >= low)
-        n_shared = (may_agree | (stays_shared[last] & ~np.isnan(sums))).sum(axis=1)
-        needed = np.maximum(_cells_needed(sets.shape[1] + 1), standard.min_share * n_shared)
-        return sets[(may_agree.sum(axis=1) >= needed) & (last < len(parts) - 1)]
-
-    fits, n_tried = [], 0
-    sets = worth_growing(np.arange(len(parts))[:, None], parts)
-    while len(sets):
-        n_tried += (len(parts) - 1 - sets[:, -1]).sum()
-        if n_tried > _MAX_SETS:
-            return fits, False
-        rows, added = _ranges(sets[:, -1] + 1, len(parts))
-        grown = []
-        for block in _blocks(np.column_stack([sets[rows], added]), len(whole) * sets.shape[1]):
-            sums = parts[block].sum(axis=1)
-            may_fit = ((low <= sums) & (sums <= high)).sum(axis=1) >= _cells_needed(block.shape[1])
-            fits += _leaders(whole, sums[may_fit], order[block[may_fit]], standard)
-            grown.append(worth_growing(block, sums))
-        sets = np.concatenate(grown)
-    return fits, True
-
-
-def _agreeing_range(
-    whole: np.ndarray, standard: Standard, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per cell, the limits outside which no sum of up to `size` parts agrees, whatever its bias."""
-    relative = standard.max_bias + standard.tolerance * (1 + standard.max_bias)
-    margin = (_rounding(size) + relative * abs(whole)) * (1 + 1e-6)
-    return whole - margin, whole + margin
-
-
-def _rounding(size: np.ndarray | int):
-    return _ROUNDING * (size + 1)
+    return subsets, np.concatenate([sums, runs])
 
 
-def _negligible(size: np.ndarray | int):
-    """Values this near zero agree with anything, and so prove nothing."""
-    return 5 * _rounding(size)
-
-
-def _cells_needed(size: np.ndarray | int):
-    return size + 2
-
-
-def _blocks(rows: np.ndarray, values_per_row: int) -> Iterator[np.ndarray]:
-    step = max(1, _VALUES_PER_BLOCK // values_per_row)
+def _batches(rows: np.ndarray, values_per_row: int) -> Iterator[np.ndarray]:
+    step = max(1, _VALUES_PER_BATCH // values_per_row)
     return (rows[start : start + step] for start in range(0, len(rows), step))
 
 
@@ -179,32 +142,17 @@ def _ranges(starts: np.ndarray, stops: np.ndarray | int) -> tuple[np.ndarray, np
     return rows, np.arange(len(rows)) + (stops - np.cumsum(lengths))[rows]
 
 
-def _leaders(whole: np.ndarray, sums: np.ndarray, subsets, standard: Standard) -> list[np.ndarray]:
-    """The two subsets that fit best, which is enough to tell both the winner and a tie."""
-    return [subsets[merit[3]] for merit in _merits(whole, sums, subsets, standard)[:2]]
-
-
-def _best(whole: np.ndarray, sums: np.ndarray, subsets, standard: Standard) -> Match | None:
-    if not (merits := _merits(whole, sums, subsets, standard)):
-        return None
-    minus_agreeing, _, _, best, n_shared = merits[0]
-    is_tied = len(merits) > 1 and merits[0][:2] == merits[1][:2]
-    return Match(subsets[best], n_shared, -minus_agreeing, is_tied)
-
-
-def _merits(whole: np.ndarray, sums: np.ndarray, subsets, standard: Standard) -> list[tuple]:
-    """Per sum that fits, best first: minus its agreeing cells, size, miss, index, shared cells."""
-    sizes = np.fromiter(map(len, subsets), int)
-    shared = np.maximum(abs(sums), abs(whole)) > _negligible(sizes[:, None])
+def _best_two(whole: np.ndarray, sums: np.ndarray, sets, standard: Standard) -> list[tuple]:
+    """The index, shared cells, agreeing cells and miss of the two sums that fit best."""
+    sizes = np.fromiter(map(len, sets), int)
+    shared = np.maximum(abs(sums), abs(whole)) > negligible(sizes[:, None])
     expected = whole * _bias(whole, sums, shared, standard.max_bias)
     misses = abs(sums - expected) / (_rounding(sizes[:, None]) + standard.tolerance * abs(expected))
     agrees = shared & (misses <= 1)
-    n_shared, n_agreeing = shared.sum(axis=1), agrees.sum(axis=1)
-    needed = np.maximum(_cells_needed(sizes), standard.min_share * n_shared)
-    return sorted(
-        (-n_agreeing[n], sizes[n], misses[n, agrees[n]].sum(), n, n_shared[n])
-        for n in np.flatnonzero(n_agreeing >= needed)
-    )
+    n_shared, n_agreeing, miss = shared.sum(axis=1), agrees.sum(axis=1), misses.sum(1, where=agrees)
+    fits = np.flatnonzero(n_agreeing >= np.maximum(cells_needed(sizes), standard.min_share * n_shared))
+    best = fits[np.lexsort((miss[fits], sizes[fits], -n_agreeing[fits]))[:2]]
+    return [(index, n_shared[index], n_agreeing[index], miss[index]) for index in best]
 
 
 def _bias(whole: np.ndarray, sums: np.ndarray, shared: np.ndarray, limit: float):

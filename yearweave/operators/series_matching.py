@@ -1,9 +1,10 @@
 """Recognise a place by its numbers when its name has changed.
 
 Series are rows of `name`, `indicator`, `year` and `value`. A fingerprint is a value's size and the
-steps that follow it, all coarsely binned. Every cell has fingerprints of several lengths. Any two
-series with a fingerprint in common are compared, however many others have it too. A crowd therefore
-costs its probes times its targets, and that work is dealt out in blocks.
+steps that follow it, all coarsely binned. Every cell has fingerprints of several lengths. A long one
+is hardly ever shared by chance. Short ones also recognise short or noisy series, but chance shares
+them among a fixed part of all pairs. No owner of a fingerprint is ever passed over, however many
+there are, so a crowd costs its probes times its targets. That work is dealt out in blocks.
 
 All functions compare only series that agree in the `scope` columns.
 """
@@ -23,27 +24,47 @@ from yearweave.workspace import materialize
 # unique among very many places.
 _FINGERPRINTS = ((1e-4, 0), (0.02, 1), (0.05, 3), (0.5, 4), (0.5, 7), (0.05, 10))
 _STEP_BIN = 0.04
+_LONG_STEPS = 10
 
 # About so many owners of one fingerprint share a join key. It affects only how tasks are loaded.
 _OWNERS_PER_BLOCK = 64
 
 
-def candidates(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each probe's `name` with every `target` that has a fingerprint of it."""
-    asked = materialize(_fingerprints(probes, scope))
-    owned = materialize(_fingerprints(targets, scope).join(asked, "fingerprint", "left_semi"))
-    crowds = owned.groupBy("fingerprint").count().where(F.col("count") > _OWNERS_PER_BLOCK)
-    crowds = materialize(crowds)
-    n_blocks = F.ceil(F.coalesce("count", F.lit(1)) / _OWNERS_PER_BLOCK)
-    owners = lookup(owned, crowds, ["fingerprint"], counts="count").select(
-        "fingerprint",
-        F.pmod(F.xxhash64("name"), n_blocks).alias("block"),
-        F.col("name").alias("target"),
-    )
-    every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    askers = lookup(asked, crowds, ["fingerprint"]).withColumn("block", every_block)
-    matches = askers.join(owners, ["fingerprint", "block"])
-    return matches.select(*scope, "name", "target").distinct()
+class SharedFingerprints:
+    """The fingerprints that probes and targets have in common, stored once for several questions."""
+
+    def __init__(self, probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()):
+        self._scope, self._asked = list(scope), materialize(_fingerprints(probes, scope))
+        owned = _fingerprints(targets, scope).join(self._asked, "fingerprint", "left_semi")
+        self._owned = materialize(owned)
+        crowds = self._owned.groupBy("fingerprint").count().where(F.col("count") > _OWNERS_PER_BLOCK)
+        self._crowds = materialize(crowds)
+
+    def pairs(self, long: bool | None = None, without: DataFrame | None = None) -> DataFrame:
+        """Each probe's `name` with every `target` that has a fingerprint of it.
+
+        Only `long` fingerprints count, or only the others, or all. `without` names probes to skip.
+        """
+        asked, owned = self._asked, self._owned
+        if long is not None:
+            asked, owned = (side.where(F.col("long") == long) for side in (asked, owned))
+        if without is not None:
+            asked = asked.join(without, [*self._scope, "name"], "left_anti")
+        n_blocks = F.ceil(F.coalesce("count", F.lit(1)) / _OWNERS_PER_BLOCK)
+        owners = lookup(owned, self._crowds, ["fingerprint"], counts="count").select(
+            "fingerprint",
+            F.pmod(F.xxhash64("name"), n_blocks).alias("block"),
+            F.col("name").alias("target"),
+        )
+        every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+        askers = lookup(asked, self._crowds, ["fingerprint"]).withColumn("block", every_block)
+        matches = askers.join(owners, ["fingerprint", "block"])
+        return matches.select(*self._scope, "name", "target").distinct()
+
+
+def count_cells(series: DataFrame) -> DataFrame:
+    """Each `name` with its `n_cells` that can agree with another's."""
+    return _telling(series).groupBy("name").agg(F.count("*").alias("n_cells"))
 
 
 def equal_series(series: DataFrame) -> DataFrame:
@@ -105,13 +126,14 @@ def _fingerprints(series: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     def fingerprint(width: float, length: int) -> Column:
         bins = [F.floor(F.col("size") / width), *steps[:length]]
-        return F.when(bins[-1].isNotNull(), F.xxhash64(*scope, "indicator", "year", *bins))
+        hashed = F.when(bins[-1].isNotNull(), F.xxhash64(*scope, "indicator", "year", *bins))
+        return F.struct(hashed.alias("fingerprint"), F.lit(length >= _LONG_STEPS).alias("long"))
 
     fingerprints = F.array(*(fingerprint(width, length) for width, length in _FINGERPRINTS))
     return (
         _telling(series)
         .withColumn("size", F.log(F.abs("value")))
         .withColumns(ahead)
-        .select(*scope, "name", F.explode(fingerprints).alias("fingerprint"))
+        .select(*scope, "name", F.inline(fingerprints))
         .where(F.col("fingerprint").isNotNull())
     )

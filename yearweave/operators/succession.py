@@ -2,69 +2,63 @@
 
 Releases restate the past, so a vanished place's numbers turn up again wherever it went: under one
 new name, as the sum of several places, or inside a larger one. Plain renames, of which there may be
-very many, are found by a join on fingerprints. The places that remain are examined release by
-release, together with the newcomers and with what the other places have gained.
+very many, are found by a join on fingerprints. The places that remain are compared with sums of the
+newcomers and of what the other places have gained.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import is_finite
 from yearweave.operators import series_matching
-from yearweave.operators.part_sums import Match, Standard, best_single, best_sum
 from yearweave.operators.release_diff import changelog, release_pairs, successive_cells
-from yearweave.workspace import materialize
-
-# How closely values agree if they were carried over, and if they were also revised a little.
-_CARRIED_OVER, _REVISED = 0.002, 0.02
-
-# The most that a series may be restated as a whole, and that revisions may widen the tolerance.
-_MAX_BIAS, _MAX_SCATTER = 0.1, 0.05
-
-# Among many sums, some agree loosely by chance, so a loose sum must agree nearly everywhere.
-_LOOSE_SUM_SHARE = 0.9
+from yearweave.operators.sum_search import CARRIED_OVER, MAX_SCATTER, MAX_SETS, find_sums
+from yearweave.workspace import materialize, side_by_side
 
 _PLACE = ["release_id", "name"]
-_LINKS = (
-    "release_id long, name string, fate string, successor string, "
-    "shared_cells long, agreeing_cells long, ambiguous boolean"
-)
+_EVIDENCE = ["shared_cells", "agreeing_cells", "ambiguous"]
+_LINK = [*_PLACE, "fate", "successor", *_EVIDENCE]
 
 
-def entity_fates(archive: DataFrame) -> DataFrame:
+def entity_fates(archive: DataFrame, max_sets: int | None = MAX_SETS) -> DataFrame:
     """One row per vanished `country` and `successor`, with the `fate` and the cells that show it.
 
     The fate is `renamed`, `split`, `merged`, or `dropped`, which has no successor. A link is
     `ambiguous` if other places would fit just as well, as when two have the same numbers.
 
-    A place is `dropped` only if every sum was tried or ruled out. It is `unresolved` if no place
-    and no pair fits, but the larger sets that might are too many to try.
+    A place is `dropped` only if every sum was tried or ruled out. It is `unresolved` if nothing that
+    was tried fits, but the larger sums that might are over `max_sets`. The default covers all sums
+    of three among 391 places, of four among 124 and of any size among 23. None lifts the limit.
     """
     changes = _changed_places(archive)
     vanished = changes.where(F.col("status") == "vanished")
     cells = _compared_cells(archive, changes)
-    renames = materialize(_plain_renames(cells))
+    renames, revisions = side_by_side(
+        archive.sparkSession,
+        lambda: materialize(_plain_renames(cells)),
+        lambda: materialize(_revisions(cells)),
+    )
 
     settled = renames.select("release_id", F.explode(F.array("name", "successor")).alias("name"))
     open_releases = vanished.join(renames, _PLACE, "left_anti").select("release_id")
     moved = cells.where(F.col("status").isNotNull() | (F.col("before") != F.col("after")))
     rest = moved.join(open_releases, "release_id", "left_semi").join(settled, _PLACE, "left_anti")
-    rest = rest.join(_revisions(cells), ["release_id", "indicator"], "left")
-    links = renames.union(rest.groupBy("release_id").applyInPandas(_examine_release, _LINKS))
-    return vanished.join(links, _PLACE, "left").select(
+    series = materialize(_readings(rest.join(revisions, ["release_id", "indicator"], "left")))
+    sums, unfinished = find_sums(series, max_sets)
+
+    # An unfinished search for the parts of a newcomer leaves all its release's open places in doubt.
+    own_search = unfinished.where("NOT merges").groupBy(*_PLACE).agg(F.lit(True).alias("own"))
+    any_merger = unfinished.groupBy("release_id").agg(F.bool_or("merges").alias("merges"))
+    no_link = F.when(F.col("own") | F.col("merges"), "unresolved").otherwise("dropped")
+    links = vanished.join(renames.union(_links(sums, changes)), _PLACE, "left")
+    return links.join(own_search, _PLACE, "left").join(any_merger, "release_id", "left").select(
         "release_id",
         "previous_id",
         "dataset",
         F.col("name").alias("country"),
-        F.coalesce("fate", F.lit("dropped")).alias("fate"),
+        F.coalesce("fate", no_link).alias("fate"),
         "successor",
-        "shared_cells",
-        "agreeing_cells",
-        "ambiguous",
+        *_EVIDENCE,
     )
 
 
@@ -86,84 +80,61 @@ def _compared_cells(archive: DataFrame, changes: DataFrame) -> DataFrame:
 def _revisions(cells: DataFrame) -> DataFrame:
     """Per indicator, the typical `factor` by which values were restated, and its `scatter`."""
     quartiles = F.percentile_approx(F.try_divide("after", "before"), [0.25, 0.5, 0.75])
-    scatter = F.least(2 * (quartiles[2] - quartiles[0]), F.lit(_MAX_SCATTER))
+    scatter = F.least(2 * (quartiles[2] - quartiles[0]), F.lit(MAX_SCATTER))
     stayed = cells.where("before != 0 AND after IS NOT NULL").groupBy("release_id", "indicator")
     return stayed.agg(quartiles[1].alias("factor"), scatter.alias("scatter"))
 
 
 def _plain_renames(cells: DataFrame) -> DataFrame:
-    """Vanished places whose values exactly one newcomer carries on, and no other's."""
+    """Vanished places whose values one newcomer carries on. Twins pair off in order of name."""
     lost = cells.where("status = 'vanished'").withColumnRenamed("before", "value")
     new = cells.where("status = 'appeared'").withColumnRenamed("after", "value")
-    pairs = series_matching.candidates(lost, new, ["release_id"])
-    compared = series_matching.agreement(pairs, lost, new, ["release_id"], _CARRIED_OVER)
-    ends = (Window.partitionBy("release_id", end) for end in ("name", "target"))
-    rivals = [F.count("*").over(same_end) for same_end in ends]
+    pairs = series_matching.SharedFingerprints(lost, new, ["release_id"]).pairs()
+    compared = series_matching.agreement(pairs, lost, new, ["release_id"], CARRIED_OVER)
+
+    agreeing, sides = F.col("agreeing_cells"), ("name", "target")
+    ends = [Window.partitionBy("release_id", side) for side in sides]
+    ranks = [F.row_number().over(end.orderBy(agreeing.desc(), *sides)) for end in ends]
+    ties = [F.count("*").over(end.orderBy(agreeing).rangeBetween(0, 0)) for end in ends]
     return (
         compared.where(series_matching.is_convincing())
-        .withColumn("ambiguous", F.greatest(*rivals) > 1)
-        .where("NOT ambiguous")
-        .select(*_PLACE, F.lit("renamed"), "target", "shared_cells", "agreeing_cells", "ambiguous")
-        .toDF(*_PLACE, "fate", "successor", "shared_cells", "agreeing_cells", "ambiguous")
+        .withColumns({"paired": ranks[0] == ranks[1], "ambiguous": F.greatest(*ties) > 1})
+        .where("paired")
+        .withColumn("rivals", F.greatest(*(F.count("*").over(end) for end in reversed(ends))))
+        .where("rivals = 1")
+        .select(*_PLACE, F.lit("renamed"), "target", *_EVIDENCE)
+        .toDF(*_LINK)
     )
 
 
-def _examine_release(cells: pd.DataFrame) -> pd.DataFrame:
-    """Link a release's open places, by the strictest standard first. Each is used only once."""
-    place, names = pd.factorize(cells["name"], sort=True)
-    status = cells["status"].fillna("stayed").groupby(place).first().to_numpy()
-    is_open, in_doubt, links = np.ones(len(names), bool), np.zeros(len(names), bool), []
-    for series, for_one, for_several in _readings(cells, place, status == "stayed"):
-        has_twin = pd.DataFrame(series).assign(status=status).duplicated(keep=False)
-        searches = [
-            (best_single, for_one, True),
-            (best_sum, for_several, True),
-            (best_sum, for_several, False),
-        ]
-        for search, standard, whole_vanished in searches:
-            is_whole = (status == "vanished") == whole_vanished
-            for whole in np.flatnonzero(is_open & is_whole):
-                field = np.flatnonzero(is_open & ~is_whole)
-                if not len(field):
-                    break
-                match, is_complete = search(series[whole], series[field], standard)
-                if match:
-                    is_open[[whole, *field[match.parts]]] = False
-                    match = match._replace(ambiguous=match.ambiguous or has_twin[whole])
-                    links += _links(whole, field[match.parts], status, names, match)
-                elif not is_complete:
-                    in_doubt[whole if whole_vanished else field] = True
-    links += [(name, "unresolved", None, None, None, None) for name in names[is_open & in_doubt]]
-    return pd.DataFrame([(cells["release_id"].iloc[0], *link) for link in links])
-
-
-def _readings(
-    cells: pd.DataFrame, place: np.ndarray, stayed: np.ndarray
-) -> Iterator[tuple[np.ndarray, Standard, Standard]]:
-    """What each place has lost or gained, with the standards for one part and for several."""
-    cell = cells.groupby(["indicator", "year"], dropna=False).ngroup().to_numpy()
-    loose = np.full(cell.max() + 1, _REVISED)
-    loose[cell] += cells["scatter"].fillna(0).to_numpy()
-
-    def series(factor: pd.Series | float) -> np.ndarray:
-        before, after = cells["before"] * factor, cells["after"]
-        matrix = np.where(stayed[:, None], 0.0, np.full(len(loose), np.nan))
-        matrix[place, cell] = (after - before).fillna(before).fillna(after)
-        return matrix
-
-    exact, biased = Standard(_CARRIED_OVER), Standard(_CARRIED_OVER, _MAX_BIAS)
-    yield series(1.0), exact, exact
-    restated = series(cells["factor"].fillna(1))
-    yield restated, exact, exact
-    yield restated, biased, biased
-    yield restated, Standard(loose), Standard(loose, min_share=_LOOSE_SUM_SHARE)
-
-
-def _links(
-    whole: int, parts: np.ndarray, status: np.ndarray, names: pd.Index, match: Match
-) -> list[tuple]:
-    evidence = match[1:]
-    if status[whole] != "vanished":
-        return [(names[part], "merged", names[whole], *evidence) for part in parts]
-    fate = "split" if len(parts) > 1 else "renamed" if status[parts[0]] == "appeared" else "merged"
-    return [(names[whole], fate, names[part], *evidence) for part in parts]
+def _readings(cells: DataFrame) -> DataFrame:
+    """What each place has lost or gained: as published and `restated`, as a whole and as a part."""
+    both = F.explode(F.lit([False, True]))
+    factor = F.coalesce(F.when(F.col("restated"), F.col("factor")), F.lit(1.0))
+    before, after = F.col("before") * factor, F.col("after")
+    cell = F.struct(
+        F.xxhash64("indicator", "year").alias("cell"),
+        F.coalesce(after - before, before, after).alias("value"),
+        F.zeroifnull("scatter").alias("scatter"),
+    )
+    places = cells.withColumn("restated", both).groupBy(*_PLACE, "status", "restated")
+    roles = {
+        "stayed": F.col("status").isNull(),
+        "is_whole": F.col("status").eqNullSafe("vanished") != F.col("merges"),
+    }
+    series = places.agg(F.collect_list(cell).alias("cells")).withColumn("merges", both)
+    return series.withColumns(roles).drop("status")
+
+
+def _links(sums: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per vanished `name` and `successor` of the sums that were found."""
+    merges, whole, part = F.col("merges"), F.col("name"), F.col("part")
+    statuses = changes.select("release_id", whole.alias("part"), "status")
+    pairs = sums.withColumn("part", F.explode("parts")).join(statuses, ["release_id", "part"], "left")
+    fate = (
+        F.when(~merges & (F.size("parts") > 1), "split")
+        .when(F.col("status") == "appeared", "renamed")
+        .otherwise("merged")
+    )
+    old, new = F.when(merges, part).otherwise(whole), F.when(merges, whole).otherwise(part)
+    return pairs.select("release_id", old, fate, new, *_EVIDENCE).toDF(*_LINK)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearweave.operators import archive, release_checks, release_diff, succession
+from yearweave.operators.sum_search import MAX_SETS
 from yearweave.sources.store import save_tables
 from yearweave.sources.tables import read_table
 
@@ -76,9 +77,12 @@ def release_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_diff.value_changes(_releases(spark, data_dir))
 
 
-def detect_entity_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from the numbers whether a vanished place was renamed, split, merged or dropped."""
-    return succession.entity_fates(_releases(spark, data_dir))
+def detect_entity_splits(spark: SparkSession, data_dir: str, exhaustive: bool = False) -> DataFrame:
+    """Tell from the numbers whether a vanished place was renamed, split, merged or dropped.
+
+    An `exhaustive` search leaves no place `unresolved`, but may take exponential time.
+    """
+    return succession.entity_fates(_releases(spark, data_dir), None if exhaustive else MAX_SETS)
 
 
 def _releases(spark: SparkSession, data_dir: str) -> DataFrame:
