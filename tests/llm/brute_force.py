@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import statistics
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -117,7 +118,8 @@ def near_duplicate_classes(texts, threshold: float = 0.8, width: int = 5) -> lis
             holders[shingle].append(text)
 
     def weight(shingles: Counter) -> float:
-        rarities = (1 + math.log((1 + len(counts)) / (1 + len(holders[s]))) for s in shingles)
+        frequencies = (max(len(holders[shingle]), 2) for shingle in shingles)
+        rarities = (1 + math.log((1 + len(counts)) / (1 + n)) for n in frequencies)
         return sum(n * rarity for n, rarity in zip(shingles.values(), rarities, strict=True))
 
     classes = {text: texts.index(text) for text in counts}
@@ -262,3 +264,20 @@ def mix_account(rows: list[tuple]) -> list[tuple]:
             results.append((doc_id, size, sizes[name], float(targets[name]), n_draws))
             before += size
     return results
+
+
+def host_verdicts(rows: list[tuple[str | None, bool]]) -> list[tuple[bool, float | None]]:
+    """Per host and failure of a document: whether it is kept, and its host's shrunk failure rate."""
+    records = defaultdict(list)
+    for host, failed in rows:
+        if host is not None:
+            records[host].append(failed)
+    rates = [statistics.fmean(failures) for failures in records.values()]
+    mean = statistics.fmean(rates)
+    by_chance = statistics.fmean(1 / len(failures) for failures in records.values())
+    # The variance of the true rates, and the beta distribution that has it.
+    variance = (statistics.pvariance(rates) - by_chance * mean * (1 - mean)) / (1 - by_chance)
+    strength = min(max(mean * (1 - mean) / variance - 1, 2), 1_000) if variance > 0 else 1_000
+    shrunk = {h: (sum(own) + mean * strength) / (len(own) + strength) for h, own in records.items()}
+    rejected = {host for host, rate in shrunk.items() if 2 * (1 - rate) < 1 - mean}
+    return [(not failed and host not in rejected, shrunk.get(host)) for host, failed in rows]
