@@ -118,7 +118,7 @@ def near_duplicate_classes(texts, threshold: float = 0.8, width: int = 5) -> lis
             holders[shingle].append(text)
 
     def weight(shingles: Counter) -> float:
-        frequencies = (max(len(holders[shingle]), 2) for shingle in shingles)
+        frequencies = (max(len(holders[shingle]), 8) for shingle in shingles)
         rarities = (1 + math.log((1 + len(counts)) / (1 + n)) for n in frequencies)
         return sum(n * rarity for n, rarity in zip(shingles.values(), rarities, strict=True))
 

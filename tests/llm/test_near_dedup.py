@@ -50,11 +50,26 @@ def test_copies_join_a_class_but_shared_boilerplate_does_not(spark):
     assert found == [0, 0, 0, 0, 4, 4, 6, 7, 7, *range(9, 49)]
 
 
+def test_planted_copies_just_over_the_threshold_are_caught_and_the_rest_left_alone(spark):
+    # One inner word of 50 to 54 changes 5 of 46 to 50 shingles: a plain similarity of 0.80 to 0.82.
+    originals = [prose(seed, 50 + seed % 5).split() for seed in range(300)]
+    copies = [[*words[:20], "edited", *words[21:]] for words in originals[:100]]
+    found = find_near_duplicates(documents(spark, map(" ".join, originals + copies)))
+    assert by_id(found, "class_id") == [*range(300), *range(100)]
+
+
+def test_a_class_is_named_after_a_document_even_if_ids_repeat(spark):
+    rows = [(100, prose(1, 99)), (200, edited(prose(1, 99), 1)), *[(300, "x")] * 2, (None, "x")]
+    found = find_near_duplicates(literal_table(spark, rows, "doc_id long, text string"))
+    expected = [(100, 100), (200, 100), (300, 300), (300, 300), (None, 300)]
+    assert_rows(found.select("doc_id", "class_id"), expected)
+
+
 def test_links_that_bypass_the_hub_survive_the_slicing_of_large_groups(
     spark, as_if_large, monkeypatch
 ):
     monkeypatch.setattr(near_dedup, "SLICE_LOAD", 1_500)
-    chance, family = random.Random(0), [prose(1, 90)]
+    chance, family = random.Random(0), [prose(1, 75)]
     for seed in range(70):
         family.append(edited(chance.choice(family), seed))
     texts = family + odd_texts()
