@@ -3,6 +3,7 @@
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +56,24 @@ def test_odd_texts_against_a_benchmark_in_one_or_several_parts(
     assert by_id(found, *RESULT) == brute_force.contamination(texts, items, 13)
 
 
+def test_only_hits_are_stored_between_the_parts_of_a_benchmark(spark, monkeypatch):
+    steps, store = [], decontamination.stored
+    monkeypatch.setattr(decontamination, "BENCHMARK_PART_BYTES", 200)
+    monkeypatch.setattr(decontamination, "stored", lambda rows: steps.append(rows) or store(rows))
+    items = [(number, prose(number, 13)) for number in range(5)]
+    docs = documents(spark, [" ".join(text for _, text in items), "clean"])
+    found = find_contamination(docs, benchmark(spark, items))
+    assert by_id(found, "n_hit", "items") == [(65, list("01234")), (0, [])]
+    assert {name for rows in steps for name in rows.columns} == {"digest", "hit_words", "items"}
+
+
+def test_a_shard_is_searched_only_for_the_suffixes_whose_opening_it_has():
+    items = pa.table({"item_id": ["0"] * 500, "text": [prose(seed, 20) for seed in range(500)]})
+    suffixes = decontamination._TestSuffixes(items, 13)
+    search = decontamination._ShardSearch(pa.array([prose(7, 15), prose(999, 50)]), suffixes)
+    assert search.lengths.tolist() == list(range(15, 7, -1))
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     found = find_contamination(documents(spark, ["a b", None]), benchmark(spark, []))
     assert by_id(found, *RESULT) == [(2, 0, [], False), (0, 0, [], False)]

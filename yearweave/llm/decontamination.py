@@ -3,6 +3,9 @@
 Every task cuts its documents into shards, builds a suffix array over each shard's words and
 binary-searches it for every suffix of every benchmark item. The corpus is never shuffled. Words are
 runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
+
+The benchmark's suffixes are grouped by their first few words. A group whose opening a shard lacks
+ends its searches at once, so a shard costs about the same however large the benchmark is.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from yearweave.llm import blocks
 from yearweave.llm.corpus import on_all_cores, packed, stored, text_or_empty, unpacked
 from yearweave.llm.suffix_array import SuffixArray
+from yearweave.operators.balance import lookup
 
 # Every ASCII character but the digits and the small letters.
 _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
@@ -28,7 +32,10 @@ SHARD_BYTES = 2 * 2**20
 # A larger benchmark is broadcast in parts of about this size, with one pass over the corpus each.
 BENCHMARK_PART_BYTES = 8 * 2**20
 
+_OPENING_WORDS = 6
+
 _HITS = "struct<n_words: long, hit_words: array<int>, items: array<string>>"
+_LISTS = ("hit_words", "items")
 _MATCHES = "item_id string, item_offset long, length long, doc_id long, doc_offset long"
 
 
@@ -46,11 +53,15 @@ def find_contamination(
     with a null id hits words without being listed. With an empty benchmark everything is clean.
     Rows are judged independently of each other.
     """
-    rows = on_all_cores(packed(docs)).withColumns({"hit_words": F.array(), "items": F.array()})
-    for number, items in enumerate(_benchmark_parts(benchmark)):
-        rows = (stored(rows) if number else rows).withColumn("found", _hits(items, window))
-        merged = {name: F.array_union(name, f"found.{name}") for name in ("hit_words", "items")}
-        rows = rows.withColumns(merged)
+    rows, parts = on_all_cores(packed(docs)), _benchmark_parts(benchmark)
+    searched = rows.withColumn("found", _hits(next(parts), window))
+    found = {name: F.col("found")[name] for name in _LISTS}
+    if others := [_stored_hits(rows, items, window) for items in parts]:
+        lists = (F.flatten(F.collect_list(name)).alias(name) for name in _LISTS)
+        hits = stored(reduce(DataFrame.union, others).groupBy("digest").agg(*lists))
+        searched = lookup(searched.withColumn("digest", _digest()), hits, ["digest"])
+        found = {name: F.concat(found[name], F.coalesce(name, F.array())) for name in _LISTS}
+    rows = searched.withColumns({name: F.array_distinct(found[name]) for name in _LISTS})
     n_hit = F.size("hit_words").cast("long")
     return unpacked(
         rows,
@@ -71,9 +82,9 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, min_words: int = 8) -
     """
 
     def search(items: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = _queries(items.value)
+        suffixes = _TestSuffixes(items.value, min_words)
         for shard in blocks.text_blocks(batches, SHARD_BYTES):
-            yield _ShardSearch(shard["text"], *queries).matches(shard["doc_id"], min_words)
+            yield _ShardSearch(shard["text"], suffixes).matches(shard["doc_id"], min_words)
 
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     searches = (partial(search, items) for items in _benchmark_parts(benchmark))
@@ -99,30 +110,61 @@ def _hits(items: Broadcast, window: int) -> Column:
 
     @F.arrow_udf(_HITS)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        queries = _queries(items.value)
+        suffixes = _TestSuffixes(items.value, window)
         for texts in batches:
             shards = blocks.text_blocks([pa.record_batch({"text": texts})], SHARD_BYTES)
-            yield pa.concat_arrays([_ShardSearch(s["text"], *queries).hits(window) for s in shards])
+            yield pa.concat_arrays([_ShardSearch(s["text"], suffixes).hits(window) for s in shards])
 
     # The mark keeps the optimizer from running the search once more for a filter on its result.
     return search.asNondeterministic()(text_or_empty())
 
 
-def _queries(items: pa.Table) -> tuple[pa.Array, blocks.Words]:
-    ids, texts = (column.combine_chunks() for column in items.columns)
-    return ids, _split(texts)
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
+
+
+def _stored_hits(rows: DataFrame, items: Broadcast, window: int) -> DataFrame:
+    """What one part of the benchmark hits, by the `digest` of the text. The part is then let go."""
+    found = rows.select(_digest(), _hits(items, window).alias("found")).select("digest", "found.*")
+    hits = stored(found.where(F.size("hit_words") > 0).select("digest", *_LISTS).distinct())
+    items.destroy()
+    return hits
 
 
 def _split(texts: pa.Array) -> blocks.Words:
     return blocks.split_words(pc.ascii_lower(texts), _SEPARATORS)
 
 
+class _TestSuffixes:
+    """The suffixes of benchmark items that have `min_words` or are a whole item, by their opening."""
+
+    def __init__(self, items: pa.Table, min_words: int):
+        self.item_ids, texts = (column.combine_chunks() for column in items.columns)
+        self.words = _split(texts)
+        self._width = max(min(min_words, _OPENING_WORDS), 1)
+        firsts, sizes = self.words.bounds[:-1], np.diff(self.words.bounds)
+        self._shorter = firsts[(sizes > 0) & (sizes < self._width)]
+        counts = np.where(sizes < self._width, 0, np.clip(sizes - min_words + 1, 1, sizes))
+        self._starts = blocks.ranges(firsts, counts)
+        self._group, openings = pd.factorize(self._hash_openings(self.words)[self._starts])
+        self._openings = pd.Index(openings)
+
+    def starts_for(self, shard: blocks.Words) -> np.ndarray:
+        """Where the suffixes begin that may match in the shard."""
+        occurs = np.zeros(len(self._openings) + 1, bool)
+        occurs[self._openings.get_indexer(self._hash_openings(shard))] = True
+        return np.append(self._shorter, self._starts[occurs[self._group]])
+
+    def _hash_openings(self, words: blocks.Words) -> np.ndarray:
+        return blocks.window_hashes(words.hashes()[words.codes], self._width)
+
+
 class _ShardSearch:
     """The longest match of every benchmark suffix in one shard of documents."""
 
-    def __init__(self, texts: pa.Array, item_ids: pa.Array, items: blocks.Words):
-        words = _split(texts)
-        self.item_ids, self.item_bounds = item_ids, items.bounds
+    def __init__(self, texts: pa.Array, suffixes: _TestSuffixes):
+        words, items = _split(texts), suffixes.words
+        self.item_ids, self.item_bounds = suffixes.item_ids, items.bounds
 
         # Each document ends in a token of its own, so no match runs on into the next.
         ends = len(words.vocabulary) + np.arange(len(texts))
@@ -131,7 +173,7 @@ class _ShardSearch:
 
         known = pc.index_in(items.vocabulary, words.vocabulary).fill_null(-1).to_numpy()
         self.query = known[items.codes]
-        self.starts = np.flatnonzero(self.query >= 0)
+        self.starts = suffixes.starts_for(words)
         self.item = blocks.owners(items.bounds, self.starts)
         remaining = items.bounds[self.item + 1] - self.starts
         self.lengths, self.places = self.index.longest_matches(self.query, self.starts, remaining)
