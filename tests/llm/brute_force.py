@@ -259,7 +259,8 @@ def mix_account(rows: list[tuple]) -> list[tuple]:
         epochs, remainder = divmod(round(targets[name]), sizes[name] or 1)
         lots = {doc_id: spark_hash((doc_id, 8), (0, 4)) for doc_id, _ in members[name]}
         n_slices, before = math.ceil(len(lots) / 64), 0
-        for doc_id, size in sorted(members[name], key=lambda m: (lots[m[0]] % n_slices, lots[m[0]])):
+        in_order = sorted(members[name], key=lambda m: (lots[m[0]] % n_slices, lots[m[0]]))
+        for doc_id, size in in_order:
             n_draws = epochs + (before + size / 2 < remainder)
             results.append((doc_id, size, sizes[name], float(targets[name]), n_draws))
             before += size
@@ -267,7 +268,7 @@ def mix_account(rows: list[tuple]) -> list[tuple]:
 
 
 def host_verdicts(rows: list[tuple[str | None, bool]]) -> list[tuple[bool, float | None]]:
-    """Per host and failure of a document: whether it is kept, and its host's shrunk failure rate."""
+    """Per host and failure of a document: whether it is kept, and its host's shrunk rate."""
     records = defaultdict(list)
     for host, failed in rows:
         if host is not None:

@@ -97,7 +97,8 @@ def test_a_conversation_repaired_by_hand_keeps_its_other_columns(spark):
 def test_nulls_ties_repeated_rows_and_a_very_long_text(spark):
     by_id = {seed: messy_turns(seed, 1 + seed % 14) for seed in range(300)}
     by_id |= {None: messy_turns(-1, 6), 300: [(None, None, None)] * 2}
-    assert_like_brute_force(spark, by_id | {301: [(0, "user", prose(0, 400_000)), (1, "user", "?")]})
+    very_long = [(0, "user", prose(0, 400_000)), (1, "user", "?")]
+    assert_like_brute_force(spark, by_id | {301: very_long})
 
 
 def test_long_conversations_are_cut_into_segments_without_changing_the_result(

@@ -120,7 +120,8 @@ def test_the_job_equals_plain_python_with_capped_and_null_sources_and_a_long_tex
     shards = defaultdict(list)
     for doc_id, *_, own_shards, positions in rows_of(found):
         for epoch, (shard, position) in enumerate(zip(own_shards, positions, strict=True)):
-            shards[shard].append((brute_force.spark_hash((doc_id, 8), (epoch, 4), (0, 4)), position))
+            lot = brute_force.spark_hash((doc_id, 8), (epoch, 4), (0, 4))
+            shards[shard].append((lot, position))
     assert sorted(shards) == list(range(16))
     assert sum(map(len, shards.values())) == sum(n_draws for *_, n_draws in expected)
     for draws in shards.values():

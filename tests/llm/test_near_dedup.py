@@ -69,7 +69,7 @@ def test_links_that_bypass_the_hub_survive_the_slicing_of_large_groups(
     spark, as_if_large, monkeypatch
 ):
     monkeypatch.setattr(near_dedup, "SLICE_LOAD", 1_500)
-    chance, family = random.Random(0), [prose(1, 75)]
+    chance, family = random.Random(0), [prose(1, 70)]
     for seed in range(70):
         family.append(edited(chance.choice(family), seed))
     texts = family + odd_texts()

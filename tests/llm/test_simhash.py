@@ -24,7 +24,9 @@ def cloud(seed: int, size: int) -> list[int]:
     """Distinct fingerprints around a few centres, among them zero and all ones."""
     chance = random.Random(seed)
     centres, flippable = [0, 2**64 - 1, chance.getrandbits(64)], chance.sample(range(64), 40)
-    flips = (sum(1 << b for b in chance.sample(flippable, chance.randint(1, 5))) for _ in range(size))
+    flips = (
+        sum(1 << bit for bit in chance.sample(flippable, chance.randint(1, 5))) for _ in range(size)
+    )
     return sorted({chance.choice(centres) ^ flip for flip in flips})
 
 

@@ -1,10 +1,10 @@
 """Repair conversations with the cheapest edits that make user and assistant take turns.
 
 Turns are gathered into segments of bounded size, and most conversations are one segment. The search
-sees only a segment's shape: the initial of each role, followed by that of the turn's fault. A segment
-of a longer conversation is searched between all states that it may begin and end in. These passages
-are the layers of a coarser lattice, which is solved in the same way, so no task needs a whole
-conversation and the result is that of a single search.
+sees only a segment's shape: the initial of each role, followed by that of the turn's fault. A
+segment of a longer conversation is searched between all states that it may begin and end in. These
+passages are the layers of a coarser lattice, which is solved in the same way, so no task needs a
+whole conversation and the result is that of a single search.
 """
 
 import hashlib
@@ -51,17 +51,18 @@ class Repair(NamedTuple):
 def repair_conversations(turns: DataFrame) -> Repair:
     """Make each conversation an optional system turn and then pairs of user and assistant turns.
 
-    Rows have `conv_id`, `turn`, `role` and `text`, and a role goes by its initial. A turn's fault is
-    the first that applies: `blank`, `duplicate` of an earlier role and text, or `truncated` if it
-    does not end in `.`, `!` or `?`. Keeping a turn costs 0, giving it another role 2, inserting an
-    empty one 2 and deleting one 3. Blank and duplicate turns must go, and a truncated one that stays
-    costs 1 more. The `audit` has the initials of the cheapest edits (Keep, Rerole, Insert, Delete);
-    among equally cheap ones the alphabetically least. A conversation may lose all its turns.
+    Rows have `conv_id`, `turn`, `role` and `text`, and a role goes by its initial. A turn's fault
+    is the first that applies: `blank`, `duplicate` of an earlier role and text, or `truncated` if
+    it does not end in `.`, `!` or `?`. Keeping a turn costs 0, giving it another role 2, inserting
+    an empty one 2 and deleting one 3. Blank and duplicate turns must go, and a truncated one that
+    stays costs 1 more. The `audit` has the initials of the cheapest edits (Keep, Rerole, Insert,
+    Delete); among equally cheap ones the alphabetically least. A conversation may lose all its
+    turns.
 
     Turns are ordered by `turn` with null first, then by role and text, so a repeated row is a
     duplicate. A null text is blank, a null role is no valid one, and rows with a null id form one
-    conversation. `gaps` counts the unused numbers between the least and the greatest turn. Texts and
-    conversations of any length are processed whole. Other columns pass through, unless a result
+    conversation. `gaps` counts the unused numbers between the least and the greatest turn. Texts
+    and conversations of any length are processed whole. Other columns pass through, unless a result
     column takes their name, and are null in inserted turns. An empty table gives empty results.
     """
     rows = turns.select(
@@ -70,9 +71,10 @@ def repair_conversations(turns: DataFrame) -> Repair:
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
         F.struct(*map(column, turns.drop("text").columns)).alias("rest"),
     )
+    gaps = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
     extents = stored(
         rows.groupBy("conversation").agg(
-            F.zeroifnull(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"),
+            F.zeroifnull(gaps).alias("gaps"),
             (_segment_at(F.sum(_load())) + 1).alias("n_segments"),
             F.count("*").alias("n_turns"),
         )
@@ -114,9 +116,8 @@ def _cut(rows: DataFrame, extents: DataFrame) -> DataFrame:
     if (long := extents.where("n_segments > 1").drop("gaps")).isEmpty():
         return rows.withColumns(alone)
     long = stored(long)
-    short, rest = (
-        lookup(rows, long, ["conversation"], how, counts="n_turns") for how in ("left_anti", "inner")
-    )
+    short = lookup(rows, long, ["conversation"], "left_anti", counts="n_turns")
+    rest = lookup(rows, long, ["conversation"], "inner", counts="n_turns")
     # Repeats of one row are told apart by the partition they come from, so many tasks share them.
     order = ["turn", "role", "text", "origin"]
     rest = rest.withColumn("origin", F.spark_partition_id())
@@ -231,10 +232,10 @@ def _numbered(paths: DataFrame) -> DataFrame:
 
 def _edited_turns(routed: DataFrame, columns: list[str]) -> DataFrame:
     def written(turn: Column, labels: Column) -> Column:
-        return F.transform(
-            F.regexp_extract_all(labels, F.lit("K|[IR]."), 0),
-            lambda edit: F.struct(edit.alias("edit"), F.when(~edit.startswith("I"), turn).alias("old")),
-        )
+        def outcome(edit: Column) -> Column:
+            return F.struct(edit.alias("edit"), F.when(~edit.startswith("I"), turn).alias("old"))
+
+        return F.transform(F.regexp_extract_all(labels, F.lit("K|[IR]."), 0), outcome)
 
     edits = F.flatten(F.zip_with("turns", F.split("path.label", ","), written))
     rows = routed.select("conversation", "turns_before", F.posexplode(edits).alias("index", "new"))

@@ -136,7 +136,7 @@ def _split(texts: pa.Array) -> blocks.Words:
 
 
 class _TestSuffixes:
-    """The suffixes of benchmark items that have `min_words` or are a whole item, by their opening."""
+    """The items' suffixes that have `min_words` or are a whole item, by their opening."""
 
     def __init__(self, items: pa.Table, min_words: int):
         self.item_ids, texts = (column.combine_chunks() for column in items.columns)

@@ -129,9 +129,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh every document by its likeness to the benchmark, and rank the twentieth that is drawn."""
+    """Weigh every document by its likeness to the benchmark, and rank the drawn twentieth."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return resample_towards(docs, benchmark).select("doc_id", "n_features", "weight", "score", "rank")
+    drawn = resample_towards(docs, benchmark)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 
 def _tokenizer_file(folder: str | None, name: str) -> str:

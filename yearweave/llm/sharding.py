@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.llm.corpus import constant, packed, stored, text_or_empty, unpacked
-from yearweave.sources.ordered_text import PART_NAME
+from yearweave.sources.ordered_text import by_file_order
 
 # Ranges reach their tasks by hash, so it takes several per task to load them evenly.
 _RANGES_PER_TASK = 2
@@ -73,7 +73,7 @@ def _keyed_by_place(docs: DataFrame) -> DataFrame:
     except AnalysisException:
         docs = stored(docs)
         file = docs.metadataColumn("_metadata")
-    task, count = (F.regexp_extract(file["file_name"], PART_NAME, n).try_cast("long") for n in (1, 2))
+    task, count, _ = by_file_order(file["file_name"])
     key = _key(task, F.coalesce(count, F.xxhash64(file["file_path"])), file["row_index"])
     return packed(docs, key=key)
 

@@ -31,14 +31,14 @@ def find_simhash_duplicates(
 ) -> DataFrame:
     """Join documents into components by chains of fingerprints that differ in up to `max_bits`.
 
-    Words lie between white space, with A to Z in lower case. A fingerprint has the bits that are set
-    in the XXH64 hashes of more than half of the text's shingles, repeats included. The search is
-    exact: no link is missed.
+    Words lie between white space, with A to Z in lower case. A fingerprint has the bits that are
+    set in the XXH64 hashes of more than half of the text's shingles, repeats included. The search
+    is exact: no link is missed.
 
     Adds `fingerprint` as 16 hex digits, `component_id`, the least `doc_id` of the component, and
-    `is_duplicate`, which is true for all but its first document, repeated rows included. A text with
-    too few words is one shingle. Null, empty and blank texts have fingerprint zero, which links
-    like any other.
+    `is_duplicate`, which is true for all but its first document, repeated rows included. A text
+    with too few words is one shingle. Null, empty and blank texts have fingerprint zero, which
+    links like any other.
     """
     corpus = Corpus(docs)
     hash_texts = partial(_fingerprints, shingle_words, seed)
