@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         # Thousands of tiny jobs spend their time on compiling and on bookkeeping, not on rows.
-        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

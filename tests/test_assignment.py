@@ -91,7 +91,7 @@ def test_names_give_way_and_reported_countries_are_not_offered(spark, tables):
     }
     renames = {"Old Torvia": "New Torvia", "New Torvia": "Torvia"}
     data_dir = tables(
-        observations=[observation(version=v, entity=name, value=None) for v in sent for name in sent[v]],
+        observations=[observation(version=v, entity=n, value=None) for v in sent for n in sent[v]],
         aliases=[{"raw_name": old, "standard_name": new} for old, new in renames.items()],
         entities=[{"country": name} for name in ("Marland", "Marlandiana", "Torvia")],
     )

@@ -36,10 +36,16 @@ NESTED = {
     Formula("lead", "share", ("pace",)): [_, -2, 1, _, _, 2, 1],
     Formula("own_level", "share", ("level",)): [1, 2, 2, 1, 1, 2 / 3, 2 / 3],
     Formula("gap", "difference", ("level", "lead")): [_, 4, 1, _, _, -4 / 3, -1 / 3],
-    Formula("debt", "share", ("cumulative_co2",), 26): [6.5, 65 / 7, 11, 247 / 17, 19.5, 117 / 7, 15],
+    Formula("debt", "share", ("cumulative_co2",), 26): [
+        *(6.5, 65 / 7, 11, 247 / 17),
+        *(19.5, 117 / 7, 15),
+    ],
 }
 
-STORED = {"co2": "Mt", "energy": "TWh", "people": "people", "odd": "mt", "void": None, "total": "°C"}
+STORED = {"co2": "Mt", "energy": "TWh", "people": "people", "odd": "mt", "void": None}
+
+# A formula of the same name goes before a stored unit.
+STORED["total"] = "°C"
 
 # Each formula with its unit and status, and the factor that would give a published unit.
 UNITS = {

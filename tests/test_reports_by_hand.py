@@ -36,10 +36,11 @@ def test_only_registered_leaves_make_up_the_world(spark, tables):
 
 
 def test_a_country_counts_once_in_every_region_above_it(spark, tables):
+    regions = ("Bay", "Coast"), ("Coast", "All"), ("All",)
     data_dir = tables(
         panel=series("A", 1.0) + series("B", 10.0),
         entities=leaves("A", "B"),
-        country_groups=table("group_name parent_group", ("Bay", "Coast"), ("Coast", "All"), ("All",)),
+        country_groups=table("group_name parent_group", *regions),
         memberships=table("group_name country", ("Bay", "A"), ("All", "A"), ("Coast", "B")),
     )
     totals = JOBS["nested_group_totals"](spark, data_dir).select("group_name", "members", "co2")
@@ -50,8 +51,9 @@ def test_a_source_counts_once_per_column_that_cites_it(spark, tables):
     atlas = {"producer": "P", "title": "", "title_snapshot": "Atlas", "date_published": "2020-05"}
     desk = {"attribution": "Desk", "url_main": "desk.example"}
     cited = [(1, "ore", [atlas, desk, atlas]), (2, "ore", [_, desk]), (3, "tin", [desk])]
+    data_dir = tables(column_meta=table("column_id dataset origins", *cited))
     assert_rows(
-        JOBS["source_citations"](spark, tables(column_meta=table("column_id dataset origins", *cited))),
+        JOBS["source_citations"](spark, data_dir),
         [("P - Atlas (2020)", 1, 1, 1, "2020"), ("Desk [desk.example]", 3, 2, 2, _)],
     )
 
@@ -80,12 +82,11 @@ def test_empty_metadata_differs_from_missing_metadata(spark, tables):
 
 
 def test_retired_names_match_whole_and_in_any_case(spark, tables):
+    aliases = ("Old Árden", "renamed"), ("OLD ÁRDEN", "renamed"), ("Ardn", "spelling")
     data_dir = tables(
         panel=series("BURMA", 1.0, 2.0) + series("Lunar Macedonia", 1.0) + series("Burma ", 1.0),
         observations=[observation(entity=name) for name in ("old árden", "Ardn", _)],
-        aliases=table(
-            "raw_name reason", ("Old Árden", "renamed"), ("OLD ÁRDEN", "renamed"), ("Ardn", "spelling")
-        ),
+        aliases=table("raw_name reason", *aliases),
     )
     expected = [("panel", "BURMA", 2), ("observations", "old árden", 1)]
     assert_rows(JOBS["check_deprecated_names"](spark, data_dir), expected)
@@ -104,7 +105,7 @@ def test_a_spike_is_over_three_times_the_median_of_enough_neighbours(spark, tabl
 
 
 def test_decoupling_sets_ten_years_of_emissions_against_growth(spark, tables):
-    later = {"A": (20.0, 5.0, 15.0), "B": (20.0, 20.0, _), "C": (10.0, 5.0, 5.0), "D": (20.0, 0.0, _)}
+    later = {"A": (20, 5, 15), "B": (20, 20, _), "C": (10, 5, 5), "D": (20, 0, _)}
     rows = [row for n in later for row in ((n, 2000, 10.0, 10.0, 10.0), (n, 2010, *later[n]))]
     data_dir = tables(panel=table("country year gdp co2 consumption_co2", *rows))
     assert_rows(

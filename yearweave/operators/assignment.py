@@ -1,7 +1,7 @@
 """Give names one choice each, none twice: to as many names as possible, at the least total cost.
 
-Names are solved in clusters that ignore each other, at first each name alone. No assignment can beat
-the sum of those solutions, so once no two clusters claim one choice, their union is the best.
+Names are solved in clusters that ignore each other, at first each name alone. No assignment can
+beat the sum of those solutions, so once no two clusters claim one choice, their union is the best.
 Clusters that do clash are merged and solved again. Thus only names that really displace each other
 meet in a task, not all that share some option.
 
@@ -29,7 +29,8 @@ def cheapest_assignment(options: DataFrame, group: Sequence[str]) -> DataFrame:
     """The options that are taken, where each `group` is a problem of its own.
 
     An option is a distinct `name` and `choice` with a `cost`, a whole number of at least 0. Nothing
-    may be null. Which of several equally good assignments comes out does not depend on partitioning.
+    may be null. Which of several equally good assignments comes out does not depend on
+    partitioning.
     """
     name, cluster = [*group, "name"], [*group, "cluster"]
     nearest = top_per_key(options, name, ["cost", "choice"]).drop("place")
@@ -55,7 +56,8 @@ def cheapest_matching(costs: Sequence[Mapping[int, int]]) -> dict[int, int]:
         heap, reached, mover, spent = [], {}, newcomer, 0
         while True:
             for option, cost in costs[mover].items():
-                heapq.heappush(heap, (spent + cost + prices[option], option in holders, option, mover))
+                offer = spent + cost + prices[option], option in holders, option, mover
+                heapq.heappush(heap, offer)
             while heap[0][2] in reached:
                 heapq.heappop(heap)
             total, is_held, choice, taker = heapq.heappop(heap)

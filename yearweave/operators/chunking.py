@@ -2,8 +2,9 @@
 
 Every record gets a priority, the hash of its key. A part begins at each record that has the least
 priority within some stretch of more than `max_bytes`, as in winnowing (Schleimer et al., SIGMOD
-2003). That depends only on the records within `max_bytes` of it. So adding, removing or changing one
-record alters parts of at most four times `max_bytes` besides that record, however many there are.
+2003). That depends only on the records within `max_bytes` of it. So adding, removing or changing
+one record alters parts of at most four times `max_bytes` besides that record, however many there
+are.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -107,7 +107,9 @@ TRENDS = (
     Formula("co2_per_capita_growth_prct", "growth", ("co2_per_capita",), PERCENT),
     Formula("co2_per_capita_vs_world", "share", ("co2_per_capita",), PERCENT),
     Formula("co2_per_gdp_growth_prct", "growth", ("co2_per_gdp",), PERCENT),
-    *_family("{}_per_capita", "ratio", _stems("cumulative_co2"), TONNES_PER_MEGATONNE, "population"),
+    Formula(
+        "cumulative_co2_per_capita", "ratio", ("cumulative_co2", "population"), TONNES_PER_MEGATONNE
+    ),
     Formula("share_global_co2_change", "change", ("share_global_co2",)),
 )
 

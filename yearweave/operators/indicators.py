@@ -73,6 +73,10 @@ def _operands(graph: _Graph) -> set[str]:
     return {name for formula in graph.values() for name in formula.operands}
 
 
+def _operand(name: str, graph: _Graph) -> Column:
+    return column(name) if name in graph else present(name)
+
+
 def _to_date(value: Column) -> Column:
     return F.sum(value).over(by_year().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
@@ -84,7 +88,7 @@ def _with_formulas(
 
     def evaluate(formula: Formula) -> Column:
         factor = formula.factor
-        values = [column(name) if name in graph else present(name) for name in formula.operands]
+        values = [_operand(name, graph) for name in formula.operands]
         match formula.operation, values:
             case "sum", [first, second]:
                 return (first + second) * factor
@@ -121,7 +125,7 @@ def _world_divisors(
     summed = sorted(_operands(shares | derived) - derived.keys())
 
     values = _with_formulas(world_rows, behind(summed, graph), _own_divisor)
-    values = values.select("year", *((column if n in graph else present)(n).alias(n) for n in summed))
+    values = values.select("year", *(_operand(name, graph).alias(name) for name in summed))
     if any(share.operation == "cumulative_share" for share in shares.values()):
         values = values.unionByName(years, allowMissingColumns=True)
     totals = values.groupBy("year").agg(*(F.sum(column(name)).alias(name) for name in summed))

@@ -49,11 +49,13 @@ def probe_filters(filters: DataFrame, hashes: DataFrame, label: str) -> DataFram
 def _masks() -> Column:
     """One row for each `word` of a key, with the `mask` of its bits there."""
 
+    def bit(draw: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
+
     def place(number: int) -> Column:
         word = F.pmod(F.xxhash64("key_hash", F.lit(number)), "n_words")
         draws = F.xxhash64("key_hash", F.lit(-1 - number))
-        shifts = (F.shiftright(draws, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_WORD))
-        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+        bits = (bit(F.shiftright(draws, 6 * n)) for n in range(_BITS_PER_WORD))
         return F.struct(word.alias("word"), reduce(Column.bitwiseOR, bits).alias("mask"))
 
     return F.inline(F.array(*map(place, range(_WORDS_PER_KEY))))

@@ -150,7 +150,8 @@ def _best_two(whole: np.ndarray, sums: np.ndarray, sets, standard: Standard) ->
     misses = abs(sums - expected) / (_rounding(sizes[:, None]) + standard.tolerance * abs(expected))
     agrees = shared & (misses <= 1)
     n_shared, n_agreeing, miss = shared.sum(axis=1), agrees.sum(axis=1), misses.sum(1, where=agrees)
-    fits = np.flatnonzero(n_agreeing >= np.maximum(cells_needed(sizes), standard.min_share * n_shared))
+    needed = np.maximum(cells_needed(sizes), standard.min_share * n_shared)
+    fits = np.flatnonzero(n_agreeing >= needed)
     best = fits[np.lexsort((miss[fits], sizes[fits], -n_agreeing[fits]))[:2]]
     return [(index, n_shared[index], n_agreeing[index], miss[index]) for index in best]
 

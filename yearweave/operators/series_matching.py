@@ -1,10 +1,10 @@
 """Recognise a place by its numbers when its name has changed.
 
 Series are rows of `name`, `indicator`, `year` and `value`. A fingerprint is a value's size and the
-steps that follow it, all coarsely binned. Every cell has fingerprints of several lengths. A long one
-is hardly ever shared by chance. Short ones also recognise short or noisy series, but chance shares
-them among a fixed part of all pairs. No owner of a fingerprint is ever passed over, however many
-there are, so a crowd costs its probes times its targets. That work is dealt out in blocks.
+steps that follow it, all coarsely binned. Every cell has fingerprints of several lengths. A long
+one is hardly ever shared by chance. Short ones also recognise short or noisy series, but chance
+shares them among a fixed part of all pairs. No owner of a fingerprint is ever passed over, however
+many there are, so a crowd costs its probes times its targets. That work is dealt out in blocks.
 
 All functions compare only series that agree in the `scope` columns.
 """
@@ -31,14 +31,14 @@ _OWNERS_PER_BLOCK = 64
 
 
 class SharedFingerprints:
-    """The fingerprints that probes and targets have in common, stored once for several questions."""
+    """The fingerprints that probes and targets share, stored once for several questions."""
 
     def __init__(self, probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()):
         self._scope, self._asked = list(scope), materialize(_fingerprints(probes, scope))
         owned = _fingerprints(targets, scope).join(self._asked, "fingerprint", "left_semi")
         self._owned = materialize(owned)
-        crowds = self._owned.groupBy("fingerprint").count().where(F.col("count") > _OWNERS_PER_BLOCK)
-        self._crowds = materialize(crowds)
+        crowds = self._owned.groupBy("fingerprint").count()
+        self._crowds = materialize(crowds.where(F.col("count") > _OWNERS_PER_BLOCK))
 
     def pairs(self, long: bool | None = None, without: DataFrame | None = None) -> DataFrame:
         """Each probe's `name` with every `target` that has a fingerprint of it.

@@ -44,7 +44,7 @@ def close_spellings(texts: DataFrame, matches: DataFrame, max_edits: int = MAX_E
 
 
 def _shortened_forms(texts: DataFrame, max_edits: int, overhang: int) -> DataFrame:
-    """Each `text` with a hashed `form` for every way to shorten a `stretch` by up to `max_edits`."""
+    """Each `text` with a hashed `form` per way to shorten a `stretch` by up to `max_edits`."""
     length = _STRETCH if max_edits <= MAX_EDITS else _SHORT_STRETCH
     last_start = F.greatest(F.length("text") + overhang, F.lit(1))
     forms = (

@@ -26,9 +26,10 @@ def entity_fates(archive: DataFrame, max_sets: int | None = MAX_SETS) -> DataFra
     The fate is `renamed`, `split`, `merged`, or `dropped`, which has no successor. A link is
     `ambiguous` if other places would fit just as well, as when two have the same numbers.
 
-    A place is `dropped` only if every sum was tried or ruled out. It is `unresolved` if nothing that
-    was tried fits, but the larger sums that might are over `max_sets`. The default covers all sums
-    of three among 391 places, of four among 124 and of any size among 23. None lifts the limit.
+    A place is `dropped` only if every sum was tried or ruled out. It is `unresolved` if nothing
+    that was tried fits, but the larger sums that might are over `max_sets`. The default covers all
+    sums of three among 391 places, of four among 124 and of any size among 23. None lifts the
+    limit.
     """
     changes = _changed_places(archive)
     vanished = changes.where(F.col("status") == "vanished")
@@ -46,7 +47,7 @@ def entity_fates(archive: DataFrame, max_sets: int | None = MAX_SETS) -> DataFra
     series = materialize(_readings(rest.join(revisions, ["release_id", "indicator"], "left")))
     sums, unfinished = find_sums(series, max_sets)
 
-    # An unfinished search for the parts of a newcomer leaves all its release's open places in doubt.
+    # An unfinished search for a newcomer's parts leaves all its release's open places in doubt.
     own_search = unfinished.where("NOT merges").groupBy(*_PLACE).agg(F.lit(True).alias("own"))
     any_merger = unfinished.groupBy("release_id").agg(F.bool_or("merges").alias("merges"))
     no_link = F.when(F.col("own") | F.col("merges"), "unresolved").otherwise("dropped")
@@ -130,7 +131,8 @@ def _links(sums: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per vanished `name` and `successor` of the sums that were found."""
     merges, whole, part = F.col("merges"), F.col("name"), F.col("part")
     statuses = changes.select("release_id", whole.alias("part"), "status")
-    pairs = sums.withColumn("part", F.explode("parts")).join(statuses, ["release_id", "part"], "left")
+    pairs = sums.withColumn("part", F.explode("parts"))
+    pairs = pairs.join(statuses, ["release_id", "part"], "left")
     fate = (
         F.when(~merges & (F.size("parts") > 1), "split")
         .when(F.col("status") == "appeared", "renamed")

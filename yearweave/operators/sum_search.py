@@ -1,8 +1,8 @@
 """Find, for any number of wholes, the parts whose series add up to theirs.
 
-A field is the wholes and the parts of one release under one reading. Both are cut into blocks, and a
-tile brings one block of wholes together with a few blocks of parts. It tries the sets that draw on
-all of these, so every set is tried in exactly one task and no task holds a whole field.
+A field is the wholes and the parts of one release under one reading. Both are cut into blocks, and
+a tile brings one block of wholes together with a few blocks of parts. It tries the sets that draw
+on all of these, so every set is tried in exactly one task and no task holds a whole field.
 
 The search goes in stored rounds. After each, wholes take their best fit unless a better claim has
 one of its places. Those that lose, and those for which bounds over the whole field do not rule out
@@ -54,9 +54,9 @@ def find_sums(series: DataFrame, max_sets: int | None = MAX_SETS) -> tuple[DataF
     """The wholes that have found their `parts`, and those whose search had to be left unfinished.
 
     `series` has a row per field and `name`: whether it `is_whole`, whether it `stayed`, so that an
-    absent cell is a zero, and its `cells`, each a `cell`, `value` and `scatter`. A field is named by
-    `release_id`, `restated` and `merges`; if it merges, a sum needs two parts. A release uses each
-    name once.
+    absent cell is a zero, and its `cells`, each a `cell`, `value` and `scatter`. A field is named
+    by `release_id`, `restated` and `merges`; if it merges, a sum needs two parts. A release uses
+    each name once.
 
     Single parts and pairs are always all tried. Finding larger sums is NP-hard, so a size is begun
     only while the sets up to it number at most `max_sets`. With None no search is left unfinished.
@@ -76,9 +76,11 @@ def find_sums(series: DataFrame, max_sets: int | None = MAX_SETS) -> tuple[DataF
         else:
             unfinished.append(deeper)
 
-        taken = found[-1].select("release_id", _places().alias("name"))
+        sums = reduce(DataFrame.union, found)
+        taken = sums.select("release_id", _places().alias("name"))
         if (again := materialize(again.join(taken, _PLACE, "left_anti"))).isEmpty():
-            return reduce(DataFrame.union, found), reduce(DataFrame.union, unfinished, deeper.limit(0))
+            in_doubt = reduce(DataFrame.union, unfinished, deeper.limit(0))
+            return sums, in_doubt.join(taken, _PLACE, "left_anti")
         rest = placed.join(taken, _PLACE, "left_anti").select(series.columns)
         wholes = rest.join(again, again.columns, "left_semi")
         parts = rest.where("NOT is_whole").join(again, _FIELD, "left_semi")
@@ -109,7 +111,7 @@ def _in_blocks(series: DataFrame, n_sets: int) -> DataFrame:
 
 
 def _widest_fields(n_sets: int) -> Iterator[int]:
-    """For the sizes from three on, the most parts that have at most `n_sets` sets up to that size."""
+    """For each size from three on, the most parts that have at most `n_sets` sets up to it."""
     for size in range(3, n_sets.bit_length()):
         totals = (sum(math.comb(n, k) for k in range(1, size + 1)) for n in count(1))
         yield next(width for width, total in enumerate(totals) if total > n_sets)
@@ -160,7 +162,8 @@ def _search_tile(tile: pd.DataFrame) -> pd.DataFrame:
                 return
 
     wholes = zip(names[is_whole], matrix[is_whole], strict=True)
-    return pd.DataFrame([(release_id, merges, n, *fit) for n, whole in wholes for fit in fits(whole)])
+    found = [(release_id, merges, name, *fit) for name, whole in wholes for fit in fits(whole)]
+    return pd.DataFrame(found)
 
 
 def _trials(
@@ -178,8 +181,9 @@ def _trials(
 
 
 def _claims(fits: DataFrame) -> DataFrame:
-    """Each whole's best fit, whether that is `ambiguous`, and whether it has `won` all its places."""
-    alike = fits.groupBy(*_PLACE, "merges", "standard", "agreeing_cells", F.size("parts").alias("n"))
+    """Each whole's best fit, whether that is `ambiguous`, and whether it has `won` its places."""
+    merit = "standard", "agreeing_cells"
+    alike = fits.groupBy(*_PLACE, "merges", *merit, F.size("parts").alias("n"))
     closest = F.min(F.struct("miss", "parts", "shared_cells"))
     tied = alike.agg(
         *(closest[name].alias(name) for name in ("parts", "shared_cells")),
@@ -190,7 +194,7 @@ def _claims(fits: DataFrame) -> DataFrame:
     precedence = F.struct("standard", "merges", -F.col("agreeing_cells"), "name")
     bids = best.select("release_id", _places().alias("wanted"), precedence.alias("bid"))
     winners = bids.groupBy("release_id", "wanted").agg(F.min("bid")["name"].alias("name"))
-    rivals = F.count("*").over(Window.partitionBy("release_id", "parts", "standard", "agreeing_cells"))
+    rivals = F.count("*").over(Window.partitionBy("release_id", "parts", *merit))
     return best.join(winners.groupBy(*_PLACE).count(), _PLACE, "left").select(
         *_PLACE,
         "merges",

@@ -43,4 +43,5 @@ def _all_keys(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame
     )
     is_sound = reduce(lambda sound, part: sound & part.isNotNull(), key, F.col("_most_rows") == 1)
     message = F.concat(F.lit("Null or repeated key: "), F.to_json(F.struct(*key, "sources")))
-    return found.where(F.assert_true(is_sound, message).isNull()).drop("_most_rows").toDF(*keys, "sources")
+    checked = found.where(F.assert_true(is_sound, message).isNull())
+    return checked.drop("_most_rows").toDF(*keys, "sources")

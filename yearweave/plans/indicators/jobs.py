@@ -94,7 +94,7 @@ def group_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how emissions per person, their intensity, growth and share move, also against the world."""
+    """Show how emissions per person, intensity, growth and world share move from year to year."""
     panel, entities = read_tables(spark, data_dir, "panel", "entities")
     return _only(formulas.TRENDS, panel, groups.leaf_rows(panel, entities))
 

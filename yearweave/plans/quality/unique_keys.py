@@ -23,8 +23,8 @@ def keyed_rows(sent: DataFrame, aliases: DataFrame) -> DataFrame:
 def check_load(sent: DataFrame, aliases: DataFrame, store: Store) -> DataFrame:
     """Check a new load together with the history in the store, and then add it to that history.
 
-    The result is that of checking all loads at once, for the cells that this load states. Every call
-    is a load of its own, so rows that are passed again count as sent again.
+    The result is that of checking all loads at once, for the cells that this load states. Every
+    call is a load of its own, so rows that are passed again count as sent again.
     """
     history, load = KeyedHistory(store, CELL, _DELIVERY), materialize(keyed_rows(sent, aliases))
     findings = materialize(check_unique_key(load.union(history.rows_sharing_keys(load)), CELL))

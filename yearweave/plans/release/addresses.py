@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearweave.functions.columns import evaluated_once
 from yearweave.sources import csv_files, json_files, objects
 from yearweave.workspace import materialize
 
@@ -68,13 +69,12 @@ def describe_listed(addresses: DataFrame, destination: str) -> DataFrame:
     keys = lists.select("address", "artifact", F.explode("files.key").alias("stored_key"))
     text = F.col("content").cast("string")
     filled = F.when(F.col("artifact") == "data_csv", csv_files.filled_per_record(text))
-    parts = objects.fetch(keys, destination).withColumns(
-        {"filled": filled.otherwise(json_files.filled_per_record(text)), "size": F.length("content")}
-    )
+    filled = filled.otherwise(json_files.filled_per_record(text))
+    parts = objects.fetch(keys, destination).withColumn("filled", evaluated_once(filled))
     return materialize(
         parts.groupBy("address", "artifact").agg(
             F.sum(F.size("filled")).alias("records"),
-            F.sum(F.aggregate("filled", F.lit(0), lambda total, n: total + n)).alias("filled_cells"),
-            F.sum("size").alias("total_bytes"),
+            F.sum(F.aggregate("filled", F.lit(0), lambda a, b: a + b)).alias("filled_cells"),
+            F.sum(F.length("content")).alias("total_bytes"),
         )
     )

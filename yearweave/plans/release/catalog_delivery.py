@@ -33,16 +33,16 @@ def validate(store: Store) -> DataFrame:
 def deliver(store: Store, destination: str) -> DataFrame:
     """Deliver the data files of every entry that passes, and report on all entries of the store.
 
-    Each goes to the address `data/<channel>/<namespace>/<dataset>/current.json`. An entry that fails
-    a check is `held`: nothing of it is written, so readers keep its earlier delivery.
+    Each goes to the address `data/<channel>/<namespace>/<dataset>/current.json`. An entry that
+    fails a check is `held`: nothing of it is written, so readers keep its earlier delivery.
     """
     failed = F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("check_name"))))
     checked = validate(store).groupBy("entry").agg(failed.alias("failed_checks"))
     passes = F.array_size("failed_checks") == 0
     status = F.when(passes, "delivered").when(~passes, "held").otherwise(F.col("status"))
     address = F.concat_ws("/", F.lit("data"), *ENTRY_NAMES, F.lit("current.json"))
-    entries = store.read("index").join(checked, "entry", "left")
-    entries = materialize(entries.withColumns({"status": status, "address": F.when(passes, address)}))
+    entries = store.read("index").join(checked, "entry", "left").withColumn("status", status)
+    entries = materialize(entries.withColumn("address", F.when(passes, address)))
 
     def files(artifact: str) -> DataFrame:
         return catalog_entries.read_files(store, artifact).withColumn("artifact", F.lit(artifact))

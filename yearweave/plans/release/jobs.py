@@ -153,7 +153,8 @@ def validate_while_writing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the panel and its codebook, and take the release checks without reading them back."""
-    return CheckedWriter(spark, _export_with_codebook(spark, data_dir, output_dir).notes).summary()
+    store = _export_with_codebook(spark, data_dir, output_dir)
+    return CheckedWriter(spark, store.notes["findings"]).summary()
 
 
 def validate_published(spark: SparkSession, release_dir: str) -> DataFrame:
@@ -264,9 +265,10 @@ def _publish_entries(
 
 
 def _export_with_codebook(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
-    """A store with both CSV artifacts, whose notes are what the checks observed in writing them."""
+    """A store with both CSV artifacts, and a note of the `findings` made in writing them."""
     panel, store = read_table(spark, data_dir, "panel"), Store(spark, output_dir)
-    writer = CheckedWriter(spark, store.notes)
+    store.notes["findings"] = {}
+    writer = CheckedWriter(spark, store.notes["findings"])
 
     def write_data(folder: str) -> None:
         writer.write_data(csv_files.three_decimal_text(layout.sort_panel(panel)), folder)

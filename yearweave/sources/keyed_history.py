@@ -20,10 +20,14 @@ class KeyedHistory:
     """
 
     def __init__(
-        self, store: Store, key: Sequence[str], locality: Sequence[str], n_buckets: int | None = None
+        self,
+        store: Store,
+        key: Sequence[str],
+        locality: Sequence[str],
+        n_buckets: int | None = None,
     ):
         if not set(locality) <= set(key):
-            raise ValueError("Equal keys must share a part, so the locality must be part of the key")
+            raise ValueError("Equal keys must share a part, so the locality must lie in the key")
         n_buckets = n_buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
         layout = {"key": list(key), "locality": list(locality)}
         if store.notes.setdefault("layout", layout) != layout:
@@ -40,7 +44,7 @@ class KeyedHistory:
         store.commit()
 
     def rows_sharing_keys(self, load: DataFrame) -> DataFrame:
-        """Exactly the stored rows whose key the load has too, read from the parts that may have one."""
+        """Exactly the stored rows whose key the load has too, from the parts that may have one."""
         if not (loads := self._store.parts("rows")):
             return load.limit(0)
         distinct = load.select(self._key).distinct()

@@ -42,7 +42,7 @@ def deliver(objects: DataFrame, destination: str, replace: bool = True) -> DataF
 
 
 def fetch(keys: DataFrame, destination: str) -> DataFrame:
-    """Add the `content` of the object under each row's `stored_key`. All tasks share the reading."""
+    """Add the `content` of the object under each row's `stored_key`. All tasks share the work."""
     spark = keys.sparkSession
     dealt = keys.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "stored_key")
     schema = StructType(list(keys.schema)).add("content", "binary")

@@ -73,7 +73,7 @@ def _is_blank() -> Column:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` with its block and its `place`. Another scan may cut other blocks, so store it."""
+    """Each `line` with its block and `place`. Another scan may cut other blocks, so store it."""
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
