@@ -70,7 +70,7 @@ def test_a_conversation_repaired_by_hand_keeps_its_other_columns(spark):
         (1, 0, "system", "Be brief."),
         (1, 1, "user", "Hi, and"),
         (1, 1, "user", "Hi, and"),
-        (1, 2, "user", "Hello."),
+        (1, 2, "tool", "Hello."),
         (1, 5, "assistant", " "),
         (1, 6, "user", "Bye!"),
     ]
@@ -81,7 +81,7 @@ def test_a_conversation_repaired_by_hand_keeps_its_other_columns(spark):
         F.create_map(F.lit(1), F.lit(2)).alias("tags"),
     )
     repair = repair_conversations(turns)
-    assert_rows(repair.report, [(1, 2, 1, 1, 1, 2, 11, "KKDRDKI")])
+    assert_rows(repair.report, [(1, 2, 1, 1, 1, 3, 11, "KKDRDKI")])
     assert_rows(
         repair.turns.drop("tags"),
         [
@@ -94,6 +94,13 @@ def test_a_conversation_repaired_by_hand_keeps_its_other_columns(spark):
     )
 
 
+def test_of_two_equally_cheap_repairs_the_lesser_audit_wins(spark):
+    # Deleting the truncated turn costs 3 + 0 + 2. Keeping it, as KRKI, costs 1 + 2 + 0 + 2.
+    rows = [(1, turn, "user", text) for turn, text in enumerate(["Hi, and", "Hello.", "Bye!"])]
+    report = repair_conversations(literal_table(spark, rows, TURNS)).report
+    assert_rows(report.select("cost", "audit"), [(5, "DKR")])
+
+
 def test_nulls_ties_repeated_rows_and_a_very_long_text(spark):
     by_id = {seed: messy_turns(seed, 1 + seed % 14) for seed in range(300)}
     by_id |= {None: messy_turns(-1, 6), 300: [(None, None, None)] * 2}
