@@ -1,6 +1,7 @@
 """Near-duplicate classes, and the sampling and components behind them."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tests.support import assert_rows, sample_dir
 from yearweave.llm import jobs, near_dedup
 from yearweave.llm.components import connected_components
 from yearweave.llm.near_dedup import find_near_duplicates
+from yearweave.llm.prefix_filter import prefix_lengths
 from yearweave.llm.weighted_minhash import WeightedMinHash
 from yearweave.workspace import literal_table
 
@@ -65,9 +67,11 @@ def test_a_class_is_named_after_a_document_even_if_ids_repeat(spark):
     assert_rows(found.select("doc_id", "class_id"), expected)
 
 
+@pytest.mark.parametrize("max_outer_slices", [0, 1_000])
 def test_links_that_bypass_the_hub_survive_the_slicing_of_large_groups(
-    spark, as_if_large, monkeypatch
+    spark, as_if_large, monkeypatch, max_outer_slices
 ):
+    monkeypatch.setattr(near_dedup, "MAX_OUTER_SLICES", max_outer_slices)
     monkeypatch.setattr(near_dedup, "SLICE_LOAD", 1_500)
     chance, family = random.Random(0), [prose(1, 70)]
     for seed in range(70):
@@ -78,6 +82,43 @@ def test_links_that_bypass_the_hub_survive_the_slicing_of_large_groups(
     assert by_id(find_near_duplicates(documents(spark, texts)), "class_id") == expected
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_first_common_shingle_of_a_similar_pair_lies_in_its_prefixes(threshold):
+    chance = np.random.default_rng(0)
+    bags = chance.choice([0, 1, 2], (300, 12), p=[0.15, 0.8, 0.05]) * np.linspace(3, 1, 12)
+    short, long = np.zeros((2, *bags.shape), bool)
+    for doc, bag in enumerate(bags):
+        held = np.flatnonzero(bag)
+        lengths = prefix_lengths(bag[held], bag.sum(), threshold - 1e-9)
+        short[doc, held[: lengths["n_short"]]] = long[doc, held[: lengths["n_long"]]] = True
+
+    pairs = map(list, combinations(range(len(bags)), 2))
+    similar = [p for p in pairs if bags[p].min(0).sum() >= threshold * bags[p].max(0).sum()]
+    assert len(similar) > 1_000 and short.sum() < long.sum() < 0.6 * np.count_nonzero(bags)
+    for pair in similar:
+        first = np.flatnonzero(bags[pair].min(0))[0]
+        assert long[pair, first].all() and short[pair, first].any()
+
+
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    # Each page shares the template with all others, and a passage with each of its two neighbours.
+    template, passages = prose(0, 440), [prose(1 + n, 12 + n % 7) for n in range(81)]
+    pages = [" ".join([template, *passages[n : n + 2]]) for n in range(80)]
+    expected = brute_force.near_duplicate_classes(pages)
+    assert 20 < len(set(expected)) < 75
+
+    verify, tile_rows = near_dedup._verify, []
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    monkeypatch.setattr(near_dedup, "SLICE_LOAD", 2_500)
+    assert by_id(find_near_duplicates(documents(spark, pages)), "class_id") == expected
+    assert tile_rows[-1] <= 4 * len(pages)
+
+
 def test_the_job_on_the_sample_corpus(spark):
     found = by_id(jobs.near_duplicates(spark, sample_dir("sf0.01")), "class_id", "is_duplicate")
     expected = brute_force.near_duplicate_classes(sample_texts())

@@ -5,7 +5,8 @@
 3. The buckets that have the same most typical member, their hub, form a neighbourhood.
 4. Neighbourhoods are verified by weighted Jaccard similarity, in tiles of bounded size. A tile
    gives at most one link per document, and skips pairs that are already known to be connected.
-5. The connected components of the links are the classes.
+5. A large neighbourhood that does not collapse into one class is split by rare shingles.
+6. The connected components of the links are the classes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from yearweave.llm import blocks
 from yearweave.llm.components import connected_components
 from yearweave.llm.corpus import Corpus, indexes, join_by_doc, stored
+from yearweave.llm.prefix_filter import prefix_lengths, prefix_neighbourhoods
 from yearweave.llm.shingles import counted_blocks, weigh_shingles
 from yearweave.llm.weighted_minhash import WeightedMinHash
 from yearweave.operators.balance import lookup
@@ -29,12 +31,17 @@ from yearweave.operators.balance import lookup
 # A tile is one or two slices. A document's load is its shared shingles plus a fixed amount.
 SLICE_LOAD, _DOC_LOAD = 400_000, 400
 
+# Beyond so many slices of outsiders a neighbourhood is split. It affects only the work done.
+MAX_OUTER_SLICES = 4
+
 # Keeps rounding from deciding a pair that lies exactly on the threshold.
 _TOLERANCE = 1e-9
 
-# `total` is the weight of all shingles, and `own` that of those which no other text has.
+# `total` is the weight of all shingles, and `own` that of those which no other text has. `hashes`
+# and `weights` hold the others, rarest first.
 _SKETCHES = (
-    "doc long, total double, own double, load long, hashes binary, weights binary, bands binary"
+    "doc long, total double, own double, load long, hashes binary, weights binary, bands binary, "
+    "n_short long, n_long long"
 )
 
 
@@ -69,7 +76,7 @@ def find_near_duplicates(
     classes = connected_components(_verify(_hub_tiles(members), sketches, threshold))
     large = members.where("n_slices > 1").drop("n_slices")
     if not large.isEmpty():
-        links = _verify(_cross_tiles(large, classes), sketches, threshold)
+        links = _verify(_cross_tiles(large, classes, sketches), sketches, threshold)
         classes = connected_components(classes.union(links))
 
     copies = lookup(copies, classes.toDF("parent", "root"), ["parent"])
@@ -96,18 +103,20 @@ def _sketch(
     """Bands and shared shingles. A text with too much weight of its own can match no other."""
 
     def sketches() -> Iterator[dict]:
-        for doc, hashes, weights, is_shared in weigh_shingles(batches, width):
-            shared = weights[is_shared]
-            total, shared_total = weights.sum(dtype=float), shared.sum(dtype=float)
+        for doc, hashes, weights, frequencies in weigh_shingles(batches, width):
+            (shared,) = (frequencies > 1).nonzero()
+            total, shared_total = weights.sum(dtype=float), weights[shared].sum(dtype=float)
             if shared_total >= threshold * total:
+                shared = shared[np.argsort(frequencies[shared], kind="stable")]
                 yield {
                     "doc": doc,
                     "total": total,
                     "own": total - shared_total,
                     "load": len(shared) + _DOC_LOAD,
-                    "hashes": hashes[is_shared].tobytes(),
-                    "weights": shared.tobytes(),
+                    "hashes": hashes[shared].tobytes(),
+                    "weights": weights[shared].tobytes(),
                     "bands": sampler.bands(hashes, weights).tobytes(),
+                    **prefix_lengths(weights[shared], total, threshold),
                 }
 
     rows = sketches()
@@ -145,28 +154,44 @@ def _hub_tiles(members: DataFrame) -> DataFrame:
     return tiles.select(tile, "doc", F.col("doc").alias("label"))
 
 
-def _cross_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _cross_tiles(members: DataFrame, classes: DataFrame, sketches: DataFrame) -> DataFrame:
     """Tiles for all pairs in large neighbourhoods that are not both in the hub's class already.
 
     The outsiders get the first slices, and each of those meets every other slice. A neighbourhood
-    of true near copies has no outsiders and so needs no tile.
+    of true near copies has no outsiders and so needs no tile. Those with many, such as pages of one
+    template, are regrouped by rare shingles if that makes the tiles lighter.
     """
     labelled = lookup(members.join(classes, "doc", "left"), classes.toDF("hub", "root"), ["hub"])
     label = F.coalesce("parent", "doc")
     outside = (label != F.coalesce("root", "hub")).alias("outside")
-    labelled = stored(labelled.select("hub", "doc", "load", label.alias("label"), outside))
+    sliced = _sliced(stored(labelled.select("hub", "doc", "load", label.alias("label"), outside)))
+
+    is_crowded = F.col("n_outer") > MAX_OUTER_SLICES
+    if not (crowd := sliced.where(is_crowded)).isEmpty():
+        regrouped = _sliced(prefix_neighbourhoods(crowd, sketches))
+        sliced = sliced.where(~is_crowded).union(min(crowd, regrouped, key=_tile_load))
+
+    others = F.array_remove(indexes(F.col("n_met")), F.col("slice"))
+    tile = F.xxhash64("hub", F.least("slice", "other"), F.greatest("slice", "other")).alias("tile")
+    return sliced.withColumn("other", F.explode(others)).select(tile, "doc", "label")
 
+
+def _sliced(members: DataFrame) -> DataFrame:
+    """In the neighbourhoods with outsiders, each member's `slice`. It meets the first `n_met`."""
     outside, n_outer, n_inner = F.col("outside"), F.col("n_outer"), F.col("n_inner")
-    sizes = labelled.groupBy("hub").agg(
+    sizes = members.groupBy("hub").agg(
         _slices(F.when(outside, F.col("load"))).alias("n_outer"),
         F.coalesce(_slices(F.when(~outside, F.col("load"))), F.lit(1)).alias("n_inner"),
     )
     lot = F.xxhash64("doc")
     own = F.when(outside, F.pmod(lot, n_outer)).otherwise(n_outer + F.pmod(lot, n_inner))
-    others = F.array_remove(indexes(F.when(outside, n_outer + n_inner).otherwise(n_outer)), own)
-    tiles = lookup(labelled, stored(sizes.where(n_outer > 0)), ["hub"], "inner")
-    tile = F.xxhash64("hub", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
-    return tiles.withColumn("other", F.explode(others)).select(tile, "doc", "label")
+    n_met = F.when(outside, n_outer + n_inner).otherwise(n_outer)
+    sized = lookup(members, stored(sizes.where(n_outer > 0)), ["hub"], "inner")
+    return sized.withColumns({"slice": own, "n_met": n_met})
+
+
+def _tile_load(sliced: DataFrame) -> float:
+    return sliced.select(F.sum(F.col("load").cast("double") * F.col("n_met"))).first()[0] or 0.0
 
 
 def _verify(tiles: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
