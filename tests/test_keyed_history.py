@@ -1,12 +1,16 @@
 """Bloom filters per stored part, and checking new loads against a history."""
 
+import math
+from functools import reduce
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_rows, observation, rows_of
+from yearweave import cli
 from yearweave.operators import key_filters
 from yearweave.plans.quality import jobs
-from yearweave.sources.keyed_history import KeyedHistory
+from yearweave.sources.keyed_history import KeyedHistory, merged_runs
 from yearweave.sources.store import Store
 from yearweave.workspace import literal_table, materialize
 
@@ -47,6 +51,64 @@ def test_only_parts_that_may_clash_are_read_and_false_hits_change_nothing(
         KeyedHistory(Store(spark, str(tmp_path)), ["place", "year"], ["year"])
 
 
+@pytest.mark.parametrize(
+    "loads", [[7] * 3_000, range(3_000), range(3_000, 0, -1), [0, 1, 500, 0] * 700]
+)
+def test_runs_stay_few_and_rows_are_seldom_rewritten(loads):
+    sizes, written = [], 0
+    for load in loads:
+        sizes = merged_runs(sizes, load)
+        written += sizes[-1]
+        assert len(sizes) <= 2 + math.log(1 + sum(sizes), 4 / 3)
+    assert sum(sizes) == sum(loads) and written <= math.log2(len(loads)) * sum(loads)
+
+
+def test_small_loads_leave_a_large_run_alone():
+    assert reduce(merged_runs, [1] * 100, [10**6]) == [10**6, 64, 16, 16, 4]
+
+
+def test_keys_are_found_in_merged_runs_without_the_filters_of_other_buckets(spark, tmp_path):
+    def rows(year: int) -> list[tuple]:
+        return [(f"place {number}", year, 1.0) for number in range(30)] + [("place 7", 99, year)]
+
+    for year in range(5):
+        history_in(spark, tmp_path).add(literal_table(spark, rows(year), LAYOUT))
+    store = Store(spark, str(tmp_path))
+    assert len(store.parts("rows")) == len(store.parts("filters")) == 2
+    assert store.read("rows").count() == 5 * 31
+
+    # Damage made up for the test: reading the filter of any other bucket would fail.
+    own = store.read("rows").where("place = 'place 7'").first().bucket
+    for file in tmp_path.glob(f"filters/*/bucket=[!{own}]/*.parquet"):
+        file.write_bytes(b"damaged")
+    load = literal_table(spark, [("place 7", year, 0.0) for year in (0, 4, 5, 99)], LAYOUT)
+    restated = [("place 7", 99, float(year)) for year in range(5)]
+    found = history_in(spark, tmp_path).rows_sharing_keys(load)
+    assert_rows(found, [("place 7", 0, 1.0), ("place 7", 4, 1.0), *restated])
+
+
+def test_a_named_load_counts_once_however_often_it_is_run(spark, tables, tmp_path, monkeypatch):
+    repeated = observation(year=1)
+    first = tables(observations=[repeated, repeated, observation(year=2)])
+    second = tables(observations=[observation(year=2, value=2.0)])
+
+    def check(load_dir: str, name: str) -> list[tuple]:
+        findings = jobs.check_new_load(spark, load_dir, str(tmp_path), name)
+        return rows_of(findings.select("year", "row_count"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    assert check(first, "monday") == [(1, 2)]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Store, "commit", stop)
+        check(second, "tuesday")
+    assert check(second, "tuesday") == check(second, "tuesday") == [(2, 2)]
+    assert check(first, "monday") == [(1, 2)]
+    assert cli.main(["check_new_load", first, "--output", str(tmp_path), "--load", "monday"]) == 0
+    assert Store(spark, f"{tmp_path}/cell_history").read("rows").count() == 4
+
+
 def test_a_load_is_judged_as_the_check_of_all_loads_would(spark, tables, tmp_path):
     aliases = [{"raw_name": "ARDEN", "standard_name": "Arden"}]
     resent, old_repeat = observation(year=1), observation(year=2)

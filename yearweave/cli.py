@@ -52,6 +52,7 @@ _OPTIONS = {
     "destination": ("--destination", "the public folder to which files are delivered"),
     "provider": ("--provider", "the provider whose newest edition is previewed"),
     "address": ("--address", "the key of the file that lists a delivered release"),
+    "load_name": ("--load", "a name for the load, so that a second run does not store it again"),
     "exhaustive": ("--exhaustive", "try sums of any number of places, however long that takes"),
 }
 _SWITCHES = ("exhaustive",)

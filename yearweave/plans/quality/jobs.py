@@ -30,10 +30,13 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_checks.check_unique_key(rows, unique_keys.CELL)
 
 
-def check_new_load(spark: SparkSession, load_dir: str, output_dir: str | None = None) -> DataFrame:
+def check_new_load(
+    spark: SparkSession, load_dir: str, output_dir: str | None = None, load_name: str | None = None
+) -> DataFrame:
     """Find the cells of a new load that are stated again in it or in the stored history."""
     history = Store(spark, own_folder(spark, output_dir, "cell_history"))
-    return unique_keys.check_load(*read_tables(spark, load_dir, "observations", "aliases"), history)
+    sent, aliases = read_tables(spark, load_dir, "observations", "aliases")
+    return unique_keys.check_load(sent, aliases, history, load_name)
 
 
 def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

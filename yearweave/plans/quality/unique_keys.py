@@ -20,13 +20,22 @@ def keyed_rows(sent: DataFrame, aliases: DataFrame) -> DataFrame:
     return named.select(*CELL, "obs_id", "value")
 
 
-def check_load(sent: DataFrame, aliases: DataFrame, store: Store) -> DataFrame:
+def check_load(
+    sent: DataFrame, aliases: DataFrame, store: Store, name: str | None = None
+) -> DataFrame:
     """Check a new load together with the history in the store, and then add it to that history.
 
-    The result is that of checking all loads at once, for the cells that this load states. Every
-    call is a load of its own, so rows that are passed again count as sent again.
+    The result is that of checking all loads at once, for the cells that this load states. It is
+    committed along with the load, to the table `findings`. So a load with a `name` can safely be
+    passed again, as by a scheduler's retry: it is stored once and gives its first findings. Without
+    a name every call is a load of its own, and rows that are passed again count as sent again.
     """
-    history, load = KeyedHistory(store, CELL, _DELIVERY), materialize(keyed_rows(sent, aliases))
-    findings = materialize(check_unique_key(load.union(history.rows_sharing_keys(load)), CELL))
-    history.add(load)
-    return findings
+    numbers = store.notes.setdefault("named_loads", {})
+    if (number := numbers.get(name)) is None:
+        history, load = KeyedHistory(store, CELL, _DELIVERY), materialize(keyed_rows(sent, aliases))
+        number, stated = len(store.parts("findings")), load.union(history.rows_sharing_keys(load))
+        store.append("findings", check_unique_key(stated, CELL))
+        if name is not None:
+            numbers[name] = number
+        history.add(load)
+    return store.spark.read.parquet(store.parts("findings")[number])

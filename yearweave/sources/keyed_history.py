@@ -10,6 +10,9 @@ from yearweave.operators.key_filters import build_filters, probe_filters
 from yearweave.sources.store import Store
 from yearweave.workspace import materialize
 
+# A run is merged with all later ones once they make it so many times as large.
+MERGE_GROWTH = 4
+
 
 class KeyedHistory:
     """All rows of all loads in a store of their own, as parts that each have a Bloom filter.
@@ -17,6 +20,9 @@ class KeyedHistory:
     A load is cut into parts by a hash of `locality`, some of the columns of the `key`. Choose those
     that rows sent together have in common, so that a load's repeats lie in few parts. The number of
     parts per load is fixed when the history is begun. Keys must not be null.
+
+    Successive loads are merged into runs of growing size. The filters that a new key probes, and
+    the times that a row is rewritten, thus grow only with the logarithm of the history's size.
     """
 
     def __init__(
@@ -32,29 +38,35 @@ class KeyedHistory:
         layout = {"key": list(key), "locality": list(locality)}
         if store.notes.setdefault("layout", layout) != layout:
             raise ValueError(f"The history in {store.root} is kept by {store.notes['layout']}")
+        if len(store.notes.get("run_rows", [])) != len(store.parts("rows")):
+            raise ValueError(f"The store in {store.root} does not record the sizes of its runs")
         self._store, self._key, self._locality = store, list(key), list(locality)
         self._n_buckets = store.notes.setdefault("n_buckets", n_buckets)
 
     def add(self, load: DataFrame) -> None:
         """Store a load. Its rows and their filters appear in one commit."""
-        store, number = self._store, len(self._store.parts("rows"))
-        store.append("rows", load.withColumn("bucket", self._bucket()), partition_by=["bucket"])
-        hashes = store.read("rows", number).select("bucket", self._hash())
-        store.append("filters", build_filters(hashes).withColumn("load", F.lit(number)))
+        store, rows = self._store, load.withColumn("bucket", self._bucket())
+        sizes = store.notes["run_rows"] = merged_runs(store.notes.get("run_rows", []), load.count())
+        run = len(sizes) - 1
+        if store.parts("rows")[run:]:
+            rows = rows.unionByName(store.read("rows", run))
+        store.replace("rows", rows, run, partition_by=["bucket"])
+        filters = build_filters(store.read("rows", run).select("bucket", self._hash()))
+        store.replace("filters", filters.withColumn("run", F.lit(run)), run, ["bucket"])
         store.commit()
 
     def rows_sharing_keys(self, load: DataFrame) -> DataFrame:
         """Exactly the stored rows whose key the load has too, from the parts that may have one."""
-        if not (loads := self._store.parts("rows")):
+        if not (runs := self._store.parts("rows")):
             return load.limit(0)
         distinct = load.select(self._key).distinct()
         keys = materialize(distinct.select("*", self._bucket(), self._hash()))
-        hashes = keys.select("bucket", "key_hash")
-        hits = materialize(probe_filters(self._store.read("filters"), hashes, "load"))
+        (touched,) = keys.agg(F.collect_set("bucket")).first()
+        filters = self._store.read("filters").where(F.col("bucket").isin(touched))
+        hits = materialize(probe_filters(filters, keys.select("bucket", "key_hash"), "run"))
 
-        # One row per load, like the store's own list of parts.
-        suspects = hits.groupBy("load").agg(F.collect_set("bucket")).collect()
-        parts = [f"{loads[number]}/bucket={b}" for number, buckets in suspects for b in buckets]
+        suspects = hits.groupBy("run").agg(F.collect_set("bucket")).collect()
+        parts = [f"{runs[run]}/bucket={bucket}" for run, buckets in suspects for bucket in buckets]
         stored = self._store.spark.read.schema(load.schema).parquet(*parts)
         wanted = materialize(keys.join(hits, "key_hash", "left_semi").select(self._key))
         return lookup(stored, wanted, self._key, "left_semi").select(load.columns)
@@ -64,3 +76,11 @@ class KeyedHistory:
 
     def _hash(self) -> Column:
         return F.xxhash64(*self._key).alias("key_hash")
+
+
+def merged_runs(sizes: Sequence[int], load_rows: int) -> list[int]:
+    """The rows in each run, oldest first, once a load has come. Only the last one is new."""
+    for run, size in enumerate(sizes):
+        if (merged := sum(sizes[run:]) + load_rows) >= MERGE_GROWTH * size:
+            return [*sizes[:run], merged]
+    return [*sizes, load_rows]
