@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.operators import release_checks
@@ -34,20 +34,25 @@ def deliver(store: Store, destination: str) -> DataFrame:
     """Deliver the data files of every entry that passes, and report on all entries of the store.
 
     Each goes to the address `data/<channel>/<namespace>/<dataset>/current.json`. An entry that
-    fails a check is `held`: nothing of it is written, so readers keep its earlier delivery.
+    fails a check is `held`: nothing of it is written, so readers keep its earlier delivery. Names
+    with a slash can give two entries one address. Neither is then delivered, and their status is
+    `address_clash`.
     """
     failed = F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("check_name"))))
     checked = validate(store).groupBy("entry").agg(failed.alias("failed_checks"))
     passes = F.array_size("failed_checks") == 0
-    status = F.when(passes, "delivered").when(~passes, "held").otherwise(F.col("status"))
     address = F.concat_ws("/", F.lit("data"), *ENTRY_NAMES, F.lit("current.json"))
+    is_alone = F.count_if(passes).over(Window.partitionBy(address)) == 1
+    if_passed = F.when(is_alone, "delivered").otherwise("address_clash")
+    status = F.when(passes, if_passed).when(~passes, "held").otherwise(F.col("status"))
     entries = store.read("index").join(checked, "entry", "left").withColumn("status", status)
-    entries = materialize(entries.withColumn("address", F.when(passes, address)))
+    goes_out = F.col("status") == "delivered"
+    entries = materialize(entries.withColumn("address", F.when(goes_out, address)))
 
     def files(artifact: str) -> DataFrame:
         return catalog_entries.read_files(store, artifact).withColumn("artifact", F.lit(artifact))
 
-    passing = entries.where(passes).select("entry", "address")
+    passing = entries.where(goes_out).select("entry", "address")
     parts = reduce(DataFrame.union, map(files, addresses.EXTENSIONS))
     delivery = addresses.deliver_parts(lookup(parts, passing, ["entry"], "inner"), destination)
 

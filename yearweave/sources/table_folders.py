@@ -5,8 +5,10 @@ for every table. Here tables, then their files, then the files' row groups are r
 out to tasks. The number of jobs is fixed, and a large table is shared among many tasks.
 """
 
+import time
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +40,10 @@ _RECORD = (
 _ROW_BITS = 40
 _CELLS_PER_BATCH = 2**18
 
+# Seconds to wait before each further attempt at a read. A dropped connection and a damaged page are
+# both an OSError, so only an error that keeps coming back is blamed on the table.
+_RETRY_PAUSES = (0.1, 1.0)
+
 # Given a file system, the root and the fields of a row, a step yields batches as columns by name.
 _Step = Callable[..., Iterator[dict]]
 
@@ -57,9 +63,10 @@ def load_tables(tables: DataFrame, root: str) -> LoadedTables:
     """Load the table of each `entry` from its `path` under `root`, a file or a folder of files.
 
     A table is a panel if it has the leading columns and describes all its columns. Only panels that
-    can be read to the end give records and metadata: a missing table, a damaged file or files with
-    different columns are that table's `problem` and do not stop the others. NaN becomes null, and
-    rows without a year are left out.
+    can be read to the end give records and metadata: a missing table, a path that leads out of
+    `root`, a damaged file or files with different columns are that table's `problem` and do not
+    stop the others. An interrupted read is resumed. NaN becomes null, and rows without a year are
+    left out.
     """
     in_tasks = partial(_in_tasks, task_uri(tables.sparkSession, root))
     files = in_tasks(_list_files, tables.select("entry", "path"), _FILE)
@@ -86,6 +93,22 @@ def load_tables(tables: DataFrame, root: str) -> LoadedTables:
     )
 
 
+def resumed(read: Callable[[], Iterator[dict]]) -> Iterator[dict]:
+    """The batches of a repeatable read, each once, even if it has to be begun again."""
+    n_done = 0
+    for pause in _RETRY_PAUSES:
+        try:
+            for batch in islice(read(), n_done, None):
+                yield batch
+                n_done += 1
+            return
+        except FileNotFoundError:
+            raise
+        except OSError:
+            time.sleep(pause)
+    yield from islice(read(), n_done, None)
+
+
 def _sound(rows: DataFrame) -> DataFrame:
     return rows.where("problem IS NULL").drop("problem")
 
@@ -117,7 +140,7 @@ def _run_step(
     for row in (row for batch in batches for row in batch.to_pylist()):
         entry = row.pop("entry")
         try:
-            for columns in step(file_system, root, **row):
+            for columns in resumed(partial(step, file_system, root, **row)):
                 size = len(next(iter(columns.values())))
                 added = {"entry": pa.repeat(entry, size), "problem": pa.nulls(size, pa.string())}
                 yield pa.RecordBatch.from_pydict(columns | added, schema)
@@ -126,6 +149,8 @@ def _run_step(
 
 
 def _list_files(file_system: fs.FileSystem, root: str, path: str) -> Iterator[dict]:
+    if ".." in path.split("/"):
+        raise FileNotFoundError(f"{path} does not lie under {root}")
     table = file_system.get_file_info(f"{root}/{path}")
     found = [table] if table.is_file else file_system.get_file_info(fs.FileSelector(table.path))
     files = sorted(info.path for info in found if not info.base_name.startswith((".", "_")))
