@@ -12,7 +12,7 @@ from tests.support import assert_rows, sample_dir
 from yearweave.llm import jobs, near_dedup
 from yearweave.llm.components import connected_components
 from yearweave.llm.near_dedup import find_near_duplicates
-from yearweave.llm.prefix_filter import prefix_lengths
+from yearweave.llm.prefix_filter import prefix_lengths, prefixes_meet
 from yearweave.llm.weighted_minhash import WeightedMinHash
 from yearweave.workspace import literal_table
 
@@ -100,6 +100,13 @@ def test_the_first_common_shingle_of_a_similar_pair_lies_in_its_prefixes(thresho
         assert long[pair, first].all() and short[pair, first].any()
 
 
+def test_only_documents_whose_prefixes_meet_in_a_short_one_are_compared():
+    shingles = np.array([[0, 1, 8], [1, 2, 8], [3, 7, 8], [4, 7, 8], [5, 6, 8], [7, 8, 9]])
+    n_short, n_long = np.array([1, 1, 1, 1, 1, 0]), np.array([2, 2, 2, 2, 2, 0])
+    found = prefixes_meet(shingles.ravel(), np.arange(0, 18, 3), n_short, n_long)
+    assert found.tolist() == [True, True, False, False, False, False]
+
+
 def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
     # Each page shares the template with all others, and a passage with each of its two neighbours.
     template, passages = prose(0, 440), [prose(1 + n, 12 + n % 7) for n in range(81)]

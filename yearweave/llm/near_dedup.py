@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from yearweave.llm import blocks
 from yearweave.llm.components import connected_components
 from yearweave.llm.corpus import Corpus, indexes, join_by_doc, stored
-from yearweave.llm.prefix_filter import prefix_lengths, prefix_neighbourhoods
+from yearweave.llm.prefix_filter import prefix_lengths, prefix_neighbourhoods, prefixes_meet
 from yearweave.llm.shingles import counted_blocks, weigh_shingles
 from yearweave.llm.weighted_minhash import WeightedMinHash
 from yearweave.operators.balance import lookup
@@ -217,13 +217,15 @@ def _link_tile(rows: list[dict], threshold: float) -> pa.RecordBatch:
     bounds, weights = blocks.offsets_of(sizes), joined("weights", np.float32)
     shingles, distinct = pd.factorize(joined("hashes", np.int64))
     bands = joined("bands", np.int64).reshape(len(rows), -1)
+    prefixes = (np.array([row[n] for row in rows]) for n in ("n_short", "n_long"))
+    may_link = prefixes_meet(shingles, bounds[:-1], *prefixes)
 
     def reach(overlap: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
         return others[overlap >= threshold * (total[one] + total[others] - overlap)]
 
     labels, shared, spread = given.copy(), total - own, np.zeros(len(distinct), np.float32)
-    for one in range(len(rows) - 1):
-        others = one + np.flatnonzero(labels[one:] != labels[one])
+    for one in np.flatnonzero(may_link)[:-1]:
+        others = one + np.flatnonzero(may_link[one:] & (labels[one:] != labels[one]))
         others = reach(np.minimum(shared[others], shared[one]), one, others)
         others = others[(bands[others] == bands[one]).any(axis=1)]
         if not others.size:

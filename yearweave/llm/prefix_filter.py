@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearweave.llm import blocks
 from yearweave.llm.corpus import indexes, stored
 from yearweave.operators.balance import lookup
 
@@ -21,6 +22,16 @@ def prefix_lengths(weights: np.ndarray, total: float, threshold: float) -> dict[
     return {name: int(np.sum(from_there_on >= share * total)) for name, share in shares.items()}
 
 
+def prefixes_meet(
+    shingles: np.ndarray, starts: np.ndarray, n_short: np.ndarray, n_long: np.ndarray
+) -> np.ndarray:
+    """Whether each document may be similar to another. Its shingles' codes begin at `starts`."""
+    short, long = (shingles[blocks.ranges(starts, length)] for length in (n_short, n_long))
+    in_short, in_long = (np.bincount(codes, minlength=len(shingles)) for codes in (short, long))
+    meetings = blocks.offsets_of((in_short[long] > 0) & (in_long[long] > 1))
+    return np.diff(meetings[blocks.offsets_of(n_long)]) > 0
+
+
 def prefix_neighbourhoods(crowd: DataFrame, sketches: DataFrame) -> DataFrame:
     """Group rows of `doc`, `load` and class `label` under hubs, by the shingles of their prefixes.
 
