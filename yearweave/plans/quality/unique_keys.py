@@ -20,6 +20,14 @@ def keyed_rows(sent: DataFrame, aliases: DataFrame) -> DataFrame:
     return named.select(*CELL, "obs_id", "value")
 
 
+def stage_load(sent: DataFrame, aliases: DataFrame, store: Store) -> DataFrame:
+    """The findings for a load's cells. The load joins the history with the store's next commit."""
+    history, load = KeyedHistory(store, CELL, _DELIVERY), materialize(keyed_rows(sent, aliases))
+    findings = check_unique_key(load.union(history.rows_sharing_keys(load)), CELL)
+    history.stage(load)
+    return findings
+
+
 def check_load(
     sent: DataFrame, aliases: DataFrame, store: Store, name: str | None = None
 ) -> DataFrame:
@@ -32,10 +40,9 @@ def check_load(
     """
     numbers = store.notes.setdefault("named_loads", {})
     if (number := numbers.get(name)) is None:
-        history, load = KeyedHistory(store, CELL, _DELIVERY), materialize(keyed_rows(sent, aliases))
-        number, stated = len(store.parts("findings")), load.union(history.rows_sharing_keys(load))
-        store.append("findings", check_unique_key(stated, CELL))
+        number = len(store.parts("findings"))
+        store.append("findings", stage_load(sent, aliases, store))
         if name is not None:
             numbers[name] = number
-        history.add(load)
+        store.commit()
     return store.spark.read.parquet(store.parts("findings")[number])

@@ -45,6 +45,11 @@ class KeyedHistory:
 
     def add(self, load: DataFrame) -> None:
         """Store a load. Its rows and their filters appear in one commit."""
+        self.stage(load)
+        self._store.commit()
+
+    def stage(self, load: DataFrame) -> None:
+        """Write a load's rows and filters, to appear with the store's next commit."""
         store, rows = self._store, load.withColumn("bucket", self._bucket())
         sizes = store.notes["run_rows"] = merged_runs(store.notes.get("run_rows", []), load.count())
         run = len(sizes) - 1
@@ -53,7 +58,6 @@ class KeyedHistory:
         store.replace("rows", rows, run, partition_by=["bucket"])
         filters = build_filters(store.read("rows", run).select("bucket", self._hash()))
         store.replace("filters", filters.withColumn("run", F.lit(run)), run, ["bucket"])
-        store.commit()
 
     def rows_sharing_keys(self, load: DataFrame) -> DataFrame:
         """Exactly the stored rows whose key the load has too, from the parts that may have one."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearweave.operators.groups import direct_members
 from yearweave.sources.tables import read_table, read_tables
-from yearweave.streaming import alerts, current_values, deliveries, intake
+from yearweave.streaming import alerts, current_values, deliveries, intake, repeated_cells
 from yearweave.streaming.feed import replay
 from yearweave.workspace import materialize, own_folder
 
@@ -53,6 +53,15 @@ def stream_delivery_sessions(
     return deliveries.DELIVERIES.read(replay(spark, data_dir, root, deliveries.update_deliveries))
 
 
+def stream_repeated_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep track of the cells that an edition states more than once, and whether they conflict."""
+    update = partial(repeated_cells.update_repeated_cells, read_table(spark, data_dir, "aliases"))
+    root = own_folder(spark, output_dir, "repeated_cells")
+    return repeated_cells.REPEATED_CELLS.read(replay(spark, data_dir, root, update))
+
+
 def stream_revision_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
