@@ -7,8 +7,10 @@ import pytest
 
 from tests.brute_force import edit_distance
 from tests.support import NAN, assert_rows, observation, rows_of, sample_dir, table_rows
+from yearweave.operators.spelling import contained_spellings
 from yearweave.plans.archive.jobs import detect_entity_splits
 from yearweave.plans.names.jobs import match_entities_by_series, suggest_aliases
+from yearweave.workspace import literal_table
 
 
 def test_suggestions_are_those_of_comparing_all_pairs(spark, data_dir):
@@ -84,6 +86,32 @@ def test_values_outweigh_a_similar_spelling(spark, tables):
     )
 
 
+def test_contained_spellings_are_those_of_comparing_all_pairs(spark, as_if_large):
+    random = Random(0)
+    texts, matches = (
+        sorted({"".join(random.choices("aé 🌍", k=random.randint(0, longest))) for _ in range(60)})
+        for longest in (12, 5)
+    )
+    tables = (literal_table(spark, zip([*own, None]), "name string") for own in (texts, matches))
+    expected = [(text, match) for text in texts for match in matches if match and match in text]
+    assert_rows(contained_spellings(*tables), expected)
+
+
+def test_a_longer_form_of_a_name_is_linked_without_any_shared_fingerprint(spark, tables):
+    # A lone value has just its finest fingerprint, which a difference of 1 percent changes.
+    published = {"Arden": 10.0, "Borin": 50.0}
+    sent = {"Republic of Arden": 10.1, "Upper Borin": 7.0}
+    data_dir = tables(
+        entities=[{"country": name, "kind": "leaf"} for name in published],
+        panel=[{"country": name, "year": 2000, "co2": published[name]} for name in published],
+        observations=[observation(entity=name, value=sent[name]) for name in sent],
+    )
+    assert_rows(
+        match_entities_by_series(spark, data_dir).select("entity", "country", "basis"),
+        [("Republic of Arden", "Arden", "both"), ("Upper Borin", None, None)],
+    )
+
+
 @pytest.mark.parametrize("n_places", [5, 150])
 def test_a_series_is_compared_with_every_place_in_a_crowd(spark, tables, n_places):
     # All places have the same first 12 values. The last one sent is 2 percent off that of

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, physical_plan, settings
-from yearweave.operators.wide_merge import merge_tables
+from tests.support import NAN, assert_rows, physical_plan, settings
+from yearweave.operators.wide_merge import combine_tables, merge_tables
 from yearweave.schema import KEYS
 from yearweave.sources.bucketed import read_bucketed, write_bucketed
 from yearweave.sources.store import Store
@@ -64,3 +64,34 @@ def test_a_repeated_or_null_key_fails_the_merge(spark, sources, keys):
     faulty = table(spark, "gdp double", *((*key, 1.0) for key in keys))
     with pytest.raises(PySparkException, match="Null or repeated key"):
         merge_tables(sources | {"money": faulty}).select("co2").collect()
+
+
+def test_rival_tables_fill_cells_in_their_order_without_a_shuffle(spark, tmp_path):
+    both = "co2 double, `use.total` double"
+    rivals = {
+        "survey": table(spark, "co2 double", ("A", 1, 0.0), ("A", 2, NAN), ("A", 3, None)),
+        "model": table(spark, both, ("A", 1, 5.0, 50.0), ("A", 2, 6.0, NAN), ("B", 1, None, 70.0)),
+        "archive": table(spark, "co2 double", ("A", 2, 8.0), ("B", 1, 9.0)),
+    }
+    store = Store(spark, str(tmp_path))
+    for name, rows in rivals.items():
+        write_bucketed(store, name, rows, KEYS)
+    combined = combine_tables({name: read_bucketed(store, name) for name in rivals})
+
+    assert "Exchange" not in physical_plan(combined)
+    assert combined.columns == [*KEYS, "sources", "co2", "co2_source", "use.total"]
+    assert_rows(
+        combined,
+        [
+            ("A", 1, ["survey", "model"], 0.0, "survey", 50.0),
+            ("A", 2, ["survey", "model", "archive"], 6.0, "model", None),
+            ("A", 3, ["survey"], None, None, None),
+            ("B", 1, ["model", "archive"], 9.0, "archive", 70.0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("measure", ["CO2 double", "co2_source string", "sources string"])
+def test_combining_refuses_names_that_would_clash(spark, sources, measure):
+    with pytest.raises(ValueError, match="would repeat"):
+        combine_tables(sources | {"rival": sources["carbon"], "odd": table(spark, measure)})

@@ -35,6 +35,11 @@ def csv_fields(record: Column) -> Column:
     )
 
 
+def is_well_quoted(text: Column) -> Column:
+    """Whether every quote in the text opens a field, closes it or is doubled inside it."""
+    return ~text.contains('"') | text.rlike(_SOUND)
+
+
 def csv_header(text: Column) -> Column:
     """The fields of a file's first non-empty line; none if it is absent or broken."""
     line = F.regexp_extract(text, _LINE, 0)

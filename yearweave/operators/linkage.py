@@ -7,9 +7,9 @@ from yearweave.functions.text import fold_name
 from yearweave.operators import series_matching
 from yearweave.operators.balance import spread, top_per_key
 from yearweave.operators.layout import measure_columns, to_long
-from yearweave.operators.names import spelled_like, unknown_rows
+from yearweave.operators.names import unknown_rows
 from yearweave.operators.observations import carbon_to_co2, merge_sources, usable
-from yearweave.operators.spelling import MAX_EDITS
+from yearweave.operators.spelling import MAX_EDITS, close_spellings, contained_spellings
 from yearweave.workspace import materialize, side_by_side
 
 # How far a provider's value may be from the published one and still be the same figure, and how
@@ -38,9 +38,9 @@ def match_entities(
     to compare. A similar name with different values is another place, and is not linked. Nor is
     one whose values fit several countries equally well; its basis is `ambiguous`.
 
-    Similar spellings and long fingerprints are verified first. They settle a name if they give a
-    link that explains most of its cells. Only the other names are looked up by short fingerprints,
-    and only the pairs that could become a link are compared cell by cell.
+    All similar and contained names are verified first, along with the owners of long fingerprints.
+    They settle a name if they give a link that explains most of its cells. Short fingerprints are
+    looked up only for the other names, and only if these have enough cells for a link by `values`.
     """
     measures = measure_columns(panel)
 
@@ -60,9 +60,7 @@ def match_entities(
         return probes, distinct, series_matching.SharedFingerprints(probes, targets)
 
     (probes, distinct, shared), by_spelling = side_by_side(
-        panel.sparkSession,
-        index_values,
-        lambda: materialize(spelled_like(names, entities).select("entity", "country")),
+        panel.sparkSession, index_values, lambda: materialize(_named_like(names, entities))
     )
 
     def verified(candidates: DataFrame) -> DataFrame:
@@ -76,12 +74,22 @@ def match_entities(
     sizes = series_matching.count_cells(probes)
     first = materialize(verified(shared.pairs(long=True).union(by_spelling)))
     explains_most = _basis().isNotNull() & (2 * F.col("agreeing_cells") > F.col("n_cells"))
-    others = shared.pairs(long=False, without=first.join(sizes, "name").where(explains_most))
-    could_link = _is_extended() | (F.col("n_cells") >= _MIN_LOG_ODDS)
-    second = verified(others.join(sizes, "name").where(could_link).join(first, _PAIR, "left_anti"))
+    # No later pair can have the strongest basis, so a name that has it is settled too.
+    settled = first.join(sizes, "name").where(explains_most | (_basis() == "both"))
+    unsettled = sizes.where(F.col("n_cells") >= _MIN_LOG_ODDS).join(settled, "name", "left_anti")
+    second = verified(shared.pairs(long=False, only=unsettled).join(first, _PAIR, "left_anti"))
     return names.join(_best_links(first.union(second)), "entity", "left")
 
 
+def _named_like(names: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each `entity` with every registered `country` whose name it resembles or contains."""
+    texts = names.select("entity", fold_name(F.col("entity")).alias("text"))
+    matches = entities.select("country", fold_name(F.col("country")).alias("match"))
+    folded = texts.select("text").distinct(), matches.select("match").distinct()
+    found = close_spellings(*folded).drop("distance").union(contained_spellings(*folded))
+    return found.join(texts, "text").join(matches, "match").select("entity", "country")
+
+
 def _edits() -> Column:
     return F.levenshtein(fold_name(F.col("name")), fold_name(F.col("target")))
 

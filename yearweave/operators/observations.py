@@ -123,19 +123,23 @@ def merge_sources(
     return editions.groupBy(*KEYS).agg(*map(best_edition, measures))
 
 
-def combine_sources(rows: DataFrame, measure: str, preferred: str, fallback: str) -> DataFrame:
-    """One series from two providers, choosing year by year, with how far the two disagree."""
+def rival_series(rows: DataFrame, measure: str, preferred: str, fallback: str) -> DataFrame:
+    """Two providers' newest values of a measure, side by side as `preferred` and `fallback`."""
 
     def newest_of(provider: str) -> Column:
         own = F.when(F.col("provider") == provider, F.struct(*RECENCY, "value"))
         return F.max(own)["value"]
 
-    both = (
+    return (
         rows.where((F.col("measure") == measure) & F.col("provider").isin(preferred, fallback))
         .groupBy(*KEYS)
         .agg(newest_of(preferred).alias("preferred"), newest_of(fallback).alias("fallback"))
     )
-    return both.select(
+
+
+def combine_sources(rows: DataFrame, measure: str, preferred: str, fallback: str) -> DataFrame:
+    """One series from two providers, choosing year by year, with how far the two disagree."""
+    return rival_series(rows, measure, preferred, fallback).select(
         *KEYS,
         F.coalesce("preferred", "fallback").alias(measure),
         F.when(F.col("preferred").isNotNull(), preferred).otherwise(fallback).alias("provider"),

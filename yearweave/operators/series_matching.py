@@ -40,16 +40,16 @@ class SharedFingerprints:
         crowds = self._owned.groupBy("fingerprint").count()
         self._crowds = materialize(crowds.where(F.col("count") > _OWNERS_PER_BLOCK))
 
-    def pairs(self, long: bool | None = None, without: DataFrame | None = None) -> DataFrame:
+    def pairs(self, long: bool | None = None, only: DataFrame | None = None) -> DataFrame:
         """Each probe's `name` with every `target` that has a fingerprint of it.
 
-        Only `long` fingerprints count, or only the others, or all. `without` names probes to skip.
+        Just `long` fingerprints count, or just the others, or all. `only` names the probes to ask.
         """
         asked, owned = self._asked, self._owned
         if long is not None:
             asked, owned = (side.where(F.col("long") == long) for side in (asked, owned))
-        if without is not None:
-            asked = asked.join(without, [*self._scope, "name"], "left_anti")
+        if only is not None:
+            asked = asked.join(only, [*self._scope, "name"], "left_semi")
         n_blocks = F.ceil(F.coalesce("count", F.lit(1)) / _OWNERS_PER_BLOCK)
         owners = lookup(owned, self._crowds, ["fingerprint"], counts="count").select(
             "fingerprint",

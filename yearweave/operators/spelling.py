@@ -9,7 +9,7 @@ use only its rarest: wording that many names share never causes a large join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearweave.operators.balance import spread
+from yearweave.operators.balance import lookup, spread
 from yearweave.workspace import materialize
 
 MAX_EDITS = 2
@@ -43,6 +43,25 @@ def close_spellings(texts: DataFrame, matches: DataFrame, max_edits: int = MAX_E
     )
 
 
+def contained_spellings(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each `text` with every non-empty `match` that occurs in it, from two columns of texts.
+
+    A text is looked up by its substrings, so the work does not grow with texts times matches.
+    """
+    matches = matches.toDF("match").where("match != ''")
+    longest = matches.select(F.max(F.length("match"))).first()[0] or 1
+    start, n_left = F.col("start"), F.length("text") - F.col("start") + 1
+    return (
+        spread(texts.toDF("text").where("text != ''"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(n_left, F.lit(longest)))))
+        .select("text", F.substring("text", start, F.col("length")).alias("match"))
+        .transform(lookup, matches, ["match"], "left_semi")
+        .select("text", "match")
+        .distinct()
+    )
+
+
 def _shortened_forms(texts: DataFrame, max_edits: int, overhang: int) -> DataFrame:
     """Each `text` with a hashed `form` per way to shorten a `stretch` by up to `max_edits`."""
     length = _STRETCH if max_edits <= MAX_EDITS else _SHORT_STRETCH

@@ -1,13 +1,14 @@
-"""Merge wide tables that each bring measures of their own, keeping every key of any of them."""
+"""Merge wide tables of measures, keeping every key of any of them."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.functions.columns import column
+from yearweave.operators.layout import normalize_missing
 from yearweave.schema import KEYS
 
 
@@ -22,15 +23,47 @@ def merge_tables(tables: Mapping[str, DataFrame], keys: Sequence[str] = KEYS) ->
     Each is then shuffled once, and not at all if they are bucketed alike by the keys.
     """
     measures = (name for table in tables.values() for name in table.columns if name not in keys)
-    counts = Counter(name.lower() for name in (*keys, "sources", *measures))
-    if repeated := sorted(name for name, count in counts.items() if count > 1):
-        raise ValueError(f"The merged table would repeat the columns {repeated}")
+    _refuse_repeats([*keys, "sources", *measures])
     merged = _all_keys(tables, keys)
     for table in tables.values():
         merged = merged.join(table.hint("merge"), list(keys), "left")
     return merged
 
 
+def combine_tables(tables: Mapping[str, DataFrame], keys: Sequence[str] = KEYS) -> DataFrame:
+    """Like `merge_tables`, for tables that may bring the same measure. Earlier tables come first.
+
+    Each cell takes the first value that is neither null nor NaN, so a later table fills holes in
+    single cells as well as whole rows. A measure that several tables bring is followed by
+    `<measure>_source`, which names the table that gave the cell. Shuffles are as for a merge.
+    """
+    packed, offers = {}, {}
+    for index, (source, table) in enumerate(tables.items()):
+        measures = [name for name in table.columns if name not in keys]
+        cells = [column(name).alias(f"{index}:{name}") for name in measures]
+        packed[source] = normalize_missing(table).select(*map(column, keys), *cells)
+        for name in measures:
+            offers.setdefault(name, {})[source] = column(f"{index}:{name}")
+
+    chosen = [field for name, values in offers.items() for field in _first_present(name, values)]
+    _refuse_repeats([*keys, "sources", *(name for name, _ in chosen)])
+    cells = (value.alias(name) for name, value in chosen)
+    return merge_tables(packed, keys).select(*map(column, keys), "sources", *cells)
+
+
+def _first_present(measure: str, offers: Mapping[str, Column]) -> Iterator[tuple[str, Column]]:
+    yield measure, F.coalesce(*offers.values())
+    if len(offers) > 1:
+        givers = (F.when(value.isNotNull(), source) for source, value in offers.items())
+        yield f"{measure}_source", F.coalesce(*givers)
+
+
+def _refuse_repeats(columns: Sequence[str]) -> None:
+    counts = Counter(name.lower() for name in columns)
+    if repeated := sorted(name for name, count in counts.items() if count > 1):
+        raise ValueError(f"The merged table would repeat the columns {repeated}")
+
+
 def _all_keys(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     # A union keeps its inputs' buckets only if their keys no longer carry their tables' names.
     key = [F.col(f"_key_{index}") for index in range(len(keys))]

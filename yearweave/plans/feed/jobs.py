@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from yearweave.functions.numbers import present
 from yearweave.operators import layout, observations, profiling, revisions
 from yearweave.operators.names import identify_places
-from yearweave.operators.wide_merge import merge_tables
+from yearweave.operators.splicing import splice_series
+from yearweave.operators.wide_merge import combine_tables, merge_tables
 from yearweave.plans.feed import ingestion, running_totals
 from yearweave.schema import ENERGY, KEYS, MEASURES, SOURCE_MEASURES
 from yearweave.sources.bucketed import read_bucketed, write_bucketed
@@ -62,9 +63,22 @@ def merge_source_tables(
     }
     estimates = layout.normalize_missing(read_table(spark, data_dir, "denominators"))
     tables["denominators"] = estimates.dropDuplicates(list(KEYS))
-    side_by_side(spark, *(partial(write_bucketed, store, *table, KEYS) for table in tables.items()))
-    store.commit()
-    return merge_tables({name: read_bucketed(store, name) for name in tables})
+    return merge_tables(_in_buckets(store, tables))
+
+
+def combine_source_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill each cell from the providers, the fallback provider or the panel, and say from which."""
+    store = Store(spark, own_folder(spark, output_dir, "ranked_tables"))
+    sent = _standardized(spark, data_dir, *MEASURES)
+    is_fallback = F.col("provider") == observations.FALLBACK_PROVIDER
+    tables = {
+        "providers": observations.merge_sources(sent.where(~is_fallback), MEASURES),
+        "fallback": observations.merge_sources(sent.where(is_fallback), MEASURES),
+        "panel": read_table(spark, data_dir, "panel").select(*KEYS, *MEASURES),
+    }
+    return combine_tables(_in_buckets(store, tables))
 
 
 def combine_energy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +91,15 @@ def combine_energy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def splice_energy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue the preferred energy series with the other provider's, rescaled to avoid jumps."""
+    preferred, fallback = observations.PREFERRED_ENERGY_PROVIDER, observations.FALLBACK_PROVIDER
+    both = observations.rival_series(_as_sent(spark, data_dir, ENERGY), ENERGY, preferred, fallback)
+    provider = F.when(F.col("preferred").isNotNull(), preferred).otherwise(fallback)
+    spliced = splice_series(both, "preferred", "fallback", ENERGY)
+    return spliced.select(*KEYS, ENERGY, provider.alias("provider"), "anchor_year", "splice_factor")
+
+
 def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the providers' newest values, cell by cell, into a stored copy of the panel."""
     store = Store(spark, output_dir)
@@ -133,6 +156,13 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.feed_coverage(read_table(spark, data_dir, "observations"))
 
 
+def _in_buckets(store: Store, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    writes = (partial(write_bucketed, store, *table, KEYS) for table in tables.items())
+    side_by_side(store.spark, *writes)
+    store.commit()
+    return {name: read_bucketed(store, name) for name in tables}
+
+
 def _as_sent(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     """The usable rows, of the given measures or of all, in standard names but their own units."""
     sent, aliases = read_tables(spark, data_dir, "observations", "aliases")

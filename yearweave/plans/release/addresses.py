@@ -5,6 +5,7 @@ so a delivered part never changes, one that the destination has is not sent agai
 needs no record of its progress. Addresses are replaced only after all parts have arrived.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,12 +40,7 @@ def deliver_parts(parts: DataFrame, destination: str, **notes: int) -> Delivery:
     keyed = parts.select("address", "artifact", "part", key.alias("object_key"), "content")
     receipts = materialize(objects.deliver(keyed, destination, replace=False))
 
-    def listed(artifact: str) -> Column:
-        file = F.struct(F.col("stored_key").alias("key"), "size_bytes", "sha256").alias("file")
-        own = F.when(F.col("artifact") == artifact, F.struct("part", file))
-        return F.sort_array(F.collect_list(own))["file"].alias(artifact)
-
-    lists = receipts.groupBy("address").agg(F.struct(*map(listed, EXTENSIONS)).alias("artifacts"))
+    lists = receipts.groupBy("address").agg(file_lists(EXTENSIONS))
     release = F.left(F.sha2(F.to_json("artifacts"), 256), F.lit(16)).alias("release")
     listing = F.struct(release, *(F.lit(notes[name]).alias(name) for name in notes), "artifacts")
     files = lists.select(
@@ -57,6 +53,17 @@ def deliver_parts(parts: DataFrame, destination: str, **notes: int) -> Delivery:
     )
 
 
+def file_lists(artifacts: Iterable[str]) -> Column:
+    """Aggregates receipts into the `artifacts` of an address, each with its files by `part`."""
+
+    def listed(artifact: str) -> Column:
+        file = F.struct(F.col("stored_key").alias("key"), "size_bytes", "sha256").alias("file")
+        own = F.when(F.col("artifact") == artifact, F.struct("part", file))
+        return F.sort_array(F.collect_list(own))["file"].alias(artifact)
+
+    return F.struct(*map(listed, artifacts)).alias("artifacts")
+
+
 def describe_listed(addresses: DataFrame, destination: str) -> DataFrame:
     """Per `address` and `artifact`, the `records`, `filled_cells` and `total_bytes` it lists now.
 

@@ -15,10 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearweave.plans.release.addresses import file_lists
 from yearweave.sources import files, objects
-from yearweave.sources.ordered_text import file_order
+from yearweave.sources.ordered_text import by_file_order
 from yearweave.sources.releases import Release
-from yearweave.workspace import literal_table
+from yearweave.workspace import materialize
 
 ADDRESS = "data/panel/current.json"
 DELIVERED = ("data_csv", "data_json", "sheet_data", "sheet_metadata")
@@ -36,17 +37,11 @@ def deliver(spark: SparkSession, release: Release, destination: str, address: st
         )
 
     everything = reduce(DataFrame.union, map(parts, DELIVERED))
-    # One receipt per file, which is what the address has to hold.
-    receipts = objects.deliver(everything, destination).collect()
-    listed = {artifact: [] for artifact in DELIVERED}
-    for receipt in sorted(receipts, key=lambda receipt: file_order(receipt.object_key)):
-        file = {"key": receipt.stored_key, "size_bytes": receipt.size_bytes}
-        listed[receipt.artifact].append(file | {"sha256": receipt.sha256})
-
-    listing = json.dumps({"release": release.name, "artifacts": listed}, indent=2)
-    index = literal_table(spark, [(address, listing)], "object_key string, content string")
-    (receipt,) = objects.deliver(index, destination).collect()
-    if receipt.stored_key != address:
+    receipts = materialize(objects.deliver(everything, destination))
+    numbered = receipts.withColumn("part", F.struct(*by_file_order(F.col("object_key"))))
+    listing = F.struct(F.lit(release.name).alias("release"), file_lists(DELIVERED))
+    index = numbered.agg(F.lit(address).alias("object_key"), F.to_json(listing).alias("content"))
+    if objects.deliver(index, destination).first().stored_key != address:
         raise ValueError(f"{destination} cannot hold the address {address}")
 
 

@@ -9,6 +9,8 @@ import re
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yearweave.functions.csv_text import is_well_quoted
+from yearweave.sources.files import Paths
 from yearweave.workspace import materialize
 
 # Spark names a file by the task that writes it and by that task's count of files.
@@ -17,6 +19,10 @@ PART_NAME = r"part-(\d+)-[^/]*[-.]c(\d+)\.[a-z0-9.]+$"
 _BLOCK = ["file", "block"]
 
 
+class BrokenQuoting(ValueError):
+    """A CSV file has a stray quote, so counting quotes cannot tell where its records begin."""
+
+
 def bounded_writer(rows: DataFrame, max_records: int) -> DataFrameWriter:
     """A writer of files with at most so many records, or fewer if the session says so."""
     session_limit = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
@@ -41,10 +47,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(_line_number().alias("position"), "line")
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: Paths) -> DataFrame:
     """`position` and `line` of each CSV record as written. The header comes once, at position 0.
 
-    The lines are shuffled only if some of them are blank or a field holds a line break.
+    The lines are shuffled only if some of them are blank or a field holds a line break. A stray
+    quote among such lines raises `BrokenQuoting`, before any of them are joined.
     """
     seen, irregular = Observation(), F.count_if(_odd() | _is_blank()).alias("irregular")
     lines = materialize(_lines(spark, path).observe(seen, irregular))
@@ -72,10 +79,10 @@ def _is_blank() -> Column:
     return F.col("line").isin("", "\r")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: Paths) -> DataFrame:
     """Each `line` with its block and `place`. Another scan may cut other blocks, so store it."""
     return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
@@ -105,6 +112,13 @@ def _line_number() -> Column:
     return F.col("before") + F.col("place") - F.col("first_place") + 1
 
 
+def _has_stray_quote() -> Column:
+    """Judges a line by itself, supplying the quotes of a field that begins or ends on another."""
+    opens = F.col("opens")
+    before, after = F.when(~opens, '"'), F.when(opens == _odd(), '"')
+    return ~is_well_quoted(F.concat_ws("", before, F.rtrim("line", F.lit("\r")), after))
+
+
 def _joined_records(lines: DataFrame) -> DataFrame:
     """One row per `record`. A line goes on with a record if an odd number of quotes precede it."""
 
@@ -113,7 +127,10 @@ def _joined_records(lines: DataFrame) -> DataFrame:
 
     opens = (so_far(_odd()) - _odd().cast("int")) % 2 == 0
     marked = _with_offsets(lines, _odd()).select(*lines.columns, opens.alias("opens"))
-    marked = materialize(marked.where(~(F.col("opens") & _is_blank())))
+    seen, faulty = Observation(), F.min(F.when(_has_stray_quote(), F.col("file"))).alias("faulty")
+    marked = materialize(marked.where(~(F.col("opens") & _is_blank())).observe(seen, faulty))
+    if file := seen.get.get("faulty"):
+        raise BrokenQuoting(f"{file} has a quote that neither opens nor closes a field")
     pieces = F.sort_array(F.collect_list(F.struct("block", "place", "line")))["line"]
     return (
         _with_offsets(marked, F.col("opens"))

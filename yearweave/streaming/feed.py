@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yearweave.operators.balance import lookup
 from yearweave.schema import TABLE_SCHEMAS
 from yearweave.sources.store import Store
 from yearweave.sources.tables import table_path
+from yearweave.workspace import materialize
 
 BatchUpdate = Callable[[Store, DataFrame], None]
 
@@ -22,6 +24,7 @@ MAX_FILES_PER_BATCH = 10_000
 
 _REPLAY_BATCHES = 3
 _SCHEMA = TABLE_SCHEMAS["observations"]
+_LEDGER = "staged_files"
 
 
 def follow(
@@ -84,22 +87,39 @@ def replay(spark: SparkSession, data_dir: str, root: str, update: BatchUpdate) -
 def _stage(inbox: Store, table: str) -> str:
     """Copy the table's new files to the inbox, cut so that every batch can use all cores.
 
-    Returns the name of the current pass. The inbox notes each staged file's size and time.
+    Returns the name of the current pass. A table of the inbox, its ledger, has each staged file's
+    size and time.
     """
-    spark = inbox.spark
-    stamp = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
-    found = dict(spark.read.load(table, "binaryFile").select("path", stamp).collect())
-    staged, number = inbox.notes.get("files", {}), inbox.notes.get("pass", 1)
-    if not staged.items() <= found.items():
-        staged, number = {}, number + 1
-    name = f"pass-{number}"
-    if found != staged or not inbox.parts(name):
-        reader = spark.read.schema(_SCHEMA)
-        added = found.keys() - staged.keys()
-        rows = reader.option("basePath", table).parquet(*added) if staged else reader.parquet(table)
-        n_files = _REPLAY_BATCHES * spark.sparkContext.defaultParallelism
-        writer = rows.write.option("maxRecordsPerFile", rows.count() // n_files + 1)
-        inbox.write_files(name, writer.parquet, first_part=len(inbox.parts(name)))
-        inbox.notes = {"files": found, "pass": number}
-        inbox.commit()
+    spark, number = inbox.spark, inbox.notes.get("pass", 0)
+    found = spark.read.load(table, "binaryFile").select(*_file_stamp())
+    staged = inbox.read(_LEDGER) if inbox.parts(_LEDGER) else None
+    goes_on = staged is not None and staged.subtract(found).isEmpty()
+    if goes_on and (added := materialize(found.subtract(staged))).isEmpty():
+        return f"pass-{number}"
+
+    inbox.replace(_LEDGER, found)
+    if not goes_on:
+        added, number = inbox.read(_LEDGER), number + 1
+    name, rows = f"pass-{number}", _rows_of(added, table)
+    n_files = _REPLAY_BATCHES * spark.sparkContext.defaultParallelism
+    writer = rows.write.option("maxRecordsPerFile", rows.count() // n_files + 1)
+    inbox.write_files(name, writer.parquet, first_part=len(inbox.parts(name)))
+    inbox.notes = {"pass": number}
+    inbox.commit()
     return name
+
+
+def _rows_of(files: DataFrame, table: str) -> DataFrame:
+    """The rows in some of a table's files. The scan opens none that is older than all of these."""
+    since = files.agg(F.min("modified")).first()[0]
+    rows = files.sparkSession.read.schema(_SCHEMA).parquet(table)
+    recent = rows.select("*", *_file_stamp()).where(F.col("modified") >= F.lit(since))
+    return lookup(recent, files.select("file"), ["file"], "left_semi").select(rows.columns)
+
+
+def _file_stamp() -> list[Column]:
+    return [
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.unix_millis("_metadata.file_modification_time").alias("modified"),
+    ]
