@@ -1,12 +1,14 @@
 """Recognising places by their spelling and by their numbers."""
 
 from collections import defaultdict
+from itertools import product
 from random import Random
 
 import pytest
 
 from tests.brute_force import edit_distance
 from tests.support import NAN, assert_rows, observation, rows_of, sample_dir, table_rows
+from yearweave.operators.series_matching import agreement, best_agreement
 from yearweave.operators.spelling import contained_spellings
 from yearweave.plans.archive.jobs import detect_entity_splits
 from yearweave.plans.names.jobs import match_entities_by_series, suggest_aliases
@@ -112,6 +114,24 @@ def test_a_longer_form_of_a_name_is_linked_without_any_shared_fingerprint(spark,
     )
 
 
+def test_the_bound_is_never_below_the_true_agreement_and_rules_out_other_sizes(spark):
+    random = Random(0)
+    sizes = {f"P{n}": 1.12**n for n in range(12)} | {"negative": -1.0, "huge": 1e3}
+    cells = [
+        (name, indicator, year, random.choice([0.0, NAN, *[size * random.gauss(1, 0.01)] * 8]))
+        for (name, size), indicator, year in product(sizes.items(), "ab", range(-11, 12))
+        if random.random() < 0.8
+    ]
+    series = literal_table(spark, cells, "name string, indicator string, year int, value double")
+    pairs = literal_table(spark, product(sizes, sizes), "name string, target string")
+    true = sorted(rows_of(agreement(pairs, series, series, max_bias=0.25)))
+    bounds = sorted(rows_of(best_agreement(pairs, series, series, 0.25)))
+
+    assert [row[:3] for row in bounds] == [row[:3] for row in true]
+    assert all(bound[3] >= row[3] for bound, row in zip(bounds, true, strict=True))
+    assert [target for name, target, _, most in bounds if name == "huge" and most] == ["huge"]
+
+
 @pytest.mark.parametrize("n_places", [5, 150])
 def test_a_series_is_compared_with_every_place_in_a_crowd(spark, tables, n_places):
     # All places have the same first 12 values. The last one sent is 2 percent off that of

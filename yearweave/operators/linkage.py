@@ -41,6 +41,7 @@ def match_entities(
     All similar and contained names are verified first, along with the owners of long fingerprints.
     They settle a name if they give a link that explains most of its cells. Short fingerprints are
     looked up only for the other names, and only if these have enough cells for a link by `values`.
+    Of their owners, an exact bound leaves for comparison those that could still be such a link.
     """
     measures = measure_columns(panel)
 
@@ -77,7 +78,9 @@ def match_entities(
     # No later pair can have the strongest basis, so a name that has it is settled too.
     settled = first.join(sizes, "name").where(explains_most | (_basis() == "both"))
     unsettled = sizes.where(F.col("n_cells") >= _MIN_LOG_ODDS).join(settled, "name", "left_anti")
-    second = verified(shared.pairs(long=False, only=unsettled).join(first, _PAIR, "left_anti"))
+    others = shared.pairs(long=False, only=unsettled).join(first, _PAIR, "left_anti")
+    at_best = series_matching.best_agreement(others, probes, published, _MAX_BIAS)
+    second = verified(at_best.where(_rules_out_chance()))
     return names.join(_best_links(first.union(second)), "entity", "left")
 
 
@@ -98,14 +101,18 @@ def _is_extended() -> Column:
     return fold_name(F.col("name")).contains(fold_name(F.col("target")))
 
 
+def _rules_out_chance() -> Column:
+    shared, agreeing = F.col("shared_cells"), F.col("agreeing_cells")
+    return agreeing - 2 * (shared - agreeing) >= _MIN_LOG_ODDS
+
+
 def _basis() -> Column:
     """The first of `_BASES` on which a verified pair is a link, or null."""
-    shared, agreeing = F.col("shared_cells"), F.col("agreeing_cells")
     is_misspelled = _edits() <= MAX_EDITS
     tests = (
         (is_misspelled | _is_extended()) & series_matching.is_convincing(min_cells=1),
-        agreeing - 2 * (shared - agreeing) >= _MIN_LOG_ODDS,
-        is_misspelled & (shared < _CELLS_TO_CONTRADICT),
+        _rules_out_chance(),
+        is_misspelled & (F.col("shared_cells") < _CELLS_TO_CONTRADICT),
     )
     return F.coalesce(*map(F.when, tests, _BASES))
 

@@ -29,6 +29,10 @@ _LONG_STEPS = 10
 # About so many owners of one fingerprint share a join key. It affects only how tasks are loaded.
 _OWNERS_PER_BLOCK = 64
 
+# So many years of a series are summed up in one box. It affects only how tight a bound is.
+_BOX_YEARS = 8
+_ROUNDING = 1e-9
+
 
 class SharedFingerprints:
     """The fingerprints that probes and targets share, stored once for several questions."""
@@ -106,6 +110,41 @@ def agreement(
     )
 
 
+def best_agreement(
+    pairs: DataFrame,
+    probes: DataFrame,
+    targets: DataFrame,
+    max_gap: float,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Per pair, its exact `shared_cells` and the most `agreeing_cells` that `agreement` can find.
+
+    `max_gap` is the greater of that comparison's tolerance and bias. A series is cut into boxes of
+    a few years, and no cell agrees where two boxes' sizes are further apart than that. Joining
+    boxes takes a fraction of the rows that joining cells does, and needs no window.
+    """
+    pair, box = [*scope, "name", "target"], [*scope, "name", "indicator", "era"]
+    size, era = F.log(F.abs("value")), F.floor(F.col("year") / _BOX_YEARS)
+    years = F.bit_or(F.call_function("shiftleft", F.lit(1), F.pmod("year", F.lit(_BOX_YEARS))))
+    extent = F.struct(years.alias("years"), F.min(size).alias("least"), F.max(size).alias("most"))
+
+    def boxes(series: DataFrame, side: str) -> DataFrame:
+        return _telling(series).withColumn("era", era).groupBy(*box).agg(extent.alias(side))
+
+    ours, theirs = F.col("ours"), F.col("theirs")
+    shared = F.bit_count(ours["years"].bitwiseAND(theirs["years"]))
+    gap = F.greatest(ours["least"] - theirs["most"], theirs["least"] - ours["most"])
+    may_agree = F.when(gap <= max_gap + _ROUNDING, shared).otherwise(0)
+    offered = boxes(targets, "theirs").withColumnRenamed("name", "target")
+    return (
+        pairs.select(*pair)
+        .join(boxes(probes, "ours"), [*scope, "name"])
+        .join(offered, [*scope, "target", "indicator", "era"])
+        .groupBy(*pair)
+        .agg(F.sum(shared).alias("shared_cells"), F.sum(may_agree).alias("agreeing_cells"))
+    )
+
+
 def is_convincing(min_cells: int = 3, min_share: float = 0.6) -> Column:
     """Whether enough of a pair's shared cells agree to take the two for the same series."""
     agreeing = F.col("agreeing_cells")
