@@ -91,8 +91,8 @@ def test_values_outweigh_a_similar_spelling(spark, tables):
 def test_contained_spellings_are_those_of_comparing_all_pairs(spark, as_if_large):
     random = Random(0)
     texts, matches = (
-        sorted({"".join(random.choices("aé 🌍", k=random.randint(0, longest))) for _ in range(60)})
-        for longest in (12, 5)
+        sorted({"".join(random.choices("aé 🌍", k=random.randint(0, most))) for _ in range(60)})
+        for most in (12, 5)
     )
     tables = (literal_table(spark, zip([*own, None]), "name string") for own in (texts, matches))
     expected = [(text, match) for text in texts for match in matches if match and match in text]
