@@ -117,15 +117,19 @@ def near_duplicate_classes(texts, threshold: float = 0.8, width: int = 5) -> lis
         for shingle in counts[text]:
             holders[shingle].append(text)
 
-    def weight(shingles: Counter) -> float:
+    def weigh(shingles: Counter) -> Counter:
         frequencies = (max(len(holders[shingle]), 8) for shingle in shingles)
-        rarities = (1 + math.log((1 + len(counts)) / (1 + n)) for n in frequencies)
-        return sum(n * rarity for n, rarity in zip(shingles.values(), rarities, strict=True))
+        rarities = [1 + math.log((1 + len(counts)) / (1 + n)) for n in frequencies]
+        middle = sorted(rarities)[len(rarities) // 4 : len(rarities) - len(rarities) // 4]
+        typical = sum(middle) / len(middle)
+        rated = zip(shingles.items(), (rarity + math.log(2) for rarity in rarities), strict=True)
+        return Counter({shingle: n * min(rarity / typical, 1) for (shingle, n), rarity in rated})
 
     classes = {text: texts.index(text) for text in counts}
-    totals = {text: weight(shingles) for text, shingles in counts.items()}
+    weights = {text: weigh(shingles) for text, shingles in counts.items()}
+    totals = {text: weights[text].total() for text in counts}
     for one, other in {pair for found in holders.values() for pair in combinations(found, 2)}:
-        common = weight(counts[one] & counts[other])
+        common = (weights[one] & weights[other]).total()
         if common >= (threshold - 1e-9) * (totals[one] + totals[other] - common):
             keep, drop = sorted((classes[one], classes[other]))
             classes = {text: keep if label == drop else label for text, label in classes.items()}

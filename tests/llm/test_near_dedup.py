@@ -49,7 +49,25 @@ def test_copies_join_a_class_but_shared_boilerplate_does_not(spark):
     texts = [article, article.replace("a", "A"), edited(article, 1), article]
     texts += ["a b", "A  b", "a b c"]
     found = by_id(find_near_duplicates(documents(spark, [*texts, None, " ", *pages])), "class_id")
-    assert found == [0, 0, 0, 0, 4, 4, 6, 7, 7, *range(9, 49)]
+    # Any two of these pages have 87% of their shingles in common, so they are near copies.
+    assert found == [0, 0, 0, 0, 4, 4, 6, 7, 7, *[9] * 40]
+
+    pages = [f"{prose(10 + n, 30)} {footer}" for n in range(40)]
+    assert by_id(find_near_duplicates(documents(spark, pages)), "class_id") == list(range(40))
+
+
+@pytest.mark.parametrize("n_copies", [2, 400])
+def test_a_near_copy_is_found_however_large_its_group(spark, n_copies):
+    # Four edits in 200 words leave a plain similarity of 0.81 or more, and eight one of 0.66.
+    original, chance = prose(0, 200).split(), random.Random(0)
+
+    def copy(number: int, places) -> str:
+        return " ".join(f"edit{number}" if at in places else w for at, w in enumerate(original))
+
+    near = [copy(n, chance.sample(range(200), 4)) for n in range(n_copies)]
+    far = [copy(-n, range(4 + n, 190, 24)) for n in range(1, 11)]
+    found = find_near_duplicates(documents(spark, [" ".join(original), *far, *near]))
+    assert by_id(found, "class_id") == [*range(11), *[0] * n_copies]
 
 
 def test_planted_copies_just_over_the_threshold_are_caught_and_the_rest_left_alone(spark):
@@ -78,6 +96,16 @@ def test_links_that_bypass_the_hub_survive_the_slicing_of_large_groups(
         family.append(edited(chance.choice(family), seed))
     texts = family + odd_texts()
     expected = brute_force.near_duplicate_classes(texts)
+    assert expected[: len(family)] == [0] * len(family)
+    assert by_id(find_near_duplicates(documents(spark, texts)), "class_id") == expected
+
+    # Two edits at once mostly fall short of the threshold, so this family has several classes.
+    family = family[:1]
+    for seed in range(70):
+        child = edited(chance.choice(family), seed)
+        family.append(child if seed % 4 else edited(child, 100 + seed))
+    texts = family + odd_texts()
+    expected = brute_force.near_duplicate_classes(texts)
     assert 1 < len(set(expected[: len(family)])) < len(family) - 20
     assert by_id(find_near_duplicates(documents(spark, texts)), "class_id") == expected
 
@@ -112,7 +140,7 @@ def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monk
     template, passages = prose(0, 440), [prose(1 + n, 12 + n % 7) for n in range(81)]
     pages = [" ".join([template, *passages[n : n + 2]]) for n in range(80)]
     expected = brute_force.near_duplicate_classes(pages)
-    assert 20 < len(set(expected)) < 75
+    assert expected == [0] * len(pages)
 
     verify, tile_rows = near_dedup._verify, []
 
@@ -125,6 +153,14 @@ def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monk
     assert by_id(find_near_duplicates(documents(spark, pages)), "class_id") == expected
     assert tile_rows[-1] <= 4 * len(pages)
 
+    # With longer passages only some neighbours are near copies.
+    passages = [prose(1 + n, 46 + 3 * (n % 7)) for n in range(81)]
+    pages = [" ".join([template, *passages[n : n + 2]]) for n in range(80)]
+    expected = brute_force.near_duplicate_classes(pages)
+    assert 20 < len(set(expected)) < 75
+    assert by_id(find_near_duplicates(documents(spark, pages)), "class_id") == expected
+    assert tile_rows[-1] <= 4 * len(pages)
+
 
 def test_the_job_on_the_sample_corpus(spark):
     found = by_id(jobs.near_duplicates(spark, sample_dir("sf0.01")), "class_id", "is_duplicate")

@@ -56,8 +56,9 @@ def find_near_duplicates(
     """Class documents together if a chain of pairs of at least `threshold` similarity joins them.
 
     Words lie between white space and are compared in lower case. Document frequencies count each
-    distinct text once, so adding exact copies changes no verdict. The default bands miss a pair at
-    the threshold once in 20,000 times, and one at 0.9 once in five billion.
+    distinct text once, so adding exact copies changes no verdict. Weights are relative to each
+    text's typical shingle, so a near copy is found in a large group as it is in a pair. The default
+    bands miss a pair at the threshold once in 20,000 times, and one at 0.9 once in five billion.
 
     Adds `class_id`, the `doc_id` of the class's first document, and `is_duplicate`, which is true
     for all the others, repeated rows included. A text with fewer words than a shingle matches only
