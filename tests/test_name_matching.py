@@ -8,7 +8,8 @@ import pytest
 
 from tests.brute_force import edit_distance
 from tests.support import NAN, assert_rows, observation, rows_of, sample_dir, table_rows
-from yearweave.operators.series_matching import agreement, best_agreement
+from yearweave.operators import series_matching
+from yearweave.operators.series_matching import agreement, best_agreement, log_odds
 from yearweave.operators.spelling import contained_spellings
 from yearweave.plans.archive.jobs import detect_entity_splits
 from yearweave.plans.names.jobs import match_entities_by_series, suggest_aliases
@@ -285,3 +286,19 @@ def test_sums_are_found_in_a_wide_field_or_left_unresolved(spark, tables):
         ("large", "U", "unresolved", None),
     ]
     assert_rows(found.select("dataset", "country", "fate", "successor"), expected)
+
+
+@pytest.mark.parametrize("cells_per_block", [400, 10**6])
+def test_only_pairs_that_reach_the_odds_become_rows(spark, monkeypatch, cells_per_block):
+    monkeypatch.setattr(series_matching, "CELLS_PER_BLOCK", cells_per_block)
+    random, names = Random(0), [f"P{n}" for n in range(30)]
+    cells = [
+        (name, indicator, year, random.choice([-1, *[1.02**n] * 30]) * random.gauss(1, 0.009))
+        for (n, name), indicator, year in product(enumerate(names), "ab", range(-11, 12))
+        if random.random() < 0.8
+    ]
+    series = literal_table(spark, cells, "name string, indicator string, year int, value double")
+    pairs = literal_table(spark, product(names, names), "name string, target string")
+    true = rows_of(agreement(pairs, series, series, max_bias=0.25).where(log_odds() >= 5))
+    assert len(names) < len(true) < len(names) ** 2 / 2
+    assert_rows(best_agreement(series.select("name"), series, series, 0.25, 0.02, 5), true)

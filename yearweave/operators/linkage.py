@@ -39,9 +39,9 @@ def match_entities(
     one whose values fit several countries equally well; its basis is `ambiguous`.
 
     All similar and contained names are verified first, along with the owners of long fingerprints.
-    They settle a name if they give a link that explains most of its cells. Short fingerprints are
-    looked up only for the other names, and only if these have enough cells for a link by `values`.
-    Of their owners, an exact bound leaves for comparison those that could still be such a link.
+    They settle a name if they give a link that explains most of its cells. The other names go on
+    if they have enough cells for a link by `values`. An exact bound leaves them the places that
+    could be such a link, and of these they are compared with those that share a short fingerprint.
     """
     measures = measure_columns(panel)
 
@@ -57,8 +57,11 @@ def match_entities(
     def index_values() -> tuple[DataFrame, DataFrame, series_matching.SharedFingerprints]:
         probes = materialize(as_series(unknown))
         distinct = materialize(series_matching.equal_series(published))
-        targets = published.join(distinct, "name", "left_semi")
-        return probes, distinct, series_matching.SharedFingerprints(probes, targets)
+        targets = targets_of(distinct.withColumnRenamed("name", "target"))
+        return probes, distinct, series_matching.SharedFingerprints(probes, targets, only_long=True)
+
+    def targets_of(pairs: DataFrame) -> DataFrame:
+        return as_series(panel.join(pairs.select("target").toDF("country"), "country", "left_semi"))
 
     (probes, distinct, shared), by_spelling = side_by_side(
         panel.sparkSession, index_values, lambda: materialize(_named_like(names, entities))
@@ -67,20 +70,24 @@ def match_entities(
     def verified(candidates: DataFrame) -> DataFrame:
         pairs = materialize(candidates.select(*_PAIR).distinct())
         cell_counts = series_matching.agreement(
-            spread(pairs), probes, published, tolerance=_TOLERANCE, max_bias=_MAX_BIAS
+            spread(pairs), probes, targets_of(pairs), tolerance=_TOLERANCE, max_bias=_MAX_BIAS
         )
         places = distinct.withColumnRenamed("name", "target")
         return pairs.join(cell_counts, _PAIR, "left").join(places, "target", "left").fillna(0)
 
     sizes = series_matching.count_cells(probes)
-    first = materialize(verified(shared.pairs(long=True).union(by_spelling)))
+    first = materialize(verified(shared.pairs().union(by_spelling)))
     explains_most = _basis().isNotNull() & (2 * F.col("agreeing_cells") > F.col("n_cells"))
     # No later pair can have the strongest basis, so a name that has it is settled too.
     settled = first.join(sizes, "name").where(explains_most | (_basis() == "both"))
     unsettled = sizes.where(F.col("n_cells") >= _MIN_LOG_ODDS).join(settled, "name", "left_anti")
-    others = shared.pairs(long=False, only=unsettled).join(first, _PAIR, "left_anti")
-    at_best = series_matching.best_agreement(others, probes, published, _MAX_BIAS)
-    second = verified(at_best.where(_rules_out_chance()))
+    everywhere = targets_of(distinct.withColumnRenamed("name", "target"))
+    at_best = series_matching.best_agreement(
+        unsettled, probes, everywhere, _MAX_BIAS, _TOLERANCE, _MIN_LOG_ODDS
+    )
+    others = materialize(at_best.join(first, _PAIR, "left_anti"))
+    asking = probes.join(others, "name", "left_semi")
+    second = verified(series_matching.sharing_a_fingerprint(others, asking, targets_of(others)))
     return names.join(_best_links(first.union(second)), "entity", "left")
 
 
@@ -102,8 +109,7 @@ def _is_extended() -> Column:
 
 
 def _rules_out_chance() -> Column:
-    shared, agreeing = F.col("shared_cells"), F.col("agreeing_cells")
-    return agreeing - 2 * (shared - agreeing) >= _MIN_LOG_ODDS
+    return series_matching.log_odds() >= _MIN_LOG_ODDS
 
 
 def _basis() -> Column:

@@ -6,17 +6,21 @@ one is hardly ever shared by chance. Short ones also recognise short or noisy se
 shares them among a fixed part of all pairs. No owner of a fingerprint is ever passed over, however
 many there are, so a crowd costs its probes times its targets. That work is dealt out in blocks.
 
-All functions compare only series that agree in the `scope` columns.
+Functions with a `scope` compare only series that agree in those columns.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from yearweave.functions.numbers import is_finite
 from yearweave.operators.balance import lookup
+from yearweave.operators.series_search import COUNTS, MISS_COST, compare_blocks
 from yearweave.workspace import materialize
 
 # The relative width of the bin for a value's size, and the number of steps after it. A fine bin
@@ -29,31 +33,29 @@ _LONG_STEPS = 10
 # About so many owners of one fingerprint share a join key. It affects only how tasks are loaded.
 _OWNERS_PER_BLOCK = 64
 
-# So many years of a series are summed up in one box. It affects only how tight a bound is.
-_BOX_YEARS = 8
-_ROUNDING = 1e-9
+# About so many cells of either side are compared in one task. It affects no result.
+CELLS_PER_BLOCK = 750_000
 
 
 class SharedFingerprints:
-    """The fingerprints that probes and targets share, stored once for several questions."""
-
-    def __init__(self, probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()):
-        self._scope, self._asked = list(scope), materialize(_fingerprints(probes, scope))
-        owned = _fingerprints(targets, scope).join(self._asked, "fingerprint", "left_semi")
-        self._owned = materialize(owned)
+    """The fingerprints that probes and targets share: all of them, or `only_long` ones."""
+
+    def __init__(
+        self,
+        probes: DataFrame,
+        targets: DataFrame,
+        scope: Sequence[str] = (),
+        only_long: bool = False,
+    ):
+        asked, owned = (_fingerprints(side, scope, only_long) for side in (probes, targets))
+        self._scope, self._asked = list(scope), materialize(asked)
+        self._owned = materialize(owned.join(self._asked, "fingerprint", "left_semi"))
         crowds = self._owned.groupBy("fingerprint").count()
         self._crowds = materialize(crowds.where(F.col("count") > _OWNERS_PER_BLOCK))
 
-    def pairs(self, long: bool | None = None, only: DataFrame | None = None) -> DataFrame:
-        """Each probe's `name` with every `target` that has a fingerprint of it.
-
-        Just `long` fingerprints count, or just the others, or all. `only` names the probes to ask.
-        """
+    def pairs(self) -> DataFrame:
+        """Each probe's `name` with every `target` that has a fingerprint of it."""
         asked, owned = self._asked, self._owned
-        if long is not None:
-            asked, owned = (side.where(F.col("long") == long) for side in (asked, owned))
-        if only is not None:
-            asked = asked.join(only, [*self._scope, "name"], "left_semi")
         n_blocks = F.ceil(F.coalesce("count", F.lit(1)) / _OWNERS_PER_BLOCK)
         owners = lookup(owned, self._crowds, ["fingerprint"], counts="count").select(
             "fingerprint",
@@ -66,6 +68,17 @@ class SharedFingerprints:
         return matches.select(*self._scope, "name", "target").distinct()
 
 
+def sharing_a_fingerprint(pairs: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Those of the pairs of `name` and `target` that have any fingerprint in common."""
+
+    def listed(series: DataFrame) -> DataFrame:
+        return _fingerprints(series, ()).groupBy("name").agg(F.collect_set("fingerprint"))
+
+    both = pairs.join(listed(probes).toDF("name", "ours"), "name")
+    both = both.join(listed(targets).toDF("target", "theirs"), "target")
+    return both.where(F.arrays_overlap("ours", "theirs")).select(pairs.columns)
+
+
 def count_cells(series: DataFrame) -> DataFrame:
     """Each `name` with its `n_cells` that can agree with another's."""
     return _telling(series).groupBy("name").agg(F.count("*").alias("n_cells"))
@@ -111,38 +124,45 @@ def agreement(
 
 
 def best_agreement(
-    pairs: DataFrame,
+    asked: DataFrame,
     probes: DataFrame,
     targets: DataFrame,
     max_gap: float,
-    scope: Sequence[str] = (),
+    tolerance: float = math.inf,
+    min_odds: float = -math.inf,
 ) -> DataFrame:
     """Per pair, its exact `shared_cells` and the most `agreeing_cells` that `agreement` can find.
 
-    `max_gap` is the greater of that comparison's tolerance and bias. A series is cut into boxes of
-    a few years, and no cell agrees where two boxes' sizes are further apart than that. Joining
-    boxes takes a fraction of the rows that joining cells does, and needs no window.
+    `asked` holds pairs of `name` and `target`, or just names to set against all targets. `max_gap`
+    is the greater of that comparison's tolerance and bias. Given its `tolerance` too, the bound is
+    exact but for rounding. Pairs whose `log_odds` cannot reach `min_odds` are left out.
+
+    Both sides are cut into blocks of whole series, and each pair of blocks meets in a task. So only
+    series are shuffled, and a pair that is left out never becomes a row.
     """
-    pair, box = [*scope, "name", "target"], [*scope, "name", "indicator", "era"]
-    size, era = F.log(F.abs("value")), F.floor(F.col("year") / _BOX_YEARS)
-    years = F.bit_or(F.call_function("shiftleft", F.lit(1), F.pmod("year", F.lit(_BOX_YEARS))))
-    extent = F.struct(years.alias("years"), F.min(size).alias("least"), F.max(size).alias("most"))
-
-    def boxes(series: DataFrame, side: str) -> DataFrame:
-        return _telling(series).withColumn("era", era).groupBy(*box).agg(extent.alias(side))
-
-    ours, theirs = F.col("ours"), F.col("theirs")
-    shared = F.bit_count(ours["years"].bitwiseAND(theirs["years"]))
-    gap = F.greatest(ours["least"] - theirs["most"], theirs["least"] - ours["most"])
-    may_agree = F.when(gap <= max_gap + _ROUNDING, shared).otherwise(0)
-    offered = boxes(targets, "theirs").withColumnRenamed("name", "target")
-    return (
-        pairs.select(*pair)
-        .join(boxes(probes, "ours"), [*scope, "name"])
-        .join(offered, [*scope, "target", "indicator", "era"])
-        .groupBy(*pair)
-        .agg(F.sum(shared).alias("shared_cells"), F.sum(may_agree).alias("agreeing_cells"))
-    )
+
+    def in_tiles(series: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("name"), F.lit(n_blocks[own])).cast("int").alias(own)
+        met = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))).alias(other)
+        return series.select(block, met, "name", "indicator", "year", "value")
+
+    def compare(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        return compare_blocks(ours, theirs, max_gap, min(tolerance, max_gap), min_odds)
+
+    probes, targets = (_telling(side).where("year IS NOT NULL") for side in (probes, targets))
+    probes = materialize(probes.join(asked, "name", "left_semi"))
+    sides = {"ours": probes, "theirs": targets}
+    n_blocks = {side: rows.count() // CELLS_PER_BLOCK + 1 for side, rows in sides.items()}
+    ours, theirs = in_tiles(probes, "ours", "theirs"), in_tiles(targets, "theirs", "ours")
+    tiles = ours.groupBy(*sides).cogroup(theirs.groupBy(*sides))
+    found = tiles.applyInArrow(compare, from_arrow_schema(COUNTS))
+    return found.join(asked, ["name", "target"], "semi") if "target" in asked.columns else found
+
+
+def log_odds() -> Column:
+    """About the log odds that a pair is one place, from its counts of cells."""
+    shared, agreeing = F.col("shared_cells"), F.col("agreeing_cells")
+    return agreeing - MISS_COST * (shared - agreeing)
 
 
 def is_convincing(min_cells: int = 3, min_share: float = 0.6) -> Column:
@@ -156,7 +176,8 @@ def _telling(series: DataFrame) -> DataFrame:
     return series.where(is_finite("value") & (F.col("value") != 0))
 
 
-def _fingerprints(series: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _fingerprints(series: DataFrame, scope: Sequence[str], only_long: bool = False) -> DataFrame:
+    kinds = [kind for kind in _FINGERPRINTS if kind[1] >= _LONG_STEPS or not only_long]
     onwards = Window.partitionBy(*scope, "name", "indicator").orderBy("year")
     longest = max(length for _, length in _FINGERPRINTS)
     ahead = {f"size_{n}": F.lead("size", n).over(onwards) for n in range(1, longest + 1)}
@@ -165,14 +186,13 @@ def _fingerprints(series: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     def fingerprint(width: float, length: int) -> Column:
         bins = [F.floor(F.col("size") / width), *steps[:length]]
-        hashed = F.when(bins[-1].isNotNull(), F.xxhash64(*scope, "indicator", "year", *bins))
-        return F.struct(hashed.alias("fingerprint"), F.lit(length >= _LONG_STEPS).alias("long"))
+        return F.when(bins[-1].isNotNull(), F.xxhash64(*scope, "indicator", "year", *bins))
 
-    fingerprints = F.array(*(fingerprint(width, length) for width, length in _FINGERPRINTS))
+    fingerprints = F.array(*(fingerprint(width, length) for width, length in kinds))
     return (
         _telling(series)
         .withColumn("size", F.log(F.abs("value")))
         .withColumns(ahead)
-        .select(*scope, "name", F.inline(fingerprints))
+        .select(*scope, "name", F.explode(fingerprints).alias("fingerprint"))
         .where(F.col("fingerprint").isNotNull())
     )
