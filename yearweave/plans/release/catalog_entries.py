@@ -21,7 +21,7 @@ from yearweave.operators.codebook import build_codebook, override_metadata
 from yearweave.operators.layout import first_attribute
 from yearweave.operators.ordering import with_position
 from yearweave.schema import CODEBOOK_FIELDS, IDENTIFIERS, KEYS, LEADING_COLUMNS
-from yearweave.sources import csv_files, json_files
+from yearweave.sources import csv_files, json_files, objects
 from yearweave.sources.store import Store
 from yearweave.sources.table_folders import load_tables
 from yearweave.workspace import materialize, side_by_side
@@ -113,8 +113,10 @@ def describe(store: Store) -> DataFrame:
 
 def read_files(store: Store, artifact: str) -> DataFrame:
     """The `content` of each `part` that an `entry` has of the artifact."""
-    files = store.spark.read.load(store.parts(artifact), "binaryFile", recursiveFileLookup=True)
-    place = partial(F.regexp_extract, "path", r"/entry=(\w+)/part=(\d+)/[^/]+$")
+    published = store.read("index").where("status = 'published'")
+    folders = published.select(F.concat(F.lit("entry="), "entry").alias("folder"))
+    files = objects.fetch_folders(folders, *store.parts(artifact))
+    place = partial(F.regexp_extract, "stored_key", r"^entry=(\w+)/part=(\d+)/[^/]+$")
     return files.select(place(1).alias("entry"), place(2).cast("long").alias("part"), "content")
 
 
@@ -194,7 +196,10 @@ def _render_codebooks(metadata: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def _write_parts(texts: DataFrame, folder: str) -> None:
-    parts = texts.select("entry", F.lpad("part", 7, "0").alias("part"), "position", "value")
-    ordered = parts.repartition("entry", "part").sortWithinPartitions("entry", "part", "position")
-    writer = ordered.drop("position").write.partitionBy("entry", "part")
-    writer.option("maxRecordsPerFile", 0).text(folder)
+    """Tasks put each part in its place. Spark's writer would have the driver move them in turn."""
+    lines = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
+    content = F.concat(F.array_join(lines, "\n", ""), F.lit("\n")).alias("content")
+    key = F.format_string("entry=%s/part=%07d/part-00000.txt", "entry", "part").alias("object_key")
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = texts.repartition(n_tasks, "entry", "part").groupBy("entry", "part").agg(content)
+    objects.deliver(parts.select(key, "content"), folder).write.mode("append").save(format="noop")

@@ -3,7 +3,7 @@
 import errno
 import hashlib
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from uuid import uuid4
 
@@ -18,6 +18,9 @@ from yearweave.sources.files import task_file_system, task_uri
 
 _RECEIPT = {"state": "string", "stored_key": "string", "size_bytes": "long", "sha256": "string"}
 
+# A task passes on what it has read once it holds so much.
+CHUNK_BYTES = 2**20
+
 # How a file system says that it cannot hold a key: too long, or in the way of another.
 _IMPOSSIBLE_KEY = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
@@ -43,18 +46,53 @@ def deliver(objects: DataFrame, destination: str, replace: bool = True) -> DataF
 
 def fetch(keys: DataFrame, destination: str) -> DataFrame:
     """Add the `content` of the object under each row's `stored_key`. All tasks share the work."""
+    return _fetch(keys, destination, lambda file_system, root, key: [key])
+
+
+def fetch_folders(folders: DataFrame, destination: str) -> DataFrame:
+    """In place of each row's `folder`, the `stored_key` and `content` of every object under it.
+
+    Tasks do the listing, so the driver holds nothing per object. Hidden files are left out.
+    """
+    return _fetch(folders.withColumnRenamed("folder", "stored_key"), destination, _keys_under)
+
+
+def _fetch(keys: DataFrame, destination: str, expand: Callable[..., list[str]]) -> DataFrame:
     spark = keys.sparkSession
     dealt = keys.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "stored_key")
     schema = StructType(list(keys.schema)).add("content", "binary")
-    return dealt.mapInArrow(partial(_fetch_batches, task_uri(spark, destination)), schema)
+    return dealt.mapInArrow(partial(_fetch_batches, task_uri(spark, destination), expand), schema)
 
 
-def _fetch_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch_batches(
+    uri: str, expand: Callable[..., list[str]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, root = task_file_system(uri)
     for batch in batches:
-        for index, key in enumerate(batch["stored_key"].tolist()):
-            content = pa.array([_read(file_system, f"{root}/{key}")], pa.binary())
-            yield batch.slice(index, 1).append_column("content", content)
+        found, size = [], 0
+        for index, asked in enumerate(batch["stored_key"].tolist()):
+            for key in expand(file_system, root, asked):
+                content = _read(file_system, f"{root}/{key}")
+                found.append((index, key, content))
+                if (size := size + len(content)) >= CHUNK_BYTES:
+                    yield _with_content(batch, found)
+                    found, size = [], 0
+        if found:
+            yield _with_content(batch, found)
+
+
+def _with_content(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+    indexes, keys, contents = zip(*found, strict=True)
+    at = batch.schema.get_field_index("stored_key")
+    rows = batch.take(list(indexes)).set_column(at, "stored_key", pa.array(keys, batch[at].type))
+    return rows.append_column("content", pa.array(contents, pa.binary()))
+
+
+def _keys_under(file_system: fs.FileSystem, root: str, folder: str) -> list[str]:
+    path = f"{root}/{folder}"
+    listed = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
+    visible = (info for info in listed if info.is_file and info.base_name[0] not in "._")
+    return [folder + info.path.removeprefix(path) for info in visible]
 
 
 def _deliver_batches(
