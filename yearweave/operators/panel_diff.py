@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import present
@@ -20,11 +20,21 @@ _ABSOLUTE_TOLERANCE, _RELATIVE_TOLERANCE = 0.0005, 1e-6
 def compare_cells(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every cell that either panel fills: `column_name`, `old_value`, `new_value` and `change`.
 
-    The panels are joined as wide rows, and become one row per cell only after the shuffle.
+    The panels are joined as one row per country, so those that lie by country are not shuffled.
     """
-    values = F.array(*map(present, columns))
-    old, new = old.select(*KEYS, values.alias("old")), new.select(*KEYS, values.alias("new"))
-    paired = old.join(new, list(KEYS), "full")
+
+    def by_country(panel: DataFrame, side: str) -> DataFrame:
+        rows = panel.select(*KEYS, F.array(*map(present, columns)).alias("values"))
+        years = F.map_from_entries(F.collect_list(F.struct("year", "values")))
+        return rows.groupBy("country").agg(years.alias(side))
+
+    def both(_: Column, before: Column, after: Column) -> Column:
+        return F.struct(before.alias("old"), after.alias("new"))
+
+    countries = by_country(old, "old").join(by_country(new, "new"), "country", "full")
+    years = F.map_zip_with(*(F.coalesce(side, F.create_map()) for side in ("old", "new")), both)
+    paired = countries.select("country", F.explode(years).alias("year", "sides"))
+    paired = paired.select(*KEYS, "sides.*")
     named = paired.select("*", F.posexplode(F.lit(list(columns))).alias("index", "column_name"))
     sides = (F.col(side)[F.col("index")].alias(f"{side}_value") for side in ("old", "new"))
 
