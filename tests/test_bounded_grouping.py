@@ -8,6 +8,7 @@ from yearweave.cli import JOBS
 from yearweave.operators import balance
 
 GROUPING_JOBS = [
+    "harmonize_names",
     "merge_sources",
 ]
 

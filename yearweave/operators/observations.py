@@ -35,13 +35,20 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return count_copies(rows).drop("copies")
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """One row per `obs_id`, with the number of its `copies`."""
+def count_copies(rows: DataFrame, gathered_by: Sequence[str] = ()) -> DataFrame:
+    """One row per `obs_id`, with the number of its `copies`.
+
+    Of a large input, each task gets few values of the columns that it is `gathered_by`.
+    """
     # Grouping by the other columns too allows a hash aggregate. A grouping key would lose the
     # sign of a zero, so the value is not one.
     keys = [name for name in rows.columns if name != "value"]
-    counted = rows.groupBy(*keys).agg(F.first("value").alias("value"), F.count("*").alias("copies"))
-    return counted.select(*rows.columns, "copies")
+    counts = F.first("value").alias("value"), F.count("*").alias("copies")
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys).agg(*counts).select(*rows.columns, "copies")
+
+    return reduce_by_key(rows, [*gathered_by, "obs_id"], counted, in_ranges=bool(gathered_by))
 
 
 def _requirements(measures: Sequence[str]) -> dict[str, Column]:
