@@ -20,3 +20,14 @@ def test_the_driver_neither_moves_nor_lists_the_parts(spark, tables, tmp_path):
     assert rows_of(files.select("part", "content")) == [(0, text.encode())]
     assert not any("/entry=" in file for file in files.inputFiles())
     assert not list(tmp_path.glob("*/catalog/data_csv/*/_SUCCESS"))
+
+
+def test_small_objects_are_fetched_together_and_large_ones_apart(tmp_path):
+    contents = {f"small {n}": b"%d" % n for n in range(100)}
+    contents |= {name: bytes(objects.CHUNK_BYTES) for name in ("large", "as large")}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    asked = [pa.record_batch({"stored_key": list(contents)})]
+    batches = list(objects._fetch_batches(tmp_path.as_uri(), lambda *at: at[-1:], asked))
+    assert list(map(len, batches)) == [101, 1]
+    assert dict(rows_of(pa.Table.from_batches(batches))) == contents
