@@ -2,14 +2,15 @@
 
 import math
 from functools import reduce
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_rows, observation, rows_of
+from tests.support import NAN, assert_rows, observation, physical_plan, rows_of
 from yearweave import cli
 from yearweave.operators import key_filters
-from yearweave.plans.quality import jobs
+from yearweave.plans.quality import jobs, unique_keys
 from yearweave.sources.keyed_history import KeyedHistory, merged_runs
 from yearweave.sources.store import Store
 from yearweave.workspace import literal_table, materialize
@@ -134,3 +135,10 @@ def test_a_load_is_judged_as_the_check_of_all_loads_would(spark, tables, tmp_pat
     ]
     everything = tables(observations=first + second, aliases=aliases)
     assert_rows(jobs.check_unique_key(spark, everything), earlier + later)
+
+
+def test_a_probe_is_one_row_and_a_filter_has_far_fewer_rows_than_keys(spark):
+    hashes = spark.range(16_000).selectExpr("0 AS bucket", "xxhash64(id) AS key_hash")
+    filters = materialize(key_filters.build_filters(hashes).withColumn("load", F.lit(0)))
+    assert filters.count() * 1024 <= 2.2 * key_filters.BITS_PER_KEY * 16_000
+    assert "Generate" not in physical_plan(key_filters.probe_filters(filters, hashes, "load"))

@@ -1,10 +1,11 @@
-"""Bloom filters of hashed keys, one per `bucket`, kept as a table with a row per 64-bit word.
+"""Bloom filters of hashed keys, one per `bucket`, kept as a table with a row per block of words.
 
-A key sets eight bits in each of four words. Filters of one size merge by OR, so tasks build partial
-ones and no filter is ever whole in one place, whatever its size. They are probed by a join.
+A key sets two bits in each of the sixteen 64-bit words of one block, so it is a single row both in
+building and in probing. Filters of one size merge by OR, so tasks build partial ones and no filter
+is ever whole in one place, whatever its size. They are probed by a join.
 
 A part is spared only if every one of its many probes misses. Hence the generous 48 bits per key,
-which leave about one false hit in a hundred million probes.
+which leave less than one false hit in a million probes.
 """
 
 from functools import reduce
@@ -17,45 +18,36 @@ from yearweave.workspace import materialize
 
 BITS_PER_KEY = 48
 
-_WORDS_PER_KEY, _BITS_PER_WORD = 4, 8
-_WORD = ["bucket", "n_words", "word"]
+_WORDS = [f"word_{number}" for number in range(16)]
+_BLOCK = ["bucket", "n_blocks", "block"]
 
 
 def build_filters(hashes: DataFrame) -> DataFrame:
-    """From rows of `bucket` and `key_hash`, each bucket's `n_words` and the `bits` of each `word`.
+    """From rows of `bucket` and `key_hash`, each bucket's `n_blocks` and the words of each `block`.
 
     Sizes are powers of two, so that the filters of many loads share a few sizes.
     """
-    needed = F.approx_count_distinct("key_hash") * BITS_PER_KEY / 64 + _WORDS_PER_KEY
-    n_words = F.pow(2, F.ceil(F.log2(needed))).cast("long").alias("n_words")
-    sized = lookup(hashes, materialize(hashes.groupBy("bucket").agg(n_words)), ["bucket"], "inner")
-    return sized.select("*", _masks()).groupBy(*_WORD).agg(F.bit_or("mask").alias("bits"))
+    needed = F.approx_count_distinct("key_hash") * BITS_PER_KEY / (64 * len(_WORDS)) + 1
+    n_blocks = F.pow(2, F.ceil(F.log2(needed))).cast("long").alias("n_blocks")
+    sizes = materialize(hashes.groupBy("bucket").agg(n_blocks))
+    words = (F.bit_or(_mask(word)).alias(word) for word in _WORDS)
+    return _in_blocks(hashes, sizes).groupBy(*_BLOCK).agg(*words)
 
 
 def probe_filters(filters: DataFrame, hashes: DataFrame, label: str) -> DataFrame:
-    """Each distinct `bucket` and `key_hash` with the `label` of every filter that may hold it."""
-    sizes = materialize(filters.select("bucket", "n_words").distinct())
-    probes = lookup(hashes, sizes, ["bucket"], "inner").select("*", _masks())
-    return (
-        probes.join(filters, _WORD)
-        .where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"))
-        .groupBy(label, "bucket", "key_hash")
-        .count()
-        .where(F.col("count") >= _WORDS_PER_KEY)
-        .drop("count")
-    )
-
-
-def _masks() -> Column:
-    """One row for each `word` of a key, with the `mask` of its bits there."""
-
-    def bit(draw: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
-
-    def place(number: int) -> Column:
-        word = F.pmod(F.xxhash64("key_hash", F.lit(number)), "n_words")
-        draws = F.xxhash64("key_hash", F.lit(-1 - number))
-        bits = (bit(F.shiftright(draws, 6 * n)) for n in range(_BITS_PER_WORD))
-        return F.struct(word.alias("word"), reduce(Column.bitwiseOR, bits).alias("mask"))
-
-    return F.inline(F.array(*map(place, range(_WORDS_PER_KEY))))
+    """Each row's `bucket` and `key_hash` with the `label` of every filter that may hold it."""
+    sizes = materialize(filters.select("bucket", "n_blocks").distinct())
+    lacking = (_mask(word).bitwiseAND(F.bitwise_not(word)) for word in _WORDS)
+    probed = _in_blocks(hashes, sizes).join(filters, _BLOCK)
+    return probed.where(reduce(Column.bitwiseOR, lacking) == 0).select(label, "bucket", "key_hash")
+
+
+def _in_blocks(hashes: DataFrame, sizes: DataFrame) -> DataFrame:
+    sized = lookup(hashes, sizes, ["bucket"], "inner")
+    return sized.withColumn("block", F.pmod("key_hash", "n_blocks"))
+
+
+def _mask(word: str) -> Column:
+    """The bits that a key has in one word of its block."""
+    draw = f"xxhash64(key_hash, {_WORDS.index(word)})"
+    return F.expr(f"shiftleft(1L, int({draw} & 63)) | shiftleft(1L, int(({draw} >> 6) & 63))")

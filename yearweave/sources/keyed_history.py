@@ -40,6 +40,8 @@ class KeyedHistory:
             raise ValueError(f"The history in {store.root} is kept by {store.notes['layout']}")
         if len(store.notes.get("run_rows", [])) != len(store.parts("rows")):
             raise ValueError(f"The store in {store.root} does not record the sizes of its runs")
+        if store.parts("filters") and "n_blocks" not in store.read("filters").columns:
+            raise ValueError(f"The history in {store.root} has older filters; load it again")
         self._store, self._key, self._locality = store, list(key), list(locality)
         self._n_buckets = store.notes.setdefault("n_buckets", n_buckets)
 
