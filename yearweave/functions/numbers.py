@@ -12,6 +12,9 @@ from yearweave.functions.columns import column
 _BIGINT_RANGE = 9e18
 _GROUP_DIGITS = 18
 
+# Below a thousand times this size, every half is a double.
+_PLAIN_RANGE = 1e12
+
 
 def present(value: str | Column) -> Column:
     """The value as a double, with NaN made null."""
@@ -49,7 +52,15 @@ def format_fixed(value: Column) -> Column:
         .when(size < math.inf, F.concat(_all_digits(size), F.lit(".000")))
         .otherwise("inf")
     )
-    return F.when(size <= math.inf, F.concat(F.when(is_negative, "-").otherwise(""), digits))
+    # Most values take a shorter way: unless its product lands on a half, a value rounds like it.
+    scaled = value * 1000.0
+    is_plain = (value > 0) & (value < _PLAIN_RANGE) & (F.abs(scaled - F.rint(scaled)) < 0.5)
+    thousandths = F.rint(scaled).cast("bigint")
+    whole = F.call_function("div", thousandths, F.lit(1000)).cast("string")
+    decimals = F.substring((thousandths % 1000 + 1000).cast("string"), 2, 3)
+    return F.when(is_plain, F.concat(whole, F.lit("."), decimals)).when(
+        size <= math.inf, F.concat(F.when(is_negative, "-").otherwise(""), digits)
+    )
 
 
 def _three_decimals(size: Column) -> Column:

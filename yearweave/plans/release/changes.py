@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from yearweave.functions.csv_text import csv_line
 from yearweave.operators.chunking import content_defined_parts
@@ -50,9 +51,15 @@ def deliver_changes(
 
 def _render(panel: DataFrame, columns: list[str]) -> DataFrame:
     """Each `country` with its lines in both artifacts, and the `size` of the longer text."""
+    numbers = {field.name for field in panel.schema if isinstance(field.dataType, NumericType)}
+
+    def written(row: Column, name: str) -> Column:
+        # Numbers never need quotes, so they are not searched for a reason.
+        text = row[name].cast("string")
+        return F.coalesce(text, F.lit("")) if name in numbers else csv_line(F.array(text))
 
     def line(row: Column) -> Column:
-        return csv_line(F.array(*(row[name].cast("string") for name in columns)))
+        return F.concat_ws(",", *(written(row, name) for name in columns))
 
     texts = artifacts.render_countries(panel).select(
         F.col("texts")[0]["country"].alias("country"),
