@@ -33,11 +33,12 @@ def deliver(spark: SparkSession, release: Release, destination: str, address: st
         return spark.read.load(release.folder(artifact), "binaryFile").select(
             F.lit(artifact).alias("artifact"),
             F.concat(F.lit(f"{prefix}/{artifact}/"), "_metadata.file_name").alias("object_key"),
-            "content",
+            F.lit(files.task_uri(spark, release.folder(artifact))).alias("folder"),
+            "_metadata.file_name",
         )
 
     everything = reduce(DataFrame.union, map(parts, DELIVERED))
-    receipts = materialize(objects.deliver(everything, destination))
+    receipts = materialize(objects.copy(everything, destination))
     numbered = receipts.withColumn("part", F.struct(*by_file_order(F.col("object_key"))))
     listing = F.struct(F.lit(release.name).alias("release"), file_lists(DELIVERED))
     index = numbered.agg(F.lit(address).alias("object_key"), F.to_json(listing).alias("content"))

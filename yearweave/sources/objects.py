@@ -37,13 +37,21 @@ def deliver(objects: DataFrame, destination: str, replace: bool = True) -> DataF
     safely run twice. Where a key stands for its content, turn `replace` off: an object of the right
     size is then neither written nor read, and its state is `present`.
     """
-    schema = StructType(list(objects.drop("content").schema))
-    for name, kind in _RECEIPT.items():
-        schema.add(name, kind)
+    schema = _with_receipt(objects.drop("content"))
     write = partial(_deliver_batches, task_uri(objects.sparkSession, destination), replace)
     return objects.withColumn("content", F.col("content").cast("binary")).mapInPandas(write, schema)
 
 
+def copy(objects: DataFrame, destination: str) -> DataFrame:
+    """Like `deliver`, for rows that name a file by `folder`, a `task_uri`, and `file_name`.
+
+    Files are copied and read back in chunks, so a task's memory does not depend on their size.
+    """
+    schema = _with_receipt(objects.drop("folder", "file_name"))
+    write = partial(_copy_batches, task_uri(objects.sparkSession, destination))
+    return objects.mapInPandas(write, schema)
+
+
 def fetch(keys: DataFrame, destination: str) -> DataFrame:
     """Add the `content` of the object under each row's `stored_key`. All tasks share the work."""
     return _fetch(keys, destination, lambda file_system, root, key: [key])
@@ -57,6 +65,13 @@ def fetch_folders(folders: DataFrame, destination: str) -> DataFrame:
     return _fetch(folders.withColumnRenamed("folder", "stored_key"), destination, _keys_under)
 
 
+def _with_receipt(rows: DataFrame) -> StructType:
+    schema = StructType(list(rows.schema))
+    for name, kind in _RECEIPT.items():
+        schema.add(name, kind)
+    return schema
+
+
 def _fetch(keys: DataFrame, destination: str, expand: Callable[..., list[str]]) -> DataFrame:
     spark = keys.sparkSession
     dealt = keys.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "stored_key")
@@ -104,16 +119,30 @@ def _deliver_batches(
         yield batch.join(pd.DataFrame(receipts, batch.index, list(_RECEIPT))).dropna(subset="state")
 
 
+def _copy_batches(uri: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    file_system, root = task_file_system(uri)
+
+    def copy_file(key: str, folder: str, name: str) -> tuple:
+        source, path = task_file_system(folder)
+        stored_key = _put(file_system, root, key, _chunks(source, f"{path}/{name}"))
+        state = "delivered" if stored_key == key else "diverted"
+        return state, stored_key, *_size_and_digest(file_system, f"{root}/{stored_key}")
+
+    for batch in batches:
+        sources = batch.pop("folder"), batch.pop("file_name")
+        receipts = list(map(copy_file, batch["object_key"], *sources))
+        yield batch.join(pd.DataFrame(receipts, batch.index, list(_RECEIPT)))
+
+
 def _store(file_system: fs.FileSystem, root: str, key: str, content: bytes | None) -> tuple:
     if content is not None:
-        stored_key = _put(file_system, root, key, content)
+        stored_key = _put(file_system, root, key, [content])
         state = "delivered" if stored_key == key else "diverted"
     elif _stored_size(file_system, root, key) is not None:
         state, stored_key = "stale", key
     else:
         return None, None, 0, None
-    found = _read(file_system, f"{root}/{stored_key}")
-    return state, stored_key, len(found), hashlib.sha256(found).hexdigest()
+    return state, stored_key, *_size_and_digest(file_system, f"{root}/{stored_key}")
 
 
 def _store_once(file_system: fs.FileSystem, root: str, key: str, content: bytes) -> tuple:
@@ -128,16 +157,31 @@ def _read(file_system: fs.FileSystem, path: str) -> bytes:
         return stream.read()
 
 
+def _chunks(file_system: fs.FileSystem, path: str) -> Iterator[bytes]:
+    with file_system.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(CHUNK_BYTES):
+            yield chunk
+
+
+def _size_and_digest(file_system: fs.FileSystem, path: str) -> tuple[int, str]:
+    size, digest = 0, hashlib.sha256()
+    for chunk in _chunks(file_system, path):
+        size += len(chunk)
+        digest.update(chunk)
+    return size, digest.hexdigest()
+
+
 def _diverted(key: str) -> str:
     return f"diverted/{hashlib.sha256(key.encode()).hexdigest()}"
 
 
-def _put(file_system: fs.FileSystem, root: str, key: str, content: bytes) -> str:
+def _put(file_system: fs.FileSystem, root: str, key: str, chunks: Iterable[bytes]) -> str:
     # Drafts lie apart, so that a stopped task leaves nothing among the public keys.
     draft = f"{root}/_drafts/{uuid4().hex}"
     file_system.create_dir(posixpath.dirname(draft))
     with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+        for chunk in chunks:
+            stream.write(chunk)
     if not (_stays_inside(key) and _try_move(file_system, draft, f"{root}/{key}")):
         key = _diverted(key)
         file_system.create_dir(f"{root}/diverted")
