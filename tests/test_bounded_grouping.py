@@ -10,6 +10,7 @@ from yearweave.operators import balance
 GROUPING_JOBS = [
     "harmonize_names",
     "merge_sources",
+    "approx_value_quantiles",
 ]
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import is_finite
+from yearweave.operators.balance import reduce_by_key
 
 # A quantile's rank is off by at most one in this many rows.
 _RANK_ACCURACY = 5_000
@@ -20,8 +21,7 @@ def value_quantiles(observations: DataFrame) -> DataFrame:
     values = observations.where(F.col("unit").isNotNull() & is_finite("value"))
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _RANK_ACCURACY)
     return (
-        values.select("obs_id", *group, "value")
-        .distinct()
+        reduce_by_key(values.select("obs_id", *group, "value"), ["obs_id"], lambda r: r.distinct())
         .groupBy(*group)
         .agg(
             F.count("*").alias("value_count"),
