@@ -11,6 +11,7 @@ GROUPING_JOBS = [
     "harmonize_names",
     "merge_sources",
     "approx_value_quantiles",
+    "revision_impact",
 ]
 
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from yearweave.operators.balance import greatest_per_key
+from yearweave.operators.balance import greatest_per_key, reduce_by_key
 from yearweave.operators.observations import PROVIDER_CELL, RECENCY
 
 
@@ -58,11 +58,16 @@ def values_as_of(rows: DataFrame, cutoff: datetime) -> DataFrame:
 
 def revision_impact(rows: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Per edition and measure, the cells it adds and those it moves by more than `tolerance`."""
-    stated = rows.groupBy(*PROVIDER_CELL, "version").agg(F.max_by("value", "obs_id").alias("value"))
+
+    def with_previous(some: DataFrame) -> DataFrame:
+        editions = some.groupBy(*PROVIDER_CELL, "version")
+        stated = editions.agg(F.max_by("value", "obs_id").alias("value"))
+        return stated.withColumn("previous", F.lag("value").over(_by_edition()))
+
     change = F.abs(F.col("value") - F.col("previous"))
     is_revised = change > tolerance * F.abs("previous")
     return (
-        stated.withColumn("previous", F.lag("value").over(_by_edition()))
+        reduce_by_key(rows.select(*PROVIDER_CELL, *RECENCY, "value"), PROVIDER_CELL, with_previous)
         .groupBy("provider", "version", "measure")
         .agg(
             F.count("*").alias("cells"),
