@@ -12,6 +12,7 @@ GROUPING_JOBS = [
     "merge_sources",
     "approx_value_quantiles",
     "revision_impact",
+    "refresh_panel",
 ]
 
 
