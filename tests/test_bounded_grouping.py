@@ -13,6 +13,7 @@ GROUPING_JOBS = [
     "approx_value_quantiles",
     "revision_impact",
     "refresh_panel",
+    "carbon_to_co2",
 ]
 
 
