@@ -14,6 +14,7 @@ GROUPING_JOBS = [
     "revision_impact",
     "refresh_panel",
     "carbon_to_co2",
+    "values_as_of",
 ]
 
 

@@ -39,12 +39,17 @@ def revision_history(rows: DataFrame) -> DataFrame:
 def values_as_of(rows: DataFrame, cutoff: datetime) -> DataFrame:
     """Each cell as it stood given only the rows sent before `cutoff`, beside how it stands now."""
     statement = F.struct(*RECENCY, "value")
-    return (
-        rows.groupBy(*PROVIDER_CELL)
-        .agg(
-            F.max(F.when(F.col("sent_at") < cutoff, statement)).alias("earlier"),
+
+    def then_and_now(some: DataFrame) -> DataFrame:
+        return some.groupBy(*PROVIDER_CELL).agg(
+            F.max(F.when(F.col("was_known"), statement)).alias("earlier"),
             F.max(statement).alias("today"),
         )
+
+    was_known = (F.col("sent_at") < cutoff).alias("was_known")
+    statements = rows.select(*PROVIDER_CELL, *RECENCY, "value", was_known)
+    return (
+        reduce_by_key(statements, PROVIDER_CELL, then_and_now)
         .where(F.col("earlier").isNotNull())
         .select(
             *PROVIDER_CELL,
