@@ -15,6 +15,7 @@ GROUPING_JOBS = [
     "refresh_panel",
     "carbon_to_co2",
     "values_as_of",
+    "revision_history",
 ]
 
 

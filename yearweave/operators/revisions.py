@@ -14,8 +14,12 @@ from yearweave.operators.observations import PROVIDER_CELL, RECENCY
 
 def revision_history(rows: DataFrame) -> DataFrame:
     """One row per run of editions in which a cell kept its value and unit."""
-    edition = (*PROVIDER_CELL, "version")
-    stated = greatest_per_key(rows.select(*edition, "obs_id", "value", "unit"), edition, ["obs_id"])
+    statements = rows.select(*PROVIDER_CELL, *RECENCY, "value", "unit")
+    return reduce_by_key(statements, PROVIDER_CELL, _unchanged_runs)
+
+
+def _unchanged_runs(statements: DataFrame) -> DataFrame:
+    stated = greatest_per_key(statements, (*PROVIDER_CELL, "version"), ["obs_id"])
     editions = _by_edition()
     statement = F.struct("value", "unit")
     starts = stated.withColumns(
