@@ -142,3 +142,19 @@ def test_a_probe_is_one_row_and_a_filter_has_far_fewer_rows_than_keys(spark):
     filters = materialize(key_filters.build_filters(hashes).withColumn("load", F.lit(0)))
     assert filters.count() * 1024 <= 2.2 * key_filters.BITS_PER_KEY * 16_000
     assert "Generate" not in physical_plan(key_filters.probe_filters(filters, hashes, "load"))
+
+
+def test_a_load_is_stored_while_it_is_checked(spark, tables, tmp_path, monkeypatch):
+    both_begun = Barrier(2, timeout=60)
+
+    def meeting(step):
+        def run(*arguments):
+            both_begun.wait()
+            return step(*arguments)
+
+        return run
+
+    monkeypatch.setattr(KeyedHistory, "stage", meeting(KeyedHistory.stage))
+    monkeypatch.setattr(unique_keys, "check_unique_key", meeting(unique_keys.check_unique_key))
+    findings = jobs.check_new_load(spark, tables(observations=[observation()] * 2), str(tmp_path))
+    assert rows_of(findings.select("row_count")) == [(2,)]

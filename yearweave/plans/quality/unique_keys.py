@@ -1,12 +1,14 @@
 """Find cells that a provider's edition states more than once, in one load or across many."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from yearweave.operators.data_checks import check_unique_key
 from yearweave.operators.observations import harmonize_names
 from yearweave.sources.keyed_history import KeyedHistory
 from yearweave.sources.store import Store
-from yearweave.workspace import materialize
+from yearweave.workspace import materialize, side_by_side
 
 CELL = ("provider", "version", "country", "year", "measure")
 
@@ -23,8 +25,9 @@ def keyed_rows(sent: DataFrame, aliases: DataFrame) -> DataFrame:
 def stage_load(sent: DataFrame, aliases: DataFrame, store: Store) -> DataFrame:
     """The findings for a load's cells. The load joins the history with the store's next commit."""
     history, load = KeyedHistory(store, CELL, _DELIVERY), materialize(keyed_rows(sent, aliases))
-    findings = check_unique_key(load.union(history.rows_sharing_keys(load)), CELL)
-    history.stage(load)
+    both = load.union(history.rows_sharing_keys(load))
+    steps = partial(check_unique_key, both, CELL), partial(history.stage, load)
+    findings, _ = side_by_side(sent.sparkSession, *steps)
     return findings
 
 
