@@ -16,6 +16,7 @@ GROUPING_JOBS = [
     "carbon_to_co2",
     "values_as_of",
     "revision_history",
+    "stream_daily_intake",
 ]
 
 

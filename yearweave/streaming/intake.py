@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearweave.functions.numbers import present
+from yearweave.operators.balance import reduce_by_key
 from yearweave.sources.store import Store, UpsertTable
 from yearweave.streaming.days import days_of, sent_day, sent_month
 from yearweave.workspace import materialize
@@ -39,9 +40,13 @@ def update_daily_intake(store: Store, batch: DataFrame) -> None:
 def _arrivals(store: Store, batch: DataFrame) -> DataFrame:
     """One row per id of the batch, with its `copies` and whether it was `seen_before`."""
     is_missing = present("value").isNull().alias("is_missing")
-    copies = F.count("*").alias("copies")
-    ids = batch.groupBy("obs_id", "provider", "version", sent_day(), is_missing).agg(copies)
-    if not store.parts(ARRIVALS.name):
-        return ids.withColumn("seen_before", F.lit(None).cast("boolean"))
-    firsts = ARRIVALS.read(store, days_of(batch))
-    return ids.join(firsts.select("obs_id", F.lit(True).alias("seen_before")), "obs_id", "left")
+    rows = batch.select("obs_id", "provider", "version", sent_day(), is_missing)
+
+    def counted(some: DataFrame) -> DataFrame:
+        ids = some.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        if not store.parts(ARRIVALS.name):
+            return ids.withColumn("seen_before", F.lit(None).cast("boolean"))
+        firsts = ARRIVALS.read(store, days_of(batch))
+        return ids.join(firsts.select("obs_id", F.lit(True).alias("seen_before")), "obs_id", "left")
+
+    return reduce_by_key(rows, ["obs_id"], counted)
