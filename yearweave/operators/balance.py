@@ -73,7 +73,7 @@ def reduce_by_key(
     overload a task shrink before the shuffle. A sample tells which, and affects no result.
     """
     if _scanned_bytes(rows) <= SMALL_INPUT_BYTES:
-        return reduce(rows)
+        return reduce(rows.repartitionByRange(*keys) if in_ranges else rows)
     key, load = F.xxhash64(*keys), F.col("count")
     loads = rows.select(*keys).sample(_PROBED_SHARE, seed=0).groupBy(key.alias("key")).count()
     is_hot = load > ROWS_PER_TASK * _PROBED_SHARE

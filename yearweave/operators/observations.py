@@ -38,7 +38,7 @@ def drop_copies(rows: DataFrame) -> DataFrame:
 def count_copies(rows: DataFrame, gathered_by: Sequence[str] = ()) -> DataFrame:
     """One row per `obs_id`, with the number of its `copies`.
 
-    Of a large input, each task gets few values of the columns that it is `gathered_by`.
+    Each task gets few values of the columns that it is `gathered_by`.
     """
     # Grouping by the other columns too allows a hash aggregate. A grouping key would lose the
     # sign of a zero, so the value is not one.

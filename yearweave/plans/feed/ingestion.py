@@ -17,9 +17,10 @@ def load(store: Store, observations: DataFrame) -> DataFrame:
     The counts depend on the load alone: a row that is stored already counts as it did before.
     """
     area = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantine")
-    judged = count_copies(observations).withColumn("outcome", outcome()).withColumn("area", area)
+    counted = count_copies(observations, gathered_by=_EDITION)
+    judged = counted.withColumn("outcome", outcome()).withColumn("area", area)
     if not store.parts(_TABLE):
-        _append(store, judged)
+        _append(store, judged, gather=False)
         return _outcome_counts(_stored(store))
 
     judged = materialize(judged)
@@ -41,8 +42,8 @@ def quarantine(store: Store) -> DataFrame:
     return _stored(store).where("area = 'quarantine'").drop("area", "copies")
 
 
-def _append(store: Store, judged: DataFrame) -> None:
-    store.append(_TABLE, judged, partition_by=("area", *_EDITION))
+def _append(store: Store, judged: DataFrame, gather: bool = True) -> None:
+    store.append(_TABLE, judged, partition_by=("area", *_EDITION), gather=gather)
     store.commit()
 
 

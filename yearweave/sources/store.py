@@ -50,17 +50,27 @@ class Store:
         return reader.parquet(*self.parts(name)[first_part:]).select(*map(quoted, schema.names))
 
     def replace(
-        self, name: str, rows: DataFrame, first_part: int = 0, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        first_part: int = 0,
+        partition_by: Sequence[str] = (),
+        gather: bool = True,
     ) -> None:
-        """Put the rows in the place of a table's parts, from `first_part` on."""
-        # Gathering each partition's rows keeps every task from writing a file for all of them.
-        gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+        """Put the rows in the place of a table's parts, from `first_part` on.
+
+        A shuffle keeps every task from writing a file for every partition. Turn `gather` off for
+        rows that lie together already.
+        """
+        gathered = rows.hint("rebalance", *partition_by) if partition_by and gather else rows
         self.write_files(name, gathered.write.partitionBy(*partition_by).parquet, first_part)
         self._tables[name]["schema"] = rows.schema.jsonValue()
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), gather: bool = True
+    ) -> None:
         """Add the rows to a table."""
-        self.replace(name, rows, len(self.parts(name)), partition_by)
+        self.replace(name, rows, len(self.parts(name)), partition_by, gather)
 
     def write_files(self, name: str, write: Callable[[str], None], first_part: int = 0) -> None:
         """Let `write` fill a new folder, in any format, to replace the parts from `first_part`."""
