@@ -18,6 +18,9 @@ _BYTES_PER_SCAN_TASK = 128 * 2**20
 # About so many rows are grouped in one task. Files of so many bytes hold no more than a task's.
 ROWS_PER_TASK, SMALL_INPUT_BYTES = 600_000, 8 * 2**20
 
+# About so many bytes of compressed files are sorted or joined in one task.
+FILE_BYTES_PER_TASK = 32 * 2**20
+
 
 def lookup(
     rows: DataFrame,
@@ -59,6 +62,15 @@ def spread(rows: DataFrame, task_bytes: int = _BYTES_PER_SCAN_TASK) -> DataFrame
     return rows.repartition(cores) if _scanned_bytes(rows) < cores * task_bytes else rows
 
 
+def task_count(*tables: DataFrame) -> int:
+    """How many tasks a shuffle of these tables needs, so that tasks do not grow with the input."""
+    settings = tables[0].sparkSession._jsparkSession.sessionState().conf()
+    # Spark gives a source of unknown size, such as an RDD, a default that stands for infinity.
+    sizes = (size for table in tables for size in _scan_sizes(table))
+    known = sum(size for size in sizes if size < settings.defaultSizeInBytes())
+    return max(math.ceil(known / FILE_BYTES_PER_TASK), settings.numShufflePartitions())
+
+
 def reduce_by_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -122,8 +134,12 @@ def _salts(key: Column, loads: DataFrame, n_tasks: int) -> Column:
 
 
 def _scanned_bytes(rows: DataFrame) -> int:
+    return sum(_scan_sizes(rows))
+
+
+def _scan_sizes(rows: DataFrame) -> list[int]:
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_estimated_bytes(scans.apply(index)) for index in range(scans.size()))
+    return [_estimated_bytes(scans.apply(index)) for index in range(scans.size())]
 
 
 def _estimated_bytes(plan) -> int:

@@ -178,8 +178,7 @@ def _diverted(key: str) -> str:
 def _put(file_system: fs.FileSystem, root: str, key: str, chunks: Iterable[bytes]) -> str:
     # Drafts lie apart, so that a stopped task leaves nothing among the public keys.
     draft = f"{root}/_drafts/{uuid4().hex}"
-    file_system.create_dir(posixpath.dirname(draft))
-    with file_system.open_output_stream(draft, compression=None) as stream:
+    with _create(file_system, draft) as stream:
         for chunk in chunks:
             stream.write(chunk)
     if not (_stays_inside(key) and _try_move(file_system, draft, f"{root}/{key}")):
@@ -189,6 +188,15 @@ def _put(file_system: fs.FileSystem, root: str, key: str, chunks: Iterable[bytes
     return key
 
 
+def _create(file_system: fs.FileSystem, path: str) -> pa.NativeFile:
+    """Open a new file. Its folder is made only if missing, as all tasks would queue for that."""
+    try:
+        return file_system.open_output_stream(path, compression=None)
+    except FileNotFoundError:
+        file_system.create_dir(posixpath.dirname(path))
+        return file_system.open_output_stream(path, compression=None)
+
+
 def _try_move(file_system: fs.FileSystem, draft: str, path: str) -> bool:
     try:
         file_system.create_dir(posixpath.dirname(path))

@@ -40,6 +40,9 @@ _RECORD = (
 _ROW_BITS = 40
 _CELLS_PER_BATCH = 2**18
 
+# Handing a batch to Spark costs as much as reading a small table, so many tables share one.
+_BYTES_PER_BATCH, _PIECES_PER_BATCH = 2**22, 1_000
+
 # Seconds to wait before each further attempt at a read. A dropped connection and a damaged page are
 # both an OSError, so only an error that keeps coming back is blamed on the table.
 _RETRY_PAUSES = (0.1, 1.0)
@@ -86,9 +89,11 @@ def load_tables(tables: DataFrame, root: str) -> LoadedTables:
     loaded = _sound(outcomes).where("is_panel")
     description = F.from_json(F.col("metadata")[METADATA_KEY], COLUMN_DESCRIPTION)
     columns = loaded.select("entry", F.inline("fields")).withColumn("stored", description)
+    # Only panels were read. Those that failed are usually few enough to be broadcast.
+    failed = materialize(outcomes.where("is_panel AND problem IS NOT NULL").select("entry"))
     return LoadedTables(
         outcomes.select("entry", F.col("fields.name").alias("header"), "is_panel", "problem"),
-        lookup(_sound(records).dropna(subset="year"), loaded.select("entry"), ["entry"], "inner"),
+        lookup(_sound(records).dropna(subset="year"), failed, ["entry"], "left_anti"),
         columns.select("entry", F.col("name").alias("column_name"), "stored.*"),
     )
 
@@ -135,6 +140,20 @@ def _in_tasks(uri: str, step: _Step, rows: DataFrame, layout: str) -> DataFrame:
 
 def _run_step(
     uri: str, step: _Step, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for piece in _pieces(uri, step, schema, batches):
+        held.append(piece)
+        size += piece.get_total_buffer_size()
+        if size >= _BYTES_PER_BATCH or len(held) == _PIECES_PER_BATCH:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _pieces(
+    uri: str, step: _Step, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     file_system, root = task_file_system(uri)
     for row in (row for batch in batches for row in batch.to_pylist()):
@@ -142,7 +161,7 @@ def _run_step(
         try:
             for columns in resumed(partial(step, file_system, root, **row)):
                 size = len(next(iter(columns.values())))
-                added = {"entry": pa.repeat(entry, size), "problem": pa.nulls(size, pa.string())}
+                added = {"entry": [entry] * size, "problem": pa.nulls(size, pa.string())}
                 yield pa.RecordBatch.from_pydict(columns | added, schema)
         except (OSError, pa.ArrowException) as error:
             yield pa.RecordBatch.from_pylist([{"entry": entry, "problem": repr(error)}], schema)
@@ -176,17 +195,22 @@ def _read_group(
         names = [name for name in reader.schema_arrow.names if name not in IDENTIFIERS]
         earlier_rows = sum(reader.metadata.row_group(n).num_rows for n in range(row_group))
         line_no = (file_no << _ROW_BITS) + earlier_rows
-        for batch in reader.iter_batches(_CELLS_PER_BATCH // len(names) + 1, [row_group]):
-            doubles = (batch[name].cast("double", safe=False) for name in names)
-            cells = np.column_stack([values.to_numpy(False) for values in doubles]).ravel()
-            bounds = np.arange(len(batch) + 1, dtype=np.int32) * len(names)
-            labels = pa.array(names).take(np.arange(len(cells)) % len(names))
+        batch_rows = _CELLS_PER_BATCH // len(names) + 1
+        for batch in reader.iter_batches(batch_rows, [row_group], use_threads=False):
+            doubles = pa.concat_arrays([_as(batch[name], pa.float64(), False) for name in names])
+            cells = doubles.to_numpy(False).reshape(len(names), len(batch)).T.ravel()
+            bounds = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(names))
+            labels = pa.array(names, pa.string()).take(np.arange(len(cells)) % len(names))
             yield {
                 "line_no": line_no + np.arange(len(batch)),
-                "country": batch["country"].cast("string"),
-                "year": batch["year"].cast("int32"),
-                "iso_code": batch["iso_code"].cast("string"),
+                "country": _as(batch["country"], pa.string()),
+                "year": _as(batch["year"], pa.int32()),
+                "iso_code": _as(batch["iso_code"], pa.string()),
                 "indicators": pa.ListArray.from_arrays(bounds, labels),
                 "cells": pa.ListArray.from_arrays(bounds, pa.array(cells, from_pandas=True)),
             }
             line_no += len(batch)
+
+
+def _as(values: pa.Array, kind: pa.DataType, safe: bool = True) -> pa.Array:
+    return values if values.type == kind else values.cast(kind, safe=safe)
