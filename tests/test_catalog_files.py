@@ -4,7 +4,7 @@ import pyarrow as pa
 
 from tests.support import rows_of
 from tests.test_catalog import entry, metadata
-from yearweave.plans.release import catalog_entries, jobs
+from yearweave.plans.release import catalog_delivery, catalog_entries, jobs
 from yearweave.sources import objects
 from yearweave.sources.store import Store
 
@@ -31,3 +31,35 @@ def test_small_objects_are_fetched_together_and_large_ones_apart(tmp_path):
     batches = list(objects._fetch_batches(tmp_path.as_uri(), lambda *at: at[-1:], asked))
     assert list(map(len, batches)) == [101, 1]
     assert dict(rows_of(pa.Table.from_batches(batches))) == contents
+
+
+def test_delivery_fetches_only_the_files_that_go_out_and_each_once(
+    spark, tables, tmp_path, monkeypatch, as_if_large
+):
+    header = "country,year,iso_code,population,gdp"
+    files = {"tin": f"{header}\nA,1,,3,2", "zinc": f"{header}\nBurma,1,,3,2"}
+    data_dir = tables(
+        catalog_index=map(entry, files),
+        column_meta=metadata(*files),
+        release_archive=[
+            {"release_id": number, "dataset": name, "version": "2020", "data_csv": text}
+            for number, (name, text) in enumerate(files.items())
+        ],
+    )
+    jobs.publish_catalog(spark, data_dir, str(tmp_path))
+    n_fetched, fetch = spark.sparkContext.accumulator(0), objects.fetch_folders
+
+    def counted(batches):
+        for batch in batches:
+            n_fetched.add(len(batch))
+            yield batch
+
+    def counting_json(folders, root):
+        found = fetch(folders, root)
+        return found.mapInArrow(counted, found.schema) if "/data_json/" in root else found
+
+    monkeypatch.setattr(objects, "fetch_folders", counting_json)
+    report = catalog_delivery.deliver(Store(spark, f"{tmp_path}/catalog"), f"{tmp_path}/site")
+    outcomes = sorted(rows_of(report.select("dataset", "status", "countries")))
+    assert outcomes == [("tin", "delivered", 1), ("zinc", "held", None)]
+    assert n_fetched.value == 1

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearweave.operators import release_checks
-from yearweave.operators.balance import lookup
 from yearweave.operators.catalog import ENTRY_NAMES
 from yearweave.plans.release import addresses, catalog_entries
 from yearweave.sources import csv_files
@@ -48,13 +47,15 @@ def deliver(store: Store, destination: str) -> DataFrame:
     entries = store.read("index").join(checked, "entry", "left").withColumn("status", status)
     goes_out = F.col("status") == "delivered"
     entries = materialize(entries.withColumn("address", F.when(goes_out, address)))
+    passing = entries.where(goes_out).select("entry", "address")
 
     def files(artifact: str) -> DataFrame:
-        return catalog_entries.read_files(store, artifact).withColumn("artifact", F.lit(artifact))
+        found = catalog_entries.read_files(store, artifact, passing)
+        return found.withColumn("artifact", F.lit(artifact))
 
-    passing = entries.where(goes_out).select("entry", "address")
+    # A file is delivered by the task that reads it, so no content is shuffled.
     parts = reduce(DataFrame.union, map(files, addresses.EXTENSIONS))
-    delivery = addresses.deliver_parts(lookup(parts, passing, ["entry"], "inner"), destination)
+    delivery = addresses.deliver_parts(parts, destination)
 
     is_csv = F.col("artifact") == "data_csv"
     read = addresses.describe_listed(delivery.addresses, destination).groupBy("address").agg(

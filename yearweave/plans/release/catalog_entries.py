@@ -15,7 +15,7 @@ from yearweave.functions.csv_text import csv_header, csv_line
 from yearweave.functions.json_text import json_double, json_string
 from yearweave.functions.numbers import format_fixed
 from yearweave.operators import archive as archived
-from yearweave.operators.balance import top_per_key
+from yearweave.operators.balance import task_count, top_per_key
 from yearweave.operators.catalog import ENTRY_NAMES
 from yearweave.operators.codebook import build_codebook, override_metadata
 from yearweave.operators.layout import first_attribute
@@ -111,13 +111,17 @@ def describe(store: Store) -> DataFrame:
     return store.read("index").join(counts, "entry", "left").drop("entry", "problem")
 
 
-def read_files(store: Store, artifact: str) -> DataFrame:
-    """The `content` of each `part` that an `entry` has of the artifact."""
-    published = store.read("index").where("status = 'published'")
-    folders = published.select(F.concat(F.lit("entry="), "entry").alias("folder"))
+def read_files(store: Store, artifact: str, entries: DataFrame | None = None) -> DataFrame:
+    """The `content` of each `part` that an `entry` has of the artifact.
+
+    Given some `entries`, only their files are opened, and their other columns are carried along.
+    """
+    if entries is None:
+        entries = store.read("index").where("status = 'published'").select("entry")
+    folders = entries.withColumn("folder", F.concat(F.lit("entry="), "entry"))
     files = objects.fetch_folders(folders, *store.parts(artifact))
-    place = partial(F.regexp_extract, "stored_key", r"^entry=(\w+)/part=(\d+)/[^/]+$")
-    return files.select(place(1).alias("entry"), place(2).cast("long").alias("part"), "content")
+    part = F.regexp_extract("stored_key", r"^entry=\w+/part=(\d+)/[^/]+$", 1).cast("long")
+    return files.select(*entries.columns, part.alias("part"), "content")
 
 
 def read_records(store: Store, artifact: str) -> DataFrame:
@@ -200,6 +204,6 @@ def _write_parts(texts: DataFrame, folder: str) -> None:
     lines = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
     content = F.concat(F.array_join(lines, "\n", ""), F.lit("\n")).alias("content")
     key = F.format_string("entry=%s/part=%07d/part-00000.txt", "entry", "part").alias("object_key")
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = texts.repartition(n_tasks, "entry", "part").groupBy("entry", "part").agg(content)
+    dealt = texts.repartition(task_count(texts), "entry", "part")
+    parts = dealt.groupBy("entry", "part").agg(content)
     objects.deliver(parts.select(key, "content"), folder).write.mode("append").save(format="noop")
