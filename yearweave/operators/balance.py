@@ -32,7 +32,7 @@ def lookup(
     """Join rows, of which one key may hold any share, to a table with few rows per key.
 
     A table within the session's broadcast threshold is broadcast. With a larger one, each key that
-    would overload a task is salted in proportion to its rows.
+    would overload a task is salted in proportion to its rows, and more rows get more tasks.
 
     If the table was aggregated from the rows, `counts` names its column that tells how many each
     key has, and the rows are read only by the join. Otherwise a sample of their keys is counted.
@@ -44,13 +44,27 @@ def lookup(
 
     key = F.xxhash64(*keys)
     if counts:
-        loads = table.select(key, counts)
+        loads, share = table.select(key, counts), 1.0
     else:
-        loads = rows.sample(_PROBED_SHARE, seed=0).groupBy(key).count()
-    salts = _salts(key, loads.toDF("key", "load"), settings.numShufflePartitions())
+        loads, share = rows.sample(_PROBED_SHARE, seed=0).groupBy(key).count(), _PROBED_SHARE
+    n_tasks, salts = _tasks_and_salts(
+        key, loads.toDF("key", "load"), ROWS_PER_TASK * share, settings.numShufflePartitions()
+    )
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join_in_tasks(salted, copies, [*keys, "_salt"], how, n_tasks).drop("_salt")
+
+
+def join_in_tasks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, n_tasks: int
+) -> DataFrame:
+    """Join in `n_tasks`, if those are more than the session's shuffle partitions.
+
+    Spark merges small partitions by itself, but does not split partitions that are all too large.
+    """
+    if n_tasks > int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        left, right = left.repartition(n_tasks, *keys), right.repartition(n_tasks, *keys)
+    return left.join(right, list(keys), how)
 
 
 def spread(rows: DataFrame, task_bytes: int = _BYTES_PER_SCAN_TASK) -> DataFrame:
@@ -117,20 +131,24 @@ def top_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _salts(key: Column, loads: DataFrame, n_tasks: int) -> Column:
-    """Into how many pieces to cut each key, given the `load` of every `key`.
+def _tasks_and_salts(
+    key: Column, loads: DataFrame, task_load: float, min_tasks: int
+) -> tuple[int, Column]:
+    """How many tasks to use and into how many pieces to cut each key, given every `key`'s `load`.
 
     Both the hot keys and all their pieces number a few per task. Counts are powers of two, so a row
     is tested against a few sets of keys however many are hot.
     """
-    n_pieces = _PIECES_PER_TASK * n_tasks
     total = loads.select(F.sum("load")).scalar()
+    tasks = F.greatest(F.ceil(total / task_load), F.lit(min_tasks))
+    n_pieces = _PIECES_PER_TASK * tasks
     needs = loads.select("key", (F.try_divide("load", total) * n_pieces).alias("pieces"))
-    hot = sorted(needs.where("pieces > 1").collect(), key=lambda need: need.pieces)
+    found = needs.where("pieces > 1").agg(F.collect_list(F.struct("pieces", "key")).alias("hot"))
+    n_tasks, hot = found.select(tasks, "hot").first()
     salts = F.lit(1)
-    for bits, alike in groupby(hot, lambda need: math.ceil(math.log2(need.pieces))):
+    for bits, alike in groupby(sorted(hot), lambda need: math.ceil(math.log2(need.pieces))):
         salts = F.when(key.isin([need.key for need in alike]), 2**bits).otherwise(salts)
-    return salts
+    return n_tasks, salts
 
 
 def _scanned_bytes(rows: DataFrame) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from yearweave.functions.columns import column
 from yearweave.functions.numbers import is_finite
 from yearweave.functions.text import is_filled
-from yearweave.operators.balance import lookup, reduce_by_key
+from yearweave.operators.balance import join_in_tasks, lookup, reduce_by_key, task_count
 from yearweave.schema import KEYS, MEASURES
 
 # Tonnes of CO2 per tonne of carbon, as the published dataset states it.
@@ -174,4 +174,5 @@ def upsert_cells(panel: DataFrame, updates: DataFrame) -> DataFrame:
         .when((action == "kept") & new.isNotNull(), "updated")
         .otherwise(action)
     )
-    return panel.join(changes, list(KEYS), "full").withColumns(cells).drop("_new")
+    joined = join_in_tasks(panel, changes, KEYS, "full", task_count(panel, changes))
+    return joined.withColumns(cells).drop("_new")
